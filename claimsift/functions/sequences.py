@@ -8,10 +8,12 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimsift.functions import ColumnOrName
+from claimsift.functions import ColumnOrName, as_column
 
 Side = Literal["left", "right"]
 
+_TERM_COUNTS = "array<struct<term: string, occurrences: bigint>>"
+
 
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row for ``body``. Used bare inside a lambda, it would be evaluated per element."""
@@ -22,27 +24,16 @@ def ngrams(terms: ColumnOrName, min_n: int, max_n: int) -> Column:
     """All runs of ``min_n`` to ``max_n`` adjacent terms, joined by single spaces, shorter runs first."""
     if not 1 <= min_n <= max_n:
         raise ValueError(f"Not an n-gram range: {min_n} to {max_n}")
-
-    def runs(items: Column, n: int) -> Column:
-        if n == 1:
-            return items
-        last_terms = F.slice(items, n, F.size(items))
-        return F.transform(last_terms, lambda last, i: F.concat_ws(" ", *(items[i + k] for k in range(n - 1)), last))
-
-    return bind(terms, lambda items: F.concat(*(runs(items, n) for n in range(min_n, max_n + 1))))
-
-
-def ngrams_by_size(terms: ColumnOrName, max_n: int) -> Column:
-    """One ``(n, ngrams)`` entry for each size from 1 to ``max_n``."""
-    sizes = range(1, max_n + 1)
-    return bind(
-        terms,
-        lambda items: F.array(*(F.struct(F.lit(n).alias("n"), ngrams(items, n, n).alias("ngrams")) for n in sizes)),
-    )
+    by_size = [as_column(terms)]
+    for n in range(2, max_n + 1):
+        count = F.greatest(F.size(terms) - (n - 1), F.lit(0))
+        shorter, last_terms = F.slice(by_size[-1], 1, count), F.slice(terms, n, count)
+        by_size.append(F.zip_with(shorter, last_terms, lambda run, last: F.concat(run, F.lit(" "), last)))
+    return F.concat(*by_size[min_n - 1 :]) if min_n < max_n else by_size[-1]
 
 
 def term_counts(terms: ColumnOrName) -> Column:
-    """The distinct terms in sorted order, as ``(term, occurrences)`` entries."""
+    """The distinct terms as ``(term, occurrences)`` entries."""
 
     def run_lengths(ordered: Column) -> Column:
         # A run ends after the i-th term if the next term differs; its length is the distance to the previous end.
@@ -54,7 +45,13 @@ def term_counts(terms: ColumnOrName) -> Column:
 
         return bind(F.array_remove(marks, 0), lambda ends: F.transform(ends, lambda end, run: entry(ends, end, run)))
 
-    return bind(F.sort_array(terms), run_lengths)
+    def count(items: Column) -> Column:
+        # Most sentences repeat no term, and finding that out is much cheaper than counting.
+        once_each = F.arrays_zip(items, F.array_repeat(F.lit(1), F.size(items))).cast(_TERM_COUNTS)
+        unique = F.size(F.array_distinct(items)) == F.size(items)
+        return F.when(unique, once_each).otherwise(bind(F.sort_array(items), run_lengths))
+
+    return bind(terms, count)
 
 
 def pad_sequences(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName
 
 # Java's \w and \s cover ASCII only, so the Unicode classes are spelled out; \p{Punct} is the 32 ASCII marks.
-# Quantifiers are possessive, which keeps matching iterative on texts of any length.
+# Repeated groups are possessive, which keeps matching iterative on texts of any length.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _SPACE = r"\p{IsWhite_Space}"
-_WORD = rf"{_WORD_CHARACTER}++(?:[-.']{_WORD_CHARACTER}++)*+"
+_WORD = rf"{_WORD_CHARACTER}+(?:[-.']{_WORD_CHARACTER}+)*+"
 _BASIC_MARKS = r"'.,()!?"
 
 
@@ -44,9 +46,14 @@ def drop_punctuation_tokens(tokens: ColumnOrName) -> Column:
     return F.filter(tokens, is_word)
 
 
-def lowercase_tokens(tokens: ColumnOrName) -> Column:
-    """Lowercase each token. Lowercasing the text first could move token boundaries."""
-    return F.transform(tokens, lambda token: F.lower(token))
+def lowercase_tokens(text: ColumnOrName, tokenizer: Callable[[ColumnOrName], Column] = tokenize) -> Column:
+    """The tokens of a text, each lowercased.
+
+    Lowercasing the whole text first is several times faster and gives the same tokens, except for two letters: the
+    dotted capital I gains a combining mark, and the capital sigma depends on what surrounds it.
+    """
+    one_by_one = F.split(F.lower(F.array_join(tokenizer(text), " ")), " ")
+    return F.when(F.regexp_like(text, F.lit("[İΣ]")), one_by_one).otherwise(tokenizer(F.lower(text)))
 
 
 def split_words(text: ColumnOrName) -> Column:
@@ -56,25 +63,25 @@ def split_words(text: ColumnOrName) -> Column:
 
 def word_terms(text: ColumnOrName) -> Column:
     """Lowercased runs of two or more word characters: the terms of count and TF-IDF features."""
-    return _matches(F.lower(text), _WORD_CHARACTER + "{2,}+")
+    return _matches(F.lower(text), _WORD_CHARACTER + "{2,}")
 
 
 def spaced_terms(text: ColumnOrName) -> Column:
     """Lowercased pieces between white space and any ASCII punctuation but the apostrophe."""
-    return _matches(F.lower(text), rf"['[^\p{{Punct}}{_SPACE}]]++")
+    return _matches(F.lower(text), rf"['[^\p{{Punct}}{_SPACE}]]+")
 
 
 def basic_terms(text: ColumnOrName) -> Column:
     """Lowercased words and basic sentence marks, without double quotes, HTML breaks, colons and semicolons."""
     plain = F.regexp_replace(F.replace(F.lower(text), F.lit('"')), "<br />|[;:]", " ")
-    return _matches(plain, f"[{_BASIC_MARKS}]|[^{_BASIC_MARKS}{_SPACE}]++")
+    return _matches(plain, f"[{_BASIC_MARKS}]|[^{_BASIC_MARKS}{_SPACE}]+")
 
 
 def clean_text(text: ColumnOrName) -> Column:
     """Delete digits, ASCII punctuation and lone ASCII letters, lowercase, and tidy the spacing."""
-    letters = F.lower(F.regexp_replace(or_empty(text), r"[\p{Nd}\p{Punct}]++", ""))
-    words = F.regexp_replace(letters, r"(^|[^\p{L}\p{N}])[a-z](?![\p{L}\p{N}])", "$1")
-    return F.array_join(_matches(words, f"[^{_SPACE}]++"), " ")
+    letters = F.lower(F.regexp_replace(or_empty(text), r"[\p{Nd}\p{Punct}]+", ""))
+    words = F.regexp_replace(F.concat(F.lit(" "), letters), r"([^\p{L}\p{N}])[a-z](?![\p{L}\p{N}])", "$1")
+    return F.trim(F.regexp_replace(words, f"{_SPACE}+", " "))
 
 
 def render_tags(tokens: ColumnOrName, tags: ColumnOrName) -> Column:

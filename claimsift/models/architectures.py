@@ -27,6 +27,13 @@ def _affine_gradient(d_outputs: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return np.column_stack([d_outputs.T @ inputs, d_outputs.sum(0)])
 
 
+def _random_layers(shapes: Shapes, rng: np.random.Generator) -> Layers:
+    layers = {name: rng.uniform(-1, 1, shape).astype(np.float32) / shape[1] ** 0.5 for name, shape in shapes.items()}
+    for matrix in layers.values():
+        matrix[:, -1] = 0
+    return layers
+
+
 def _dropout_mask(shape: tuple[int, ...], rate: float, rng: np.random.Generator | None) -> np.ndarray | int:
     return (rng.random(shape, np.float32) >= rate) / np.float32(1 - rate) if rng and rate else 1
 
@@ -130,7 +137,7 @@ class Recurrent:
     bidirectional: bool = False
     input_dropout: float = 0.0
     output_dropout: float = 0.0
-    embedding_scale: ClassVar[float] = 0.5
+    embedding_scale: ClassVar[float] = 0.2
 
     @property
     def _directions(self) -> tuple[str, ...]:
@@ -145,6 +152,22 @@ class Recurrent:
             inputs = units * len(self._directions)
         return {**shapes, "output": (classes, inputs + 1)}
 
+    def initial_layers(self, classes: int, rng: np.random.Generator) -> Layers:
+        """Random layers that start out remembering, so that a cue in mid-sentence reaches the output from the start.
+
+        An LSTM gets open forget gates (Jozefowicz et al., 2015), and a tanh layer nearly the identity as its
+        recurrence (Le et al., 2015) and weak inputs, which keep it from saturating.
+        """
+        layers = _random_layers(self.shapes(classes), rng)
+        for depth, units in enumerate(self.units, 1):
+            for matrix in (layers[f"{direction}{depth}"] for direction in self._directions):
+                if self.cell == "lstm":
+                    matrix[units : 2 * units, -1] = 2
+                else:
+                    matrix *= 0.3
+                    matrix[:, -units - 1 : -1] = 0.95 * np.eye(units)
+        return layers
+
     def forward(
         self, layers: Layers, vectors: np.ndarray, batch: Examples, rng: np.random.Generator | None = None
     ) -> tuple[np.ndarray, Backward]:
@@ -218,6 +241,12 @@ class Pooled:
         """The layer matrices."""
         return {"hidden": (self.hidden, self.width + 1), "output": (1 if classes == 2 else classes, self.hidden + 1)}
 
+    def initial_layers(self, classes: int, rng: np.random.Generator) -> Layers:
+        """Random layers; a positive bias starts all the rectified units in their active range."""
+        layers = _random_layers(self.shapes(classes), rng)
+        layers["hidden"][:, -1] = 0.1
+        return layers
+
     def forward(
         self, layers: Layers, vectors: np.ndarray, batch: Examples, rng: np.random.Generator | None = None
     ) -> tuple[np.ndarray, Backward]:

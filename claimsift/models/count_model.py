@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,10 @@ from claimsift.operators.corpora import class_sizes
 from claimsift.operators.features import document_frequencies
 from claimsift.operators.lookup import Lookup
 from claimsift.runtime import materialize
-from claimsift.sources.weights_file import read_weights, write_weights
+from claimsift.sources.files import Folder
+from claimsift.sources.weights_file import STORABLE_LABEL, read_weights, write_weights
+
+_STAND_INS = "_labels.json"
 
 
 def fit_count_model(train: DataFrame, terms: str = "terms") -> LinearModel:
@@ -50,10 +56,19 @@ def to_weights(model: LinearModel, *per_class_columns: str) -> DataFrame:
 
 
 def save_count_model(model: LinearModel, path: str) -> None:
-    """Store the model as tab-separated text files."""
-    write_weights(to_weights(model), path)
+    """Store the model as tab-separated text files.
+
+    A label that is empty or holds a tab or line break is written under a stand-in, which a file beside them explains.
+    """
+    names = [name if re.fullmatch(STORABLE_LABEL, name) else f"label-{uuid.uuid4().hex}" for name in model.classes]
+    write_weights(to_weights(replace(model, classes=names)), path)
+    if stand_ins := {name: label for name, label in zip(names, model.classes, strict=True) if name != label}:
+        Folder(model.table.table.sparkSession, path).add_json(_STAND_INS, stand_ins)
 
 
 def load_count_model(spark: SparkSession, path: str) -> LinearModel:
     """Load a model from a tab-separated text file or a folder of them."""
-    return from_weights(read_weights(spark, path))
+    weights, folder = read_weights(spark, path), Folder(spark, path)
+    if folder.has(_STAND_INS):
+        weights = weights.replace(folder.read_json(_STAND_INS), subset=["label"])
+    return from_weights(weights)

@@ -70,7 +70,8 @@ class Recipe:
     seed: int = NETWORK_SEED
     keep: Literal["best", "last"] = "best"
     shards: int | None = None
-    min_shard_rows: ClassVar[int] = 400
+    # Averaging does not add up the shards' steps, so each shard must be large enough to learn from on its own.
+    min_shard_rows: ClassVar[int] = 800
     per_term: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self):
@@ -115,14 +116,12 @@ def untrained_network(recipe: Recipe, vocabulary: DataFrame, classes: Sequence,
     """A network with seeded random weights over a vocabulary whose ``term_id`` runs from 0 without gaps."""
     if len(classes) < 2:
         raise ValueError("A network needs at least two classes")
-    rng = np.random.default_rng(recipe.seed)
-    layers = {
-        name: (rng.uniform(-1, 1, shape) / math.sqrt(shape[1])).astype(np.float32)
-        for name, shape in recipe.architecture.shapes(len(classes)).items()
-    }
-    shape = vocabulary.count(), recipe.architecture.width
-    parameters = Parameters.initial(vocabulary.sparkSession, layers, *shape, recipe.architecture.embedding_scale, recipe.seed)
-    return Network(recipe.architecture, list(classes), vocabulary.select("term_id", "term"), parameters, unknown_id)
+    architecture = recipe.architecture
+    layers = architecture.initial_layers(len(classes), np.random.default_rng(recipe.seed))
+    parameters = Parameters.initial(
+        vocabulary.sparkSession, layers, vocabulary.count(), architecture.width, architecture.embedding_scale, recipe.seed
+    )
+    return Network(architecture, list(classes), vocabulary.select("term_id", "term"), parameters, unknown_id)
 
 
 class TrainingRun:

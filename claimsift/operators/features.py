@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName, as_column
-from claimsift.functions.sequences import bind, ngrams, ngrams_by_size, term_counts
+from claimsift.functions.sequences import bind, ngrams, term_counts
 from claimsift.operators.lookup import Lookup
-from claimsift.operators.vocabulary import count_terms, distinct_vocabulary
+from claimsift.operators.vocabulary import count_terms
 
 
 def other_columns(docs: DataFrame, *used: str) -> list[str]:
@@ -37,12 +37,26 @@ def presence_features(docs: DataFrame, vocabulary: Lookup, terms: str = "terms")
     return vocabulary.join(present, "inner")
 
 
+def ngram_rows(docs: DataFrame, min_n: int, max_n: int, terms: str = "terms") -> DataFrame:
+    """Replace ``terms`` by one row per occurrence of an n-gram: its size ``n`` and its text ``term``.
+
+    Zipping the list with its own tails stays inside generated code, unlike building the n-grams with a lambda.
+    """
+    if not 1 <= min_n <= max_n:
+        raise ValueError(f"Not an n-gram range: {min_n} to {max_n}")
+    carried, parts = other_columns(docs, terms), [f"_term{k}" for k in range(max_n)]
+    tails = (F.slice(terms, k + 1, F.size(terms)).alias(name) for k, name in enumerate(parts))
+    positions = docs.select(*carried, F.inline(F.arrays_zip(*tails)))
+    runs = ", ".join(f"{n}, " + " || ' ' || ".join(parts[:n]) for n in range(min_n, max_n + 1))
+    return positions.select(*carried, F.expr(f"stack({max_n - min_n + 1}, {runs}) AS (n, term)")).where("term IS NOT NULL")
+
+
 def ngram_counts(docs: DataFrame, train: DataFrame, max_n: int, terms: str = "terms") -> DataFrame:
     """``term``, ``n`` and ``occurrences`` for each n-gram of a document that also occurs in ``train``."""
-    vocabulary = Lookup.of(distinct_vocabulary(train, ngrams(terms, 1, max_n)), "term")
-    carried = other_columns(docs, terms)
-    sized = docs.select(*carried, F.inline(ngrams_by_size(terms, max_n)))
-    return vocabulary.join(sized.select(*carried, "n", F.inline(term_counts("ngrams"))), "inner")
+    vocabulary = Lookup.of(ngram_rows(train, 1, max_n, terms).select("term", "n").distinct(), "term")
+    carried, by_size = other_columns(docs, terms), F.array(*(ngrams(terms, n, n) for n in range(1, max_n + 1)))
+    counts = docs.select(*carried, F.explode(by_size).alias("_grams")).select(*carried, F.inline(term_counts("_grams")))
+    return vocabulary.join(counts, "inner")
 
 
 def inverse_document_frequency(documents_with_term: ColumnOrName, documents: int) -> Column:
@@ -60,14 +74,6 @@ def unit_length(values: ColumnOrName) -> Column:
     return bind(values, scaled)
 
 
-def known_term_counts(docs: DataFrame, table: Lookup, terms: str = "terms") -> DataFrame:
-    """Replace ``terms`` by ``known``: ``(term, occurrences, entry)`` for each distinct term that ``table`` has."""
-    counted = docs.withColumn("_counts", term_counts(terms)).drop(terms)
-    paired = "zip_with(_counts, known, (c, entry) -> struct(c.term AS term, c.occurrences AS occurrences, entry AS entry))"
-    known = F.expr(f"filter({paired}, item -> item.entry IS NOT NULL)")
-    return table.translate(counted, "_counts.term", "known").withColumn("known", known).drop("_counts")
-
-
 def fit_idf(train: DataFrame, terms: str = "terms", documents: int | None = None) -> Lookup:
     """The ``idf`` of every ``term`` of ``train``. Pass ``documents`` if its row count is known already."""
     documents = train.count() if documents is None else documents
@@ -81,9 +87,7 @@ def tfidf(docs: DataFrame, idf: Lookup, terms: str = "terms") -> DataFrame:
 
     Counting and scaling happen inside each row, so the features are never shuffled.
     """
-    length = F.expr("sqrt(aggregate(known, 0D, (total, item) -> total + pow(item.occurrences * item.entry, 2)))")
-    carried = other_columns(docs, terms)
-    rows = known_term_counts(docs, idf, terms).withColumn("_length", length)
-    rows = rows.select(*carried, "_length", F.inline_outer("known")).where("term IS NOT NULL")
-    weighted = rows.withColumn("weight", F.expr("occurrences * entry / _length"))
-    return weighted.withColumnRenamed("entry", "idf").drop("_length")
+    length = F.expr("sqrt(aggregate(_known, 0D, (total, item) -> total + pow(item.occurrences * item.idf, 2)))")
+    counted = idf.count_known(docs, terms, "_known").withColumn("_length", length)
+    rows = counted.select(*other_columns(docs, terms), "_length", F.inline("_known"))
+    return rows.withColumn("weight", F.expr("occurrences * idf / _length")).drop("_length")

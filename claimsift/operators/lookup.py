@@ -8,20 +8,24 @@ shuffle join. Both ways give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, Literal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from claimsift.functions import ColumnOrName, as_column
 from claimsift.runtime import broadcast_budget, materialize, measure
 
+Kernel = Callable[[pa.ListArray, pa.Table], pa.ListArray]
+
 _ROW_OVERHEAD_BYTES = 16
 # The share of the probing words that is counted to find the frequent ones. It steers the plan, never the result.
 _HOT_KEY_PROBE = 0.02
@@ -39,15 +43,33 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8L"
 
 
-def _translate_batch(tokens: pa.ListArray, entries: pa.Table, default: Any, keep_unknown: bool) -> pa.ListArray:
-    """Replace every token of a batch by its value in ``entries``, a table of keys and values."""
+def _locate(tokens: pa.Array, entries: pa.Table) -> tuple[pa.Array, list[pa.Array]]:
+    """The columns of the entries that these tokens use, and each token's row among them, null if it has none."""
+    encoded = tokens.dictionary_encode()
+    used = [column.combine_chunks() for column in entries.filter(pc.is_in(entries.column(0), encoded.dictionary)).columns]
+    return pc.index_in(encoded.dictionary, used[0]).take(encoded.indices), used
+
+
+def _translate_batch(default: Any, keep_unknown: bool, tokens: pa.ListArray, entries: pa.Table) -> pa.ListArray:
     flat = tokens.flatten()
-    keys, values = entries.filter(pc.is_in(entries.column(0), flat)).columns
-    found = pc.index_in(flat, keys.combine_chunks())
-    translated = values.combine_chunks().take(found)
+    found, (_, values) = _locate(flat, entries)
+    translated = values.take(found)
     if keep_unknown or default is not None:
         translated = pc.if_else(found.is_valid(), translated, flat if keep_unknown else pa.scalar(default, values.type))
-    return type(tokens).from_arrays(pc.subtract(tokens.offsets, tokens.offsets[0]), translated)
+    return pa.ListArray.from_arrays(pc.subtract(tokens.offsets, tokens.offsets[0]), translated)
+
+
+def _count_batch(tokens: pa.ListArray, entries: pa.Table) -> pa.ListArray:
+    found, used = _locate(tokens.flatten(), entries)
+    owners = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
+    pairs, counts = np.unique(owners << 32 | found.drop_null().to_numpy(), return_counts=True)
+    fields = [*(column.take(pairs & 0xFFFFFFFF) for column in used), counts]
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(tokens) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, [*entries.column_names, "occurrences"]))
+
+
+def _share(entries: DataFrame) -> Broadcast:
+    return entries.sparkSession.sparkContext.broadcast(entries.toArrow().combine_chunks())
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,47 +114,57 @@ class Lookup:
     ) -> DataFrame:
         """Add ``output``: the list ``tokens`` with each token replaced by its value in this two-column table.
 
-        A token without an entry stays as it is with ``keep_unknown``, and else becomes ``default``. The lists are
-        rewritten in place by an Arrow kernel, because exploding, joining and regrouping them in order would
-        shuffle and sort every token of the corpus.
+        A token without an entry stays as it is with ``keep_unknown``, and else becomes ``default``.
+        """
+        _, value = self._entries.schema
+        return self._map_lists(docs, tokens, output, partial(_translate_batch, default, keep_unknown), value.dataType)
+
+    def count_known(self, docs: DataFrame, tokens: ColumnOrName, output: str) -> DataFrame:
+        """Add ``output``: for each distinct token that the table has, its row there and its ``occurrences``."""
+        item = StructType([*self._entries.schema.toNullable(), StructField("occurrences", LongType())])
+        return self._map_lists(docs, tokens, output, _count_batch, item)
+
+    def _map_lists(self, docs: DataFrame, tokens: ColumnOrName, output: str, kernel: Kernel, item: DataType) -> DataFrame:
+        """Rewrite lists where they are, by an Arrow kernel.
+
+        Exploding, joining and regrouping them would give the same lists, but shuffle and sort every token.
         """
-        (value,) = (field for field in self.table.schema if field.name != self.key)
         if self.fits:
             shared, arguments = self._shared_entries, [as_column(tokens)]
         else:
             docs = materialize(docs.withColumns({"_tokens": as_column(tokens), "_doc": F.monotonically_increasing_id()}))
-            shared, docs = self._with_rare_entries(docs, value.name)
+            shared, docs = self._with_rare_entries(docs)
             arguments = ["_tokens", "_rare"]
 
-        def translate_tokens(*columns: pa.Array) -> pa.Array:
+        def look_up(*columns: pa.Array) -> pa.Array:
             entries = shared.value
             for rare in columns[1:]:
                 entries = pa.concat_tables([entries, pa.Table.from_struct_array(rare.flatten()).cast(entries.schema)])
-            return _translate_batch(columns[0], entries, default, keep_unknown)
+            return kernel(columns[0], entries)
 
         # Marked nondeterministic only so that the optimizer does not copy the call into filters it pushes down.
-        kernel = F.arrow_udf(translate_tokens, ArrayType(value.dataType)).asNondeterministic()
-        return docs.withColumn(output, kernel(*arguments)).drop("_tokens", "_doc", "_rare")
+        udf = F.arrow_udf(look_up, ArrayType(item)).asNondeterministic()
+        return docs.withColumn(output, udf(*arguments)).drop("_tokens", "_doc", "_rare")
 
     @cached_property
-    def _shared_entries(self) -> Broadcast:
-        return self._share(self.table)
+    def _entries(self) -> DataFrame:
+        return self.table.select(self.key, *(name for name in self.table.columns if name != self.key))
 
-    def _share(self, entries: DataFrame) -> Broadcast:
-        key_first = entries.select(self.key, *(name for name in self.table.columns if name != self.key))
-        return entries.sparkSession.sparkContext.broadcast(key_first.toArrow().combine_chunks())
+    @cached_property
+    def _shared_entries(self) -> Broadcast:
+        return _share(self._entries)
 
-    def _with_rare_entries(self, docs: DataFrame, value: str) -> tuple[Broadcast, DataFrame]:
+    def _with_rare_entries(self, docs: DataFrame) -> tuple[Broadcast, DataFrame]:
         """Broadcast the entries of frequent tokens, and join to each document the entries of its other tokens."""
         words = docs.select("_doc", F.explode(F.array_distinct("_tokens")).alias(self.key))
-        hot = self._hot_entries(words.select(self.key))
+        hot, columns = self._hot_entries(words.select(self.key)), self._entries.columns
         rare = (
             words.join(F.broadcast(hot.select(self.key)), self.key, "left_anti")
             .join(self.table.hint("merge"), self.key)
             .groupBy("_doc")
-            .agg(F.collect_list(F.struct(self.key, value)).alias("_rare"))
+            .agg(F.collect_list(F.struct(*columns)).alias("_rare"))
         )
-        return self._share(hot.where("_known")), docs.join(rare.hint("merge"), "_doc", "left")
+        return _share(hot.where("_known").select(*columns)), docs.join(rare.hint("merge"), "_doc", "left")
 
     def _hot_entries(self, probes: DataFrame) -> DataFrame:
         """The most frequent probing keys, in the table (``_known``) or not, as many as fit the broadcast budget."""

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName
 from claimsift.functions.text import lowercase_tokens, word_tokens
 from claimsift.operators.lookup import Lookup
+from claimsift.operators.vocabulary import distinct_vocabulary
 from claimsift.runtime import stack
 
+# Regular English plural endings, each with the ending of its singular.
+PLURAL_ENDINGS = {"s": "", "ses": "s", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "ies": "y", "men": "man"}
+_MIN_SINGULAR_LENGTH = 3
+
 
 class Normalizer:
     """Drops stop words and replaces word forms by their lemmas, in one lookup per token.
@@ -42,5 +48,32 @@ class Normalizer:
         Without ``lowercase`` a capitalized stop word survives, since it does not equal the listed one.
         """
         output = output or text
-        tokens = lowercase_tokens(word_tokens(text)) if lowercase else word_tokens(text)
+        tokens = lowercase_tokens(text, word_tokens) if lowercase else word_tokens(text)
         return self.rewrite(docs, tokens, output).withColumn(output, F.array_join(output, " "))
+
+
+def remove_stopwords(docs: DataFrame, stop_words: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Drop the stop words from the list ``tokens``, keeping order and repeats."""
+    return Normalizer(stop_words=stop_words).rewrite(docs, tokens, tokens).withColumn(tokens, F.array_compact(tokens))
+
+
+def lemmatize(docs: DataFrame, lexicon: DataFrame, tokens: str = "tokens", pos: str = "noun") -> DataFrame:
+    """Replace each token of the list ``tokens`` that is a form of the word class ``pos`` by its lemma."""
+    return Normalizer(lexicon=lexicon, pos=pos).rewrite(docs, tokens, tokens)
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """The stop list that ships with Spark, for a corpus that has none of its own."""
+    return spark.createDataFrame([(word,) for word in StopWordsRemover.loadDefaultStopWords(language)], "word string")
+
+
+def plural_lexicon(docs: DataFrame, words: ColumnOrName) -> DataFrame:
+    """A noun lexicon for a corpus that has none: the words that are a regular plural of another word of the corpus."""
+    vocabulary = Lookup.of(distinct_vocabulary(docs, words), "term")
+    singulars = (
+        f"if(endswith(term, '{plural}'), left(term, length(term) - {len(plural)}) || '{singular}', NULL)"
+        for plural, singular in PLURAL_ENDINGS.items()
+    )
+    candidates = vocabulary.table.selectExpr("term AS form", f"explode(array({', '.join(singulars)})) AS term")
+    attested = vocabulary.join(candidates.where(F.length("term") >= _MIN_SINGULAR_LENGTH), "inner")
+    return attested.selectExpr("form", "'noun' AS pos", "term AS lemma")

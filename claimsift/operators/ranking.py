@@ -17,6 +17,7 @@ from claimsift.functions import ColumnOrName
 from claimsift.runtime import collect_bounded, materialize
 
 Stratum = tuple
+Target = tuple[Stratum, int]
 
 _BITS_PER_PASS = 10
 _MAX_FETCHED_KEYS = 4096
@@ -68,6 +69,12 @@ class RowOrder:
         digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
         return cls(digest, F.conv(F.substring(digest, 1, 12), 16, 10).cast("bigint"), 48)
 
+    @classmethod
+    def hashed(cls, id_column: str, seed: int) -> RowOrder:
+        """By a seeded 64-bit hash, which is one-to-one on integer ids and far cheaper than a digest."""
+        mixed = F.xxhash64(F.lit(seed).cast("bigint"), id_column)
+        return cls(mixed, mixed, 64)
+
     @classmethod
     def ascending(cls, id_column: str) -> RowOrder:
         """By an integer id."""
@@ -82,6 +89,15 @@ class _Range(NamedTuple):
     rows: int
 
 
+def _narrow(parts: list[_Range], rank: int) -> tuple[_Range, int]:
+    """The range that holds the row of this rank, and the row's rank within it."""
+    for part in sorted(parts):
+        if rank <= part.rows:
+            return part, rank
+        rank -= part.rows
+    raise IndexError("The rank lies beyond the last row")
+
+
 def in_stratum(strata: Sequence[str], values: Stratum) -> Column:
     """Whether the columns ``strata`` hold ``values``."""
     tests = [F.col(name).eqNullSafe(value) for name, value in zip(strata, values, strict=True)]
@@ -98,37 +114,38 @@ class RankFinder:
     def __init__(self, rows: DataFrame, order: RowOrder, strata: Sequence[str] = ()):
         self._strata = list(strata)
         self._keys = rows.select(*strata, order.key.alias("_key"), order.coarse.alias("_coarse"))
-        self._overview = self._histogram(self._keys, order.bits - _BITS_PER_PASS)
+        self._first_shift = order.bits - _BITS_PER_PASS
+        self._overview = self._histogram(self._keys, self._first_shift)
         self.sizes = {stratum: sum(part.rows for part in parts) for stratum, parts in self._overview.items()}
 
-    def keys_at(self, wanted: Iterable[tuple[Stratum, int]]) -> dict[tuple[Stratum, int], Any]:
+    def keys_at(self, wanted: Iterable[Target]) -> dict[Target, Any]:
         """The key of each ``(stratum, rank)``, with ranks counted from 1."""
-        searches = {(stratum, rank): self._locate(self._overview[stratum], rank) for stratum, rank in wanted}
-        while wide := {
-            target: span
-            for target, (span, _) in searches.items()
-            if span.rows > _MAX_FETCHED_KEYS and span.low < span.high
-        }:
-            differing_bits = max((span.low ^ span.high).bit_length() for span in wide.values())
-            finer = self._histogram(self._inside(wide), max(differing_bits - _BITS_PER_PASS, 0))
-            for target, span in wide.items():
-                parts = [part for part in finer[target[0]] if span.low <= part.low <= span.high]
-                searches[target] = self._locate(parts, searches[target][1])
-        return self._fetch(searches) if searches else {}
-
-    def _fetch(self, searches: dict[tuple[Stratum, int], tuple[_Range, int]]) -> dict[tuple[Stratum, int], Any]:
-        candidates = self._inside({target: span for target, (span, _) in searches.items()})
-        fetched = collect_bounded(candidates, _MAX_FETCHED_KEYS * len(searches), "rows with the same id")
-        found = {}
-        for target, (span, rank) in searches.items():
-            keys = (key for *stratum, key, at in fetched if tuple(stratum) == target[0] and span.low <= at <= span.high)
-            found[target] = sorted(keys)[rank - 1]
-        return found
-
-    def _inside(self, spans: dict[tuple[Stratum, int], _Range]) -> DataFrame:
+        searches = {(stratum, rank): _narrow(self._overview[stratum], rank) for stratum, rank in wanted}
+        if not searches:
+            return {}
+        shift = self._first_shift
+        while any(span.rows > _MAX_FETCHED_KEYS and span.low < span.high for span, _ in searches.values()):
+            candidates = self._inside(searches, shift)
+            shift = max(0, *((span.low ^ span.high).bit_length() - _BITS_PER_PASS for span, _ in searches.values()))
+            finer = self._histogram(candidates, shift)
+            for target, (span, rank) in searches.items():
+                searches[target] = _narrow([part for part in finer[target[0]] if span.low <= part.low <= span.high], rank)
+
+        fetched = defaultdict(list)
+        for *stratum, key, coarse in collect_bounded(self._inside(searches, shift), _MAX_SUMMARY_ROWS, "rows of one id"):
+            fetched[tuple(stratum), coarse >> shift].append(key)
+        return {
+            target: sorted(fetched[target[0], span.low >> shift])[rank - 1] for target, (span, rank) in searches.items()
+        }
+
+    def _inside(self, searches: dict[Target, tuple[_Range, int]], shift: int) -> DataFrame:
+        """The keys in the buckets that are being searched."""
+        buckets = defaultdict(list)
+        for (stratum, _), (span, _) in searches.items():
+            buckets[stratum].append(str(span.low >> shift))
         tests = (
-            in_stratum(self._strata, stratum) & F.expr(f"_coarse BETWEEN {span.low} AND {span.high}")
-            for (stratum, _), span in spans.items()
+            in_stratum(self._strata, stratum) & F.expr(f"shiftright(_coarse, {shift}) IN ({', '.join(numbers)})")
+            for stratum, numbers in buckets.items()
         )
         return self._keys.where(reduce(operator.or_, tests))
 
@@ -141,12 +158,3 @@ class RankFinder:
                 raise ValueError("Rows without an id cannot be ordered")
             histogram[tuple(stratum)].append(_Range(low, high, count))
         return histogram
-
-    @staticmethod
-    def _locate(parts: list[_Range], rank: int) -> tuple[_Range, int]:
-        """The range that holds the row of this rank, and the row's rank within it."""
-        for part in sorted(parts):
-            if rank <= part.rows:
-                return part, rank
-            rank -= part.rows
-        raise IndexError("The rank lies beyond the last row")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sequences import ngrams, ngrams_by_size
+from claimsift.operators.features import ngram_rows
 
 # The tasks' sketches are merged in this many groups first, so no single task has to merge all of them.
 _MERGE_GROUPS = 256
@@ -16,16 +16,15 @@ _MERGE_GROUPS = 256
 _HLL_BITS = 14
 
 
-def _with_merge_group(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+def _ngrams(docs: DataFrame, min_n: int, max_n: int, terms: str) -> DataFrame:
+    grouped = docs.select("label", terms, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
+    return ngram_rows(grouped, min_n, max_n, terms)
 
 
 def approx_vocabulary_size(docs: DataFrame, max_n: int = 3, terms: str = "terms") -> DataFrame:
     """Exact ``occurrences`` and a ``distinct_estimate`` of the n-grams of each size, per label and for ``all``."""
-    sized = _with_merge_group(docs).select("label", "_merge_group", F.inline(ngrams_by_size(terms, max_n)))
-    grams = sized.withColumn("ngram", F.explode("ngrams"))
-    sketches = grams.groupBy("label", "n", "_merge_group").agg(
-        F.count("*").alias("occurrences"), F.hll_sketch_agg(F.xxhash64("ngram"), _HLL_BITS).alias("sketch")
+    sketches = _ngrams(docs, 1, max_n, terms).groupBy("label", "n", "_merge_group").agg(
+        F.count("*").alias("occurrences"), F.hll_sketch_agg(F.xxhash64("term"), _HLL_BITS).alias("sketch")
     )
     scoped = sketches.withColumn("scope", F.explode(F.array("label", F.lit("all"))))
     return scoped.groupBy("scope", "n").agg(
@@ -41,9 +40,8 @@ def approx_frequent_ngrams(docs: DataFrame, n: int = 2, min_share: float = 0.001
     at three quarters of the share therefore misses no n-gram that reaches it and admits none below half of it.
     """
     tracked, reported = math.ceil(20 / min_share), math.ceil(2 / min_share)
-    grams = _with_merge_group(docs).select("label", "_merge_group", F.explode(ngrams(terms, n, n)).alias("ngram"))
-    sketches = grams.groupBy("label", "_merge_group").agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(ngram, {tracked}) AS sketch")
+    sketches = _ngrams(docs, n, n, terms).groupBy("label", "_merge_group").agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch")
     )
     merged = sketches.groupBy("label").agg(
         F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")

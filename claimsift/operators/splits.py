@@ -53,10 +53,8 @@ def _cut(
         if parts[name] > 0
     ]
     last_keys = finder.keys_at((stratum, end) for stratum, end, _ in part_ends)
-    choices = [
-        F.when(in_stratum(strata, stratum) & (F.col("_order") <= last_keys[stratum, end]), name)
-        for stratum, end, name in part_ends
-    ]
+    members, key = {stratum: in_stratum(strata, stratum) for stratum in finder.sizes}, F.col("_order")
+    choices = [F.when(members[stratum] & (key <= last_keys[stratum, end]), name) for stratum, end, name in part_ends]
     return rows.withColumn("_order", order.key).withColumn(output, F.coalesce(*choices, F.lit(rest))).drop("_order")
 
 
@@ -128,7 +126,7 @@ def split_stratified(
                 parts[*group, name] = {"train": train, "valid": valids[name], "test": tests[name]}
         return parts
 
-    return _cut(rows, RowOrder.shuffled(id_column, seed), plan, rest="unused", strata=[*within, label])
+    return _cut(rows, RowOrder.hashed(id_column, seed), plan, rest="unused", strata=[*within, label])
 
 
 def undersample(

@@ -1,4 +1,4 @@
-"""The batch jobs.
+"""The batch jobs; each module lists its own in ``__all__``.
 
 Each job takes a session and ``data_dir``, the folder with the tables of ``claimsift.sources.tables.SCHEMAS``, and
 returns its main result as a DataFrame. A job that also writes files takes ``out_dir``; running it again with the

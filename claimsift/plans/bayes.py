@@ -10,12 +10,14 @@ from claimsift.functions.text import word_terms
 from claimsift.models import naive_bayes
 from claimsift.models.linear import LinearModel
 from claimsift.models.naive_bayes import fit_multinomial_bayes, fit_presence_bayes
+from claimsift.models.two_step import TwoStepModel
 from claimsift.operators.corpora import for_each
 from claimsift.operators.metrics import class_metrics, confusion_counts
 from claimsift.operators.outcomes import pair_evidence
 from claimsift.operators.splits import HOLDOUT_SEED, THREE_WAY_SEED
-from claimsift.plans.datasets import crowd_dataset, per_relation_dataset
+from claimsift.plans.datasets import crowd_sentences, flagged_sentences
 from claimsift.plans.inputs import (
+    IN_TEST,
     IN_TRAIN,
     corpus_variants,
     holdout_corpus,
@@ -24,9 +26,20 @@ from claimsift.plans.inputs import (
     with_raw_words,
 )
 from claimsift.plans.reports import held_out_predictions, publish
-from claimsift.runtime import materialize, output_folder, together
+from claimsift.runtime import concurrently, output_folder
 from claimsift.sources.tables import load_table, write_table
 
+__all__ = [
+    "classify_new_sentences",
+    "food_disease_evidence",
+    "informative_features",
+    "multinomial_nb_experiment",
+    "nb_variant_comparison",
+    "presence_nb_experiment",
+    "transfer_nb_report",
+    "two_step_nb_experiment",
+]
+
 
 def presence_nb_experiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = THREE_WAY_SEED
@@ -44,6 +57,16 @@ def multinomial_nb_experiment(
     return publish(held_out_predictions(holdout_corpus(spark, data_dir, seed), fit_multinomial_bayes), folder, CLASSES)
 
 
+def two_step_nb_experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = HOLDOUT_SEED
+) -> DataFrame:
+    """Classify first as neutral or not and then as cause or treat, each step with multinomial naive Bayes of its own."""
+    folder = output_folder(spark, out_dir, "two_step_nb_experiment")
+    docs = holdout_corpus(spark, data_dir, seed)
+    model = TwoStepModel.fit(docs.where(IN_TRAIN), fit_multinomial_bayes)
+    return publish(model.transform(docs.where(IN_TEST).drop("split")), folder, CLASSES)
+
+
 def informative_features(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """List the word features that separate the classes most sharply in the word-presence classifier."""
     return naive_bayes.informative_features(raw_word_corpus(spark, data_dir).where(IN_TRAIN), k)
@@ -85,15 +108,8 @@ def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_nb_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit naive Bayes per relation on the crowd-scored corpus and measure it on the annotated one, as a baseline."""
-
-    def with_terms(dataset: DataFrame) -> DataFrame:
-        return materialize(dataset.withColumn("terms", word_terms("sentence")).drop("sentence", "split"))
-
-    source, target = together(
-        spark,
-        lambda: with_terms(crowd_dataset(spark, data_dir)),
-        lambda: with_terms(per_relation_dataset(spark, data_dir)),
-    )
+    corpora = concurrently(spark, lambda read: read(spark, data_dir), [crowd_sentences, flagged_sentences])
+    source, target = (rows.withColumn("terms", word_terms("sentence")).drop("sentence") for rows in corpora)
 
     def counts(relation: str) -> DataFrame:
         own = F.col("relation") == relation

@@ -11,27 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.entities import entity_window
-from claimsift.functions.labels import CLASSES, binary_flag, label_by_score, label_code
+from claimsift.functions.labels import CLASSES, RELATION_FLAGS, binary_flag, label_by_score, label_code
 from claimsift.functions.text import clean_text, or_empty, render_tags, split_words
 from claimsift.operators.corpora import filter_classes, label_per_relation
+from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import STRATIFIED_SEED, split_ordered, split_stratified
 from claimsift.operators.tagging import fit_tag_lexicon, tag_tokens
 from claimsift.plans.inputs import coded_sentences, load_normalizer
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import load_table, write_csv, write_splits, write_table
 
+__all__ = [
+    "prepare_balanced_cause_treat",
+    "prepare_balanced_neutral",
+    "prepare_cause_binary",
+    "prepare_crowd",
+    "prepare_entity_windows",
+    "prepare_multiclass",
+    "prepare_per_relation",
+    "prepare_tagged",
+]
+
 _CAUSE, _TREAT, _NEUTRAL = (CLASSES.index(name) for name in ("cause", "treat", "neutral"))
 
 
-def _normalized(spark: SparkSession, data_dir: str, split_rows: Callable[[], DataFrame], key: str = "id") -> DataFrame:
+def _normalized(spark: SparkSession, data_dir: str, split_rows: Callable[[], DataFrame]) -> DataFrame:
     """Split first, which reads only ids and labels, and then normalize the text with case kept."""
     rows, normalizer = together(spark, split_rows, lambda: load_normalizer(spark, data_dir))
-    return normalizer.normalize(spread(rows, key))
+    return normalizer.normalize(spread(rows, "id"))
 
 
-def _publish(dataset: DataFrame, folder: str, *within: str) -> DataFrame:
+def _publish(dataset: DataFrame, folder: str) -> DataFrame:
     dataset = materialize(dataset)
-    write_splits(dataset, f"{folder}/splits", within)
+    write_splits(dataset, f"{folder}/splits")
     return dataset
 
 
@@ -40,25 +52,33 @@ def multiclass_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIE
     return _normalized(spark, data_dir, lambda: split_stratified(coded_sentences(spark, data_dir), seed=seed))
 
 
-def per_relation_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """A cleaned binary data set per ``relation``, from the rows whose flag for it is 0 or 1."""
+def _cleaned(rows: DataFrame, normalizer: Normalizer) -> DataFrame:
+    return normalizer.normalize(rows).withColumn("sentence", clean_text("sentence"))
 
-    def split_rows() -> DataFrame:
-        rows = label_per_relation(load_table(spark, data_dir, "relation_sentences")).where("label IS NOT NULL")
-        return split_stratified(rows.select("relation", "id", "sentence", "label"), seed=seed, within=["relation"])
 
-    return _normalized(spark, data_dir, split_rows).withColumn("sentence", clean_text("sentence"))
+def flagged_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``relation``, ``id``, cleaned ``sentence`` and ``label`` for each flag of an annotated sentence that is 0 or 1."""
+    annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
+    cleaned = _cleaned(annotated, load_normalizer(spark, data_dir)).select("id", "sentence", *RELATION_FLAGS.values())
+    rows = label_per_relation(materialize(cleaned)).where("label IS NOT NULL")
+    return rows.select("relation", "id", "sentence", "label")
 
 
-def crowd_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """A cleaned binary data set per judged ``relation``, labeled by the sign of the crowd score; copies count once."""
+def crowd_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged ``relation``, ``sid``, cleaned ``sentence`` and the crowd's ``label``; copies count once."""
+    crowd = load_table(spark, data_dir, "crowd_sentences")
+    rows = crowd.select(F.col("judged").alias("relation"), "sid", "sentence", label_by_score().alias("label"))
+    return materialize(_cleaned(spread(rows.distinct(), "sid"), load_normalizer(spark, data_dir)))
+
+
+def per_relation_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
+    """:func:`flagged_sentences` with a stratified ``split`` per relation."""
+    return split_stratified(flagged_sentences(spark, data_dir), seed=seed, within=["relation"])
 
-    def split_rows() -> DataFrame:
-        crowd = load_table(spark, data_dir, "crowd_sentences")
-        rows = crowd.select(F.col("judged").alias("relation"), "sid", "sentence", label_by_score().alias("label"))
-        return split_stratified(materialize(rows.distinct()), "sid", seed=seed, within=["relation"])
 
-    return _normalized(spark, data_dir, split_rows, "sid").withColumn("sentence", clean_text("sentence"))
+def crowd_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
+    """:func:`crowd_sentences` with a stratified ``split`` per relation."""
+    return split_stratified(crowd_sentences(spark, data_dir), "sid", seed=seed, within=["relation"])
 
 
 def cause_treat_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
@@ -110,9 +130,10 @@ def prepare_per_relation(
     """Write one cleaned, stratified binary data set for cause and one for treat; other flags go to the quarantine."""
     folder = output_folder(spark, out_dir, "prepare_per_relation")
     unusable = label_per_relation(load_table(spark, data_dir, "relation_sentences")).where("label IS NULL")
-    dataset, _ = together(
+    dataset = per_relation_dataset(spark, data_dir, seed)
+    together(
         spark,
-        lambda: _publish(per_relation_dataset(spark, data_dir, seed), folder, "relation"),
+        lambda: write_splits(dataset, f"{folder}/splits", ["relation"]),
         lambda: write_table(unusable, f"{folder}/quarantine"),
     )
     return dataset
@@ -123,7 +144,9 @@ def prepare_crowd(
 ) -> DataFrame:
     """Write cleaned, stratified binary cause and treat data sets from the crowd-scored sentences."""
     folder = output_folder(spark, out_dir, "prepare_crowd")
-    return _publish(crowd_dataset(spark, data_dir, seed), folder, "relation")
+    dataset = crowd_dataset(spark, data_dir, seed)
+    write_splits(dataset, f"{folder}/splits", ["relation"])
+    return dataset
 
 
 def prepare_balanced_cause_treat(

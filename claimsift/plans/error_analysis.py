@@ -11,6 +11,16 @@ from claimsift.plans.inputs import load_normalizer
 from claimsift.runtime import materialize, spread
 from claimsift.sources.tables import load_table
 
+__all__ = [
+    "errors_by_food",
+    "errors_by_unseen_words",
+    "sentence_word_profiles",
+    "tag_outcome",
+    "top_word_profiles",
+    "top_words",
+    "word_counts_by_outcome",
+]
+
 DEFAULT_MODEL = "baseline"
 
 

@@ -11,6 +11,8 @@ from claimsift.operators.outcomes import SCORE_COLUMNS, attach_annotations, pred
 from claimsift.plans.inputs import named_sentences
 from claimsift.sources.tables import load_table
 
+__all__ = ["accuracy_and_loss", "best_checkpoint", "classification_report", "confusion_matrix", "loss_curve"]
+
 
 def _judged(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """``model``, ``predicted`` and true ``label`` of every output with finite scores; copies count once."""

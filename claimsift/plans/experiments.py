@@ -19,6 +19,8 @@ from claimsift.plans.networks import RECIPES, multiclass_experiment
 from claimsift.plans.svm import linear_svm_experiment
 from claimsift.runtime import output_folder
 
+__all__ = ["run_experiment"]
+
 
 def _network_experiment(name: str, spark: SparkSession, data_dir: str, out_dir: str, seed: int = NETWORK_SEED) -> DataFrame:
     predictions = multiclass_experiment(spark, data_dir, {name: replace(RECIPES[name], seed=seed)}, out_dir)

@@ -21,6 +21,16 @@ from claimsift.plans.inputs import (
 from claimsift.runtime import output_folder, spread
 from claimsift.sources.tables import load_table, write_table
 
+__all__ = [
+    "approx_frequent_ngrams",
+    "approx_length_quantiles",
+    "approx_vocabulary_size",
+    "ngram_counts",
+    "presence_features",
+    "ranked_vocabulary",
+    "tfidf",
+]
+
 
 def ranked_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
     """Number the words of the whole normalized corpus by frequency, after the unknown and padding entries."""

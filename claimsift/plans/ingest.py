@@ -14,6 +14,8 @@ from claimsift.sources.records import parse_annotations, parse_labeled_text, par
 from claimsift.sources.tables import SCHEMAS, load_table, write_table
 from claimsift.sources.weights_file import parse_lines, weights_of
 
+__all__ = ["read_annotations", "read_labeled_text", "read_splits", "read_weights_tsv", "union_corpora"]
+
 
 def uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The raw records of one kind of upload."""

@@ -24,6 +24,9 @@ NEWEST_SENTENCES = """
 CURRENT_STEPS = """
     SELECT run_id, step, network, epoch, train_loss, valid_loss, logged_at FROM training_log
     QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC) = 1"""
+NOUN_LEMMAS = """
+    SELECT form, first(lemma ORDER BY length(lemma), lemma) AS lemma
+    FROM lemma_lexicon WHERE pos = 'noun' GROUP BY form"""
 
 SPACE = r"\t-\r\x{85}\p{Z}"
 _WORD = r"[\p{L}\p{N}_]+(?:[-.''][\p{L}\p{N}_]+)*"
@@ -80,12 +83,9 @@ def normalized(rows: str, lowercase: bool = False) -> str:
     WITH raw AS MATERIALIZED ({rows}),
     listed AS (SELECT original, {listed} AS forms FROM (SELECT DISTINCT sentence AS original FROM raw)),
     placed AS (SELECT original, unnest(forms) AS form, generate_subscripts(forms, 1) AS place FROM listed),
-    lemmas AS (
-        SELECT form, first(lemma ORDER BY length(lemma), lemma) AS lemma
-        FROM lemma_lexicon WHERE pos = 'noun' GROUP BY form),
     rewritten AS (
         SELECT original, string_agg(coalesce(lemma, form), ' ' ORDER BY place) AS result
-        FROM placed LEFT JOIN lemmas USING (form)
+        FROM placed LEFT JOIN ({NOUN_LEMMAS}) USING (form)
         WHERE form NOT IN (SELECT word FROM stop_words) GROUP BY original)
     SELECT raw.* REPLACE (coalesce(result, '') AS sentence) FROM raw LEFT JOIN rewritten ON sentence = original"""
 
@@ -114,6 +114,28 @@ def holdout(rows: str, seed: int = 1024) -> str:
     return f"SELECT *, if({shuffle_rank(seed)} <= 4 * count(*) OVER () // 5, 'train', 'test') AS split FROM ({rows})"
 
 
+def _hashed(rows: str, id_column: str, seed: int) -> str:
+    """The rows of a query with ``mixed``: Spark's ``xxhash64(seed, id)``, offset so that it sorts like the signed one."""
+    # The five primes of the xxHash64 specification, and the state from which Spark starts it.
+    p1, p2, p3, p4, p5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    rows = f"SELECT *, 42::UHUGEINT AS mixed, 0::UHUGEINT AS lane FROM ({rows})"
+    steps = []
+    for value in (seed, id_column):
+        steps += [
+            ("lane", f"(({value}::HUGEINT + {2**64}) % {2**64})::UHUGEINT * {p2}::UHUGEINT"),
+            ("lane", "(lane << 31) | (lane >> 33)"),
+            ("mixed", f"xor(mixed + {p5 + 8}::UHUGEINT, lane * {p1}::UHUGEINT)"),
+            ("mixed", "(mixed << 27) | (mixed >> 37)"),
+            ("mixed", f"mixed * {p1}::UHUGEINT + {p4}::UHUGEINT"),
+            ("mixed", f"xor(mixed, mixed >> 33) * {p2}::UHUGEINT"),
+            ("mixed", f"xor(mixed, mixed >> 29) * {p3}::UHUGEINT"),
+            ("mixed", "xor(mixed, mixed >> 32)"),
+        ]
+    for name, step in [*steps, ("mixed", f"mixed + {2**63}::UHUGEINT")]:
+        rows = f"SELECT * REPLACE (({step}) % {2**64}::UHUGEINT AS {name}) FROM ({rows})"
+    return f"SELECT * EXCLUDE (lane) FROM ({rows})"
+
+
 def _fifth(size: str) -> str:
     """A class's part of a fifth of its group, by largest remainder."""
     total = f"sum({size}) OVER (PARTITION BY part)"
@@ -132,7 +154,8 @@ def stratified(rows: str, id_column: str = "id", within: str = "0", balanced: bo
     drawn = "min(n) OVER (PARTITION BY part)" if balanced else "n"
     return f"""
     WITH ranked AS (
-        SELECT *, {shuffle_rank(42, id_column, "part, label")} AS rank FROM (SELECT *, {within} AS part FROM ({rows}))),
+        SELECT * EXCLUDE (mixed), row_number() OVER (PARTITION BY part, label ORDER BY mixed) AS rank
+        FROM (SELECT *, {within} AS part FROM ({_hashed(rows, id_column, 42)}))),
     drawn_sizes AS (SELECT *, {drawn} AS drawn FROM (SELECT part, label, count(*) AS n FROM ranked GROUP BY ALL)),
     rest_sizes AS (SELECT *, drawn - drawn_fifth AS rest FROM ({_fifth("drawn")}))
     SELECT ranked.* EXCLUDE (part, rank),

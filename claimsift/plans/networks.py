@@ -1,7 +1,8 @@
 """Experiments that train neural classifiers.
 
 Each leaves, per model, a training folder with checkpoints and the ``history`` of losses, and beside those the
-``predictions`` of the reloaded models with their ``metrics`` and ``confusion_matrix``.
+``predictions`` of the reloaded models with their ``metrics`` and ``confusion_matrix``. Keyword arguments
+(``tuning``) override fields of the experiment's :class:`Recipe`, such as ``epochs``, ``learning_rate`` and ``seed``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.labels import BINARY, CLASSES, RELATION_FLAGS
-from claimsift.functions.text import lowercase_tokens, tokenize
+from claimsift.functions.text import lowercase_tokens
 from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.network import Network
-from claimsift.models.network_training import NETWORK_SEED, Recipe, TrainingRun, untrained_network
+from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
 from claimsift.operators.corpora import class_sizes, for_each
 from claimsift.operators.vocabulary import UNKNOWN
 from claimsift.plans import datasets
@@ -27,6 +28,19 @@ from claimsift.plans.sequences import RECURRENT_RESERVED, ZERO_PADDED_RESERVED,
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import write_splits, write_table
 
+__all__ = [
+    "balanced_lstm_experiment",
+    "bi_lstm_experiment",
+    "crowd_lstm_experiment",
+    "deep_rnn_comparison",
+    "lstm_experiment",
+    "per_relation_lstm_experiment",
+    "pooled_embedding_experiment",
+    "resumable_network_training",
+    "rnn_experiment",
+    "transfer_lstm_experiment",
+]
+
 # The three-class models by name, with their default epochs and learning rates.
 RECIPES = {
     "rnn": Recipe(Recurrent("tanh", 50, (50,)), 15, 0.01, keep="last"),
@@ -42,11 +56,6 @@ PER_RELATION_RECIPE = replace(RECIPES["bi_lstm"], epochs=10, learning_rate=0.001
 POOLED_RECIPE = Recipe(Pooled(width=16, hidden=6), 25, 0.01, keep="last")
 
 
-def _tuned(recipe: Recipe, epochs: int | None, learning_rate: float | None, seed: int) -> Recipe:
-    overrides = {"epochs": epochs, "learning_rate": learning_rate, "seed": seed}
-    return replace(recipe, **{name: value for name, value in overrides.items() if value is not None})
-
-
 def _encoded(dataset: DataFrame, recipe: Recipe, classes: Sequence) -> tuple[DataFrame, Network]:
     """The data set with ``term_ids`` in place of its text, and an untrained network over its train vocabulary."""
     if isinstance(recipe.architecture, Pooled):
@@ -95,7 +104,6 @@ def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str,
 
 def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
     """Train one binary network for each relation of a data set, and predict and report all its sentences."""
-    dataset = materialize(dataset)
 
     def predictions(relation: str) -> DataFrame:
         rows = dataset.where(F.col("relation") == relation)
@@ -106,99 +114,50 @@ def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
     return publish(for_each(dataset.sparkSession, "relation", relations, predictions), folder, BINARY, ["relation"], IN_TEST)
 
 
-def rnn_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def rnn_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate a plain and a bidirectional recurrent classifier."""
-    recipes = {name: _tuned(RECIPES[name], epochs, learning_rate, seed) for name in ("rnn", "bi_rnn")}
+    recipes = {name: replace(RECIPES[name], **tuning) for name in ("rnn", "bi_rnn")}
     return multiclass_experiment(spark, data_dir, recipes, output_folder(spark, out_dir, "rnn_experiment"))
 
 
-def deep_rnn_comparison(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def deep_rnn_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and compare three recurrent classifiers of three layers each on the same data."""
     names = ("deep_rnn", "stacked_rnn", "deep_bi_rnn")
-    recipes = {name: _tuned(RECIPES[name], epochs, learning_rate, seed) for name in names}
+    recipes = {name: replace(RECIPES[name], **tuning) for name in names}
     return multiclass_experiment(spark, data_dir, recipes, output_folder(spark, out_dir, "deep_rnn_comparison"))
 
 
-def lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train a one-way LSTM classifier and evaluate its checkpoint with the lowest validation loss."""
-    recipes = {"lstm": _tuned(RECIPES["lstm"], epochs, learning_rate, seed)}
+    recipes = {"lstm": replace(RECIPES["lstm"], **tuning)}
     return multiclass_experiment(spark, data_dir, recipes, output_folder(spark, out_dir, "lstm_experiment")).drop("model")
 
 
-def bi_lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def bi_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train the bidirectional LSTM classifier and evaluate its checkpoint with the lowest validation loss."""
     folder = output_folder(spark, out_dir, "bi_lstm_experiment")
-    recipes = {"bi_lstm": _tuned(RECIPES["bi_lstm"], epochs, learning_rate, seed)}
+    recipes = {"bi_lstm": replace(RECIPES["bi_lstm"], **tuning)}
     return multiclass_experiment(spark, data_dir, recipes, folder).drop("model")
 
 
-def crowd_lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def crowd_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate one binary bidirectional LSTM per relation on the crowd-scored sentences."""
     folder = output_folder(spark, out_dir, "crowd_lstm_experiment")
     dataset = datasets.crowd_dataset(spark, data_dir).withColumnRenamed("sid", "id")
-    return _per_relation(dataset, _tuned(CROWD_RECIPE, epochs, learning_rate, seed), folder).withColumnRenamed("id", "sid")
+    return _per_relation(dataset, replace(CROWD_RECIPE, **tuning), folder).withColumnRenamed("id", "sid")
 
 
-def per_relation_lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def per_relation_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate one binary bidirectional LSTM for the cause flag and one for the treat flag."""
     folder = output_folder(spark, out_dir, "per_relation_lstm_experiment")
-    recipe = _tuned(PER_RELATION_RECIPE, epochs, learning_rate, seed)
+    recipe = replace(PER_RELATION_RECIPE, **tuning)
     return _per_relation(datasets.per_relation_dataset(spark, data_dir), recipe, folder)
 
 
-def balanced_lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate binary bidirectional LSTMs on the two undersampled data sets; unused rows are only scored."""
     folder = output_folder(spark, out_dir, "balanced_lstm_experiment")
-    recipe = _tuned(RECIPES["bi_lstm"], epochs, learning_rate, seed)
+    recipe = replace(RECIPES["bi_lstm"], **tuning)
     tasks = {"cause_treat": datasets.cause_treat_dataset, "neutral": datasets.neutral_dataset}
 
     def predictions(task: str) -> DataFrame:
@@ -208,45 +167,31 @@ def balanced_lstm_experiment(
     return publish(for_each(spark, "task", tasks, predictions), folder, BINARY, ["task"], IN_TEST)
 
 
-def transfer_lstm_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def transfer_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train on the crowd-scored corpus and evaluate on all annotated sentences, encoded with the crowd vocabulary."""
     folder = output_folder(spark, out_dir, "transfer_lstm_experiment")
-    recipe = _tuned(CROWD_RECIPE, epochs, learning_rate, seed)
+    recipe = replace(CROWD_RECIPE, **tuning)
     source, target = together(
         spark,
-        lambda: materialize(datasets.crowd_dataset(spark, data_dir).withColumnRenamed("sid", "id")),
-        lambda: materialize(datasets.per_relation_dataset(spark, data_dir)),
+        lambda: datasets.crowd_dataset(spark, data_dir).withColumnRenamed("sid", "id"),
+        lambda: datasets.flagged_sentences(spark, data_dir),
     )
 
     def predictions(relation: str) -> DataFrame:
         own = F.col("relation") == relation
         model, _ = train_network(source.where(own), recipe, BINARY, f"{folder}/models/relation-{relation}")
-        return _binary(model.transform(target.where(own), lowercase_tokens(tokenize("sentence")), ["id", "label"]), "id")
+        return _binary(model.transform(target.where(own), lowercase_tokens("sentence"), ["id", "label"]), "id")
 
     return publish(for_each(spark, "relation", RELATION_FLAGS, predictions), folder, BINARY, ["relation"])
 
 
-def pooled_embedding_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    epochs: int | None = None,
-    learning_rate: float | None = None,
-    seed: int = NETWORK_SEED,
-) -> DataFrame:
+def pooled_embedding_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train a small averaged-embedding network for the cause flag on plain and on tagged text, and compare the two.
 
     The test split is measured after each epoch for the history only; the last epoch's weights are the model.
     """
     folder = output_folder(spark, out_dir, "pooled_embedding_experiment")
-    recipe = _tuned(POOLED_RECIPE, epochs, learning_rate, seed)
+    recipe = replace(POOLED_RECIPE, **tuning)
     plain = spread(datasets.cause_dataset(spark, data_dir), "id")
 
     def predictions(variant: str) -> DataFrame:

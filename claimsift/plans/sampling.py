@@ -9,6 +9,16 @@ from claimsift.operators import batching, corpora, splits
 from claimsift.plans.inputs import coded_sentences, named_sentences
 from claimsift.sources.tables import load_table
 
+__all__ = [
+    "batch_shuffled",
+    "class_distribution",
+    "label_relations",
+    "split_holdout",
+    "split_stratified",
+    "split_three_way",
+    "undersample",
+]
+
 
 def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "relation_sentences").select("id")

@@ -21,6 +21,17 @@ from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import load_table, write_table
 from claimsift.sources.weights_file import parse_lines, read_lines, weights_of
 
+__all__ = [
+    "count_nb_explain",
+    "count_nb_predict",
+    "document_language_report",
+    "evaluate_count_model",
+    "evaluate_stored_bow_model",
+    "evaluate_stored_count_model",
+    "train_bow_model",
+    "train_count_model",
+]
+
 
 def _with_tokens(texts: DataFrame, id_column: str = "review_id") -> DataFrame:
     return spread(texts, id_column).withColumn("terms", tokenize("text")).drop("text")

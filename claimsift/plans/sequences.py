@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.sequences import pad_sequences
-from claimsift.functions.text import basic_terms, lowercase_tokens, spaced_terms, tokenize
+from claimsift.functions.text import basic_terms, lowercase_tokens, spaced_terms
 from claimsift.operators.batching import batch_by_length, batch_in_order
 from claimsift.operators.ranking import RowOrder
 from claimsift.operators.splits import split_holdout
@@ -17,6 +17,8 @@ from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.records import parse_splits
 from claimsift.sources.tables import write_table
 
+__all__ = ["prepare_fixed_sequences", "prepare_pooled_sequences", "prepare_sequences"]
+
 # The reserved entries in id order: of the recurrent networks, and of the encodings that pad with zeros.
 RECURRENT_RESERVED = (UNKNOWN, PADDING)
 ZERO_PADDED_RESERVED = (PADDING, UNKNOWN)
@@ -24,7 +26,7 @@ ZERO_PADDED_RESERVED = (PADDING, UNKNOWN)
 
 def encode_recurrent(dataset: DataFrame, min_count: int = 3) -> tuple[DataFrame, DataFrame]:
     """The rows with ``token_ids`` in place of ``sentence``, and their vocabulary of frequent lowercased train tokens."""
-    docs = dataset.withColumn("tokens", lowercase_tokens(tokenize("sentence")))
+    docs = dataset.withColumn("tokens", lowercase_tokens("sentence"))
     vocabulary = ranked_vocabulary(docs.where(IN_TRAIN), "tokens", min_count, reserved=RECURRENT_RESERVED)
     encoded = encode_tokens(docs, "tokens", vocabulary, unknown_id=RECURRENT_RESERVED.index(UNKNOWN))
     return encoded.drop("sentence", "tokens"), vocabulary

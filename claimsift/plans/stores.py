@@ -1,4 +1,4 @@
-"""Jobs that keep models, loss histories and word counts in stores."""
+"""Jobs that keep data sets, models, loss histories and word counts in stores, and return what reads back."""
 
 from __future__ import annotations
 
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.labels import CLASSES, SENTIMENTS
 from claimsift.functions.text import tokenize
+from claimsift.models.count_model import fit_count_model, save_count_model
 from claimsift.models.tensors import TERMS, load_tensors, save_tensors
 from claimsift.operators.corpora import for_each
 from claimsift.operators.features import document_frequencies, with_overall_frequency
+from claimsift.operators.splits import split_stratified
+from claimsift.plans.inputs import coded_sentences, named_sentences
 from claimsift.runtime import collect_bounded, output_folder, spread
+from claimsift.sources import tables
 from claimsift.sources.keyed_store import KeyedStore, add_up, keep_latest
 from claimsift.sources.tables import SCHEMAS, load_table
+from claimsift.sources.weights_file import read_weights
+
+__all__ = ["history_store", "merge_document_frequencies", "model_store", "write_splits", "write_weights_tsv"]
 
 _MAX_MODELS = 1000
 
@@ -36,6 +43,20 @@ def _batches(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]:
     return [rows.where(F.pmod(F.xxhash64(*columns), F.lit(count)) == batch) for batch in range(count)]
 
 
+def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the raw sentences and their class codes as stratified train, valid and test CSV folders, unchanged."""
+    folder = output_folder(spark, out_dir, "write_splits")
+    return tables.write_splits(split_stratified(coded_sentences(spark, data_dir)), f"{folder}/splits")
+
+
+def write_weights_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the word-count model on all annotated sentences and export it as tab-separated model files."""
+    path = f"{output_folder(spark, out_dir, 'write_weights_tsv')}/model"
+    docs = spread(named_sentences(spark, data_dir), "id").withColumn("terms", tokenize("sentence"))
+    save_count_model(fit_count_model(docs), path)
+    return read_weights(spark, path)
+
+
 def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each stored network to a folder of its own, with vocabulary and class names, and load them all back."""
     folder = output_folder(spark, out_dir, "model_store")
@@ -52,19 +73,24 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def history_store(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """Load the training log into a stored history batch by batch; a rerun in the same folder finishes the load."""
+    """Load the training log into a stored history batch by batch. Loading rows again changes nothing."""
     history = open_history(spark, f"{output_folder(spark, out_dir, 'history_store')}/history")
     log = load_table(spark, data_dir, "training_log")
-    for batch_id, batch in enumerate(_batches(log, batches, "run_id", "step", "logged_at")):
-        history.upsert(batch, batch_id)
+    for batch in _batches(log, batches, "run_id", "step", "logged_at"):
+        history.upsert(batch)
     return history.read()
 
 
 def merge_document_frequencies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Add batches of labeled reviews to stored word counts per label, without recounting the earlier batches."""
-    counts = open_frequencies(spark, f"{output_folder(spark, out_dir, 'merge_document_frequencies')}/counts")
+    """Add batches of labeled reviews to stored word counts per label, without recounting the earlier batches.
+
+    Run again on the same reviews with the same folder, it adds only the batches that are still missing.
+    """
+    folder = output_folder(spark, out_dir, "merge_document_frequencies")
+    # Batch numbers mean something else under another cut, so each cut has a store of its own.
+    counts = open_frequencies(spark, f"{folder}/counts-in-{batches}-batches")
     reviews = load_table(spark, data_dir, "reviews").where("label IS NOT NULL")
     for batch_id, batch in enumerate(_batches(reviews, batches, "review_id")):
         counts.upsert(document_frequencies(spread(batch, "review_id"), tokenize("text")), batch_id)

@@ -1,6 +1,12 @@
 """The contents of the stores in DuckDB SQL."""
 
-from claimsift.plans.inputs_sql import CURRENT_STEPS, tokens
+from claimsift.plans.inputs_sql import CODED_SENTENCES, CURRENT_STEPS, NAMED_SENTENCES, stratified, tokens
+from claimsift.plans.sentiment_sql import count_weights
+
+EXPORTED_SPLITS = stratified(CODED_SENTENCES)
+
+_ANNOTATED_TEXTS = f"SELECT sentence AS text, label FROM ({NAMED_SENTENCES})"
+EXPORTED_WEIGHTS = f"SELECT word, label, weight FROM ({count_weights(_ANNOTATED_TEXTS)})"
 
 NETWORK_ROWS = "SELECT model, tensor, row_no, term, weights FROM network_weights"
 

@@ -7,16 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift.functions import entities, text
 from claimsift.models.network import Network
 from claimsift.models.tagger import tag_in_context, train_tagger
-from claimsift.operators import tagging
+from claimsift.operators import normalize, tagging
 from claimsift.plans.inputs import load_normalizer
 from claimsift.runtime import output_folder, spread
 from claimsift.sources.tables import load_table
 
+__all__ = [
+    "clean_text",
+    "derive_plural_lexicon",
+    "drop_punctuation_tokens",
+    "fit_tag_lexicon",
+    "lemmatize",
+    "mask_entities",
+    "normalize_text",
+    "remove_stopwords",
+    "tag_with_pretrained_model",
+    "tokenize",
+    "tokenize_terms",
+]
+
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "relation_sentences"), "id")
 
 
+def _word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sentences(spark, data_dir).select("id", text.word_tokens("sentence").alias("tokens"))
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every annotated sentence into word and punctuation tokens, keeping case."""
     return _sentences(spark, data_dir).select("id", text.tokenize("sentence").alias("tokens"))
@@ -32,6 +50,26 @@ def tokenize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drop_punctuation_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the word tokens of every sentence: the first step of normalization, on its own."""
+    return tokenize(spark, data_dir).withColumn("tokens", text.drop_punctuation_tokens("tokens"))
+
+
+def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sentence's words without the stop words, but with their inflections."""
+    return normalize.remove_stopwords(_word_lists(spark, data_dir), load_table(spark, data_dir, "stop_words"))
+
+
+def lemmatize(spark: SparkSession, data_dir: str, pos: str = "noun") -> DataFrame:
+    """List every sentence's words with one word class lemmatized, keeping stop words such as ``not`` and ``against``."""
+    return normalize.lemmatize(_word_lists(spark, data_dir), load_table(spark, data_dir, "lemma_lexicon"), pos=pos)
+
+
+def derive_plural_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find plural and singular pairs in the corpus itself, to lemmatize the rare words that a lexicon lacks."""
+    return normalize.plural_lexicon(_sentences(spark, data_dir), text.lowercase_tokens("sentence", text.word_tokens))
+
+
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop punctuation and stop words and lemmatize nouns, once with case kept and once in lower case."""
     normalizer = load_normalizer(spark, data_dir)

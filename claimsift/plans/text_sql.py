@@ -1,13 +1,17 @@
 """The results of the text jobs in DuckDB SQL."""
 
+from claimsift.operators.normalize import PLURAL_ENDINGS
 from claimsift.plans.inputs_sql import (
     NAMED_SENTENCES,
+    NOUN_LEMMAS,
     basic_terms,
     cleaned,
+    lowercased,
     normalized,
     spaced_terms,
     tokens,
     word_terms,
+    word_tokens,
 )
 
 TOKENS = f"SELECT id, {tokens('sentence')} AS tokens FROM relation_sentences"
@@ -17,6 +21,25 @@ TERMS = f"""
         {basic_terms("text")} AS basic_terms
     FROM reviews"""
 
+WORD_TOKENS = f"SELECT id, {word_tokens('sentence')} AS tokens FROM relation_sentences"
+_PLACED_WORDS = f"SELECT id, unnest(tokens) AS form, generate_subscripts(tokens, 1) AS place FROM ({WORD_TOKENS})"
+
+CONTENT_WORDS = f"""
+    SELECT id, coalesce(kept, []) AS tokens FROM relation_sentences LEFT JOIN (
+        SELECT id, list(form ORDER BY place) AS kept FROM ({_PLACED_WORDS})
+        WHERE form NOT IN (SELECT word FROM stop_words) GROUP BY id) USING (id)"""
+
+LEMMAS = f"""
+    SELECT id, coalesce(lemmas, []) AS tokens FROM relation_sentences LEFT JOIN (
+        SELECT id, list(coalesce(lemma, form) ORDER BY place) AS lemmas FROM ({_PLACED_WORDS})
+        LEFT JOIN ({NOUN_LEMMAS}) USING (form) GROUP BY id) USING (id)"""
+
+PLURAL_LEXICON = f"""
+    WITH words AS (SELECT DISTINCT unnest({lowercased("tokens")}) AS form FROM ({WORD_TOKENS}))
+    SELECT form, 'noun' AS pos, form[:length(form) - length(plural)] || singular AS lemma
+    FROM words, (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))}) AS endings(plural, singular)
+    WHERE ends_with(form, plural) AND length(lemma) >= 3 AND lemma IN (SELECT form FROM words)"""
+
 NORMALIZED_TEXT = f"""
     SELECT id, kept.sentence AS cased, folded.sentence AS lowered
     FROM ({normalized(NAMED_SENTENCES)}) AS kept

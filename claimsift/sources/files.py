@@ -29,7 +29,8 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder has this entry."""
-        return self._fs.exists(self._hadoop_path(self.path, name))
+        entry = self._hadoop_path(self.path, name)
+        return self._fs.isDirectory(entry.getParent()) and self._fs.exists(entry)
 
     def read_json(self, name: str) -> Any:
         """Parse one document."""

@@ -47,18 +47,21 @@ class KeyedStore:
         """Whether this batch is part of the table."""
         return any(first <= batch_id <= last for first, last in self._state["applied"])
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, unless one with this id is in it already."""
-        if self.has_applied(batch_id):
+    def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Merge a batch into the table, unless one with this id is in it already.
+
+        Without an id the batch is always merged, which is safe under a rule that ignores repeats.
+        """
+        if batch_id is not None and self.has_applied(batch_id):
             return
         parts, absorbed, batches = list(self._state["parts"]), [], 1
         while parts and parts[-1]["batches"] <= batches:
             absorbed.append(parts.pop())
             batches += absorbed[-1]["batches"]
-        rows = conform(batch, self._schema, f"Batch {batch_id}")
+        rows = conform(batch, self._schema, "The batch")
         name = f"part-{uuid.uuid4().hex}"
         self._merge(rows.unionByName(self._read(absorbed)) if absorbed else rows).write.parquet(f"{self._path}/{name}")
-        applied = _join_ranges([*self._state["applied"], [batch_id, batch_id]])
+        applied = _join_ranges(self._state["applied"] + ([] if batch_id is None else [[batch_id, batch_id]]))
         self._journal.append({"parts": [*parts, {"name": name, "batches": batches}], "applied": applied})
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from claimsift.operators.corpora import latest_versions
 from claimsift.operators.ranking import with_position
 from claimsift.runtime import materialize, require_path
 
+STORABLE_LABEL = r"[^\t\n]+"
+
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 # A label, the field's last colon, and a decimal number with an optional exponent.
 _FIELD = r"(?s)\A(.+):([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z"
@@ -52,7 +54,7 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
 def format_lines(weights: DataFrame) -> DataFrame:
     """One ``line`` per ``word``, with its fields in label order and weights that parse back to the same doubles."""
     label = F.col("label").cast("string")
-    storable = F.when(label.rlike(r"\A[^\t\n]+\z"), label).otherwise(
+    storable = F.when(label.rlike(rf"\A{STORABLE_LABEL}\z"), label).otherwise(
         F.raise_error(F.format_string("A model file cannot hold the label '%s'", label))
     )
     fields = F.sort_array(F.collect_list(F.struct(label, F.concat_ws(":", storable, "weight").alias("field"))))

@@ -38,6 +38,14 @@ from claimsift.sources.model_store import has_model
 from claimsift.sources.tables import load_table
 from claimsift.streaming.feeds import catch_up, first_arrivals, table_stream
 
+__all__ = [
+    "stream_best_checkpoint",
+    "stream_classify_sentences",
+    "stream_count_model",
+    "stream_daily_accuracy",
+    "stream_daily_unknown_words",
+]
+
 
 def _utc_day(timestamp: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""

@@ -105,11 +105,11 @@ def _mean_rows(previous: np.ndarray, updates: pa.Table) -> np.ndarray:
         return previous
     row_nos, values = updates["row_no"].to_numpy(), to_matrix(updates["weights"])
     counts = np.bincount(row_nos, minlength=len(previous))[:, None]
-    sums = np.where(counts > 0, 0, previous)
+    sums = np.where(counts > 0, 0, previous).astype(np.float64)
     run_ends = np.flatnonzero(np.diff(row_nos) <= 0) + 1
     for rows, run in zip(np.split(row_nos, run_ends), np.split(values, run_ends), strict=True):
         sums[rows] += run
-    return sums / np.maximum(counts, 1).astype(previous.dtype)
+    return (sums / np.maximum(counts, 1)).astype(previous.dtype)
 
 
 class Trainer:

@@ -44,10 +44,11 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
 
 
 def _locate(tokens: pa.Array, entries: pa.Table) -> tuple[pa.Array, list[pa.Array]]:
-    """The columns of the entries that these tokens use, and each token's row among them, null if it has none."""
+    """The columns of the entries that these tokens use, in key order, and each token's row among them or null."""
     encoded = tokens.dictionary_encode()
-    used = [column.combine_chunks() for column in entries.filter(pc.is_in(entries.column(0), encoded.dictionary)).columns]
-    return pc.index_in(encoded.dictionary, used[0]).take(encoded.indices), used
+    used = entries.filter(pc.is_in(entries.column(0), encoded.dictionary)).sort_by(entries.column_names[0])
+    columns = [column.combine_chunks() for column in used.columns]
+    return pc.index_in(encoded.dictionary, columns[0]).take(encoded.indices), columns
 
 
 def _translate_batch(default: Any, keep_unknown: bool, tokens: pa.ListArray, entries: pa.Table) -> pa.ListArray:
@@ -120,7 +121,7 @@ class Lookup:
         return self._map_lists(docs, tokens, output, partial(_translate_batch, default, keep_unknown), value.dataType)
 
     def count_known(self, docs: DataFrame, tokens: ColumnOrName, output: str) -> DataFrame:
-        """Add ``output``: for each distinct token that the table has, its row there and its ``occurrences``."""
+        """Add ``output``: in key order, the table's row for each distinct token, with its ``occurrences``."""
         item = StructType([*self._entries.schema.toNullable(), StructField("occurrences", LongType())])
         return self._map_lists(docs, tokens, output, _count_batch, item)
 

@@ -93,7 +93,9 @@ def conform(rows: DataFrame, schema: Schema, origin: str) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in schema if name.lower() not in present]:
         raise ValueError(f"{origin} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    # A cast would match the fields of a struct by position, so those columns stay as they are, to be read by name.
+    values = {name: f"`{name}`" if "struct<" in kind else f"CAST(`{name}` AS {kind})" for name, kind in schema.items()}
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
 def _read_csv(spark: SparkSession, path: str, id_column: str) -> DataFrame:

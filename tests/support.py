@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -47,3 +50,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted, strict=True):
         assert row == other or _same(row, other, tolerance), f"{row} != {other}"
+
+
+def evaluate(spark: SparkSession, expression: Column, **columns: list) -> list:
+    """The value of an expression for each row of the given columns, in order."""
+    rows = spark.createDataFrame(pa.table(columns))
+    return rows.select(expression).toArrow().column(0).to_pylist()
+
+
+def random_texts(pieces: Sequence[str], count: int = 2000, longest: int = 14, seed: int = 0) -> list[str]:
+    """Strings of random pieces, dense in the corner cases that those pieces can form."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]
+
+
+def lead_over_majority(predictions: pd.DataFrame) -> float:
+    """By how much the accuracy exceeds that of always predicting the most frequent label."""
+    return (predictions.label == predictions.predicted).mean() - predictions.label.value_counts(normalize=True).max()

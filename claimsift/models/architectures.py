@@ -176,12 +176,12 @@ class Recurrent:
         inputs, reads, input_mask, backwards = vectors, timeline.terms, None, []
         if rng and self.input_dropout:
             input_mask = _dropout_mask((len(reads), self.width), self.input_dropout, rng)
-            inputs, reads = vectors[reads] * input_mask, np.arange(len(reads))
+            inputs, reads = vectors[reads] * input_mask, None
         for depth in range(1, len(self.units) + 1):
             states, layer_backward = self._layer(layers, depth, inputs, reads, timeline)
             backwards.append(layer_backward)
             if depth < len(self.units):
-                inputs, reads = np.hstack([states[0], *states[1:, timeline.mirror]]), np.arange(len(reads))
+                inputs, reads = np.hstack([states[0], *states[1:, timeline.mirror]]), None
         summary = np.zeros((len(batch), len(states) * states.shape[2]), states.dtype)
         summary[timeline.nonempty] = np.hstack(states[:, timeline.last])
         output_mask = _dropout_mask(summary.shape, self.output_dropout, rng)
@@ -203,22 +203,27 @@ class Recurrent:
         return _affine(layers["output"], summary), backward
 
     def _layer(
-        self, layers: Layers, depth: int, inputs: np.ndarray, reads: np.ndarray, timeline: _Timeline
+        self, layers: Layers, depth: int, inputs: np.ndarray, reads: np.ndarray | None, timeline: _Timeline
     ) -> tuple[np.ndarray, Callable]:
-        """Run all directions of a layer at once. Position p reads ``inputs[reads[p]]``, so a word is projected once."""
+        """Run all directions of a layer at once, on one input per position.
+
+        With ``reads``, position p takes ``inputs[reads[p]]`` instead, so that a repeated word is projected only once.
+        """
         names = [f"{direction}{depth}" for direction in self._directions]
         matrices, size = np.stack([layers[name] for name in names]), inputs.shape[1]
         incoming, recurrent = matrices[:, :, :size].copy(), matrices[:, :, size:-1].copy()
-        orders = [reads, reads[timeline.mirror]][: len(names)]
-        projected = inputs @ incoming.transpose(0, 2, 1) + matrices[:, None, :, -1]
-        sums = projected[np.arange(len(names))[:, None], np.stack(orders)]
+        orders = [slice(None), timeline.mirror] if reads is None else [reads, reads[timeline.mirror]]
+        projected = inputs @ incoming.transpose(0, 2, 1)
+        projected += matrices[:, None, :, -1]
+        sums = np.stack([projected[direction, orders[direction]] for direction in range(len(names))])
         states, cell_backward = (_lstm_cell if self.cell == "lstm" else _tanh_cell)(sums, recurrent, timeline)
 
         def backward(d_states: np.ndarray, gradients: Layers) -> np.ndarray:
             d_sums, earlier, d_inputs = cell_backward(d_states), timeline.shifted(states), 0
             for direction, name in enumerate(names):
-                d_projected = sum_by_group(d_sums[direction], orders[direction], len(inputs))
-                parts = [d_projected.T @ inputs, d_sums[direction].T @ earlier[direction], d_projected.sum(0)]
+                d_sum, order = d_sums[direction], orders[direction]
+                d_projected = d_sum[order] if reads is None else sum_by_group(d_sum, order, len(inputs))
+                parts = [d_projected.T @ inputs, d_sum.T @ earlier[direction], d_projected.sum(0)]
                 gradients[name] = np.column_stack(parts)
                 d_inputs = d_inputs + d_projected @ incoming[direction]
             return d_inputs

@@ -18,7 +18,7 @@ from claimsift.models.architectures import Architecture
 from claimsift.models.examples import Examples
 from claimsift.models.parameters import EMBEDDING, Layers, Parameters, VectorSource, to_lists
 from claimsift.models.tensors import check_shapes, infer_architecture, save_tensors, tensor_shapes
-from claimsift.operators.vocabulary import encode_tokens
+from claimsift.operators.vocabulary import encode_tokens, term_index
 from claimsift.runtime import stack
 from claimsift.sources.model_store import load_model
 
@@ -45,12 +45,13 @@ def log_probabilities(architecture: Architecture, layers: Layers, vectors: np.nd
     return log_softmax(np.concatenate(logits))[np.argsort(order)]
 
 
-def _score_rows(architecture: Architecture, rows: pa.Table, layers: Layers, source: VectorSource) -> pa.Table:
-    # In double precision, so that the other rows of a batch cannot show even in the rounding of a result.
+def _score_rows(
+    architecture: Architecture, dtype: type, rows: pa.Table, layers: Layers, source: VectorSource
+) -> pa.Table:
     ids, examples = Examples.from_arrow(rows).compact()
-    precise = {name: matrix.astype(np.float64) for name, matrix in layers.items()}
-    probabilities = np.exp(log_probabilities(architecture, precise, source(ids).astype(np.float64), examples))
-    return rows.drop_columns("term_ids").append_column("probabilities", to_lists(probabilities))
+    layers = {name: matrix.astype(dtype) for name, matrix in layers.items()}
+    log_p = log_probabilities(architecture, layers, source(ids).astype(dtype), examples)
+    return rows.drop_columns("term_ids").append_column("probabilities", to_lists(np.exp(log_p, dtype=np.float64)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,18 +64,19 @@ class Network:
     parameters: Parameters
     unknown_id: int = 0
 
-    def encode(self, docs: DataFrame, tokens: ColumnOrName) -> DataFrame:
-        """Add ``term_ids``: the tokens as ids of this network's own vocabulary."""
-        return encode_tokens(docs, tokens, self.vocabulary, "term_ids", self.unknown_id)
+    def transform(self, docs: DataFrame, tokens: ColumnOrName, keep: Sequence[str], precise: bool = True) -> DataFrame:
+        """The columns ``keep`` with the results of :meth:`transform_ids`, encoding with this network's vocabulary."""
+        encoded = encode_tokens(docs, tokens, term_index(self.vocabulary, unique=False), "term_ids", self.unknown_id)
+        return self.transform_ids(encoded.select(*keep, "term_ids"), precise)
 
-    def transform(self, docs: DataFrame, tokens: ColumnOrName, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` with the results of :meth:`transform_ids` for the encoded tokens."""
-        return self.transform_ids(self.encode(docs, tokens).select(*keep, "term_ids"))
+    def transform_ids(self, docs: DataFrame, precise: bool = True) -> DataFrame:
+        """Replace ``term_ids`` by the class ``probabilities`` and the ``predicted`` code, that of the first largest.
 
-    def transform_ids(self, docs: DataFrame) -> DataFrame:
-        """Replace ``term_ids`` by the class ``probabilities`` and the ``predicted`` code, that of the first largest."""
+        Unless ``precise``, the arithmetic is in single precision: twice as fast, and right to about six decimals.
+        """
         schema = StructType([*docs.drop("term_ids").schema, StructField("probabilities", ArrayType(DoubleType()))])
-        scored = self.parameters.map_rows(docs, partial(_score_rows, self.architecture), schema)
+        score = partial(_score_rows, self.architecture, np.float64 if precise else np.float32)
+        scored = self.parameters.map_rows(docs, score, schema)
         return scored.withColumn("predicted", best_index("probabilities"))
 
     def tensors(self) -> DataFrame:

@@ -19,6 +19,7 @@ from claimsift.models.examples import Examples
 from claimsift.models.network import Network, log_probabilities, log_softmax
 from claimsift.models.parameters import Layers, Parameters
 from claimsift.models.trainer import Epoch, Tally, Trainer
+from claimsift.operators.lookup import Lookup
 from claimsift.runtime import require_path, submit
 from claimsift.sources.files import Journal
 
@@ -112,16 +113,16 @@ class Recipe:
         return Tally(len(examples), loss, (log_p.argmax(1) == examples.labels).sum())
 
 
-def untrained_network(recipe: Recipe, vocabulary: DataFrame, classes: Sequence, unknown_id: int = 0) -> Network:
+def untrained_network(recipe: Recipe, vocabulary: Lookup, classes: Sequence, unknown_id: int = 0) -> Network:
     """A network with seeded random weights over a vocabulary whose ``term_id`` runs from 0 without gaps."""
     if len(classes) < 2:
         raise ValueError("A network needs at least two classes")
-    architecture = recipe.architecture
+    architecture, spark = recipe.architecture, vocabulary.table.sparkSession
     layers = architecture.initial_layers(len(classes), np.random.default_rng(recipe.seed))
     parameters = Parameters.initial(
-        vocabulary.sparkSession, layers, vocabulary.count(), architecture.width, architecture.embedding_scale, recipe.seed
+        spark, layers, vocabulary.rows, architecture.width, architecture.embedding_scale, recipe.seed
     )
-    return Network(architecture, list(classes), vocabulary.select("term_id", "term"), parameters, unknown_id)
+    return Network(architecture, list(classes), vocabulary.table, parameters, unknown_id)
 
 
 class TrainingRun:

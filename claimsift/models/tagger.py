@@ -20,10 +20,11 @@ from claimsift.operators.corpora import class_sizes
 from claimsift.operators.features import other_columns
 from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import split_holdout
-from claimsift.operators.tagging import UNKNOWN_TAG
-from claimsift.operators.vocabulary import ranked_vocabulary
+from claimsift.operators.vocabulary import encode_tokens, ranked_vocabulary, term_index
 from claimsift.runtime import materialize
 
+# The universal part-of-speech tags. A tagger knows these and any others that its training sentences use.
+UNIVERSAL_TAGS = "ADJ ADP ADV AUX CCONJ DET INTJ NOUN NUM PART PRON PROPN PUNCT SCONJ SYM VERB X".split()
 TAGGER = Recipe(Pooled(width=32, hidden=64), epochs=8, learning_rate=0.01)
 
 
@@ -64,10 +65,10 @@ def train_tagger(tagged: DataFrame, normalizer: Normalizer, path: str, recipe: R
         .selectExpr("struct(tagged_id, window.position) AS id", "split = 'train' AS learn", "window.clues", "tag")
     )
 
-    tags = sorted({*class_sizes(tokens, "tag"), UNKNOWN_TAG})
-    vocabulary = materialize(ranked_vocabulary(tokens.where("learn"), "clues", min_count=2))
+    tags = sorted({*class_sizes(tokens, "tag"), *UNIVERSAL_TAGS})
+    vocabulary = term_index(ranked_vocabulary(tokens.where("learn"), "clues", min_count=2))
     start, run = untrained_network(recipe, vocabulary, tags), TrainingRun(tagged.sparkSession, path)
-    examples = start.encode(tokens, "clues").withColumn("label", encode_labels("tag", tags))
+    examples = encode_tokens(tokens, "clues", vocabulary, "term_ids").withColumn("label", encode_labels("tag", tags))
     run.train(start, examples, recipe)
     return run
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.models.examples import Examples
@@ -39,6 +39,7 @@ from claimsift.runtime import broadcast_budget, materialize, measure
 MAX_SHARD_TERMS = 2_000_000
 # The shards' results are averaged without a shuffle while together they are at most this many broadcast budgets.
 _DIRECT_MERGE_BUDGETS = 4
+_MAX_SCALAR_AGGREGATES = 32
 _TALLIES = "tallies"
 
 
@@ -112,6 +113,14 @@ def _mean_rows(previous: np.ndarray, updates: pa.Table) -> np.ndarray:
     return (sums / np.maximum(counts, 1)).astype(previous.dtype)
 
 
+def _mean_weights(width: int) -> Column:
+    """Aggregate: the elementwise mean of ``weights``, which have at most ``width`` entries."""
+    if width > _MAX_SCALAR_AGGREGATES:
+        return vector_to_array(Summarizer.mean(array_to_vector("weights")))
+    # One plain average per entry runs in generated code, many times faster than a vector aggregate.
+    return F.array_compact(F.array(*(F.expr(f"avg(get(weights, {i}))") for i in range(width))))
+
+
 class Trainer:
     """Fits a learner on examples with an ``id``, a class code ``label``, ``term_ids`` and a flag ``learn``.
 
@@ -172,8 +181,8 @@ class Trainer:
     @staticmethod
     def _average_on_cluster(start: Parameters, updates: DataFrame) -> tuple[pa.Table, DataFrame | None]:
         """Average the updates by shuffle; return the rows that are broadcast, and the new tail."""
-        mean = vector_to_array(Summarizer.mean(array_to_vector("weights")))
-        means = materialize(updates.groupBy("tensor", "row_no").agg(mean.alias("weights")))
+        width = max(len(Tally._fields), *(matrix.shape[1] for matrix in (start.head, *start.layers.values())))
+        means = materialize(updates.groupBy("tensor", "row_no").agg(_mean_weights(width).alias("weights")))
         in_tail = F.expr(f"tensor = '{EMBEDDING}' AND row_no >= {len(start.head)}")
         resident = means.where(~in_tail).toArrow().sort_by("row_no")
         if start.tail is None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName
-from claimsift.runtime import collect_bounded, materialize
+from claimsift.runtime import collect_bounded, measure
 
 Stratum = tuple
 Target = tuple[Stratum, int]
@@ -36,7 +36,12 @@ def with_position(
     """
     keys = [*within, *order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    numbered = materialize(ordered.withColumn("_slot", F.monotonically_increasing_id()))
+    numbered, measured = measure(
+        ordered.withColumn("_slot", F.monotonically_increasing_id()), gapless=F.expr("max(_slot) + 1 = count(*)")
+    )
+    if measured["gapless"] and not within:
+        return numbered.withColumnRenamed("_slot", output)
+
     partition = F.shiftright("_slot", _PARTITION_SHIFT)
     spans = numbered.groupBy(partition, *within).agg(F.min("_slot").alias("_first"), F.count("*").alias("_rows"))
 
@@ -124,7 +129,9 @@ class RankFinder:
         if not searches:
             return {}
         shift = self._first_shift
-        while any(span.rows > _MAX_FETCHED_KEYS and span.low < span.high for span, _ in searches.values()):
+        while any(span.rows > _MAX_FETCHED_KEYS for span, _ in searches.values()):
+            if shift == 0:
+                raise ValueError("Rows with the same id cannot be ordered")
             candidates = self._inside(searches, shift)
             shift = max(0, *((span.low ^ span.high).bit_length() - _BITS_PER_PASS for span, _ in searches.values()))
             finer = self._histogram(candidates, shift)
@@ -132,7 +139,7 @@ class RankFinder:
                 searches[target] = _narrow([part for part in finer[target[0]] if span.low <= part.low <= span.high], rank)
 
         fetched = defaultdict(list)
-        for *stratum, key, coarse in collect_bounded(self._inside(searches, shift), _MAX_SUMMARY_ROWS, "rows of one id"):
+        for *stratum, key, coarse in self._inside(searches, shift).collect():
             fetched[tuple(stratum), coarse >> shift].append(key)
         return {
             target: sorted(fetched[target[0], span.low >> shift])[rank - 1] for target, (span, rank) in searches.items()

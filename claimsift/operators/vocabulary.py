@@ -49,14 +49,16 @@ def ranked_vocabulary(
     return vocabulary if max_ids is None else vocabulary.where(F.col("term_id") < max_ids)
 
 
-def term_index(vocabulary: DataFrame) -> Lookup:
-    """The id of each term of a vocabulary; the smallest one if a term is listed twice."""
-    ids = vocabulary.where("term IS NOT NULL").groupBy("term").agg(F.expr("int(min(term_id)) AS term_id"))
+def term_index(vocabulary: DataFrame, unique: bool = True) -> Lookup:
+    """The id of each term of a vocabulary. Unless its terms are known to be ``unique``, a term's smallest id counts."""
+    ids = vocabulary.selectExpr("term", "int(term_id)")
+    if not unique:
+        ids = ids.where("term IS NOT NULL").groupBy("term").agg(F.min("term_id").alias("term_id"))
     return Lookup.of(ids, "term")
 
 
 def encode_tokens(
-    docs: DataFrame, tokens: ColumnOrName, vocabulary: DataFrame, output: str = "token_ids", unknown_id: int = 0
+    docs: DataFrame, tokens: ColumnOrName, index: Lookup, output: str = "token_ids", unknown_id: int = 0
 ) -> DataFrame:
-    """Add ``output``: the id of every token in order, ``unknown_id`` for those outside the vocabulary."""
-    return term_index(vocabulary).translate(docs, tokens, output, default=unknown_id)
+    """Add ``output``: the id of every token in a :func:`term_index`, in order, and ``unknown_id`` for the others."""
+    return index.translate(docs, tokens, output, default=unknown_id)

@@ -73,10 +73,11 @@ MULTINOMIAL_PREDICTIONS = _multinomial_experiment(HOLDOUT_CORPUS)
 _NEUTRAL_OR_NOT = f"SELECT * REPLACE (if(label = 'neutral', label, 'non_neutral') AS label) FROM ({HOLDOUT_CORPUS})"
 _CAUSE_OR_TREAT = f"SELECT * FROM ({HOLDOUT_CORPUS}) WHERE split = 'test' OR label != 'neutral'"
 TWO_STEP_PREDICTIONS = f"""
-    SELECT id, fine.label, coarse.predicted AS first_step,
+    SELECT id, truth.label, coarse.predicted AS first_step,
         if(first_step = 'neutral', NULL, fine.predicted) AS second_step, coalesce(second_step, 'neutral') AS predicted
     FROM ({_multinomial_experiment(_NEUTRAL_OR_NOT)}) AS coarse
-    JOIN ({_multinomial_experiment(_CAUSE_OR_TREAT)}) AS fine USING (id)"""
+    JOIN ({NAMED_SENTENCES}) AS truth USING (id)
+    LEFT JOIN ({_multinomial_experiment(_CAUSE_OR_TREAT)}) AS fine USING (id)"""
 
 INFORMATIVE_FEATURES = f"""
     WITH {_PRESENCE_MODEL},

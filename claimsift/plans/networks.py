@@ -20,11 +20,10 @@ from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.network import Network
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
 from claimsift.operators.corpora import class_sizes, for_each
-from claimsift.operators.vocabulary import UNKNOWN
 from claimsift.plans import datasets
 from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
 from claimsift.plans.reports import publish
-from claimsift.plans.sequences import RECURRENT_RESERVED, ZERO_PADDED_RESERVED, encode_pooled, encode_recurrent
+from claimsift.plans.sequences import encode_pooled, encode_recurrent
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import write_splits, write_table
 
@@ -58,15 +57,10 @@ POOLED_RECIPE = Recipe(Pooled(width=16, hidden=6), 25, 0.01, keep="last")
 
 def _encoded(dataset: DataFrame, recipe: Recipe, classes: Sequence) -> tuple[DataFrame, Network]:
     """The data set with ``term_ids`` in place of its text, and an untrained network over its train vocabulary."""
-    if isinstance(recipe.architecture, Pooled):
-        (rows, vocabulary), unknown_id = encode_pooled(dataset), ZERO_PADDED_RESERVED.index(UNKNOWN)
-    else:
-        (rows, vocabulary), unknown_id = encode_recurrent(dataset), RECURRENT_RESERVED.index(UNKNOWN)
-    return together(
-        dataset.sparkSession,
-        lambda: materialize(rows.withColumnRenamed("token_ids", "term_ids")),
-        lambda: untrained_network(recipe, materialize(vocabulary), classes, unknown_id),
-    )
+    encode = encode_pooled if isinstance(recipe.architecture, Pooled) else encode_recurrent
+    rows, vocabulary, unknown_id = encode(dataset)
+    start = untrained_network(recipe, vocabulary, classes, unknown_id)
+    return materialize(rows.withColumnRenamed("token_ids", "term_ids")), start
 
 
 def _examples(rows: DataFrame, monitored: str = "valid") -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimsift.functions.sequences import pad_sequences
 from claimsift.functions.text import basic_terms, lowercase_tokens, spaced_terms
 from claimsift.operators.batching import batch_by_length, batch_in_order
+from claimsift.operators.lookup import Lookup
 from claimsift.operators.ranking import RowOrder
 from claimsift.operators.splits import split_holdout
-from claimsift.operators.vocabulary import PADDING, UNKNOWN, encode_tokens, ranked_vocabulary
+from claimsift.operators.vocabulary import PADDING, UNKNOWN, encode_tokens, ranked_vocabulary, term_index
 from claimsift.plans.datasets import cause_dataset
 from claimsift.plans.ingest import uploaded_records
 from claimsift.plans.inputs import IN_TRAIN, coded_sentences, load_normalizer
@@ -24,21 +27,30 @@ RECURRENT_RESERVED = (UNKNOWN, PADDING)
 ZERO_PADDED_RESERVED = (PADDING, UNKNOWN)
 
 
-def encode_recurrent(dataset: DataFrame, min_count: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The rows with ``token_ids`` in place of ``sentence``, and their vocabulary of frequent lowercased train tokens."""
-    docs = dataset.withColumn("tokens", lowercase_tokens("sentence"))
-    vocabulary = ranked_vocabulary(docs.where(IN_TRAIN), "tokens", min_count, reserved=RECURRENT_RESERVED)
-    encoded = encode_tokens(docs, "tokens", vocabulary, unknown_id=RECURRENT_RESERVED.index(UNKNOWN))
-    return encoded.drop("sentence", "tokens"), vocabulary
+class Encoded(NamedTuple):
+    """Rows with ``token_ids`` in place of their sentence, the vocabulary of those ids, and its id for unknown tokens."""
+
+    rows: DataFrame
+    vocabulary: Lookup
+    unknown_id: int
+
+
+def _encode(dataset: DataFrame, tokens: Column, reserved: tuple[str, ...], **limits: int) -> Encoded:
+    vocabulary = term_index(ranked_vocabulary(dataset.where(IN_TRAIN), tokens, reserved=reserved, **limits))
+    unknown_id = reserved.index(UNKNOWN)
+    rows = encode_tokens(dataset, tokens, vocabulary, unknown_id=unknown_id).drop("sentence")
+    return Encoded(rows, vocabulary, unknown_id)
 
 
-def encode_pooled(dataset: DataFrame, length: int = 50, max_ids: int = 40_000) -> tuple[DataFrame, DataFrame]:
-    """Like :func:`encode_recurrent`, with a limited vocabulary and exactly ``length`` ids, padded on the left."""
-    docs = dataset.withColumn("tokens", spaced_terms("sentence"))
-    vocabulary = ranked_vocabulary(docs.where(IN_TRAIN), "tokens", max_ids=max_ids, reserved=ZERO_PADDED_RESERVED)
-    encoded = encode_tokens(docs, "tokens", vocabulary, unknown_id=ZERO_PADDED_RESERVED.index(UNKNOWN))
-    padded = encoded.withColumn("token_ids", pad_sequences("token_ids", length, pad="left"))
-    return padded.drop("sentence", "tokens"), vocabulary
+def encode_recurrent(dataset: DataFrame, min_count: int = 3) -> Encoded:
+    """Encode all lowercased tokens with a vocabulary of the train split's frequent ones."""
+    return _encode(dataset, lowercase_tokens("sentence"), RECURRENT_RESERVED, min_count=min_count)
+
+
+def encode_pooled(dataset: DataFrame, length: int = 50, max_ids: int = 40_000) -> Encoded:
+    """Encode each sentence as exactly ``length`` ids, padded on the left, with a limited train vocabulary."""
+    encoded = _encode(dataset, spaced_terms("sentence"), ZERO_PADDED_RESERVED, max_ids=max_ids)
+    return encoded._replace(rows=encoded.rows.withColumn("token_ids", pad_sequences("token_ids", length, pad="left")))
 
 
 def prepare_sequences(
@@ -48,13 +60,13 @@ def prepare_sequences(
     folder = output_folder(spark, out_dir, "prepare_sequences")
     parsed = parse_splits(uploaded_records(spark, data_dir, "split"))
     rows = materialize(parsed.select("record_id", "split", "accepted", "label", "sentence")).where("accepted")
-    encoded, vocabulary = encode_recurrent(rows, min_count)
-    batches = batch_by_length(encoded, "token_ids", batch_size, RECURRENT_RESERVED.index(PADDING), "record_id", ["split"])
+    encoded, padding = encode_recurrent(rows, min_count), RECURRENT_RESERVED.index(PADDING)
+    batches = batch_by_length(materialize(encoded.rows), "token_ids", batch_size, padding, "record_id", ["split"])
     batches = batches.select("record_id", "split", "label", "batch", "length", "token_ids")
     stored, _ = together(
         spark,
         lambda: write_table(batches, f"{folder}/batches", ["split"]),
-        lambda: write_table(vocabulary, f"{folder}/vocabulary"),
+        lambda: write_table(encoded.vocabulary.table, f"{folder}/vocabulary"),
     )
     return stored
 
@@ -76,10 +88,16 @@ def prepare_fixed_sequences(
     )
     normalized = normalizer.normalize(spread(rows, "id"))
     docs = materialize(normalized.select("id", "split", "label", basic_terms("sentence").alias("tokens")))
-    vocabulary = write_table(ranked_vocabulary(docs, "tokens", reserved=ZERO_PADDED_RESERVED), f"{folder}/vocabulary")
-    encoded = encode_tokens(docs, "tokens", vocabulary.where("occurrences > 0")).drop("tokens")
-    keyed = encoded.withColumns({"token_ids": pad_sequences("token_ids", length), "order": RowOrder.shuffled("id", seed).key})
-    return batch_in_order(keyed, ["order"], batch_size, ["split"]).select("id", "split", "label", "batch", "token_ids")
+    vocabulary = term_index(ranked_vocabulary(docs, "tokens", reserved=ZERO_PADDED_RESERVED))
+    encoded = encode_tokens(docs, "tokens", vocabulary).drop("tokens")
+    padded = encoded.withColumn("token_ids", pad_sequences("token_ids", length))
+    keyed = padded.withColumn("order", RowOrder.shuffled("id", seed).key)
+    batches, _ = together(
+        spark,
+        lambda: batch_in_order(materialize(keyed), ["order"], batch_size, ["split"]),
+        lambda: write_table(vocabulary.table, f"{folder}/vocabulary"),
+    )
+    return batches.select("id", "split", "label", "batch", "token_ids")
 
 
 def prepare_pooled_sequences(
@@ -87,6 +105,6 @@ def prepare_pooled_sequences(
 ) -> DataFrame:
     """Encode the cause data set for the averaged-embedding network, with a vocabulary from its training rows."""
     folder = output_folder(spark, out_dir, "prepare_pooled_sequences")
-    encoded, vocabulary = encode_pooled(spread(cause_dataset(spark, data_dir), "id"), length, max_ids)
-    write_table(vocabulary, f"{folder}/vocabulary")
-    return encoded.select("id", "split", "label", "token_ids")
+    encoded = encode_pooled(spread(cause_dataset(spark, data_dir), "id"), length, max_ids)
+    write_table(encoded.vocabulary.table, f"{folder}/vocabulary")
+    return encoded.rows.select("id", "split", "label", "token_ids")

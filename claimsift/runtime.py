@@ -66,7 +66,8 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives the loss of any executor."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark can fail to join a checkpoint with the table that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -184,7 +184,7 @@ def stream_daily_unknown_words(
     feed, vocabulary, normalizer = together(
         spark,
         lambda: table_stream(spark, data_dir, "incoming_sentences", f"{folder}/deliveries", batches),
-        lambda: term_index(embedding.selectExpr("row_no AS term_id", "term")),
+        lambda: term_index(embedding.selectExpr("row_no AS term_id", "term"), unique=False),
         lambda: load_normalizer(spark, data_dir),
     )
     return track_unknown_words(feed, vocabulary, normalizer, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.labels import BINARY, CLASSES
 from claimsift.models.architectures import Recurrent
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
+from claimsift.operators.vocabulary import term_index
 from claimsift.plans import networks, text
 from claimsift.plans.datasets import multiclass_dataset
 from claimsift.plans.experiments import run_experiment
@@ -25,7 +26,7 @@ TINY = Recipe(Recurrent("lstm", 4, (3,), bidirectional=True, output_dropout=0.2)
 @pytest.fixture
 def toy(spark):
     """An untrained network, and examples whose label is told by the id in the middle of the sequence."""
-    vocabulary = spark.range(40).selectExpr("id AS term_id", "string(id) AS term")
+    vocabulary = term_index(spark.range(40).selectExpr("id AS term_id", "string(id) AS term"))
     examples = spark.range(400).selectExpr(
         "id",
         "int(id % 2) AS label",

@@ -47,14 +47,14 @@ class LinearModel:
         """
         carried = other_columns(docs, terms)
         if self.weighting == "tfidf":
-            rows = docs.select(*carried, F.inline_outer(term_counts(terms)))
+            per_term = F.inline_outer(term_counts(terms))
             total = "sum(occurrences * idf * weights[{0}]) / sqrt(sum(pow(occurrences * idf, 2)))"
         else:
             counted = F.array_distinct(terms) if self.weighting == "presence" else terms
-            rows = docs.select(*carried, F.explode_outer(counted).alias("term"))
+            per_term = F.explode_outer(counted).alias("term")
             total = "sum(weights[{0}])"
         scores = per_class(self.bias, lambda i, bias: F.expr(f"coalesce({total.format(i)}, 0D)") + bias)
-        summed = self.table.join(rows).groupBy(*carried)
+        summed = self.table.join(docs, select=[*carried, per_term]).groupBy(*carried)
         scored = summed.agg(scores.alias("scores"), F.expr("int(count(weights)) AS known_terms"))
         ranked = scored.withColumn("_rounded", F.expr(f"transform(scores, score -> round(score, {TIE_DECIMALS}))"))
         choice = {"predicted": best_class("_rounded", self.classes), "score": F.get("scores", best_index("_rounded"))}
@@ -67,10 +67,10 @@ class LinearModel:
         return rows.withColumn("chosen", F.expr("label = predicted")).drop("predicted")
 
     def explain(self, docs: DataFrame, terms: str = "terms") -> DataFrame:
-        """One row per document, token ``position`` from 1 and class: the ``weight`` that the ``token`` adds, if ``known``."""
+        """Per document, token ``position`` from 1 and class: the ``weight`` that the ``token`` adds, if ``known``."""
         carried = other_columns(docs, terms)
-        tokens = docs.select(*carried, F.posexplode_outer(terms).alias("place", "term")).where("place IS NOT NULL")
-        rows = self.table.join(tokens).select(*carried, "place", "term", self._by_class("weights", "weight"))
+        tokens = self.table.join(docs, select=[*carried, F.posexplode_outer(terms).alias("place", "term")])
+        rows = tokens.where("place IS NOT NULL").select(*carried, "place", "term", self._by_class("weights", "weight"))
         details = ("place + 1 AS position", "label", "term AS token", "weight IS NOT NULL AS known")
         return rows.select(*carried, *map(F.expr, details), F.expr("coalesce(weight, 0D) AS weight"))
 
@@ -83,7 +83,8 @@ class LinearModel:
     def biases(self) -> DataFrame:
         """One row per class: ``label`` and the bias as ``weight``."""
         bias = per_class(self.bias, lambda _, value: F.lit(value)).alias("bias")
-        return self.table.table.sparkSession.range(0, 1, numPartitions=1).select(bias).select(self._by_class("bias", "weight"))
+        one_row = self.table.table.sparkSession.range(0, 1, numPartitions=1)
+        return one_row.select(bias).select(self._by_class("bias", "weight"))
 
     def save(self, path: str) -> None:
         """Store the model with its vocabulary and classes."""

@@ -34,7 +34,9 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def log_probabilities(architecture: Architecture, layers: Layers, vectors: np.ndarray, examples: Examples) -> np.ndarray:
+def log_probabilities(
+    architecture: Architecture, layers: Layers, vectors: np.ndarray, examples: Examples
+) -> np.ndarray:
     """The class log probabilities of at least one example, computed in batches of similar length."""
     order = np.argsort(examples.lengths, kind="stable")
     selections = np.split(order, np.flatnonzero(np.diff(np.cumsum(examples.lengths[order]) // _SCORING_TOKENS)) + 1)
@@ -95,7 +97,8 @@ class Network:
         if sum(rows * columns for rows, columns in architecture.shapes(len(classes)).values()) > _MAX_LAYER_WEIGHTS:
             raise ValueError("The layers of this network are too large to run inside a task")
         vocabulary = tensors.where(F.col("tensor") == EMBEDDING).selectExpr("row_no AS term_id", "term")
-        return cls(architecture, list(classes), vocabulary, Parameters.from_rows(tensors, *shapes[EMBEDDING]), unknown_id)
+        parameters = Parameters.from_rows(tensors, *shapes[EMBEDDING])
+        return cls(architecture, list(classes), vocabulary, parameters, unknown_id)
 
     def save(self, path: str) -> None:
         """Store the weights, the vocabulary and the class names, in place of an earlier model at ``path``."""

@@ -79,7 +79,9 @@ class Recipe:
         if self.epochs < 1 or self.learning_rate <= 0:
             raise ValueError("The number of epochs and the learning rate must be positive")
 
-    def fit(self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator) -> Tally:
+    def fit(
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator
+    ) -> Tally:
         """One pass over a shard, in batches of similar length that are taken in random order."""
         size = int(np.clip(len(examples) // _STEPS_BEFORE_GROWING, *_BATCH_ROWS))
         by_length = np.lexsort((rng.random(len(examples)), examples.lengths))
@@ -98,7 +100,7 @@ class Recipe:
             with np.errstate(over="ignore", invalid="ignore"):
                 gradients, d_vectors = backward((np.exp(log_p) - truth) / len(batch))
                 norm = math.sqrt(sum(float(np.vdot(part, part)) for part in (d_vectors, *gradients.values())))
-            # Over thousands of steps a plain recurrent layer's gradient can overflow; it then has no direction to follow.
+            # Over thousands of tokens a tanh layer's gradient can overflow, and then has no direction to follow.
             if math.isfinite(norm):
                 clip = _MAX_GRADIENT_NORM / max(norm, _MAX_GRADIENT_NORM)
                 embedding.step(clip * d_vectors, rows)
@@ -158,7 +160,8 @@ class TrainingRun:
                 log.info("%s: %s", self._path, entries[-1])
                 if pending:
                     pending.result()
-                pending = submit(self._spark, writer, self._commit, replace(start, parameters=epoch.parameters), entries)
+                network = replace(start, parameters=epoch.parameters)
+                pending = submit(self._spark, writer, self._commit, network, entries)
             pending.result()
 
     def history(self) -> DataFrame:
@@ -205,7 +208,8 @@ class TrainingRun:
             raise ValueError(f"The run in {self._path} was not started as resumable")
         stored = Network.load(self._spark, f"{self._path}/{entry['checkpoint']}")
         same_shapes = stored.architecture.shapes(len(stored.classes)) == start.architecture.shapes(len(start.classes))
-        unmatched = stored.vocabulary.unionByName(start.vocabulary).groupBy("term_id", "term").count().where("count != 2")
+        both = stored.vocabulary.unionByName(start.vocabulary)
+        unmatched = both.groupBy("term_id", "term").count().where("count != 2")
         if not same_shapes or not unmatched.isEmpty():
             raise ValueError(f"The run in {self._path} has another architecture or vocabulary")
         return stored.parameters

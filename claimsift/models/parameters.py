@@ -8,8 +8,10 @@ Any further vectors stay in a table, the tail, and a task receives only those th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ Layers = dict[str, np.ndarray]
 VectorSource = Callable[[np.ndarray], np.ndarray]
 Task = Callable[[pa.Table, Layers, VectorSource], pa.Table]
 
-# Rows to be scored are joined with their tail vectors in blocks of 2^12.
-_BLOCK_BITS = 12
+# Rows to be scored are joined with their tail vectors in blocks of 2^11.
+_BLOCK_BITS = 11
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -69,6 +71,14 @@ def _vector_source(head: np.ndarray, tail: pa.Table | None) -> VectorSource:
     return vectors
 
 
+class Shards(NamedTuple):
+    """Rows with one of their ``partitions`` per shard, and the tail terms that each shard uses if there is a tail."""
+
+    rows: DataFrame
+    partitions: int
+    rare_terms: DataFrame | None
+
+
 @dataclass(frozen=True, eq=False)
 class Parameters:
     """Named ``layers``, the ``head`` matrix, and the ``tail`` as rows of ``row_no`` and ``weights`` if there is one."""
@@ -79,14 +89,17 @@ class Parameters:
     tail: DataFrame | None = None
 
     @classmethod
-    def initial(cls, spark: SparkSession, layers: Layers, terms: int, width: int, scale: float, seed: int) -> Parameters:
+    def initial(
+        cls, spark: SparkSession, layers: Layers, terms: int, width: int, scale: float, seed: int
+    ) -> Parameters:
         """Start ``terms`` vectors uniformly at random between ``-scale`` and ``scale``."""
         resident = min(terms, head_capacity(spark, width))
         head = np.random.default_rng([seed, 0]).uniform(-scale, scale, (resident, width)).astype(np.float32)
         if resident == terms:
             return cls(spark, layers, head)
         noise = f"transform(sequence(1, {width}), i -> float(xxhash64({seed}, id, i) / pow(2, 63) * {scale}))"
-        return cls(spark, layers, head, spark.range(resident, terms).selectExpr("int(id) AS row_no", f"{noise} AS weights"))
+        tail = spark.range(resident, terms).selectExpr("int(id) AS row_no", f"{noise} AS weights")
+        return cls(spark, layers, head, tail)
 
     @classmethod
     def from_rows(cls, rows: DataFrame, terms: int, width: int) -> Parameters:
@@ -119,10 +132,25 @@ class Parameters:
             return frequent
         return frequent.unionByName(vocabulary.join(self.tail.toDF("term_id", "weights").hint("merge"), "term_id"))
 
-    def map_shards(self, rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
-        """Run ``task`` once per ``shard`` of rows with ``term_ids``, each shard being one partition of bounded size."""
+    @contextmanager
+    def sharded(self, rows: DataFrame, count: int) -> Iterator[Shards]:
+        """Lay out materialized rows with ``term_ids`` and a ``shard`` number for calls of :meth:`map_shards`."""
+        placed = rows.repartitionById(count, "shard")
+        if self.tail is None:
+            yield Shards(materialize(placed), count, None)
+            return
+        # A cache, unlike a checkpoint, keeps its partitioning: only the tail vectors are shuffled in each pass.
+        cached = placed.sortWithinPartitions("shard").persist()
+        try:
+            yield Shards(cached, count, materialize(self._rare_terms(cached)))
+        finally:
+            cached.unpersist()
+
+    def map_shards(self, shards: Shards, task: Task, schema: StructType | str) -> DataFrame:
+        """Run ``task`` once per shard."""
         if self.tail is not None:
-            return self._map_with_tail(rows, task, schema)
+            vectors = self._tail_vectors(shards.rare_terms).repartitionById(shards.partitions, "user")
+            return self._map_with_tail(shards.rows, vectors, task, schema)
         shared = self._shared
 
         def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +158,20 @@ class Parameters:
                 layers, head = shared.value
                 yield from task(pa.Table.from_batches(shard), layers, _vector_source(head, None)).to_batches()
 
-        return rows.mapInArrow(whole_partition, schema)
+        return shards.rows.mapInArrow(whole_partition, schema)
 
     def map_rows(self, rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
         """Run ``task`` on bounded blocks of rows with ``term_ids``, however the rows are partitioned."""
         if self.tail is not None:
             blocks = materialize(rows.withColumn("shard", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
-            return self._map_with_tail(blocks, lambda block, *model: task(block.drop_columns("shard"), *model), schema)
+            # An explicit partition count keeps adaptive execution from merging tasks that are small but slow.
+            tasks = max(blocks.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+            return self._map_with_tail(
+                blocks.repartition(tasks, "shard"),
+                self._tail_vectors(self._rare_terms(blocks)).repartition(tasks, "user"),
+                lambda block, *model: task(block.drop_columns("shard"), *model),
+                schema,
+            )
         shared = self._shared
 
         def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +190,19 @@ class Parameters:
     def _shared(self) -> Broadcast:
         return self.spark.sparkContext.broadcast((self.layers, self.head))
 
-    def _map_with_tail(self, rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
+    def _rare_terms(self, rows: DataFrame) -> DataFrame:
+        """Each ``row_no`` of the tail with each shard that uses it (``user``)."""
+        terms = rows.select(F.col("shard").alias("user"), F.explode("term_ids").alias("row_no"))
+        return terms.where(F.col("row_no") >= len(self.head)).distinct()
+
+    def _tail_vectors(self, rare_terms: DataFrame) -> DataFrame:
+        return rare_terms.join(self.tail.hint("merge"), "row_no")
+
+    def _map_with_tail(self, rows: DataFrame, vectors: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
         shared = self._shared
-        rare_ids = F.expr(f"explode(filter(term_ids, id -> id >= {len(self.head)})) AS row_no")
-        needed = rows.select(F.col("shard").alias("user"), rare_ids).distinct().join(self.tail.hint("merge"), "row_no")
 
         def with_vectors(shard: pa.Table, tail: pa.Table) -> pa.Table:
             layers, head = shared.value
             return task(shard, layers, _vector_source(head, tail))
 
-        # An explicit partition count keeps adaptive execution from merging tasks that are small but slow.
-        tasks = max(rows.rdd.getNumPartitions(), 1)
-        shards, vectors = rows.repartition(tasks, "shard"), needed.repartition(tasks, "user")
-        return shards.groupBy("shard").cogroup(vectors.groupBy("user")).applyInArrow(with_vectors, schema)
+        return rows.groupBy("shard").cogroup(vectors.groupBy("user")).applyInArrow(with_vectors, schema)

@@ -6,12 +6,11 @@ capitalization are inputs of their own, so the tagger also has an answer for wor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.labels import encode_labels
 from claimsift.functions.scores import best_class
-from claimsift.functions.sequences import bind
 from claimsift.functions.text import is_word
 from claimsift.models.architectures import Pooled
 from claimsift.models.network import Network
@@ -21,48 +20,53 @@ from claimsift.operators.features import other_columns
 from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import split_holdout
 from claimsift.operators.vocabulary import encode_tokens, ranked_vocabulary, term_index
-from claimsift.runtime import materialize
+from claimsift.runtime import materialize, spread
 
 # The universal part-of-speech tags. A tagger knows these and any others that its training sentences use.
 UNIVERSAL_TAGS = "ADJ ADP ADV AUX CCONJ DET INTJ NOUN NUM PART PRON PROPN PUNCT SCONJ SYM VERB X".split()
 TAGGER = Recipe(Pooled(width=32, hidden=64), epochs=8, learning_rate=0.01)
 
+# What the network reads of a token (w), its predecessor (p) and its successor (n); a digit is an ending's length.
+_CLUES = {
+    "w": "lower(word.own)",
+    "w2": "lower(right(word.own, 2))",
+    "w3": "lower(right(word.own, 3))",
+    "shape": r"""CASE WHEN word.own RLIKE r'\p{N}' THEN 'number' WHEN place = 0 THEN 'first'
+                      WHEN word.own != lower(word.own) THEN 'capital' END""",
+    "p": "lower(word.before)",
+    "p2": "lower(right(word.before, 2))",
+    "n": "lower(word.after)",
+    "n2": "lower(right(word.after, 2))",
+}
 
-def _windows(tokens: Column) -> Column:
-    """For each token, its ``position`` from 1, the ``token`` and the ``clues`` that the network reads."""
 
-    def window(words: Column, token: Column, i: Column) -> Column:
-        own, before, after = F.lower(token), F.lower(F.get(words, i - 1)), F.lower(F.get(words, i + 1))
-        shape = F.when(token.rlike(r"\p{N}"), "number").when(token.rlike(r"^\p{Lu}"), "capital").otherwise("plain")
-        clues = {
-            "word": own,
-            "last2": F.substring(own, -2, 2),
-            "last3": F.substring(own, -3, 3),
-            "shape": F.concat(shape, F.when(i == 0, "-first").otherwise("")),
-            "before": before,
-            "before-last2": F.substring(before, -2, 2),
-            "after": after,
-            "after-last2": F.substring(after, -2, 2),
-        }
-        named = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in clues.items()))
-        return F.struct((i + 1).alias("position"), token.alias("token"), named.alias("clues"))
-
-    return bind(tokens, lambda words: F.transform(words, lambda token, i: window(words, token, i)))
+def _windows(docs: DataFrame, tokens: str) -> DataFrame:
+    """Replace the list ``tokens`` by rows of ``position`` from 1, ``token`` and the ``clues`` to its tag."""
+    carried = other_columns(docs, tokens)
+    neighbors = F.arrays_zip(
+        F.col(tokens).alias("own"),
+        F.slice(F.array_prepend(tokens, ""), 1, F.size(tokens)).alias("before"),
+        F.slice(tokens, 2, F.size(tokens)).alias("after"),
+    )
+    clues = F.array(*(F.expr(f"concat_ws('=', '{name}', {clue})") for name, clue in _CLUES.items()))
+    rows = docs.select(*carried, F.posexplode(neighbors).alias("place", "word"))
+    return rows.select(*carried, F.expr("place + 1 AS position"), F.expr("word.own AS token"), clues.alias("clues"))
 
 
 def train_tagger(tagged: DataFrame, normalizer: Normalizer, path: str, recipe: Recipe = TAGGER) -> TrainingRun:
     """Train on hand-tagged sentences, normalized like the text to be tagged so that the contexts look alike."""
-    sentences = split_holdout(tagged, "tagged_id", recipe.seed, test=0.1)
+    sentences = spread(split_holdout(tagged, "tagged_id", recipe.seed, test=0.1), "tagged_id")
     words = sentences.withColumn("tokens", F.filter("tokens", lambda entry: is_word(entry["token"])))
-    pairs = "zip_with(lemmas, tokens, (lemma, entry) -> struct(lemma AS token, entry.tag AS tag))"
-    normalized = normalizer.rewrite(words, "tokens.token", "lemmas").withColumn(
-        "tokens", F.expr(f"filter({pairs}, entry -> entry.token IS NOT NULL)")
+    kept = F.expr("filter(arrays_zip(lemmas, tokens), entry -> entry.lemmas IS NOT NULL)")
+    normalized = (
+        normalizer.rewrite(words, "tokens.token", "lemmas")
+        .withColumn("kept", kept)
+        .selectExpr("tagged_id", "split = 'train' AS learn", "kept.lemmas AS tokens", "kept.tokens.tag AS tags")
     )
-    entries = F.arrays_zip(_windows(F.col("tokens.token")).alias("window"), F.col("tokens.tag").alias("tag"))
     tokens = materialize(
-        normalized.select("tagged_id", "split", F.inline(entries))
+        _windows(normalized, "tokens")
+        .selectExpr("struct(tagged_id, position) AS id", "learn", "clues", "tags[position - 1] AS tag")
         .where("tag IS NOT NULL")
-        .selectExpr("struct(tagged_id, window.position) AS id", "split = 'train' AS learn", "window.clues", "tag")
     )
 
     tags = sorted({*class_sizes(tokens, "tag"), *UNIVERSAL_TAGS})
@@ -74,10 +78,9 @@ def train_tagger(tagged: DataFrame, normalizer: Normalizer, path: str, recipe: R
 
 
 def tag_in_context(docs: DataFrame, tagger: Network, tokens: str = "tokens") -> DataFrame:
-    """One row per token of each document: its ``position``, the ``token``, its ``tag`` and that tag's ``probability``."""
+    """One row per token of each document: its ``position``, the ``token``, its ``tag`` and their ``probability``."""
     carried = [*other_columns(docs, tokens), "position", "token"]
-    windows = docs.select(*other_columns(docs, tokens), F.inline(_windows(F.col(tokens))))
-    return tagger.transform(windows, "clues", keep=carried).select(
+    return tagger.transform(_windows(docs, tokens), "clues", keep=carried, precise=False).select(
         *carried,
         best_class("probabilities", tagger.classes).alias("tag"),
         F.array_max("probabilities").alias("probability"),

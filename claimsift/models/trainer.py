@@ -29,6 +29,7 @@ from claimsift.models.parameters import (
     TENSOR_ROWS,
     Layers,
     Parameters,
+    Shards,
     VectorSource,
     tensor_rows,
     to_matrix,
@@ -77,7 +78,9 @@ class Learner(Protocol):
     min_shard_rows: int
     per_term: tuple[str, ...]
 
-    def fit(self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator) -> Tally:
+    def fit(
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator
+    ) -> Tally:
         """Run one epoch, updating ``layers`` and ``vectors`` in place."""
 
     def evaluate(self, layers: Layers, vectors: np.ndarray, examples: Examples) -> Tally:
@@ -142,23 +145,22 @@ class Trainer:
         self.shards = max(wanted, math.ceil(sizes["train_terms"] / MAX_SHARD_TERMS), 1)
         self._validates, self._terms = sizes["valid_terms"] > 0, sizes["train_terms"]
         # Held-out rows may need more shards, but they must not change how the training rows are divided.
-        tasks = max(self.shards, math.ceil(sizes["valid_terms"] / MAX_SHARD_TERMS))
-        sharded = rows.withColumn("shard", F.expr(f"int(pmod(order, if(learn, {self.shards}, {tasks})))"))
-        self._rows = materialize(sharded.repartitionById(tasks, "shard"))
+        self._tasks = max(self.shards, math.ceil(sizes["valid_terms"] / MAX_SHARD_TERMS))
+        self._rows = rows.withColumn("shard", F.expr(f"int(pmod(order, if(learn, {self.shards}, {self._tasks})))"))
 
     def epochs(self, parameters: Parameters, first: int, last: int) -> Iterator[Epoch]:
         """Train the epochs ``first`` to ``last``. One job validates an epoch's result and trains the next epoch."""
-        if first > last:
-            return
-        parameters, train, _ = self._step(parameters, first)
-        for number in range(first, last):
-            following, following_train, valid = self._step(parameters, number + 1)
-            yield Epoch(number, parameters, train, valid)
-            parameters, train = following, following_train
-        yield Epoch(last, parameters, train, self._step(parameters, None)[2] if self._validates else Tally())
-
-    def _step(self, start: Parameters, epoch: int | None) -> tuple[Parameters, Tally, Tally]:
-        updates = start.map_shards(self._rows, partial(_run_shard, self._learner, epoch), TENSOR_ROWS)
+        with parameters.sharded(self._rows, self._tasks) as shards:
+            parameters, train, _ = self._step(shards, parameters, first)
+            for number in range(first, last):
+                following, following_train, valid = self._step(shards, parameters, number + 1)
+                yield Epoch(number, parameters, train, valid)
+                parameters, train = following, following_train
+            valid = self._step(shards, parameters, None)[2] if self._validates else Tally()
+        yield Epoch(last, parameters, train, valid)
+
+    def _step(self, shards: Shards, start: Parameters, epoch: int | None) -> tuple[Parameters, Tally, Tally]:
+        updates = start.map_shards(shards, partial(_run_shard, self._learner, epoch), TENSOR_ROWS)
         tail = start.tail
         if tail is None and self._result_bytes(start) <= _DIRECT_MERGE_BUDGETS * broadcast_budget(start.spark):
             resident = updates.toArrow()
@@ -167,7 +169,10 @@ class Trainer:
         start.release()
 
         previous = {**start.layers, EMBEDDING: start.head, _TALLIES: np.zeros((2, 3))}
-        merged = {name: _mean_rows(old, resident.filter(pc.equal(resident["tensor"], name))) for name, old in previous.items()}
+        merged = {
+            name: _mean_rows(matrix, resident.filter(pc.equal(resident["tensor"], name)))
+            for name, matrix in previous.items()
+        }
         train, valid = (Tally(*sums) for sums in merged.pop(_TALLIES).tolist())
         head = merged.pop(EMBEDDING)
         return replace(start, layers=merged, head=head, tail=tail), train, valid

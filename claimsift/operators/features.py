@@ -33,8 +33,8 @@ def with_overall_frequency(frequencies: DataFrame) -> DataFrame:
 
 def presence_features(docs: DataFrame, vocabulary: Lookup, terms: str = "terms") -> DataFrame:
     """One row per document and distinct ``term`` of the vocabulary in it; absence is implied."""
-    present = docs.select(*other_columns(docs, terms), F.explode(F.array_distinct(terms)).alias("term"))
-    return vocabulary.join(present, "inner")
+    present = F.explode(F.array_distinct(terms)).alias("term")
+    return vocabulary.join(docs, "inner", select=[*other_columns(docs, terms), present])
 
 
 def ngram_rows(docs: DataFrame, min_n: int, max_n: int, terms: str = "terms") -> DataFrame:
@@ -48,15 +48,15 @@ def ngram_rows(docs: DataFrame, min_n: int, max_n: int, terms: str = "terms") ->
     tails = (F.slice(terms, k + 1, F.size(terms)).alias(name) for k, name in enumerate(parts))
     positions = docs.select(*carried, F.inline(F.arrays_zip(*tails)))
     runs = ", ".join(f"{n}, " + " || ' ' || ".join(parts[:n]) for n in range(min_n, max_n + 1))
-    return positions.select(*carried, F.expr(f"stack({max_n - min_n + 1}, {runs}) AS (n, term)")).where("term IS NOT NULL")
+    grams = positions.select(*carried, F.expr(f"stack({max_n - min_n + 1}, {runs}) AS (n, term)"))
+    return grams.where("term IS NOT NULL")
 
 
 def ngram_counts(docs: DataFrame, train: DataFrame, max_n: int, terms: str = "terms") -> DataFrame:
     """``term``, ``n`` and ``occurrences`` for each n-gram of a document that also occurs in ``train``."""
     vocabulary = Lookup.of(ngram_rows(train, 1, max_n, terms).select("term", "n").distinct(), "term")
-    carried, by_size = other_columns(docs, terms), F.array(*(ngrams(terms, n, n) for n in range(1, max_n + 1)))
-    counts = docs.select(*carried, F.explode(by_size).alias("_grams")).select(*carried, F.inline(term_counts("_grams")))
-    return vocabulary.join(counts, "inner")
+    counts = F.concat(*(term_counts(ngrams(terms, n, n)) for n in range(1, max_n + 1)))
+    return vocabulary.join(docs, "inner", select=[*other_columns(docs, terms), F.inline(counts)])
 
 
 def inverse_document_frequency(documents_with_term: ColumnOrName, documents: int) -> Column:

@@ -8,7 +8,7 @@ shuffle join. Both ways give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Any, Literal
@@ -27,7 +27,7 @@ from claimsift.runtime import broadcast_budget, materialize, measure
 Kernel = Callable[[pa.ListArray, pa.Table], pa.ListArray]
 
 _ROW_OVERHEAD_BYTES = 16
-# The share of the probing words that is counted to find the frequent ones. It steers the plan, never the result.
+# The share of documents that is read to find the frequent words. It steers the plan, never the result.
 _HOT_KEY_PROBE = 0.02
 
 
@@ -100,11 +100,17 @@ class Lookup:
         """Recompute a numeric column, or array of numbers, in place. The size stays as measured."""
         return replace(self, table=self.table.withColumn(name, values))
 
-    def join(self, rows: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
-        """Add the table's other columns to ``rows``, which have a column named like the key."""
+    def join(
+        self, docs: DataFrame, how: Literal["left", "inner"] = "left", select: Sequence[ColumnOrName] = ("*",)
+    ) -> DataFrame:
+        """Add the table's other columns to ``docs.select(*select)``, which has a column named like the key.
+
+        Passing the explode of a token list as ``select`` lets the search for frequent words skip most documents.
+        """
+        rows = docs.select(*select)
         if self.fits:
             return rows.join(F.broadcast(self.table), self.key, how)
-        hot = self._hot_entries(rows.select(self.key)).withColumnRenamed(self.key, "_hot_key")
+        hot = self._hot_entries(docs, select).withColumnRenamed(self.key, "_hot_key")
         is_hot = F.col(self.key).eqNullSafe(F.col("_hot_key"))
         frequent = rows.join(F.broadcast(hot if how == "left" else hot.where("_known")), is_hot)
         rare = rows.join(F.broadcast(hot.select("_hot_key")), is_hot, "left_anti")
@@ -125,7 +131,9 @@ class Lookup:
         item = StructType([*self._entries.schema.toNullable(), StructField("occurrences", LongType())])
         return self._map_lists(docs, tokens, output, _count_batch, item)
 
-    def _map_lists(self, docs: DataFrame, tokens: ColumnOrName, output: str, kernel: Kernel, item: DataType) -> DataFrame:
+    def _map_lists(
+        self, docs: DataFrame, tokens: ColumnOrName, output: str, kernel: Kernel, item: DataType
+    ) -> DataFrame:
         """Rewrite lists where they are, by an Arrow kernel.
 
         Exploding, joining and regrouping them would give the same lists, but shuffle and sort every token.
@@ -133,8 +141,8 @@ class Lookup:
         if self.fits:
             shared, arguments = self._shared_entries, [as_column(tokens)]
         else:
-            docs = materialize(docs.withColumns({"_tokens": as_column(tokens), "_doc": F.monotonically_increasing_id()}))
-            shared, docs = self._with_rare_entries(docs)
+            numbered = docs.withColumns({"_tokens": as_column(tokens), "_doc": F.monotonically_increasing_id()})
+            shared, docs = self._with_rare_entries(materialize(numbered))
             arguments = ["_tokens", "_rare"]
 
         def look_up(*columns: pa.Array) -> pa.Array:
@@ -157,19 +165,23 @@ class Lookup:
 
     def _with_rare_entries(self, docs: DataFrame) -> tuple[Broadcast, DataFrame]:
         """Broadcast the entries of frequent tokens, and join to each document the entries of its other tokens."""
-        words = docs.select("_doc", F.explode(F.array_distinct("_tokens")).alias(self.key))
-        hot, columns = self._hot_entries(words.select(self.key)), self._entries.columns
+        words = ["_doc", F.explode(F.array_distinct("_tokens")).alias(self.key)]
+        hot, columns = self._hot_entries(docs, words), self._entries.columns
         rare = (
-            words.join(F.broadcast(hot.select(self.key)), self.key, "left_anti")
+            docs.select(*words)
+            .join(F.broadcast(hot.select(self.key)), self.key, "left_anti")
             .join(self.table.hint("merge"), self.key)
+            # The join has scattered each document's words, so aggregating before the shuffle would only cost.
+            .repartition("_doc")
             .groupBy("_doc")
             .agg(F.collect_list(F.struct(*columns)).alias("_rare"))
         )
         return _share(hot.where("_known").select(*columns)), docs.join(rare.hint("merge"), "_doc", "left")
 
-    def _hot_entries(self, probes: DataFrame) -> DataFrame:
+    def _hot_entries(self, docs: DataFrame, select: Sequence[ColumnOrName]) -> DataFrame:
         """The most frequent probing keys, in the table (``_known``) or not, as many as fit the broadcast budget."""
-        counts = probes.sample(_HOT_KEY_PROBE, seed=0).groupBy(self.key).agg(F.count("*").alias("_probes"))
+        probes = docs.sample(_HOT_KEY_PROBE, seed=0).select(*select)
+        counts = probes.groupBy(self.key).agg(F.count("*").alias("_probes"))
         counts, measured = measure(counts, probes=F.sum("_probes"))
         known = self.table.withColumn("_known", F.lit(True)).hint("merge")
         capacity = broadcast_budget(probes.sparkSession) * self.rows // self.bytes

@@ -136,7 +136,8 @@ class RankFinder:
             shift = max(0, *((span.low ^ span.high).bit_length() - _BITS_PER_PASS for span, _ in searches.values()))
             finer = self._histogram(candidates, shift)
             for target, (span, rank) in searches.items():
-                searches[target] = _narrow([part for part in finer[target[0]] if span.low <= part.low <= span.high], rank)
+                parts = [part for part in finer[target[0]] if span.low <= part.low <= span.high]
+                searches[target] = _narrow(parts, rank)
 
         fetched = defaultdict(list)
         for *stratum, key, coarse in self._inside(searches, shift).collect():

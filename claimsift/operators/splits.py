@@ -44,7 +44,7 @@ def _cut(
     strata: Sequence[str] = (),
     output: str = "split",
 ) -> DataFrame:
-    """Label consecutive parts of each stratum with the names and sizes that ``plan`` gives, and what is left ``rest``."""
+    """Label consecutive parts of each stratum with the names and sizes in ``plan``, and what is left ``rest``."""
     finder = RankFinder(rows, order, strata)
     part_ends = [
         (stratum, end, name)
@@ -65,7 +65,7 @@ def _each_stratum(parts: Callable[[int], Mapping[Any, int]]) -> Callable[[Sizes]
 def split_three_way(
     rows: DataFrame, id_column: str = "id", seed: int = THREE_WAY_SEED, train: float = 0.8, dev: float = 0.1
 ) -> DataFrame:
-    """Add ``split``: after a seeded shuffle, ``train`` and ``dev`` get their shares rounded down and ``test`` the rest."""
+    """Add ``split``: in seeded order, ``train`` and ``dev`` get their shares rounded down and ``test`` the rest."""
     if _share(train) + _share(dev) > 1:
         raise ValueError("train and dev together exceed the whole table")
     plan = _each_stratum(lambda n: {"train": math.floor(n * _share(train)), "dev": math.floor(n * _share(dev))})
@@ -73,7 +73,7 @@ def split_three_way(
 
 
 def split_holdout(rows: DataFrame, id_column: str = "id", seed: int = HOLDOUT_SEED, test: float = 0.2) -> DataFrame:
-    """Add ``split``: after a seeded shuffle, the last ``test`` share, rounded up, is ``test`` and the rest ``train``."""
+    """Add ``split``: in seeded order, the last ``test`` share, rounded up, is ``test`` and the rest ``train``."""
     plan = _each_stratum(lambda n: {"train": n - math.ceil(n * _share(test))})
     return _cut(rows, RowOrder.shuffled(id_column, seed), plan, rest="test")
 
@@ -85,7 +85,7 @@ def split_ordered(rows: DataFrame, id_column: str = "id", train: float = 0.8) ->
 
 
 def apportion(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:
-    """Divide ``share`` of all rows, rounded up, among classes by largest remainder; ties go to the smaller class key."""
+    """Divide ``share`` of all rows, rounded up, among classes by largest remainder; ties go to the first class."""
     total = sum(sizes.values())
     if total == 0:
         return dict.fromkeys(sizes, 0)

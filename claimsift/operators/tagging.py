@@ -13,7 +13,7 @@ UNKNOWN_TAG = "X"
 
 
 def fit_tag_lexicon(tagged: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """``token``, ``tag``, ``tag_count`` and ``token_count`` from lists of ``(token, tag)``; ties go to the first tag."""
+    """``token``, ``tag``, ``tag_count`` and ``token_count`` from ``(token, tag)`` lists; ties go to the first tag."""
     pairs = tagged.select(F.inline(tokens)).dropna().groupBy("token", "tag").agg(F.count("*").alias("tag_count"))
     best = pairs.groupBy("token").agg(
         F.expr("min(struct(-tag_count, tag, tag_count)) AS best"), F.sum("tag_count").alias("token_count")

@@ -19,7 +19,7 @@ _PIECES = "split(sentence, ' ')"
 
 
 def count_words(sentences: DataFrame) -> DataFrame:
-    """``occurrences`` per ``outcome``, ``label`` and ``word``, and ``opens``: how many sentences start with the word."""
+    """``occurrences`` per ``outcome``, ``label`` and ``word``, and how many sentences the word ``opens``."""
     words = sentences.selectExpr("outcome", "label", f"posexplode({_PIECES}) AS (place, word)")
     return words.groupBy("outcome", "label", "word").agg(
         F.count("*").alias("occurrences"), F.expr("count_if(place = 0) AS opens")
@@ -70,15 +70,16 @@ def top_word_profiles(counts: DataFrame, k: int = 15) -> DataFrame:
         "misclassified_words": "focus_outcome = 'misclassified' AND outcome = 'train'",
     }
     shown_in = F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in views.items())))
-    return rows.select("focus_label", F.explode(shown_in).alias("view_name"), "word", "outcome", "label", "per_document")
+    viewed = rows.withColumn("view_name", F.explode(shown_in))
+    return viewed.select("focus_label", "view_name", "word", "outcome", "label", "per_document")
 
 
 def sentence_word_profiles(sentences: DataFrame, train_counts: DataFrame) -> DataFrame:
     """For each distinct word of each given sentence, its ``per_document`` count in every training class that has it."""
     classes = F.expr("collect_list(struct(label AS train_label, per_document)) AS classes")
     profiles = Lookup.of(train_counts.where("outcome = 'train'").groupBy("word").agg(classes), "word")
-    words = sentences.selectExpr("id", "outcome", f"explode(array_distinct({_PIECES})) AS word")
-    rows = profiles.join(words, "inner").select("id", "word", "outcome", F.inline("classes"))
+    words = ["id", "outcome", F.expr(f"explode(array_distinct({_PIECES})) AS word")]
+    rows = profiles.join(sentences, "inner", words).select("id", "word", "outcome", F.inline("classes"))
     return rows.select("id", "word", "train_label", "outcome", "per_document")
 
 
@@ -87,7 +88,7 @@ def errors_by_unseen_words(evaluated: DataFrame, train: DataFrame) -> DataFrame:
     seen = Lookup.of(distinct_vocabulary(train, split_words("sentence")).withColumn("seen", F.lit(True)), "term")
     terms = F.explode_outer(F.array_distinct(split_words("sentence")))
     per_sentence = (
-        seen.join(evaluated.select("id", "label", "outcome", terms.alias("term")))
+        seen.join(evaluated, select=["id", "label", "outcome", terms.alias("term")])
         .groupBy("id", "label", "outcome")
         .agg(F.expr("int(count(term) - count(seen)) AS unseen_words"))
     )

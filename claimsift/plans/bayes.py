@@ -60,7 +60,7 @@ def multinomial_nb_experiment(
 def two_step_nb_experiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
-    """Classify first as neutral or not and then as cause or treat, each step with multinomial naive Bayes of its own."""
+    """Classify first as neutral or not and then as cause or treat, each step by multinomial naive Bayes."""
     folder = output_folder(spark, out_dir, "two_step_nb_experiment")
     docs = holdout_corpus(spark, data_dir, seed)
     model = TwoStepModel.fit(docs.where(IN_TRAIN), fit_multinomial_bayes)
@@ -73,7 +73,7 @@ def informative_features(spark: SparkSession, data_dir: str, k: int = 30) -> Dat
 
 
 def classify_sentences(model: LinearModel, feed: DataFrame, *carried: str) -> DataFrame:
-    """Apply a word-presence model to the latest version of every sentence of a feed, keeping the ``carried`` columns."""
+    """Apply a word-presence model to the latest version of each sentence of a feed, keeping ``carried`` columns."""
     scored = model.transform(with_raw_words(newest_sentences(feed, "sentence", *carried)))
     return scored.select("sentence_id", *carried, "predicted", "score", F.col("known_terms").alias("known_words"))
 
@@ -87,7 +87,7 @@ def _presence_model(spark: SparkSession, data_dir: str, model_path: str | None)
 def classify_new_sentences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Label every new sentence of the feed with the word-presence classifier, fitted now or read from ``model_path``."""
+    """Label every sentence of the feed with the word-presence classifier, fitted now or read from ``model_path``."""
     folder = output_folder(spark, out_dir, "classify_new_sentences")
     model, feed = _presence_model(spark, data_dir, model_path), load_table(spark, data_dir, "incoming_sentences")
     return write_table(classify_sentences(model, feed), f"{folder}/predictions")
@@ -102,7 +102,9 @@ def food_disease_evidence(spark: SparkSession, data_dir: str, model_path: str |
 def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare multinomial naive Bayes on all classes, on cause and treat only, on balanced classes and on windows."""
     variants = corpus_variants(spark, data_dir)
-    predictions = for_each(spark, "variant", variants, lambda name: held_out_predictions(variants[name], fit_multinomial_bayes))
+    predictions = for_each(
+        spark, "variant", variants, lambda name: held_out_predictions(variants[name], fit_multinomial_bayes)
+    )
     return class_metrics(confusion_counts(predictions, by=["variant"]), ["variant"])
 
 

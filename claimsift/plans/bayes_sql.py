@@ -18,11 +18,14 @@ from claimsift.plans.inputs_sql import (
 _PRESENCE_MODEL = f"""
     train AS MATERIALIZED (SELECT * FROM ({RAW_WORD_CORPUS}) WHERE split = 'train'),
     classes AS (SELECT label, count(*) AS n FROM train GROUP BY label),
-    seen AS (SELECT word, label, count(*) AS m FROM (SELECT label, unnest(list_distinct(terms)) AS word FROM train) GROUP BY ALL),
+    seen AS (
+        SELECT word, label, count(*) AS m
+        FROM (SELECT label, unnest(list_distinct(terms)) AS word FROM train) GROUP BY ALL),
     features AS (SELECT word, if(sum(m) = (SELECT count(*) FROM train), 1, 2) AS b FROM seen GROUP BY word),
     likelihoods AS MATERIALIZED (
         SELECT word, label, coalesce(m, 0) AS with_word, n - with_word AS without_word,
-            (with_word + 0.5)::DOUBLE / (n + 0.5 * b) AS p_present, (without_word + 0.5)::DOUBLE / (n + 0.5 * b) AS p_absent
+            (with_word + 0.5)::DOUBLE / (n + 0.5 * b) AS p_present,
+            (without_word + 0.5)::DOUBLE / (n + 0.5 * b) AS p_absent
         FROM (SELECT *, unnest((SELECT list(label) FROM classes)) AS label FROM features)
         JOIN classes USING (label) LEFT JOIN seen USING (word, label))"""
 
@@ -31,8 +34,10 @@ def _presence_predictions(docs: str) -> str:
     return best_scores(f"""
     WITH {_PRESENCE_MODEL},
     baselines AS (
-        SELECT label AS predicted, ln((n + 0.5) / (sum(n) OVER () + 0.5 * count(*) OVER ())) + coalesce(absent, 0) AS base
-        FROM classes LEFT JOIN (SELECT label, sum(ln(p_absent)) AS absent FROM likelihoods GROUP BY label) USING (label)),
+        SELECT label AS predicted,
+            ln((n + 0.5) / (sum(n) OVER () + 0.5 * count(*) OVER ())) + coalesce(absent, 0) AS base
+        FROM classes
+        LEFT JOIN (SELECT label, sum(ln(p_absent)) AS absent FROM likelihoods GROUP BY label) USING (label)),
     docs AS MATERIALIZED ({docs}),
     changes AS (
         SELECT id, label AS predicted, sum(ln(p_present) - ln(p_absent)) AS change, count(*) AS known
@@ -54,7 +59,8 @@ def multinomial_predictions(train: str, test: str) -> str:
         FROM (SELECT label AS predicted, ln(count(*) / sum(count(*)) OVER ()) AS prior FROM train GROUP BY label)
         LEFT JOIN (SELECT predicted, sum(mass) AS total FROM masses GROUP BY ALL) USING (predicted)),
     candidates AS (SELECT * EXCLUDE (terms), unnest((SELECT list(predicted) FROM classes)) AS predicted FROM test)
-    SELECT candidates.*, any_value(prior) + coalesce(sum(weight * ln((coalesce(mass, 0) + 1) / denominator)), 0) AS score
+    SELECT candidates.*,
+        any_value(prior) + coalesce(sum(weight * ln((coalesce(mass, 0) + 1) / denominator)), 0) AS score
     FROM candidates JOIN classes USING (predicted)
     LEFT JOIN ({weighted("test", "train")}) USING (id) LEFT JOIN masses USING (predicted, term)
     GROUP BY ALL""")

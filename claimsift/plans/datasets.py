@@ -57,7 +57,7 @@ def _cleaned(rows: DataFrame, normalizer: Normalizer) -> DataFrame:
 
 
 def flagged_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``relation``, ``id``, cleaned ``sentence`` and ``label`` for each flag of an annotated sentence that is 0 or 1."""
+    """``relation``, ``id``, cleaned ``sentence`` and ``label`` for each annotation flag that is 0 or 1."""
     annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
     cleaned = _cleaned(annotated, load_normalizer(spark, data_dir)).select("id", "sentence", *RELATION_FLAGS.values())
     rows = label_per_relation(materialize(cleaned)).where("label IS NOT NULL")
@@ -180,7 +180,7 @@ def prepare_tagged(
 
 
 def prepare_cause_binary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the raw sentences with an integer cause label, split 80/20 in id order; other flags go to the quarantine."""
+    """Write the raw sentences with an integer cause label, split 80/20 in id order; other flags are quarantined."""
     folder = output_folder(spark, out_dir, "prepare_cause_binary")
     unusable = load_table(spark, data_dir, "relation_sentences").where(binary_flag("is_cause").isNull())
     dataset = cause_dataset(spark, data_dir)
@@ -195,7 +195,7 @@ def prepare_cause_binary(spark: SparkSession, data_dir: str, out_dir: str | None
 def prepare_entity_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, left: int = 5, right: int = 5
 ) -> DataFrame:
-    """Write the annotated table with each sentence cut to its entities plus ``left`` and ``right`` words around them."""
+    """Write the annotated table with each sentence cut to its entities plus ``left`` and ``right`` words."""
     folder = output_folder(spark, out_dir, "prepare_entity_windows")
     annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
     windows = annotated.withColumn("window", entity_window("sentence", "food_entity", "disease_entity", left, right))

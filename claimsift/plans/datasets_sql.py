@@ -37,7 +37,8 @@ TAGGED_DATASET = f"""
         SELECT id, string_agg('"' || token || '"/' || coalesce(tag, 'X'), ',' ORDER BY place) AS tagged
         FROM (SELECT id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM dataset)
         LEFT JOIN ({TAG_LEXICON}) USING (token) GROUP BY id)
-    SELECT id, coalesce(tagged, '') AS sentence, label, if(is_cause IN (0, 1), is_cause, NULL)::INT AS cause_label, split
+    SELECT id, coalesce(tagged, '') AS sentence, label,
+        if(is_cause IN (0, 1), is_cause, NULL)::INT AS cause_label, split
     FROM dataset JOIN relation_sentences USING (id) LEFT JOIN rendered USING (id)"""
 
 CAUSE_DATASET = """

@@ -55,7 +55,7 @@ def errors_by_food(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODE
 
 
 def word_counts_by_outcome(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Count each word per true class in the training, correct and misclassified sentences, in total and per sentence."""
+    """Count each word per true class in training, correct and misclassified sentences, in total and per sentence."""
     return word_profiles.word_counts_by_outcome(_sentences(spark, data_dir, model))
 
 

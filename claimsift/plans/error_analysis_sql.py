@@ -9,7 +9,8 @@ OUTCOMES = f"""
              WHEN predicted = label THEN 'correct' ELSE 'misclassified' END AS outcome
     FROM ({NAMED_SENTENCES}) LEFT JOIN (SELECT * FROM ({DISTINCT_OUTPUTS}) WHERE model = 'baseline') USING (id)"""
 _SENTENCES = normalized(
-    f"SELECT id, label, outcome, sentence FROM ({OUTCOMES}) JOIN relation_sentences USING (id) WHERE outcome != 'unscored'",
+    f"""SELECT id, label, outcome, sentence FROM ({OUTCOMES}) JOIN relation_sentences USING (id)
+        WHERE outcome != 'unscored'""",
     lowercase=True,
 )
 
@@ -30,7 +31,8 @@ WORD_COUNTS = f"""
 
 TOP_WORDS = f"""
     SELECT outcome, label,
-        (row_number() OVER (PARTITION BY outcome, label ORDER BY occurrences DESC, word))::INT AS position, word, occurrences
+        (row_number() OVER (PARTITION BY outcome, label ORDER BY occurrences DESC, word))::INT AS position,
+        word, occurrences
     FROM ({WORD_COUNTS}) QUALIFY position <= 15"""
 
 TOP_WORD_PROFILES = f"""
@@ -40,7 +42,8 @@ TOP_WORD_PROFILES = f"""
     SELECT focus_label, 'across_outcomes' AS view_name, word, outcome, label, per_document
     FROM pairs WHERE source = 'train' AND label = focus_label
     UNION ALL
-    SELECT focus_label, if(source = 'train', 'across_classes', 'misclassified_words'), word, outcome, label, per_document
+    SELECT focus_label, if(source = 'train', 'across_classes', 'misclassified_words'),
+        word, outcome, label, per_document
     FROM pairs WHERE source != 'correct' AND outcome = 'train'"""
 
 SENTENCE_WORD_PROFILES = f"""

@@ -22,7 +22,9 @@ from claimsift.runtime import output_folder
 __all__ = ["run_experiment"]
 
 
-def _network_experiment(name: str, spark: SparkSession, data_dir: str, out_dir: str, seed: int = NETWORK_SEED) -> DataFrame:
+def _network_experiment(
+    name: str, spark: SparkSession, data_dir: str, out_dir: str, seed: int = NETWORK_SEED
+) -> DataFrame:
     predictions = multiclass_experiment(spark, data_dir, {name: replace(RECIPES[name], seed=seed)}, out_dir)
     names = F.array(*map(F.lit, CLASSES))
     return predictions.where(IN_TEST).select(*(F.get(names, code).alias(code) for code in ("label", "predicted")))

@@ -57,7 +57,8 @@ def ngram_counts(spark: SparkSession, data_dir: str, max_n: int = 3) -> DataFram
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of every sentence by unit-length TF-IDF, fitted on the training split."""
     docs = holdout_corpus(spark, data_dir)
-    return features.tfidf(docs, features.fit_idf(docs.where(IN_TRAIN))).select("id", "term", "split", "occurrences", "weight")
+    weights = features.tfidf(docs, features.fit_idf(docs.where(IN_TRAIN)))
+    return weights.select("id", "term", "split", "occurrences", "weight")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, max_n: int = 3) -> DataFrame:

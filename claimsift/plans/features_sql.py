@@ -11,7 +11,8 @@ from claimsift.plans.inputs_sql import (
     words,
 )
 
-RAW_WORD_CORPUS = f"SELECT id, label, split, {lowercased(tokens('sentence'))} AS terms FROM ({three_way(NAMED_SENTENCES)})"
+RAW_WORD_CORPUS = f"""
+    SELECT id, label, split, {lowercased(tokens("sentence"))} AS terms FROM ({three_way(NAMED_SENTENCES)})"""
 HOLDOUT_CORPUS = with_word_terms(holdout(NAMED_SENTENCES))
 
 
@@ -44,7 +45,8 @@ PRESENCE_FEATURES = f"""
 
 NGRAM_OCCURRENCES = f"""
     SELECT id, label, split, n::INT AS n,
-        unnest(list_transform(range(1, len(terms) - n + 2), lambda i: array_to_string(terms[i:i + n - 1], ' '))) AS ngram
+        unnest(list_transform(range(1, len(terms) - n + 2), lambda i: array_to_string(terms[i:i + n - 1], ' ')))
+            AS ngram
     FROM ({HOLDOUT_CORPUS}), range(1, 4) AS sizes(n)"""
 
 NGRAM_COUNTS = f"""

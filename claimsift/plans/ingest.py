@@ -23,7 +23,9 @@ def uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
 
 
 def ingest(
-    records: DataFrame, parse: Callable[[DataFrame], DataFrame], fields: Sequence[str], folder: str, strict: bool = False
+    records: DataFrame, parse: Callable[[DataFrame], DataFrame], fields: Sequence[
+        str
+    ], folder: str, strict: bool = False
 ) -> DataFrame:
     """Parse records once, write the ``accepted`` rows and the ``quarantine``, and return all records as parsed.
 
@@ -48,7 +50,9 @@ def ingest_weights(lines: DataFrame, quarantine: str) -> DataFrame:
     return weights_of(parsed)
 
 
-def read_labeled_text(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def read_labeled_text(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read the headerless ``text,label`` uploads and tell good records from bad ones."""
     folder, fields = output_folder(spark, out_dir, "read_labeled_text"), ["text", "label"]
     parsed = ingest(uploaded_records(spark, data_dir, "labeled"), parse_labeled_text, fields, folder, strict)

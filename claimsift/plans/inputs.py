@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.entities import entity_window
@@ -83,15 +83,17 @@ def corpus_variants(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED
     """
     annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
     normalizer = load_normalizer(spark, data_dir)
-    whole, windows = concurrently(
-        spark,
-        lambda text: materialize(with_word_terms(project_corpus(annotated, "id", text, label_by_precedence()), normalizer)),
-        ["sentence", entity_window("sentence", "food_entity", "disease_entity")["sentence"]],
-    )
+
+    def terms_of(text: Column) -> DataFrame:
+        return materialize(with_word_terms(project_corpus(annotated, "id", text, label_by_precedence()), normalizer))
+
+    window = entity_window("sentence", "food_entity", "disease_entity")["sentence"]
+    whole, windows = concurrently(spark, terms_of, [F.col("sentence"), window])
     variants = {
         "all": whole,
         "cause_treat": filter_classes(whole, ["cause", "treat"]),
         "balanced": undersample(whole).where("kept").drop("kept"),
         "window": windows,
     }
-    return dict(zip(variants, concurrently(spark, lambda rows: split_holdout(rows, seed=seed), variants.values()), strict=True))
+    split_variants = concurrently(spark, lambda rows: split_holdout(rows, seed=seed), variants.values())
+    return dict(zip(variants, split_variants, strict=True))

@@ -115,9 +115,10 @@ def holdout(rows: str, seed: int = 1024) -> str:
 
 
 def _hashed(rows: str, id_column: str, seed: int) -> str:
-    """The rows of a query with ``mixed``: Spark's ``xxhash64(seed, id)``, offset so that it sorts like the signed one."""
+    """The rows of a query with ``mixed``: Spark's ``xxhash64(seed, id)``, offset to sort like the signed value."""
     # The five primes of the xxHash64 specification, and the state from which Spark starts it.
-    p1, p2, p3, p4, p5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    primes = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    p1, p2, p3, p4, p5 = primes
     rows = f"SELECT *, 42::UHUGEINT AS mixed, 0::UHUGEINT AS lane FROM ({rows})"
     steps = []
     for value in (seed, id_column):

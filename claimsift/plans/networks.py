@@ -82,7 +82,8 @@ def train_network(
 
 
 def _binary(predictions: DataFrame, *columns: str) -> DataFrame:
-    return predictions.selectExpr(*columns, "label", "int(probabilities[1] > 0.5) AS predicted", "probabilities[1] AS p_one")
+    decision = ["int(probabilities[1] > 0.5) AS predicted", "probabilities[1] AS p_one"]
+    return predictions.selectExpr(*columns, "label", *decision)
 
 
 def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str, Recipe], folder: str) -> DataFrame:
@@ -105,7 +106,8 @@ def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
         return _binary(scored, "id", "split")
 
     relations = class_sizes(dataset, "relation") or RELATION_FLAGS
-    return publish(for_each(dataset.sparkSession, "relation", relations, predictions), folder, BINARY, ["relation"], IN_TEST)
+    scored = for_each(dataset.sparkSession, "relation", relations, predictions)
+    return publish(scored, folder, BINARY, ["relation"], IN_TEST)
 
 
 def rnn_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
@@ -124,7 +126,8 @@ def deep_rnn_comparison(spark: SparkSession, data_dir: str, out_dir: str | None
 def lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train a one-way LSTM classifier and evaluate its checkpoint with the lowest validation loss."""
     recipes = {"lstm": replace(RECIPES["lstm"], **tuning)}
-    return multiclass_experiment(spark, data_dir, recipes, output_folder(spark, out_dir, "lstm_experiment")).drop("model")
+    folder = output_folder(spark, out_dir, "lstm_experiment")
+    return multiclass_experiment(spark, data_dir, recipes, folder).drop("model")
 
 
 def bi_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
@@ -191,7 +194,8 @@ def pooled_embedding_experiment(spark: SparkSession, data_dir: str, out_dir: str
     def predictions(variant: str) -> DataFrame:
         dataset = plain
         if variant == "tagged":
-            dataset = materialize(datasets.with_tags(spark, data_dir, load_normalizer(spark, data_dir).normalize(plain)))
+            normalized = load_normalizer(spark, data_dir).normalize(plain)
+            dataset = materialize(datasets.with_tags(spark, data_dir, normalized))
         _, scored = train_network(dataset, recipe, BINARY, f"{folder}/models/{variant}", monitored="test")
         return _binary(scored.where(IN_TEST), "id")
 

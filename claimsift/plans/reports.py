@@ -36,7 +36,7 @@ def write_report(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> Data
 def publish(
     predictions: DataFrame, folder: str, classes: Sequence | None = None, by: Sequence[str] = (), judged: str = "true"
 ) -> DataFrame:
-    """Write ``predictions`` and the report on those of them that meet the condition ``judged``; returns them as stored."""
+    """Write ``predictions`` and the report on those that meet the condition ``judged``; returns them as stored."""
     stored = write_table(predictions, f"{folder}/predictions")
     write_report(confusion_counts(stored.where(judged), classes, by), folder, by)
     return stored

@@ -25,7 +25,7 @@ def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each sentence's class under both labeling rules, which differ where both flags are set or one is missing."""
+    """Derive each sentence's class under both labeling rules, which differ for double and missing flags."""
     return load_table(spark, data_dir, "relation_sentences").select(
         "id",
         label_by_precedence().alias("precedence_class"),

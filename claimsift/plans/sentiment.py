@@ -122,8 +122,10 @@ def document_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_metrics(confusion_counts(model.transform(_with_tokens(documents.where(IN_TEST), "doc_id"))))
 
 
-def train_bow_model(spark: SparkSession, data_dir: str, save_path: str | None = None, max_words: int = 3000) -> DataFrame:
-    """Train and save a softmax sentiment classifier over word counts, and apply the reloaded model to the test reviews."""
+def train_bow_model(
+    spark: SparkSession, data_dir: str, save_path: str | None = None, max_words: int = 3000
+) -> DataFrame:
+    """Train and save a softmax sentiment classifier over word counts, and apply it, reloaded, to the test reviews."""
     save_path = f"{output_folder(spark, None, 'train_bow_model')}/model" if save_path is None else save_path
     reviews = split_three_way(filter_classes(load_table(spark, data_dir, "reviews"), SENTIMENTS), "review_id")
     docs = materialize(_with_words(spark, data_dir, reviews))

@@ -31,12 +31,15 @@ def _contributions(weights: str, texts: str) -> str:
         SELECT id, label, {tokens("text")} AS found, if(len(found) > 0, found, [NULL]) AS tokens,
             unnest((SELECT list(DISTINCT predicted) FROM model)) AS predicted
         FROM ({texts}))
-    SELECT * FROM (SELECT id, label, predicted, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM listed)
+    SELECT *
+    FROM (SELECT id, label, predicted, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM listed)
     LEFT JOIN model USING (token, predicted)"""
 
 
 def _scores(weights: str, texts: str) -> str:
-    return f"SELECT id, label, predicted, coalesce(sum(weight), 0) AS score FROM ({_contributions(weights, texts)}) GROUP BY ALL"
+    return f"""
+    SELECT id, label, predicted, coalesce(sum(weight), 0) AS score
+    FROM ({_contributions(weights, texts)}) GROUP BY ALL"""
 
 
 def _match_counts(scores: str) -> str:
@@ -64,12 +67,16 @@ TOKEN_CONTRIBUTIONS = f"""
         coalesce(weight, 0) AS weight
     FROM ({_contributions(STORED_WEIGHTS, _REVIEWS)}) WHERE token IS NOT NULL"""
 
-LANGUAGE_REPORT = class_report(best_scores(_scores(count_weights(_part(_DOCUMENTS, "train")), _part(_DOCUMENTS, "test"))))
+LANGUAGE_REPORT = class_report(
+    best_scores(_scores(count_weights(_part(_DOCUMENTS, "train")), _part(_DOCUMENTS, "test")))
+)
 
 _POLAR_REVIEWS = "SELECT review_id AS id, text AS sentence, label FROM reviews WHERE label IN ('positive', 'negative')"
 BAG_OF_WORDS_METRICS = f"""
     WITH docs AS MATERIALIZED ({normalized(_POLAR_REVIEWS, lowercase=True)}),
-    network AS (SELECT tensor, term, arg_min(weights::DOUBLE[], row_no) AS w FROM network_weights WHERE model = 'bow' GROUP BY ALL),
+    network AS (
+        SELECT tensor, term, arg_min(weights::DOUBLE[], row_no) AS w
+        FROM network_weights WHERE model = 'bow' GROUP BY ALL),
     parts AS (
         SELECT id, label, (SELECT w FROM network WHERE tensor = 'bias') AS w FROM docs
         UNION ALL

@@ -28,7 +28,7 @@ ZERO_PADDED_RESERVED = (PADDING, UNKNOWN)
 
 
 class Encoded(NamedTuple):
-    """Rows with ``token_ids`` in place of their sentence, the vocabulary of those ids, and its id for unknown tokens."""
+    """Rows with ``token_ids`` in place of their sentence, the vocabulary, and its id for unknown tokens."""
 
     rows: DataFrame
     vocabulary: Lookup

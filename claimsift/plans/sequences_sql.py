@@ -29,7 +29,8 @@ def _encoded(docs: str, vocabulary: str, unknown_id: int) -> str:
 
 
 _UPLOADED = f"""
-    SELECT record_id AS id, split, label, {lowercased(tokens("sentence"))} AS terms FROM ({SPLIT_RECORDS}) WHERE accepted"""
+    SELECT record_id AS id, split, label, {lowercased(tokens("sentence"))} AS terms
+    FROM ({SPLIT_RECORDS}) WHERE accepted"""
 LENGTH_BATCHES = f"""
     SELECT id AS record_id, split, label, batch, len(ids)::INT AS length,
         list_resize(ids, max(len(ids)) OVER (PARTITION BY split, batch), 1) AS token_ids
@@ -38,7 +39,8 @@ LENGTH_BATCHES = f"""
 
 _ANNOTATED = f"SELECT *, {basic_terms('sentence')} AS terms FROM ({normalized(holdout(CODED_SENTENCES, 2022))})"
 FIXED_SEQUENCES = f"""
-    SELECT id, split, label, ({shuffle_rank(2022, within="split")} - 1) // 64 AS batch, list_resize(ids, 20, 0) AS token_ids
+    SELECT id, split, label, ({shuffle_rank(2022, within="split")} - 1) // 64 AS batch,
+        list_resize(ids, 20, 0) AS token_ids
     FROM ({_encoded(_ANNOTATED, ranked_terms("SELECT * FROM docs"), 1)})"""
 
 _RAW = f"SELECT *, {spaced_terms('sentence')} AS terms FROM ({CAUSE_DATASET})"

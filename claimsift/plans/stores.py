@@ -33,7 +33,8 @@ def open_history(spark: SparkSession, path: str) -> KeyedStore:
 
 def open_frequencies(spark: SparkSession, path: str) -> KeyedStore:
     """Document frequencies per word and label, to which each batch's counts are added."""
-    return KeyedStore(spark, path, {"word": "string", "label": "string", "label_docs": "bigint"}, add_up(["word", "label"]))
+    schema = {"word": "string", "label": "string", "label_docs": "bigint"}
+    return KeyedStore(spark, path, schema, add_up(["word", "label"]))
 
 
 def _batches(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]:

@@ -61,7 +61,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lemmatize(spark: SparkSession, data_dir: str, pos: str = "noun") -> DataFrame:
-    """List every sentence's words with one word class lemmatized, keeping stop words such as ``not`` and ``against``."""
+    """List every sentence's words with one word class lemmatized, keeping telling stop words such as ``not``."""
     return normalize.lemmatize(_word_lists(spark, data_dir), load_table(spark, data_dir, "lemma_lexicon"), pos=pos)
 
 
@@ -103,6 +103,7 @@ def tag_with_pretrained_model(
     normalizer = load_normalizer(spark, data_dir)
     if model_path is None:
         folder = output_folder(spark, out_dir, "tag_with_pretrained_model")
-        model_path = train_tagger(load_table(spark, data_dir, "tagged_sentences"), normalizer, f"{folder}/tagger").model_path
+        tagged = load_table(spark, data_dir, "tagged_sentences")
+        model_path = train_tagger(tagged, normalizer, f"{folder}/tagger").model_path
     docs = normalizer.normalize(_sentences(spark, data_dir)).select("id", text.split_words("sentence").alias("tokens"))
     return tag_in_context(docs, Network.load(spark, model_path))

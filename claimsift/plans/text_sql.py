@@ -49,7 +49,8 @@ CLEANED_TEXT = f"SELECT id, {cleaned('sentence')} AS cleaned FROM relation_sente
 
 # Each sentence cut at its food mentions, and each of those stretches cut at its disease mentions.
 MENTION_GAPS = """
-    SELECT *, coalesce(len(gaps) - 1, 0) AS food_mentions, coalesce(len(flatten(gaps)) - len(gaps), 0) AS disease_mentions
+    SELECT *, coalesce(len(gaps) - 1, 0) AS food_mentions,
+        coalesce(len(flatten(gaps)) - len(gaps), 0) AS disease_mentions
     FROM (
         SELECT *, list_transform(
             if(food_entity != '', string_split(lower(sentence), lower(food_entity)), [lower(sentence)]),

@@ -24,7 +24,8 @@ BROADCAST_SETTING = "spark.claimsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _MIN_TASK_BYTES = 64 << 10
-_FULL_TASK_BYTES = 16 << 20
+# Half a typical Parquet row group: with less input per core, most cores would get no split of their own.
+_FULL_TASK_BYTES = 64 << 20
 _MAX_CONCURRENT_ACTIONS = 6
 _checkpoint_lock = threading.Lock()
 

@@ -44,7 +44,8 @@ def _field(position: int | Column) -> Column:
 def _bind(records: DataFrame, width: int, valid: Column, values: Mapping[str, Column]) -> DataFrame:
     accepted = F.coalesce((F.size("_fields") == width) & valid, F.lit(False))
     checked = records.withColumn("_fields", csv_fields("record")).withColumn("accepted", accepted)
-    return checked.withColumns({name: F.when(F.col("accepted"), value) for name, value in values.items()}).drop("_fields")
+    typed = {name: F.when(F.col("accepted"), value) for name, value in values.items()}
+    return checked.withColumns(typed).drop("_fields")
 
 
 def parse_labeled_text(records: DataFrame) -> DataFrame:

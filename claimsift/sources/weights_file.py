@@ -40,9 +40,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def weights_of(parsed: DataFrame) -> DataFrame:
-    """``word``, ``label`` and ``weight`` from each word's last accepted line, and there from each label's last field."""
+    """``word``, ``label`` and ``weight`` from each word's last accepted line; a label's last field counts."""
     lines = latest_versions(parsed.where("accepted").select("word", "line_no", "entries"), ["word"], "line_no")
-    last_fields = "filter(entries, (entry, i) -> NOT array_contains(slice(entries.label, i + 2, size(entries)), entry.label))"
+    later_labels = "slice(entries.label, i + 2, size(entries))"
+    last_fields = f"filter(entries, (entry, i) -> NOT array_contains({later_labels}, entry.label))"
     return lines.selectExpr("word", f"inline({last_fields})")
 
 

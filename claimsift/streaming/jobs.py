@@ -55,7 +55,8 @@ def _utc_day(timestamp: str) -> Column:
 def track_predictions(feed: DataFrame, model: LinearModel, normalizer: Normalizer, folder: str) -> DataFrame:
     """Keep the prediction for the newest version of every sentence of a feed."""
     schema = {"sentence_id": "bigint", "received_at": "timestamp", "predicted": "string", "score": "double"}
-    predictions = KeyedStore(feed.sparkSession, f"{folder}/predictions", schema, keep_latest(["sentence_id"], "received_at"))
+    newest = keep_latest(["sentence_id"], "received_at")
+    predictions = KeyedStore(feed.sparkSession, f"{folder}/predictions", schema, newest)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
         docs = with_word_terms(newest_sentences(batch, "received_at", "sentence"), normalizer)
@@ -98,7 +99,13 @@ def track_best_checkpoints(log: DataFrame, folder: str) -> DataFrame:
     the runs that it touches anew. A run's steps are never gathered in one place, however long it is.
     """
     steps = open_history(log.sparkSession, f"{folder}/steps")
-    schema = {"run_id": "bigint", "last_step": "int", "best_step": "int", "best_valid_loss": "double", "as_of": "bigint"}
+    schema = {
+        "run_id": "bigint",
+        "last_step": "int",
+        "best_step": "int",
+        "best_valid_loss": "double",
+        "as_of": "bigint",
+    }
     runs = KeyedStore(log.sparkSession, f"{folder}/runs", schema, keep_latest(["run_id"], "as_of"))
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
@@ -135,8 +142,10 @@ def track_unknown_words(feed: DataFrame, vocabulary: Lookup, normalizer: Normali
     return days.read().withColumn("unknown_share", ratio("unknown_tokens", "tokens"))
 
 
-def stream_classify_sentences(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Label the sentence feed as it arrives with multinomial naive Bayes, which is fitted and saved on the first run."""
+def stream_classify_sentences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Label the sentence feed as it arrives with multinomial naive Bayes, fitted and saved on the first run."""
     folder = output_folder(spark, out_dir, "stream_classify_sentences")
 
     def stored_model() -> LinearModel:
@@ -162,17 +171,22 @@ def stream_count_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return to_weights(model, "label_docs").withColumn("label_docs", F.col("label_docs").cast("bigint"))
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_daily_accuracy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Track each model's daily accuracy as its held-out scores stream in."""
     folder = output_folder(spark, out_dir, "stream_daily_accuracy")
     outputs = table_stream(spark, data_dir, "heldout_outputs", f"{folder}/deliveries", batches)
     return track_daily_accuracy(outputs, named_sentences(spark, data_dir).drop("sentence"), folder)
 
 
-def stream_best_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_best_checkpoint(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Follow the training log live and keep each run's progress and best checkpoint."""
     folder = output_folder(spark, out_dir, "stream_best_checkpoint")
-    return track_best_checkpoints(table_stream(spark, data_dir, "training_log", f"{folder}/deliveries", batches), folder)
+    log = table_stream(spark, data_dir, "training_log", f"{folder}/deliveries", batches)
+    return track_best_checkpoints(log, folder)
 
 
 def stream_daily_unknown_words(
@@ -180,7 +194,8 @@ def stream_daily_unknown_words(
 ) -> DataFrame:
     """Watch how much of each day's incoming text falls outside a stored network's vocabulary."""
     folder = output_folder(spark, out_dir, "stream_daily_unknown_words")
-    embedding = load_table(spark, data_dir, "network_weights").where((F.col("model") == model) & (F.col("tensor") == EMBEDDING))
+    network = load_table(spark, data_dir, "network_weights").where(F.col("model") == model)
+    embedding = network.where(F.col("tensor") == EMBEDDING)
     feed, vocabulary, normalizer = together(
         spark,
         lambda: table_stream(spark, data_dir, "incoming_sentences", f"{folder}/deliveries", batches),

@@ -13,7 +13,8 @@ def _utc_day(timestamp: str) -> str:
 
 _TRAIN = f"SELECT * FROM ({HOLDOUT_CORPUS}) WHERE split = 'train'"
 _FEED = with_word_terms(f"SELECT sentence_id AS id, received_at, sentence FROM ({NEWEST_SENTENCES})")
-FEED_PREDICTIONS = f"SELECT id AS sentence_id, received_at, predicted, score FROM ({multinomial_predictions(_TRAIN, _FEED)})"
+FEED_PREDICTIONS = f"""
+    SELECT id AS sentence_id, received_at, predicted, score FROM ({multinomial_predictions(_TRAIN, _FEED)})"""
 
 COUNT_MODEL = count_weights(LABELED_REVIEWS)
 

@@ -31,7 +31,8 @@ _FOODS = ["tea", "Tea", " tea ", "salt", "c++ (dried)", "", None, "a"]
 _DISEASES = ["pain", "tea pain", "cough", "", None, "PAIN", "entity"]
 _FLAGS = [(0, 1), (1, 0), (0, 0), (0, 1), (1, 1), (None, 1), (NAN, 1), (1, NAN), (0.5, 0.5), (2, 0), (-0.0, 1), (1, 0)]
 _VERBS = {(0, 1): "eases", (1, 0): "raises", (0, 0): "meets"}
-_LABELED = ["good,positive", '"a, ""b""\nc",negative', "", " ", ",", '"",x', '"cut,off', '"a"b,c', 'a"b,c\\', "a,b,c", "one"]
+_GOOD_LABELED = ["good,positive", '"a, ""b""\nc",negative']
+_LABELED = [*_GOOD_LABELED, "", " ", ",", '"",x', '"cut,off', '"a"b,c', 'a"b,c\\', "a,b,c", "one"]
 _ANNOTATIONS = [
     ",food_entity,disease_entity,sentence,disease_doid,is_cause,is_treat",
     '0,tea,pain,"Tea, yes",D:1,0.0,1',
@@ -165,7 +166,10 @@ def write_awkward_tables(folder: Path) -> None:
             enumerate(pairs and [{"token": token, "tag": tag} for token, tag in pairs] for pairs in tagged),
         ),
         "heldout_outputs": ("id model score_cause score_treat score_neutral scored_at", outputs + outputs[:4] * 12),
-        "training_log": ("run_id step network epoch train_loss valid_loss logged_at", rng.sample(log * 2, len(log) * 2)),
+        "training_log": (
+            "run_id step network epoch train_loss valid_loss logged_at",
+            rng.sample(log * 2, len(log) * 2),
+        ),
         "stop_words": ("word", zip(["the", "of", "in", "in", "is", "can", "a"])),
         "lemma_lexicon": ("form pos lemma", _LEXICON),
         "count_model_lines": ("line_no line", enumerate(_MODEL_LINES, 1)),

@@ -39,7 +39,9 @@ def _same(actual, expected, tolerance: float) -> bool:
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
-        return len(actual) == len(expected) and all(_same(*pair, tolerance) for pair in zip(actual, expected, strict=True))
+        return len(actual) == len(expected) and all(
+            _same(*pair, tolerance) for pair in zip(actual, expected, strict=True)
+        )
     return actual == expected
 
 

@@ -39,7 +39,9 @@ def test_presence_model_equals_the_dense_product_over_the_whole_vocabulary(spark
     # "always" is in every training sentence, so that feature takes only one value.
     train = [(f"{sentence} always", label) for sentence, label in TRAIN]
     sentences = ["tea always", "salt salt kale", ""]
-    for sentence, row in zip(sentences, score(spark, fit_presence_bayes(corpus(spark, train)), *sentences), strict=True):
+    for sentence, row in zip(
+        sentences, score(spark, fit_presence_bayes(corpus(spark, train)), *sentences), strict=True
+    ):
         for label, actual in zip(["cause", "treat"], row.scores, strict=True):
             members = [text.split() for text, name in train if name == label]
             expected = math.log((len(members) + 0.5) / (len(train) + 1))
@@ -59,7 +61,9 @@ def test_a_reloaded_model_scores_the_same(spark, tmp_path, fit):
     docs = corpus(spark, TRAIN)
     model = fit(docs)
     model.save(str(tmp_path / "model"))
-    assert_same_rows(LinearModel.load(spark, str(tmp_path / "model")).transform(docs), model.transform(docs), tolerance=0)
+    assert_same_rows(
+        LinearModel.load(spark, str(tmp_path / "model")).transform(docs), model.transform(docs), tolerance=0
+    )
 
 
 @pytest.mark.parametrize("fit", [fit_count_model, fit_presence_bayes, fit_multinomial_bayes])

@@ -44,12 +44,17 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
 
 
 def test_labeled_files_with_bad_records(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.csv": 'good,positive\n"x, ""y""\nz",negative\n"lone,field"\n"a"b,c\nlast,'})
+    folder = write_files(
+        tmp_path / "in", {"a.csv": 'good,positive\n"x, ""y""\nz",negative\n"lone,field"\n"a"b,c\nlast,'}
+    )
     parsed = ingest.ingest(read_records(spark, folder), parse_labeled_text, ["text", "label"], str(tmp_path / "out"))
     accepted = spark.read.parquet(str(tmp_path / "out/accepted")).drop("file_name")
     assert rows_of(accepted) == [(1, "good", "positive"), (2, 'x, "y"\nz', "negative"), (5, "last", None)]
     quarantined = rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")))
-    assert [(Path(name).name, *rest) for name, *rest in quarantined] == [("a.csv", 3, '"lone,field"'), ("a.csv", 4, '"a"b,c')]
+    assert [(Path(name).name, *rest) for name, *rest in quarantined] == [
+        ("a.csv", 3, '"lone,field"'),
+        ("a.csv", 4, '"a"b,c'),
+    ]
     assert parsed.count() == 5
 
 
@@ -60,8 +65,14 @@ def test_strict_mode_fails_before_writing(spark, awkward_dir, tmp_path):
 
 
 def test_split_files_are_bound_by_their_own_headers(spark, tmp_path):
-    files = {"x/train.csv": "sentence,label\r\ntea,1\r\n", "x/valid.csv": "label,sentence\n2,salt", "test.csv": "a,b\nc,0"}
-    parsed = parse_splits(read_records(spark, write_files(tmp_path, files))).select("split", "accepted", "sentence", "label")
+    files = {
+        "x/train.csv": "sentence,label\r\ntea,1\r\n",
+        "x/valid.csv": "label,sentence\n2,salt",
+        "test.csv": "a,b\nc,0",
+    }
+    parsed = parse_splits(read_records(spark, write_files(tmp_path, files))).select(
+        "split", "accepted", "sentence", "label"
+    )
     assert rows_of(parsed) == [("test", False, None, None), ("train", True, "tea", 1), ("valid", True, "salt", 2)]
 
 

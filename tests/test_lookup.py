@@ -42,7 +42,9 @@ def test_join(lookup, docs, how):
 
 
 def test_translate(lookup, docs):
-    both = lookup.translate(lookup.translate(docs, "tokens", "filled", default="?"), "tokens", "kept", keep_unknown=True)
+    both = lookup.translate(
+        lookup.translate(docs, "tokens", "filled", default="?"), "tokens", "kept", keep_unknown=True
+    )
     assert {row.id: (row.filled, row.kept) for row in both.collect()} == {
         key: ([TABLE.get(term, "?") for term in tokens], [TABLE.get(term, term) for term in tokens])
         for key, tokens in DOCS.items()

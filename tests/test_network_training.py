@@ -20,7 +20,9 @@ from claimsift.plans.inputs_sql import NAMED_SENTENCES, normalized
 from claimsift.runtime import materialize
 from tests.support import assert_same_rows, lead_over_majority, rows_of, run_sql
 
-TINY = Recipe(Recurrent("lstm", 4, (3,), bidirectional=True, output_dropout=0.2), epochs=3, learning_rate=0.05, shards=3)
+TINY = Recipe(
+    Recurrent("lstm", 4, (3,), bidirectional=True, output_dropout=0.2), epochs=3, learning_rate=0.05, shards=3
+)
 
 
 @pytest.fixture
@@ -96,7 +98,9 @@ def test_test_rows_never_affect_the_model(spark, awkward_dir, tmp_path):
     assert_same_rows(first, second, tolerance=1e-12)
 
 
-@pytest.mark.parametrize(("job", "name", "epochs"), [(networks.lstm_experiment, "lstm", 15), (networks.bi_lstm_experiment, "bi_lstm", 20)])
+@pytest.mark.parametrize(
+    ("job", "name", "epochs"), [(networks.lstm_experiment, "lstm", 15), (networks.bi_lstm_experiment, "bi_lstm", 20)]
+)
 def test_lstms_learn_and_predict_with_their_best_checkpoint(spark, medium_dir, tmp_path, job, name, epochs):
     predictions = job(spark, medium_dir, str(tmp_path)).toPandas()
     probabilities = np.stack(predictions.probabilities)
@@ -131,7 +135,9 @@ def test_binary_lstms_beat_the_majority_class(spark, medium_dir, job):
     assert len(by_model) == 2 and all(lead_over_majority(rows) >= 0.05 for _, rows in by_model)
 
 
-@pytest.mark.parametrize(("job", "floor"), [(networks.transfer_lstm_experiment, 0.55), (networks.pooled_embedding_experiment, 0.6)])
+@pytest.mark.parametrize(
+    ("job", "floor"), [(networks.transfer_lstm_experiment, 0.55), (networks.pooled_embedding_experiment, 0.6)]
+)
 def test_mean_recall(spark, medium_dir, job, floor):
     predictions = job(spark, medium_dir).toPandas()
     recalls = (predictions.label == predictions.predicted).groupby([predictions.iloc[:, 0], predictions.label]).mean()
@@ -157,7 +163,9 @@ def test_the_tagger_is_accurate_and_reusable(spark, medium_dir, awkward_dir, tmp
 
     tags = text.tag_with_pretrained_model(spark, awkward_dir, model_path=run.model_path).toPandas()
     sentences = run_sql(awkward_dir, normalized(NAMED_SENTENCES)).to_pandas().query("sentence != ''")
-    assert tags.sort_values("position").groupby("id").token.agg(" ".join).to_dict() == dict(sentences[["id", "sentence"]].values)
+    assert tags.sort_values("position").groupby("id").token.agg(" ".join).to_dict() == dict(
+        sentences[["id", "sentence"]].values
+    )
     assert tags.tag.notna().all() and set(tags.tag[tags.token == "2020"]) == {"NUM"}
 
 

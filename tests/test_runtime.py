@@ -49,7 +49,9 @@ def test_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path, monk
     assert spark.read.parquet(str(tmp_path / "result")).where("kept").count() == 6
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "data"], ["tokenize", "data", "cap=2"], ["tokenize", "data", "cap"]])
+@pytest.mark.parametrize(
+    "arguments", [["no_such_job", "data"], ["tokenize", "data", "cap=2"], ["tokenize", "data", "cap"]]
+)
 def test_command_line_rejects_bad_arguments(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

@@ -27,7 +27,8 @@ def test_frequent_bigrams(spark, data_dir):
     found = features.approx_frequent_ngrams(spark, data_dir).toPandas()
     for label, exact in grams.groupby("label"):
         counts, total, listed = exact.ngram.value_counts(), len(exact), found[found.label == label].set_index("bigram")
-        assert set(counts.index[counts >= total / 1000]) <= set(listed.index) <= set(counts.index[counts >= total / 2000])
+        required, allowed = (set(counts.index[counts >= total / parts]) for parts in (1000, 2000))
+        assert required <= set(listed.index) <= allowed
         assert (listed.total == total).all()
         assert (listed.count_estimate - counts[listed.index]).abs().max() <= total / 2000
 

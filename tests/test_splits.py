@@ -25,7 +25,11 @@ def sizes(rows, *names):
 
 @pytest.mark.parametrize(
     ("count", "three_way", "two_way", "stratified"),
-    [(0, (0, 0, 0), (0, 0), (0, 0, 0)), (8, (6, 0, 2), (6, 2), (4, 2, 2)), (609, (487, 60, 62), (487, 122), (389, 98, 122))],
+    [
+        (0, (0, 0, 0), (0, 0), (0, 0, 0)),
+        (8, (6, 0, 2), (6, 2), (4, 2, 2)),
+        (609, (487, 60, 62), (487, 122), (389, 98, 122)),
+    ],
 )
 def test_sizes(spark, count, three_way, two_way, stratified):
     rows = labeled(spark, count)
@@ -57,7 +61,9 @@ def test_ranks_are_found_among_clustered_and_extreme_ids(spark):
     extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (2**45,)], "id long")
     rows = spark.range(-30_000, 70_000).union(extremes).withColumn("odd", F.expr("id % 2 != 0"))
     even, odd = (False,), (True,)
-    found = RankFinder(rows, RowOrder.ascending("id"), ["odd"]).keys_at([(even, 1), (even, 2), (even, 40_002), (odd, 50_001)])
+    found = RankFinder(rows, RowOrder.ascending("id"), ["odd"]).keys_at(
+        [(even, 1), (even, 2), (even, 40_002), (odd, 50_001)]
+    )
     assert found == {(even, 1): -(2**63), (even, 2): -30_000, (even, 40_002): 50_000, (odd, 50_001): 2**63 - 1}
 
 
@@ -77,7 +83,9 @@ def test_tied_remainders_favor_the_smaller_label():
 def test_positions_run_on_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2010 THEN 'rare' END AS part")
+        rows = spark.range(3000).selectExpr(
+            "id", "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2010 THEN 'rare' END AS part"
+        )
         within = with_position(rows, [F.desc("id")], ["part"])
         overall = with_position(rows, ["id"])
     finally:
@@ -95,7 +103,9 @@ def test_every_epoch_is_batched_in_its_own_order(spark, small_dir):
     assert (np.sort(positions, axis=0) == np.arange(len(positions))[:, None]).all()
     correlations = positions.reset_index().corr().to_numpy()
     assert np.abs(correlations - np.eye(11)).max() < 0.2
-    assert rows_of(batch_shuffled(spark, small_dir, epochs=2)) == rows_of(batch_shuffled(spark, small_dir).where("epoch <= 2"))
+    assert rows_of(batch_shuffled(spark, small_dir, epochs=2)) == rows_of(
+        batch_shuffled(spark, small_dir).where("epoch <= 2")
+    )
 
 
 def test_impossible_shares_are_rejected(spark):

@@ -32,7 +32,10 @@ def stored(spark, data_dir, model):
 @pytest.mark.parametrize(("folder", "budget"), [("awkward_dir", None), ("small_dir", None), ("small_dir", 20_000)])
 @pytest.mark.parametrize(
     ("job", "models"),
-    [(stored_networks.score_rnn, stored_networks.RNN_MODELS), (stored_networks.score_lstm, stored_networks.LSTM_MODELS)],
+    [
+        (stored_networks.score_rnn, stored_networks.RNN_MODELS),
+        (stored_networks.score_lstm, stored_networks.LSTM_MODELS),
+    ],
 )
 def test_probabilities(request, spark, set_broadcast_budget, job, models, folder, budget):
     data_dir = request.getfixturevalue(folder)
@@ -72,7 +75,9 @@ def test_a_loaded_network_saves_back_bit_for_bit(spark, awkward_dir, tmp_path, s
 
 def test_saving_again_replaces_the_models(spark, small_dir, awkward_dir, tmp_path):
     model_store(spark, small_dir, str(tmp_path))
-    assert_same_rows(model_store(spark, awkward_dir, str(tmp_path)), load_table(spark, awkward_dir, "network_weights"), 0)
+    assert_same_rows(
+        model_store(spark, awkward_dir, str(tmp_path)), load_table(spark, awkward_dir, "network_weights"), 0
+    )
 
 
 @pytest.mark.parametrize("damage", ["tensor != 'backward1'", "tensor != 'embedding' OR row_no != 3", "row_no < 11"])

@@ -44,7 +44,8 @@ def test_weights_are_provably_near_the_optimum(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     labels = run_sql(data_dir, holdout(NAMED_SENTENCES)).to_pandas().query("split == 'train'").set_index("id").label
     features = run_sql(data_dir, features_sql.TFIDF_WEIGHTS).to_pandas().query("split == 'train'")
-    rows, (columns, terms), values = labels.index.get_indexer(features.id), pd.factorize(features.term), features.weight.values
+    rows, values = labels.index.get_indexer(features.id), features.weight.values
+    columns, terms = pd.factorize(features.term)
     fitted = svm.linear_svm_weights(spark, data_dir).toPandas().pivot(index="term", columns="label", values="weight")
     assert set(fitted.index) == {*terms, svm.BIAS_TERM} and set(fitted.columns) == set(labels)
 
@@ -98,8 +99,10 @@ def test_all_twelve_variants_learn(spark, medium_dir):
 def test_error_analysis_counts_the_words_of_the_written_predictions(spark, awkward_dir, tmp_path):
     counts = svm.svm_error_analysis(spark, awkward_dir, str(tmp_path))
     expected = f"""
-        SELECT label, word, count(*) FILTER (split = 'train') AS train_count, count(*) FILTER (split = 'test') AS test_count,
-            count(*) FILTER (predicted = label) AS correct_count, count(*) FILTER (predicted != label) AS misclassified_count
+        SELECT label, word,
+            count(*) FILTER (split = 'train') AS train_count, count(*) FILTER (split = 'test') AS test_count,
+            count(*) FILTER (predicted = label) AS correct_count,
+            count(*) FILTER (predicted != label) AS misclassified_count
         FROM (SELECT *, unnest(string_split(sentence, ' ')) AS word FROM ({normalized(holdout(NAMED_SENTENCES), True)}))
         LEFT JOIN '{tmp_path}/predictions/*.parquet' USING (id, label) GROUP BY label, word"""
     assert_same_rows(counts, run_sql(awkward_dir, expected))

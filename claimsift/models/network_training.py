@@ -80,7 +80,7 @@ class Recipe:
             raise ValueError("The number of epochs and the learning rate must be positive")
 
     def fit(
-        self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, progress: float, rng: np.random.Generator
     ) -> Tally:
         """One pass over a shard, in batches of similar length that are taken in random order."""
         size = int(np.clip(len(examples) // _STEPS_BEFORE_GROWING, *_BATCH_ROWS))
@@ -138,7 +138,12 @@ class TrainingRun:
         self._journal = Journal(spark, f"{self._path}/journal")
 
     def train(
-        self, start: Network, examples: DataFrame, recipe: Recipe, resumable: bool = False, stop_after: int | None = None
+        self,
+        start: Network,
+        examples: DataFrame,
+        recipe: Recipe,
+        resumable: bool = False,
+        stop_after: int | None = None,
     ) -> None:
         """Train ``start`` on the examples of :class:`Trainer`, up to the recipe's last epoch or ``stop_after``.
 

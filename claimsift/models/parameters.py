@@ -72,7 +72,7 @@ def _vector_source(head: np.ndarray, tail: pa.Table | None) -> VectorSource:
 
 
 class Shards(NamedTuple):
-    """Rows with one of their ``partitions`` per shard, and the tail terms that each shard uses if there is a tail."""
+    """Rows whose shards are dealt out to ``partitions``, and the tail terms that each shard uses, if any."""
 
     rows: DataFrame
     partitions: int
@@ -133,16 +133,13 @@ class Parameters:
         return frequent.unionByName(vocabulary.join(self.tail.toDF("term_id", "weights").hint("merge"), "term_id"))
 
     @contextmanager
-    def sharded(self, rows: DataFrame, count: int) -> Iterator[Shards]:
+    def sharded(self, rows: DataFrame, partitions: int) -> Iterator[Shards]:
         """Lay out materialized rows with ``term_ids`` and a ``shard`` number for calls of :meth:`map_shards`."""
-        placed = rows.repartitionById(count, "shard")
-        if self.tail is None:
-            yield Shards(materialize(placed), count, None)
-            return
-        # A cache, unlike a checkpoint, keeps its partitioning: only the tail vectors are shuffled in each pass.
-        cached = placed.sortWithinPartitions("shard").persist()
+        # A cache, unlike a checkpoint, keeps its partitioning, so the rows are shuffled once and not in every pass.
+        cached = rows.repartitionById(partitions, "shard").sortWithinPartitions("shard").persist()
         try:
-            yield Shards(cached, count, materialize(self._rare_terms(cached)))
+            cached.write.format("noop").mode("append").save()
+            yield Shards(cached, partitions, None if self.tail is None else materialize(self._rare_terms(cached)))
         finally:
             cached.unpersist()
 
@@ -153,12 +150,11 @@ class Parameters:
             return self._map_with_tail(shards.rows, vectors, task, schema)
         shared = self._shared
 
-        def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if shard := list(batches):
-                layers, head = shared.value
-                yield from task(pa.Table.from_batches(shard), layers, _vector_source(head, None)).to_batches()
+        def each_shard(shard: pa.Table) -> pa.Table:
+            layers, head = shared.value
+            return task(shard, layers, _vector_source(head, None))
 
-        return shards.rows.mapInArrow(whole_partition, schema)
+        return shards.rows.groupBy("shard").applyInArrow(each_shard, schema)
 
     def map_rows(self, rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
         """Run ``task`` on bounded blocks of rows with ``term_ids``, however the rows are partitioned."""

@@ -79,15 +79,17 @@ class Learner(Protocol):
     per_term: tuple[str, ...]
 
     def fit(
-        self, layers: Layers, vectors: np.ndarray, examples: Examples, epoch: int, rng: np.random.Generator
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, progress: float, rng: np.random.Generator
     ) -> Tally:
-        """Run one epoch, updating ``layers`` and ``vectors`` in place."""
+        """Run one epoch, updating ``layers`` and ``vectors`` in place. ``progress`` goes from 0 to 1 over a fit."""
 
     def evaluate(self, layers: Layers, vectors: np.ndarray, examples: Examples) -> Tally:
         """Measure the weights without changing them."""
 
 
-def _run_shard(learner: Learner, epoch: int | None, rows: pa.Table, layers: Layers, source: VectorSource) -> pa.Table:
+def _run_shard(
+    learner: Learner, epoch: int | None, last: int, rows: pa.Table, layers: Layers, source: VectorSource
+) -> pa.Table:
     """Validate the incoming weights on the shard, then train them for ``epoch`` unless that is None."""
     rows = rows.sort_by("order")
     ids, held_out = Examples.from_arrow(rows.filter(~pc.field("learn")), "label", learner.per_term).compact()
@@ -98,7 +100,7 @@ def _run_shard(learner: Learner, epoch: int | None, rows: pa.Table, layers: Laye
         ids, examples = Examples.from_arrow(rows.filter(pc.field("learn")), "label", learner.per_term).compact()
         layers, vectors = {name: matrix.copy() for name, matrix in layers.items()}, source(ids)
         rng = np.random.default_rng([learner.seed, epoch, rows["shard"][0].as_py()])
-        train = learner.fit(layers, vectors, examples, epoch, rng)
+        train = learner.fit(layers, vectors, examples, (epoch - 1) / max(last - 1, 1), rng)
         results = [tensor_rows(EMBEDDING, vectors, ids), *(tensor_rows(*layer) for layer in layers.items())]
     return pa.concat_tables([*results, tensor_rows(_TALLIES, np.array([train, valid]))])
 
@@ -140,27 +142,30 @@ class Trainer:
             train_terms=F.expr("coalesce(sum(if(learn, size(term_ids) + 1, 0)), 0)"),
             valid_terms=F.expr("coalesce(sum(if(learn, 0, size(term_ids) + 1)), 0)"),
         )
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        wanted = shards or min(cores, sizes["train_rows"] // learner.min_shard_rows)
-        self.shards = max(wanted, math.ceil(sizes["train_terms"] / MAX_SHARD_TERMS), 1)
         self._validates, self._terms = sizes["valid_terms"] > 0, sizes["train_terms"]
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        wanted = shards or max(min(cores, sizes["train_rows"] // learner.min_shard_rows), 1)
+        # Taking a multiple keeps all cores busy to the end of an epoch.
+        self.shards = wanted * max(math.ceil(self._terms / (wanted * MAX_SHARD_TERMS)), 1)
         # Held-out rows may need more shards, but they must not change how the training rows are divided.
-        self._tasks = max(self.shards, math.ceil(sizes["valid_terms"] / MAX_SHARD_TERMS))
-        self._rows = rows.withColumn("shard", F.expr(f"int(pmod(order, if(learn, {self.shards}, {self._tasks})))"))
+        all_shards = max(self.shards, math.ceil(sizes["valid_terms"] / MAX_SHARD_TERMS))
+        self._rows = rows.withColumn("shard", F.expr(f"int(pmod(order, if(learn, {self.shards}, {all_shards})))"))
+        # A task runs several shards in turn and combines their results before the shuffle.
+        self._tasks = min(all_shards, max(cores, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def epochs(self, parameters: Parameters, first: int, last: int) -> Iterator[Epoch]:
         """Train the epochs ``first`` to ``last``. One job validates an epoch's result and trains the next epoch."""
         with parameters.sharded(self._rows, self._tasks) as shards:
-            parameters, train, _ = self._step(shards, parameters, first)
+            parameters, train, _ = self._step(shards, parameters, first, last)
             for number in range(first, last):
-                following, following_train, valid = self._step(shards, parameters, number + 1)
+                following, following_train, valid = self._step(shards, parameters, number + 1, last)
                 yield Epoch(number, parameters, train, valid)
                 parameters, train = following, following_train
-            valid = self._step(shards, parameters, None)[2] if self._validates else Tally()
+            valid = self._step(shards, parameters, None, last)[2] if self._validates else Tally()
         yield Epoch(last, parameters, train, valid)
 
-    def _step(self, shards: Shards, start: Parameters, epoch: int | None) -> tuple[Parameters, Tally, Tally]:
-        updates = start.map_shards(shards, partial(_run_shard, self._learner, epoch), TENSOR_ROWS)
+    def _step(self, shards: Shards, start: Parameters, epoch: int | None, last: int) -> tuple[Parameters, Tally, Tally]:
+        updates = start.map_shards(shards, partial(_run_shard, self._learner, epoch, last), TENSOR_ROWS)
         tail = start.tail
         if tail is None and self._result_bytes(start) <= _DIRECT_MERGE_BUDGETS * broadcast_budget(start.spark):
             resident = updates.toArrow()

@@ -1,11 +1,11 @@
-"""Approximate corpus statistics in fixed memory: only sketches are shuffled, never the n-grams themselves."""
+"""Corpus statistics in little memory: only sketches and histograms are shuffled, never the n-grams themselves."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.operators.features import ngram_rows
@@ -52,9 +52,15 @@ def approx_frequent_ngrams(docs: DataFrame, n: int = 2, min_share: float = 0.001
     return items.where(F.col("count_estimate") >= F.col("total") * (0.75 * min_share))
 
 
-def approx_quantiles(rows: DataFrame, value: str, by: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group, its row count ``texts`` and an ``estimate`` of each ``percentile`` within 0.01% in rank."""
-    estimates = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], 10_000)
-    groups = rows.groupBy(by).agg(F.count("*").alias("texts"), estimates.alias("estimate"))
-    listed = groups.withColumn("percentile", F.array(*map(F.lit, percentiles)))
-    return listed.select(by, "texts", F.inline(F.arrays_zip("percentile", "estimate")))
+def length_quantiles(rows: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
+    """Per group, its row count ``texts`` and the smallest ``length`` that covers each ``percentile`` of its rows.
+
+    Lengths take few distinct values, so their histogram is both smaller than a quantile sketch and exact.
+    """
+    histogram, group = rows.groupBy(by, "length").count(), Window.partitionBy(by)
+    cumulative = histogram.withColumns(
+        {"covered": F.sum("count").over(group.orderBy("length")), "texts": F.sum("count").over(group)}
+    )
+    candidates = cumulative.withColumn("percentile", F.explode(F.array(*map(F.lit, percentiles))))
+    covering = candidates.where("covered * 100 >= texts * percentile")
+    return covering.groupBy(by, "percentile", "texts").agg(F.min("length").alias("length"))

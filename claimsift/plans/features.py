@@ -83,5 +83,5 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "crowd": lengths("crowd_sentences", "sentence"),
         "reviews": lengths("reviews", "text"),
     }
-    quantiles = sketches.approx_quantiles(union_corpora(corpora), "length", "corpus", (50, 90, 95, 99))
-    return quantiles.selectExpr("corpus", "percentile", "texts", "estimate AS length_estimate")
+    quantiles = sketches.length_quantiles(union_corpora(corpora), "corpus", (50, 90, 95, 99))
+    return quantiles.withColumnRenamed("length", "length_estimate")

@@ -1,8 +1,12 @@
-"""Jobs that turn uploaded files into typed tables and set bad records aside."""
+"""Jobs that turn uploaded files into typed tables and set bad records aside.
+
+The CSV jobs read the data folder's ``csv_records``, or the files below ``csv_dir`` if that is given. They write the
+``accepted`` rows and a ``quarantine``; with ``strict``, a bad record fails the job before anything is written.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +14,39 @@ from pyspark.sql import functions as F
 from claimsift.functions.labels import label_by_score
 from claimsift.operators import corpora
 from claimsift.runtime import materialize, output_folder, spread, together
-from claimsift.sources.records import parse_annotations, parse_labeled_text, parse_splits, rejected, require_accepted
+from claimsift.sources.records import (
+    parse_annotations,
+    parse_labeled_text,
+    parse_splits,
+    read_records,
+    rejected,
+    require_accepted,
+)
 from claimsift.sources.tables import SCHEMAS, load_table, write_table
-from claimsift.sources.weights_file import parse_lines, weights_of
+from claimsift.sources.weights_file import parse_lines, read_lines, weights_of
 
 __all__ = ["read_annotations", "read_labeled_text", "read_splits", "read_weights_tsv", "union_corpora"]
 
 
-def uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The raw records of one kind of upload."""
+def uploaded_records(spark: SparkSession, data_dir: str, kind: str, csv_dir: str | None = None) -> DataFrame:
+    """The raw records of one kind of upload, or of the files below ``csv_dir``."""
+    if csv_dir is not None:
+        return read_records(spark, csv_dir)
     return spread(load_table(spark, data_dir, "csv_records").where(F.col("kind") == kind).drop("kind"), "record_id")
 
 
-def ingest(
-    records: DataFrame, parse: Callable[[DataFrame], DataFrame], fields: Sequence[
-        str
-    ], folder: str, strict: bool = False
-) -> DataFrame:
-    """Parse records once, write the ``accepted`` rows and the ``quarantine``, and return all records as parsed.
+def model_lines(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The numbered lines of the data folder's word-count model, or of the text files at ``model_path``."""
+    lines = load_table(spark, data_dir, "count_model_lines") if model_path is None else read_lines(spark, model_path)
+    return spread(lines, "line_no")
+
 
-    ``records`` may also come from ``claimsift.sources.records.read_records``, which reads a folder of CSV files.
-    With ``strict``, a bad record fails the job before anything is written.
-    """
-    parsed = materialize(parse(records).withColumn("record", F.expr("if(accepted, NULL, record)")))
+def _ingest(parsed: DataFrame, fields: Sequence[str], folder: str, strict: bool) -> DataFrame:
+    parsed = materialize(parsed.withColumn("record", F.expr("if(accepted, NULL, record)")))
     if strict:
         require_accepted(parsed)
     together(
-        records.sparkSession,
+        parsed.sparkSession,
         lambda: write_table(parsed.where("accepted").select("file_name", "record_no", *fields), f"{folder}/accepted"),
         lambda: write_table(rejected(parsed), f"{folder}/quarantine"),
     )
@@ -45,38 +55,44 @@ def ingest(
 
 def ingest_weights(lines: DataFrame, quarantine: str) -> DataFrame:
     """The weights on the lines of a word-count model; bad lines go to ``quarantine`` with their numbers."""
-    parsed = materialize(parse_lines(spread(lines, "line_no")))
+    parsed = materialize(parse_lines(lines))
     write_table(parsed.where("NOT accepted").select("line_no", "line"), quarantine)
     return weights_of(parsed)
 
 
 def read_labeled_text(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the headerless ``text,label`` uploads and tell good records from bad ones."""
     folder, fields = output_folder(spark, out_dir, "read_labeled_text"), ["text", "label"]
-    parsed = ingest(uploaded_records(spark, data_dir, "labeled"), parse_labeled_text, fields, folder, strict)
-    return parsed.select("record_id", "accepted", *fields)
+    parsed = parse_labeled_text(uploaded_records(spark, data_dir, "labeled", csv_dir))
+    return _ingest(parsed, fields, folder, strict).select("record_id", "accepted", *fields)
 
 
-def read_annotations(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def read_annotations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read the annotation uploads, whose blank first header is the row id, into typed columns."""
     folder, fields = output_folder(spark, out_dir, "read_annotations"), list(SCHEMAS["relation_sentences"])
-    parsed = ingest(uploaded_records(spark, data_dir, "annotations"), parse_annotations, fields, folder, strict)
-    return parsed.select("record_id", "accepted", *fields)
+    parsed = parse_annotations(uploaded_records(spark, data_dir, "annotations", csv_dir))
+    return _ingest(parsed, fields, folder, strict).select("record_id", "accepted", *fields)
 
 
-def read_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def read_splits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read the uploaded train, valid and test files together, binding each file's columns by its own header."""
     folder, fields = output_folder(spark, out_dir, "read_splits"), ["sentence", "label"]
-    parsed = ingest(uploaded_records(spark, data_dir, "split"), parse_splits, ["split", *fields], folder, strict)
-    return parsed.select("record_id", "split", "accepted", *fields)
+    parsed = parse_splits(uploaded_records(spark, data_dir, "split", csv_dir))
+    return _ingest(parsed, ["split", *fields], folder, strict).select("record_id", "split", "accepted", *fields)
 
 
-def read_weights_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the downloaded word-count model into a table of ``word``, ``label`` and ``weight``."""
+def read_weights_tsv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Load a downloaded word-count model, the data folder's or ``model_path``, into a table of weights."""
     folder = output_folder(spark, out_dir, "read_weights_tsv")
-    return ingest_weights(load_table(spark, data_dir, "count_model_lines"), f"{folder}/quarantine")
+    return ingest_weights(model_lines(spark, data_dir, model_path), f"{folder}/quarantine")
 
 
 def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:

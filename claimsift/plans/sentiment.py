@@ -15,11 +15,11 @@ from claimsift.models.tensors import load_tensors, save_tensors
 from claimsift.operators.corpora import filter_classes
 from claimsift.operators.metrics import binary_metrics, class_metrics, confusion_counts, log_loss, match_counts
 from claimsift.operators.splits import split_three_way
-from claimsift.plans.ingest import ingest_weights
+from claimsift.plans.ingest import ingest_weights, model_lines
 from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import load_table, write_table
-from claimsift.sources.weights_file import parse_lines, read_lines, weights_of
+from claimsift.sources.weights_file import parse_lines, weights_of
 
 __all__ = [
     "count_nb_explain",
@@ -49,13 +49,8 @@ def _labeled_reviews(spark: SparkSession, data_dir: str, folder: str) -> DataFra
     return reviews.where("label IS NOT NULL")
 
 
-def _model_lines(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    return load_table(spark, data_dir, "count_model_lines") if model_path is None else read_lines(spark, model_path)
-
-
 def _downloaded_model(spark: SparkSession, data_dir: str, model_path: str | None) -> LinearModel:
-    lines = spread(_model_lines(spark, data_dir, model_path), "line_no")
-    return from_weights(weights_of(materialize(parse_lines(lines).drop("line"))))
+    return from_weights(weights_of(materialize(parse_lines(model_lines(spark, data_dir, model_path)).drop("line"))))
 
 
 def _match_counts(model: LinearModel, reviews: DataFrame, folder: str) -> DataFrame:
@@ -96,7 +91,7 @@ def evaluate_stored_count_model(
     folder = output_folder(spark, out_dir, "evaluate_stored_count_model")
     model, reviews = together(
         spark,
-        lambda: from_weights(ingest_weights(_model_lines(spark, data_dir, model_path), f"{folder}/quarantine/lines")),
+        lambda: from_weights(ingest_weights(model_lines(spark, data_dir, model_path), f"{folder}/quarantine/lines")),
         lambda: _labeled_reviews(spark, data_dir, folder),
     )
     return _match_counts(model, reviews, folder)

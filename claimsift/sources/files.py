@@ -27,6 +27,10 @@ class Folder:
         """The sorted names of the entries that match a glob."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
+    def is_file(self) -> bool:
+        """Whether the path names a file instead of a folder."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether the folder has this entry."""
         entry = self._hadoop_path(self.path, name)
@@ -55,6 +59,14 @@ class Folder:
         return self._fs.globStatus(self._hadoop_path(self.path, pattern)) or []
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is new, empty or nothing but a written table, so that a mistyped path costs no data."""
+    folder = Folder(spark, path)
+    if folder.is_file() or folder.count("[^_]*") > folder.count("{part-[0-9]*,*=*,.*.crc}"):
+        raise FileExistsError(f"{folder.path} holds something other than an earlier output, and is left alone")
+    return folder.path
+
+
 class Journal:
     """Numbered versions of one document, for a single writer. Appending a version commits the files it names."""
 

@@ -1,35 +1,37 @@
-"""Stored models: a folder with a Parquet table of weights and a small description."""
+"""Stored models: a folder with Parquet tables of weights, and a journal that describes the current one."""
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimsift.sources.files import Folder
-from claimsift.sources.tables import write_table
+from claimsift.runtime import require_path
+from claimsift.sources.files import Journal
 
-# Spark's readers skip files whose names start with an underscore.
-_DESCRIPTION = "_model.json"
+
+def _journal(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{require_path(path)}/journal")
 
 
 def save_model(weights: DataFrame, description: dict[str, Any], path: str) -> None:
-    """Store a model in place of an earlier one. The description comes last and marks the folder as complete."""
-    folder = Folder(weights.sparkSession, path)
-    write_table(weights, folder.path)
-    folder.add_json(_DESCRIPTION, {**description, "schema": weights.schema.jsonValue()})
+    """Store a model. It replaces an earlier one only once it is complete, and that one's readers are not disturbed."""
+    journal, table = _journal(weights.sparkSession, path), f"weights-{uuid.uuid4().hex}"
+    weights.write.parquet(f"{path}/{table}")
+    journal.append({"table": table, "schema": weights.schema.jsonValue(), "description": description})
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether a complete model is stored at ``path``."""
-    return Folder(spark, path).has(_DESCRIPTION)
+    return _journal(spark, path).latest is not None
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Any]]:
-    """The weights and description that :func:`save_model` stored."""
-    folder = Folder(spark, path)
-    if not folder.has(_DESCRIPTION):
-        raise FileNotFoundError(f"{folder.path} holds no complete model")
-    description = folder.read_json(_DESCRIPTION)
-    return spark.read.schema(StructType.fromJson(description.pop("schema"))).parquet(folder.path), description
+    """The weights and description that :func:`save_model` stored last."""
+    entry = _journal(spark, path).latest
+    if entry is None:
+        raise FileNotFoundError(f"{path} holds no complete model")
+    weights = spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{path}/{entry['table']}")
+    return weights, entry["description"]

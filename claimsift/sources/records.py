@@ -21,7 +21,7 @@ SPLITS = ("train", "valid", "test")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The raw records of all ``.csv`` files below a folder. Blank lines are not records."""
+    """The raw records of all ``.csv`` files below a folder, with a unique ``record_id``; blank lines are skipped."""
     # Against a one-column schema, Spark reports the raw text of every record that has more fields.
     reader = spark.read.options(**CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw").schema("lone string, raw string")
     rows = reader.csv(require_path(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -29,12 +29,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     numbered = materialize(
         rows.selectExpr(
             "_metadata.file_path AS file_name",
-            "monotonically_increasing_id() AS slot",
+            "monotonically_increasing_id() AS record_id",
             f"coalesce(raw, {requoted}) AS record",
         )
     )
-    starts = Lookup.of(numbered.groupBy("file_name").agg(F.min("slot").alias("first_slot")), "file_name")
-    return starts.join(numbered).selectExpr("file_name", "slot - first_slot + 1 AS record_no", "record")
+    starts = Lookup.of(numbered.groupBy("file_name").agg(F.min("record_id").alias("first_id")), "file_name")
+    return starts.join(numbered).selectExpr("record_id", "file_name", "record_id - first_id + 1 AS record_no", "record")
 
 
 def _field(position: int | Column) -> Column:

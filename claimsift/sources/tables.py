@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from claimsift.operators.corpora import union_corpora
 from claimsift.runtime import require_path
-from claimsift.sources.files import Folder
+from claimsift.sources.files import Folder, replaceable
 
 Schema = Mapping[str, str]
 Format = Literal["parquet", "csv"]
@@ -141,14 +141,14 @@ def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of an earlier run's output, and return the rows as stored."""
-    _replacing(rows, partition_by).parquet(require_path(path))
+    _replacing(rows, partition_by).parquet(replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV with a header in place of an earlier run's output, and return the rows as they read back."""
     writer = _replacing(rows, partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
-    writer.csv(require_path(path))
+    writer.csv(replaceable(rows.sparkSession, path))
     reader = rows.sparkSession.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST").schema(rows.schema)
     return reader.csv(path).select(*rows.columns)
 

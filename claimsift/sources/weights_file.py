@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.operators.corpora import latest_versions
 from claimsift.operators.ranking import with_position
 from claimsift.runtime import materialize, require_path
+from claimsift.sources.files import replaceable
 
 STORABLE_LABEL = r"[^\t\n]+"
 
@@ -64,4 +65,5 @@ def format_lines(weights: DataFrame) -> DataFrame:
 
 def write_weights(weights: DataFrame, path: str) -> None:
     """Write ``word``, ``label`` and ``weight`` rows as a folder of model files, in place of an earlier model."""
-    format_lines(weights).select("line").write.mode("overwrite").text(require_path(path), lineSep="\n")
+    writer = format_lines(weights).select("line").write.mode("overwrite")
+    writer.text(replaceable(weights.sparkSession, path), lineSep="\n")

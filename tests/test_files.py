@@ -9,7 +9,7 @@ import pytest
 from claimsift.functions.csv_fields import csv_fields
 from claimsift.models.count_model import load_count_model, to_weights
 from claimsift.plans import datasets, ingest, sentiment, sequences
-from claimsift.sources.records import parse_annotations, parse_labeled_text, parse_splits, read_records
+from claimsift.sources.records import parse_annotations, parse_splits, read_records
 from claimsift.sources.tables import SCHEMAS, load_table, read_crowd_files, read_table, write_csv
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, evaluate, random_texts, rows_of
@@ -47,7 +47,7 @@ def test_labeled_files_with_bad_records(spark, tmp_path):
     folder = write_files(
         tmp_path / "in", {"a.csv": 'good,positive\n"x, ""y""\nz",negative\n"lone,field"\n"a"b,c\nlast,'}
     )
-    parsed = ingest.ingest(read_records(spark, folder), parse_labeled_text, ["text", "label"], str(tmp_path / "out"))
+    parsed = ingest.read_labeled_text(spark, folder, str(tmp_path / "out"), csv_dir=folder)
     accepted = spark.read.parquet(str(tmp_path / "out/accepted")).drop("file_name")
     assert rows_of(accepted) == [(1, "good", "positive"), (2, 'x, "y"\nz', "negative"), (5, "last", None)]
     quarantined = rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")))
@@ -120,6 +120,14 @@ def test_a_rerun_replaces_the_splits_and_leaves_out_unused_rows(spark, small_dir
         assert_same_rows(stored, dataset.where(dataset.split == split).drop("split"))
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_replaced_by_an_output(spark, awkward_dir, tmp_path, target):
+    write_files(tmp_path, {"notes.txt": "keep me"})
+    with pytest.raises(FileExistsError):
+        sentiment.train_count_model(spark, awkward_dir, save_path=str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_tagged_text_survives_another_csv_reader(spark, awkward_dir, tmp_path):
     dataset = datasets.prepare_tagged(spark, awkward_dir, str(tmp_path))
     stored = {}

@@ -6,6 +6,7 @@ import pytest
 
 from claimsift.models import trainer
 from claimsift.models.svm import PENALTY, fit_linear_svm
+from claimsift.models.tensors import load_tensors
 from claimsift.plans import features_sql, sentiment, svm
 from claimsift.plans.inputs import IN_TRAIN, holdout_corpus
 from claimsift.plans.inputs_sql import NAMED_SENTENCES, holdout, normalized
@@ -59,11 +60,11 @@ def test_weights_are_provably_near_the_optimum(request, spark, folder):
 
 def test_fitting_is_the_same_with_weights_in_a_table_and_on_any_partitioning(spark, small_dir, set_broadcast_budget):
     train = holdout_corpus(spark, small_dir).where(IN_TRAIN)
-    broadcast = fit_linear_svm(train, epochs=2, shards=3)
+    broadcast = fit_linear_svm(train, steps=96, shards=3)
     set_broadcast_budget(4000)
-    joined = fit_linear_svm(train.repartition(5), epochs=2, shards=3)
-    assert joined.bias == pytest.approx(broadcast.bias, abs=1e-3)
-    assert_same_rows(joined.term_weights(), broadcast.term_weights(), tolerance=1e-3)
+    joined = fit_linear_svm(train.repartition(5), steps=96, shards=3)
+    assert joined.bias == pytest.approx(broadcast.bias, abs=1e-6)
+    assert_same_rows(joined.term_weights(), broadcast.term_weights(), tolerance=1e-6)
 
 
 def test_many_small_shards_still_learn(spark, medium_dir, monkeypatch):
@@ -113,7 +114,7 @@ def test_bag_of_words_model_learns_and_can_be_evaluated_from_its_path(spark, med
     predictions = sentiment.train_bow_model(spark, medium_dir, path).toPandas()
     assert ((predictions.p_positive > 0.5) == (predictions.predicted == "positive")).all()
     assert (predictions.label == predictions.predicted).mean() >= 0.8
-    assert pd.read_parquet(path).term.count() == 3000
+    assert load_tensors(spark, path)[0].toPandas().term.count() == 3000
     assert sentiment.evaluate_stored_bow_model(spark, medium_dir, path).first().f1 >= 0.9
 
 

@@ -57,6 +57,11 @@ class Examples:
         return distinct, replace(self, terms=positions)
 
 
+def split_by_tokens(rows: np.ndarray, lengths: np.ndarray, tokens: int) -> list[np.ndarray]:
+    """Cut a list of example positions into runs of about ``tokens`` terms. An example is never divided."""
+    return np.split(rows, np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // tokens)) + 1)
+
+
 def sum_by_group(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     """Add up the rows of a matrix by their group number."""
     width = values.shape[1]

@@ -15,15 +15,15 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from claimsift.functions import ColumnOrName
 from claimsift.functions.scores import best_index
 from claimsift.models.architectures import Architecture
-from claimsift.models.examples import Examples
+from claimsift.models.examples import Examples, split_by_tokens
 from claimsift.models.parameters import EMBEDDING, Layers, Parameters, VectorSource, to_lists
 from claimsift.models.tensors import check_shapes, infer_architecture, save_tensors, tensor_shapes
 from claimsift.operators.vocabulary import encode_tokens, term_index
 from claimsift.runtime import stack
 from claimsift.sources.model_store import load_model
 
-# Tokens per forward pass when nothing is learned: enough for long matrix products, few enough to stay in cache.
-_SCORING_TOKENS = 8192
+# Tokens per forward pass: enough for long matrix products, and a bound on memory where texts are long.
+MAX_BATCH_TOKENS = 8192
 # The layers, unlike the embedding, are always copied to every executor.
 _MAX_LAYER_WEIGHTS = 1 << 26
 
@@ -39,9 +39,8 @@ def log_probabilities(
 ) -> np.ndarray:
     """The class log probabilities of at least one example, computed in batches of similar length."""
     order = np.argsort(examples.lengths, kind="stable")
-    selections = np.split(order, np.flatnonzero(np.diff(np.cumsum(examples.lengths[order]) // _SCORING_TOKENS)) + 1)
     logits = []
-    for batch in examples.batches(selections):
+    for batch in examples.batches(split_by_tokens(order, examples.lengths, MAX_BATCH_TOKENS)):
         rows, local = batch.compact()
         logits.append(architecture.forward(layers, vectors[rows], local)[0])
     return log_softmax(np.concatenate(logits))[np.argsort(order)]

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.models.architectures import Architecture
-from claimsift.models.examples import Examples
-from claimsift.models.network import Network, log_probabilities, log_softmax
+from claimsift.models.examples import Examples, split_by_tokens
+from claimsift.models.network import MAX_BATCH_TOKENS, Network, log_probabilities, log_softmax
 from claimsift.models.parameters import Layers, Parameters
 from claimsift.models.trainer import Epoch, Tally, Trainer
 from claimsift.operators.lookup import Lookup
@@ -58,6 +58,16 @@ class _Adam:
         self._matrix[rows] -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _training_batches(lengths: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
+    """The positions of each batch: examples of similar length together, and the batches in random order."""
+    size = int(np.clip(len(lengths) // _STEPS_BEFORE_GROWING, *_BATCH_ROWS))
+    by_length = np.lexsort((rng.random(len(lengths)), lengths))
+    batches = np.array_split(by_length, math.ceil(len(lengths) / size))
+    bounded = [part for rows in batches for part in split_by_tokens(rows, lengths, MAX_BATCH_TOKENS)]
+    rng.shuffle(bounded)
+    return bounded
+
+
 @dataclass(frozen=True)
 class Recipe:
     """An architecture and how to train it for low cross-entropy; the learner that the sharded trainer runs.
@@ -82,16 +92,12 @@ class Recipe:
     def fit(
         self, layers: Layers, vectors: np.ndarray, examples: Examples, progress: float, rng: np.random.Generator
     ) -> Tally:
-        """One pass over a shard, in batches of similar length that are taken in random order."""
-        size = int(np.clip(len(examples) // _STEPS_BEFORE_GROWING, *_BATCH_ROWS))
-        by_length = np.lexsort((rng.random(len(examples)), examples.lengths))
-        selections = np.array_split(by_length, math.ceil(len(examples) / size))
-        rng.shuffle(selections)
+        """One pass of Adam over a shard."""
         optimizers = {name: _Adam(matrix, self.learning_rate) for name, matrix in layers.items()}
         embedding = _Adam(vectors, self.learning_rate)
 
         loss = hits = 0.0
-        for batch in examples.batches(selections):
+        for batch in examples.batches(_training_batches(examples.lengths, rng)):
             rows, local = batch.compact()
             logits, backward = self.architecture.forward(layers, vectors[rows], local, rng)
             log_p, truth = log_softmax(logits), batch.labels[:, None] == np.arange(logits.shape[1])
@@ -135,7 +141,7 @@ class TrainingRun:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, require_path(path)
-        self._journal = Journal(spark, f"{self._path}/journal")
+        self._journal = Journal(spark, f"{self._path}/epochs")
 
     def train(
         self,

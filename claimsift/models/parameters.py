@@ -108,7 +108,7 @@ class Parameters:
         in_tail = F.expr(f"tensor = '{EMBEDDING}' AND row_no >= {resident}")
         local = rows.where(~in_tail).select("tensor", "row_no", "weights").toArrow().sort_by("row_no")
         layers = {
-            name: to_matrix(local.filter(pc.field("tensor") == name)["weights"])
+            name: to_matrix(local.filter(pc.equal(local["tensor"], name))["weights"])
             for name in local["tensor"].unique().to_pylist()
         }
         head = layers.pop(EMBEDDING, np.zeros((0, width), np.float32))

@@ -92,16 +92,17 @@ def _run_shard(
 ) -> pa.Table:
     """Validate the incoming weights on the shard, then train them for ``epoch`` unless that is None."""
     rows = rows.sort_by("order")
-    ids, held_out = Examples.from_arrow(rows.filter(~pc.field("learn")), "label", learner.per_term).compact()
+    ids, held_out = Examples.from_arrow(rows.filter(pc.invert(rows["learn"])), "label", learner.per_term).compact()
     valid = learner.evaluate(layers, source(ids), held_out) if len(held_out) else Tally()
 
     train, results = Tally(), []
     if epoch is not None and len(held_out) < len(rows):
-        ids, examples = Examples.from_arrow(rows.filter(pc.field("learn")), "label", learner.per_term).compact()
+        ids, examples = Examples.from_arrow(rows.filter(rows["learn"]), "label", learner.per_term).compact()
         layers, vectors = {name: matrix.copy() for name, matrix in layers.items()}, source(ids)
         rng = np.random.default_rng([learner.seed, epoch, rows["shard"][0].as_py()])
         train = learner.fit(layers, vectors, examples, (epoch - 1) / max(last - 1, 1), rng)
         results = [tensor_rows(EMBEDDING, vectors, ids), *(tensor_rows(*layer) for layer in layers.items())]
+    # The tallies are averaged over the shards like any tensor, which leaves their ratios intact.
     return pa.concat_tables([*results, tensor_rows(_TALLIES, np.array([train, valid]))])
 
 

@@ -182,13 +182,14 @@ class Lookup:
         """The most frequent probing keys, in the table (``_known``) or not, as many as fit the broadcast budget."""
         probes = docs.sample(_HOT_KEY_PROBE, seed=0).select(*select)
         counts = probes.groupBy(self.key).agg(F.count("*").alias("_probes"))
-        counts, measured = measure(counts, probes=F.sum("_probes"))
-        known = self.table.withColumn("_known", F.lit(True)).hint("merge")
-        capacity = broadcast_budget(probes.sparkSession) * self.rows // self.bytes
-        while True:
-            # At most `capacity` keys can each make up one part in `capacity` of all probes.
-            frequent = counts.where(F.col("_probes") * float(capacity) >= (measured["probes"] or 1)).drop("_probes")
-            hot = Lookup.of(frequent.join(known, self.key, "left"), self.key)
-            if hot.fits:
-                return hot.table
-            capacity //= 4
+        # Keys are graded by the binary logarithm of their count, and the highest grades that fit are taken.
+        graded = materialize(counts.withColumn("_grade", F.expr("int(log2(_probes))")).drop("_probes"))
+        keys_by_grade = dict(graded.groupBy("_grade").count().collect())
+        capacity = broadcast_budget(docs.sparkSession) * self.rows // self.bytes
+        known = self.table.withColumn("_known", F.lit(True))
+        for lowest in sorted(keys_by_grade):
+            if sum(keys for grade, keys in keys_by_grade.items() if grade >= lowest) <= capacity:
+                frequent = graded.where(F.col("_grade") >= lowest).drop("_grade")
+                if (hot := Lookup.of(frequent.join(known.hint("merge"), self.key, "left"), self.key)).fits:
+                    return hot.table
+        return known.limit(0)

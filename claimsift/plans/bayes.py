@@ -42,11 +42,19 @@ __all__ = [
 
 
 def presence_nb_experiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = THREE_WAY_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = THREE_WAY_SEED,
+    save_path: str | None = None,
 ) -> DataFrame:
-    """Fit naive Bayes over the present and absent words of the raw sentences, and predict and report the test split."""
+    """Fit naive Bayes over the present and absent words of the raw sentences, and predict and report the test split.
+
+    With ``save_path`` the model is stored, for :func:`classify_new_sentences` and :func:`food_disease_evidence`.
+    """
     folder = output_folder(spark, out_dir, "presence_nb_experiment")
-    return publish(held_out_predictions(raw_word_corpus(spark, data_dir, seed), fit_presence_bayes), folder, CLASSES)
+    predictions = held_out_predictions(raw_word_corpus(spark, data_dir, seed), fit_presence_bayes, save_path)
+    return publish(predictions, folder, CLASSES)
 
 
 def multinomial_nb_experiment(

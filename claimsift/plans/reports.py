@@ -14,11 +14,16 @@ from claimsift.runtime import materialize, together
 from claimsift.sources.tables import write_table
 
 
-def held_out_predictions(docs: DataFrame, fit: Callable[[DataFrame], LinearModel]) -> DataFrame:
+def held_out_predictions(
+    docs: DataFrame, fit: Callable[[DataFrame], LinearModel], save_path: str | None = None
+) -> DataFrame:
     """Fit on the train split and return ``id``, ``label``, ``predicted`` and ``score`` for the test split."""
-    test = docs.where(IN_TEST).select("id", "label", F.sort_array("terms").alias("terms"))
+    model = fit(docs.where(IN_TRAIN))
+    if save_path is not None:
+        model.save(save_path)
     # With the terms sorted, sentences that differ only in word order get the very same floating-point sums.
-    return fit(docs.where(IN_TRAIN)).transform(test).select("id", "label", "predicted", "score")
+    test = docs.where(IN_TEST).select("id", "label", F.sort_array("terms").alias("terms"))
+    return model.transform(test).select("id", "label", "predicted", "score")
 
 
 def write_report(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:

@@ -77,7 +77,9 @@ def evaluate_count_model(
     Without ``model_path`` the model is first trained and saved, and then used as it loads back.
     """
     folder = output_folder(spark, out_dir, "evaluate_count_model")
-    reviews = split_three_way(_labeled_reviews(spark, data_dir, folder), "review_id")
+    reviews = _labeled_reviews(spark, data_dir, folder)
+    if split or model_path is None:
+        reviews = split_three_way(reviews, "review_id")
     if model_path is None:
         model_path = f"{folder}/model"
         save_count_model(fit_count_model(_with_tokens(reviews.where(IN_TRAIN))), model_path)
@@ -126,7 +128,8 @@ def train_bow_model(
     docs = materialize(_with_words(spark, data_dir, reviews))
     save_tensors(bag_of_words.fit_tensors(docs.where(IN_TRAIN), SENTIMENTS, max_words), SENTIMENTS, save_path)
 
-    scored = bag_of_words.from_tensors(*load_tensors(spark, save_path)).transform(docs.where(IN_TEST))
+    model = bag_of_words.from_tensors(*load_tensors(spark, save_path))
+    scored = model.transform(docs.where(IN_TEST).withColumn("terms", F.sort_array("terms")))
     predictions = scored.selectExpr("review_id", "label", "1 / (1 + exp(scores[0] - scores[1])) AS p_positive")
     return predictions.withColumn("predicted", F.expr("if(p_positive > 0.5, 'positive', 'negative')"))
 

@@ -8,7 +8,8 @@ from claimsift.models.count_model import fit_count_model
 from claimsift.models.linear import LinearModel
 from claimsift.models.naive_bayes import fit_multinomial_bayes, fit_presence_bayes
 from claimsift.operators.features import fit_idf, tfidf
-from tests.support import assert_same_rows
+from claimsift.plans import bayes, bayes_sql
+from tests.support import assert_same_rows, run_sql
 
 TRAIN = [("tea eases pain", "treat"), ("tea tea eases cough", "treat"), ("salt raises pain", "cause")]
 
@@ -69,3 +70,9 @@ def test_a_reloaded_model_scores_the_same(spark, tmp_path, fit):
 @pytest.mark.parametrize("fit", [fit_count_model, fit_presence_bayes, fit_multinomial_bayes])
 def test_a_model_of_no_rows_predicts_nothing(spark, fit):
     assert [row.predicted for row in score(spark, fit(corpus(spark, [])), "tea")] == [None]
+
+
+def test_the_feed_can_be_labeled_with_the_model_that_an_experiment_saved(spark, awkward_dir, tmp_path):
+    bayes.presence_nb_experiment(spark, awkward_dir, save_path=str(tmp_path))
+    labels = bayes.classify_new_sentences(spark, awkward_dir, model_path=str(tmp_path))
+    assert_same_rows(labels, run_sql(awkward_dir, bayes_sql.NEW_SENTENCE_LABELS))

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimsift.plans import (
@@ -124,16 +126,27 @@ JOBS_WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("job", SQL_BY_JOB)
-def test_job_on_odd_rows(spark, awkward_dir, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, SQL_BY_JOB[job]))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The finished result of every selected comparison. On tables this small a job mostly waits, so they overlap."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql]
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
 
 
 @pytest.mark.parametrize("job", SQL_BY_JOB)
-def test_job_on_sample_tables(spark, small_dir, job):
-    expected = run_sql(small_dir, SQL_BY_JOB[job])
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_job_matches_its_sql(request, results, job, folder):
+    expected = run_sql(request.getfixturevalue(folder), SQL_BY_JOB[job])
     assert len(expected) > 0
-    assert_same_rows(job(spark, small_dir), expected)
+    assert_same_rows(results[job, folder].result(), expected)
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_LOOKUPS)

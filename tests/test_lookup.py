@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def test_count_known(lookup, docs):
     }
 
 
+@pytest.mark.parametrize("hot_key", ["'7'", "'not in the table'", "NULL"])
+def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, set_broadcast_budget, hot_key):
+    set_broadcast_budget(2000)
+    lookup = Lookup.of(spark.range(50_000).selectExpr("string(id) AS term", "id AS value"), "term")
+    rows = spark.range(0, 900_000, numPartitions=9).selectExpr(
+        "md5(string(id))", f"if(id % 3 = 0, {hot_key}, string(id)) AS term"
+    )
+    task_rows = lookup.join(rows).select(F.spark_partition_id(), "*").toArrow().column(0).to_numpy()
+    assert len(task_rows) == 900_000 and np.bincount(task_rows).max() < 200_000
+
+
 def test_the_size_counts_text_inside_nested_values(spark):
     table = spark.range(10).select("id", F.array(F.struct(F.repeat(F.lit("é"), 500))).alias("nested"))
     assert 10_000 < Lookup.of(table, "id").bytes < 11_000

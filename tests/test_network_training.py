@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.labels import BINARY, CLASSES
 from claimsift.models.architectures import Recurrent
+from claimsift.models.network import Network
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
 from claimsift.operators.vocabulary import term_index
 from claimsift.plans import networks, text
@@ -64,27 +65,33 @@ def test_resuming_with_another_vocabulary_fails(spark, toy, tmp_path):
         trained(spark, tmp_path, (renamed, toy[1]), resumable=True)
 
 
-def test_an_embedding_in_a_table_trains_like_a_broadcast_one(spark, toy, tmp_path, set_broadcast_budget):
-    start, examples = toy
-    broadcast = trained(spark, tmp_path / "broadcast", toy)
+@pytest.mark.parametrize("width", [4, 40])
+def test_an_embedding_in_a_table_trains_like_a_broadcast_one(spark, toy, tmp_path, set_broadcast_budget, width):
+    recipe = replace(TINY, architecture=replace(TINY.architecture, width=width), epochs=2)
+    start, examples = untrained_network(recipe, term_index(toy[0].vocabulary), BINARY), toy[1]
+    broadcast = trained(spark, tmp_path / "broadcast", (start, examples), recipe)
     set_broadcast_budget(500)
-    divided = start.from_tensors(materialize(start.tensors()), BINARY)
+    divided = Network.from_tensors(materialize(start.tensors()), BINARY)
     assert 0 < len(divided.parameters.head) < 40
-    joined = trained(spark, tmp_path / "joined", (divided, examples.repartition(7)))
+    joined = trained(spark, tmp_path / "joined", (divided, examples.repartition(7)), recipe)
     assert_same_rows(joined.history(), broadcast.history(), tolerance=1e-4)
     assert_same_rows(joined.model().tensors(), broadcast.model().tensors(), tolerance=1e-3)
 
 
 def test_failed_tasks_do_not_change_the_model(spark, toy, tmp_path):
+    failure_mark = tmp_path / "failed"
+
     @dataclass(frozen=True)
     class Flaky(Recipe):
-        def fit(self, layers, vectors, examples, epoch, rng):
-            tally = Recipe.fit(self, layers, vectors, examples, epoch, rng)
-            if epoch == 2 and TaskContext.get().attemptNumber() == 0:
+        def fit(self, layers, vectors, examples, progress, rng):
+            tally = Recipe.fit(self, layers, vectors, examples, progress, rng)
+            if progress == 0.5 and TaskContext.get().attemptNumber() == 0:
+                failure_mark.touch()
                 raise OSError("This task fails on purpose")
             return tally
 
     disturbed = trained(spark, tmp_path / "disturbed", toy, Flaky(**vars(TINY)))
+    assert failure_mark.exists()
     assert_same_rows(disturbed.model().tensors(), trained(spark, tmp_path / "calm", toy).model().tensors(), tolerance=0)
 
 

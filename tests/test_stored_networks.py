@@ -10,6 +10,7 @@ from claimsift.models.network import Network
 from claimsift.models.tensors import load_tensors, save_tensors
 from claimsift.plans import stored_networks
 from claimsift.plans.inputs_sql import CODED_SENTENCES, NEWEST_SENTENCES, normalized
+from claimsift.plans.networks import lstm_experiment
 from claimsift.plans.stores import model_store
 from claimsift.sources.tables import load_table
 from tests.plain_network import plain_logits
@@ -63,6 +64,12 @@ def test_evaluation(spark, awkward_dir, tmp_path):
             assert row.precision == pytest.approx((truth & guess).sum() / max(guess.sum(), 1))
 
 
+def test_a_trained_network_is_evaluated_from_its_training_folder(spark, awkward_dir, tmp_path):
+    predictions = lstm_experiment(spark, awkward_dir, str(tmp_path), epochs=2)
+    report = stored_networks.evaluate_stored_networks(spark, awkward_dir, models=[f"{tmp_path}/models/lstm"]).toPandas()
+    assert report.recall @ report.support == pytest.approx(predictions.where("label = predicted").count())
+
+
 @pytest.mark.parametrize("budget", [1 << 20, 200])
 def test_a_loaded_network_saves_back_bit_for_bit(spark, awkward_dir, tmp_path, set_broadcast_budget, budget):
     set_broadcast_budget(budget)

@@ -42,6 +42,7 @@ def _normalized(spark: SparkSession, data_dir: str, split_rows: Callable[[], Dat
 
 
 def _publish(dataset: DataFrame, folder: str) -> DataFrame:
+    """Write the splits, and return all rows, also the unused ones that are not written."""
     dataset = materialize(dataset)
     write_splits(dataset, f"{folder}/splits")
     return dataset
@@ -121,7 +122,7 @@ def prepare_multiclass(
 ) -> DataFrame:
     """Write the normalized, stratified three-class data set that the sequence models train on."""
     folder = output_folder(spark, out_dir, "prepare_multiclass")
-    return _publish(multiclass_dataset(spark, data_dir, seed), folder)
+    return write_splits(multiclass_dataset(spark, data_dir, seed), f"{folder}/splits")
 
 
 def prepare_per_relation(

@@ -19,13 +19,13 @@ from claimsift.functions.text import lowercase_tokens
 from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.network import Network
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
-from claimsift.operators.corpora import class_sizes, for_each
+from claimsift.operators.corpora import class_sizes, filter_classes, for_each
 from claimsift.plans import datasets
 from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
 from claimsift.plans.reports import publish
-from claimsift.plans.sequences import encode_pooled, encode_recurrent
+from claimsift.plans.sequences import Encoded, encode_pooled, encode_recurrent
 from claimsift.runtime import materialize, output_folder, spread, together
-from claimsift.sources.tables import write_splits, write_table
+from claimsift.sources.tables import write_table
 
 __all__ = [
     "balanced_lstm_experiment",
@@ -50,35 +50,31 @@ RECIPES = {
     "lstm": Recipe(Recurrent("lstm", 50, (50,), input_dropout=0.2), 15, 0.01),
     "bi_lstm": Recipe(Recurrent("lstm", 300, (64,), bidirectional=True, output_dropout=0.5), 20, 0.01),
 }
+# The binary models: for the crowd-scored corpus, for the annotation flags, and for the cause flag by pooling.
 CROWD_RECIPE = replace(RECIPES["bi_lstm"], epochs=10, learning_rate=0.01)
 PER_RELATION_RECIPE = replace(RECIPES["bi_lstm"], epochs=10, learning_rate=0.001)
 POOLED_RECIPE = Recipe(Pooled(width=16, hidden=6), 25, 0.01, keep="last")
 
 
-def _encoded(dataset: DataFrame, recipe: Recipe, classes: Sequence) -> tuple[DataFrame, Network]:
-    """The data set with ``term_ids`` in place of its text, and an untrained network over its train vocabulary."""
-    encode = encode_pooled if isinstance(recipe.architecture, Pooled) else encode_recurrent
-    rows, vocabulary, unknown_id = encode(dataset)
-    start = untrained_network(recipe, vocabulary, classes, unknown_id)
-    return materialize(rows.withColumnRenamed("token_ids", "term_ids")), start
-
-
-def _examples(rows: DataFrame, monitored: str = "valid") -> DataFrame:
-    return rows.where(F.col("split").isin("train", monitored)).withColumn("learn", F.expr(IN_TRAIN))
+def _examples(data: Encoded, monitored: str = "valid") -> DataFrame:
+    rows = filter_classes(data.rows, ["train", monitored], "split")
+    return rows.selectExpr("id", "label", f"{IN_TRAIN} AS learn", "token_ids AS term_ids")
 
 
 def train_network(
-    dataset: DataFrame, recipe: Recipe, classes: Sequence, folder: str, monitored: str = "valid"
+    data: Encoded, recipe: Recipe, classes: Sequence, folder: str, monitored: str = "valid"
 ) -> tuple[Network, DataFrame]:
-    """Train on the train split of ``id``, ``sentence``, ``label`` and ``split``, measuring the split ``monitored``.
+    """Train on the train split of encoded rows with ``id``, ``label`` and ``split``, measuring the split ``monitored``.
 
     Returns the model as reloaded from its checkpoint, and its predictions for the rows of all splits.
     """
-    rows, start = _encoded(dataset, recipe, classes)
-    run = TrainingRun(dataset.sparkSession, folder)
-    run.train(start, _examples(rows, monitored), recipe)
-    model, _ = together(dataset.sparkSession, run.model, lambda: write_table(run.history(), f"{folder}/history"))
-    return model, model.transform_ids(rows)
+    run = TrainingRun(data.rows.sparkSession, folder)
+    run.train(untrained_network(recipe, data.vocabulary, classes, data.unknown_id), _examples(data, monitored), recipe)
+    history = run.history().withColumnsRenamed(
+        {f"valid_{name}": f"{monitored}_{name}" for name in ("loss", "accuracy")}
+    )
+    model, _ = together(data.rows.sparkSession, run.model, lambda: write_table(history, f"{folder}/history"))
+    return model, model.transform_ids(data.rows.withColumnRenamed("token_ids", "term_ids"))
 
 
 def _binary(predictions: DataFrame, *columns: str) -> DataFrame:
@@ -88,10 +84,10 @@ def _binary(predictions: DataFrame, *columns: str) -> DataFrame:
 
 def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str, Recipe], folder: str) -> DataFrame:
     """Write the three-class splits, train each named recipe from those files, and predict and report all sentences."""
-    dataset = materialize(write_splits(datasets.multiclass_dataset(spark, data_dir), f"{folder}/splits"))
+    data = encode_recurrent(spread(datasets.prepare_multiclass(spark, data_dir, folder), "id")).materialized()
 
     def predictions(name: str) -> DataFrame:
-        _, scored = train_network(dataset, recipes[name], CLASSES, f"{folder}/models/{name}")
+        _, scored = train_network(data, recipes[name], CLASSES, f"{folder}/models/{name}")
         return scored.select("id", "split", "label", "predicted", "probabilities")
 
     return publish(for_each(spark, "model", recipes, predictions), folder, range(len(CLASSES)), ["model"], IN_TEST)
@@ -101,8 +97,8 @@ def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
     """Train one binary network for each relation of a data set, and predict and report all its sentences."""
 
     def predictions(relation: str) -> DataFrame:
-        rows = dataset.where(F.col("relation") == relation)
-        _, scored = train_network(rows, recipe, BINARY, f"{folder}/models/relation-{quote(relation, safe='')}")
+        data = encode_recurrent(dataset.where(F.col("relation") == relation)).materialized()
+        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/relation-{quote(relation, safe='')}")
         return _binary(scored, "id", "split")
 
     relations = class_sizes(dataset, "relation") or RELATION_FLAGS
@@ -158,7 +154,8 @@ def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
     tasks = {"cause_treat": datasets.cause_treat_dataset, "neutral": datasets.neutral_dataset}
 
     def predictions(task: str) -> DataFrame:
-        _, scored = train_network(materialize(tasks[task](spark, data_dir)), recipe, BINARY, f"{folder}/models/{task}")
+        data = encode_recurrent(materialize(tasks[task](spark, data_dir))).materialized()
+        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/{task}")
         return _binary(scored, "id", "split")
 
     return publish(for_each(spark, "task", tasks, predictions), folder, BINARY, ["task"], IN_TEST)
@@ -176,7 +173,8 @@ def transfer_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
 
     def predictions(relation: str) -> DataFrame:
         own = F.col("relation") == relation
-        model, _ = train_network(source.where(own), recipe, BINARY, f"{folder}/models/relation-{relation}")
+        data = encode_recurrent(source.where(own))
+        model, _ = train_network(data, recipe, BINARY, f"{folder}/models/relation-{relation}")
         return _binary(model.transform(target.where(own), lowercase_tokens("sentence"), ["id", "label"]), "id")
 
     return publish(for_each(spark, "relation", RELATION_FLAGS, predictions), folder, BINARY, ["relation"])
@@ -196,7 +194,8 @@ def pooled_embedding_experiment(spark: SparkSession, data_dir: str, out_dir: str
         if variant == "tagged":
             normalized = load_normalizer(spark, data_dir).normalize(plain)
             dataset = materialize(datasets.with_tags(spark, data_dir, normalized))
-        _, scored = train_network(dataset, recipe, BINARY, f"{folder}/models/{variant}", monitored="test")
+        data = encode_pooled(dataset).materialized()
+        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/{variant}", monitored="test")
         return _binary(scored.where(IN_TEST), "id")
 
     return publish(for_each(spark, "variant", ("plain", "tagged"), predictions), folder, BINARY, ["variant"])
@@ -211,8 +210,9 @@ def resumable_network_training(
     """
     folder = output_folder(spark, out_dir, "resumable_network_training")
     recipe = replace(RECIPES["lstm"], epochs=epochs)
-    rows, start = _encoded(materialize(datasets.multiclass_dataset(spark, data_dir)), recipe, CLASSES)
-    TrainingRun(spark, folder).train(start, _examples(rows), recipe, resumable=True, stop_after=stop_after)
+    data = encode_recurrent(materialize(datasets.multiclass_dataset(spark, data_dir)))
+    start = untrained_network(recipe, data.vocabulary, CLASSES, data.unknown_id)
+    TrainingRun(spark, folder).train(start, _examples(data), recipe, resumable=True, stop_after=stop_after)
     resumed = TrainingRun(spark, folder)
-    resumed.train(start, _examples(rows), recipe, resumable=True)
+    resumed.train(start, _examples(data), recipe, resumable=True)
     return write_table(resumed.history(), f"{folder}/history").drop("train_accuracy")

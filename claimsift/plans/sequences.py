@@ -34,6 +34,10 @@ class Encoded(NamedTuple):
     vocabulary: Lookup
     unknown_id: int
 
+    def materialized(self) -> Encoded:
+        """The same with the rows computed once, for repeated use."""
+        return self._replace(rows=materialize(self.rows))
+
 
 def _encode(dataset: DataFrame, tokens: Column, reserved: tuple[str, ...], **limits: int) -> Encoded:
     vocabulary = term_index(ranked_vocabulary(dataset.where(IN_TRAIN), tokens, reserved=reserved, **limits))

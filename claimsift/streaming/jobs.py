@@ -112,9 +112,11 @@ def track_best_checkpoints(log: DataFrame, folder: str) -> DataFrame:
         _, touched = together(
             batch.sparkSession,
             lambda: steps.upsert(batch, batch_id),
-            lambda: Lookup.of(batch.select("run_id").distinct(), "run_id"),
+            lambda: Lookup.of(batch.select("run_id").distinct(), "run_id", low=F.min("run_id"), high=F.max("run_id")),
         )
-        current = steps.read(only=lambda rows: touched.join(rows, "inner"))
+        # The range lets the scan skip the row groups of runs that finished long ago.
+        in_range = F.col("run_id").between(touched.totals["low"], touched.totals["high"])
+        current = steps.read(only=lambda rows: touched.join(rows.where(in_range), "inner"))
         runs.upsert(best_checkpoint(current).withColumn("as_of", F.lit(batch_id)), batch_id)
 
     catch_up(log, f"{folder}/checkpoint", summarize)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -47,7 +48,19 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def set_broadcast_budget(spark):
-    """Sets the broadcast budget for the rest of one test."""
-    yield lambda size: spark.conf.set(BROADCAST_SETTING, size)
-    spark.conf.unset(BROADCAST_SETTING)
+def configure(spark):
+    """Changes a setting of the session for the rest of one test."""
+    changed = []
+
+    def set_option(name: str, value) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def set_broadcast_budget(configure):
+    return partial(configure, BROADCAST_SETTING)

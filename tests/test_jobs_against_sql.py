@@ -1,7 +1,9 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimsift.plans import (
@@ -153,3 +155,17 @@ def test_job_matches_its_sql(request, results, job, folder):
 def test_job_when_its_tables_are_too_large_to_broadcast(spark, small_dir, set_broadcast_budget, job):
     set_broadcast_budget(100)
     assert_same_rows(job(spark, small_dir), run_sql(small_dir, SQL_BY_JOB[job]))
+
+
+@pytest.mark.parametrize("job", [ingest.read_splits, sentiment.count_nb_predict, evaluation.classification_report])
+def test_job_without_ansi_mode_and_adaptive_execution(spark, small_dir, configure, job):
+    configure("spark.sql.ansi.enabled", False)
+    configure("spark.sql.adaptive.enabled", False)
+    assert_same_rows(job(spark, small_dir), run_sql(small_dir, SQL_BY_JOB[job]))
+
+
+@pytest.mark.parametrize("job", [experiments.run_experiment, features.ranked_vocabulary, streams.stream_count_model])
+def test_job_on_empty_tables(spark, awkward_dir, tmp_path, job):
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    assert_same_rows(job(spark, str(tmp_path)), run_sql(str(tmp_path), SQL_BY_JOB[job]))

@@ -18,6 +18,7 @@ from claimsift.plans import networks, text
 from claimsift.plans.datasets import multiclass_dataset
 from claimsift.plans.experiments import run_experiment
 from claimsift.plans.inputs_sql import NAMED_SENTENCES, normalized
+from claimsift.plans.sequences import encode_recurrent
 from claimsift.runtime import materialize
 from tests.support import assert_same_rows, lead_over_majority, rows_of, run_sql
 
@@ -99,10 +100,10 @@ def test_test_rows_never_affect_the_model(spark, awkward_dir, tmp_path):
     dataset = materialize(multiclass_dataset(spark, awkward_dir))
     altered = dataset.selectExpr("id", "if(split = 'test', 'kale kale kale', sentence) AS sentence", "label", "split")
     first, second = (
-        networks.train_network(rows, TINY, CLASSES, str(tmp_path / name))[1].where("split != 'test'")
+        networks.train_network(encode_recurrent(rows), TINY, CLASSES, str(tmp_path / name))[1]
         for name, rows in (("first", dataset), ("second", altered))
     )
-    assert_same_rows(first, second, tolerance=1e-12)
+    assert_same_rows(first.where("split != 'test'"), second.where("split != 'test'"), tolerance=1e-12)
 
 
 @pytest.mark.parametrize(

@@ -80,16 +80,10 @@ def test_tied_remainders_favor_the_smaller_label():
     assert splits.apportion({2: 3, 1: 3, 0: 3}, 0.2) == {0: 1, 1: 1, 2: 0}
 
 
-def test_positions_run_on_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        rows = spark.range(3000).selectExpr(
-            "id", "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2010 THEN 'rare' END AS part"
-        )
-        within = with_position(rows, [F.desc("id")], ["part"])
-        overall = with_position(rows, ["id"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_positions_run_on_across_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2010 THEN 'rare' END AS part")
+    within, overall = with_position(rows, [F.desc("id")], ["part"]), with_position(rows, ["id"])
     last_id = {"hot": 1999, "rare": 2009, None: 2999}
     assert [row.position == last_id[row.part] - row.id for row in within.collect()] == [True] * 3000
     assert overall.where("position = id").count() == 3000

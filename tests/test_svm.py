@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from claimsift.models import trainer
-from claimsift.models.svm import PENALTY, fit_linear_svm
+from claimsift.models.parameters import Parameters
+from claimsift.models.svm import PENALTY, HingeLearner, fit_linear_svm
 from claimsift.models.tensors import load_tensors
 from claimsift.plans import features_sql, sentiment, svm
 from claimsift.plans.inputs import IN_TRAIN, holdout_corpus
@@ -67,6 +68,21 @@ def test_fitting_is_the_same_with_weights_in_a_table_and_on_any_partitioning(spa
     assert_same_rows(joined.term_weights(), broadcast.term_weights(), tolerance=1e-6)
 
 
+def test_rows_that_are_not_learned_from_measure_the_hinge_loss(spark):
+    examples = spark.range(200).selectExpr(
+        "id",
+        "int(if(id < 190, id, id + 1) % 2) AS label",
+        "id < 160 AS learn",
+        "array(int(id % 2)) AS term_ids",
+        "array(float(1)) AS values",
+        "array(float(1 / 80)) AS shares",
+    )
+    start = Parameters.initial(spark, {"bias": np.zeros((1, 2), np.float32)}, terms=2, width=2, scale=0.0, seed=0)
+    *_, last = trainer.Trainer(examples, HingeLearner(160, PENALTY, seed=0)).epochs(start, 1, 4)
+    # A quarter of the held-out rows carry the other label, and each of those misses both margins by about 2.
+    assert last.valid.accuracy == 0.75 and last.valid.loss >= 0.99
+
+
 def test_many_small_shards_still_learn(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(trainer, "MAX_SHARD_TERMS", 4000)
     assert lead_over_majority(svm.linear_svm_experiment(spark, medium_dir).toPandas()) >= 0.1

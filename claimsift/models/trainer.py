@@ -193,11 +193,10 @@ class Trainer:
     def _average_on_cluster(start: Parameters, updates: DataFrame) -> tuple[pa.Table, DataFrame | None]:
         """Average the updates by shuffle; return the rows that are broadcast, and the new tail."""
         width = max(len(Tally._fields), *(matrix.shape[1] for matrix in (start.head, *start.layers.values())))
-        means = materialize(updates.groupBy("tensor", "row_no").agg(_mean_weights(width).alias("weights")))
-        in_tail = F.expr(f"tensor = '{EMBEDDING}' AND row_no >= {len(start.head)}")
-        resident = means.where(~in_tail).toArrow().sort_by("row_no")
+        means = updates.groupBy("tensor", "row_no").agg(_mean_weights(width).cast("array<float>").alias("weights"))
         if start.tail is None:
-            return resident, None
-        changed = means.where(in_tail).selectExpr("row_no", "CAST(weights AS array<float>) AS changed").hint("merge")
+            return means.toArrow().sort_by("row_no"), None
+        means, in_tail = materialize(means), F.expr(f"tensor = '{EMBEDDING}' AND row_no >= {len(start.head)}")
+        changed = means.where(in_tail).selectExpr("row_no", "weights AS changed").hint("merge")
         tail = start.tail.join(changed, "row_no", "left").selectExpr("row_no", "coalesce(changed, weights) AS weights")
-        return resident, materialize(tail)
+        return means.where(~in_tail).toArrow().sort_by("row_no"), materialize(tail)

@@ -79,6 +79,14 @@ def test_an_embedding_in_a_table_trains_like_a_broadcast_one(spark, toy, tmp_pat
     assert_same_rows(joined.model().tensors(), broadcast.model().tensors(), tolerance=1e-3)
 
 
+def test_averaging_by_shuffle_equals_averaging_in_one_place(spark, toy, tmp_path, set_broadcast_budget):
+    direct = trained(spark, tmp_path / "direct", toy)
+    # The starting weights stay whole, but the shards' results no longer fit together.
+    set_broadcast_budget(500)
+    shuffled = trained(spark, tmp_path / "shuffled", toy)
+    assert_same_rows(shuffled.history(), direct.history(), tolerance=1e-5)
+
+
 def test_failed_tasks_do_not_change_the_model(spark, toy, tmp_path):
     failure_mark = tmp_path / "failed"
 

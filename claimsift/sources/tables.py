@@ -83,6 +83,11 @@ CSV_WRITE_OPTIONS = {"escape": '"', "header": True, "ignoreLeadingWhiteSpace": F
 _MAX_CSV_RECORDS = 1_000_000
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark resolves it even if it holds dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema as Spark's readers take it."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
@@ -142,7 +147,7 @@ def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of an earlier run's output, and return the rows as stored."""
     _replacing(rows, partition_by).parquet(replaceable(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -150,7 +155,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     writer = _replacing(rows, partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
     writer.csv(replaceable(rows.sparkSession, path))
     reader = rows.sparkSession.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST").schema(rows.schema)
-    return reader.csv(path).select(*rows.columns)
+    return reader.csv(path).select(*map(quoted, rows.columns))
 
 
 def write_splits(dataset: DataFrame, path: str, within: Sequence[str] = ()) -> DataFrame:

@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,15 +56,18 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes a setting of the session for the rest of one test."""
-    changed = []
+    earlier = {}
 
     def set_option(name: str, value) -> None:
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_option
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -18,6 +18,9 @@ from claimsift.models.parameters import Layers
 Shapes = dict[str, tuple[int, int]]
 Backward = Callable[[np.ndarray], tuple[Layers, np.ndarray]]
 
+# Over thousands of tokens a gradient can grow without bound, so what one step hands to the step before is clipped.
+_MAX_CARRIED = 1e3
+
 
 def _affine(matrix: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return inputs @ matrix[:, :-1].T + matrix[:, -1]
@@ -76,7 +79,7 @@ def _tanh_cell(states: np.ndarray, recurrent: np.ndarray, timeline: _Timeline) -
             d_total = d_states[:, step]
             d_total[:, : carried.shape[1]] += carried
             d_total *= slope[:, step]
-            carried = d_total @ recurrent
+            carried = (d_total @ recurrent).clip(-_MAX_CARRIED, _MAX_CARRIED)
         return d_states
 
     return states, backward
@@ -118,7 +121,8 @@ def _lstm_cell(gates: np.ndarray, recurrent: np.ndarray, timeline: _Timeline) ->
             d_cell[:, :continuing] += carried_cell
             blocks[:, step, :3] *= d_cell[:, :, None]
             blocks[:, step, 3] *= d_state
-            carried_state, carried_cell = d_gates[:, step] @ recurrent, d_cell * forget[:, step]
+            carried_state = (d_gates[:, step] @ recurrent).clip(-_MAX_CARRIED, _MAX_CARRIED)
+            carried_cell = d_cell * forget[:, step]
         return d_gates
 
     return states, backward
@@ -202,6 +206,15 @@ class Recurrent:
 
         return _affine(layers["output"], summary), backward
 
+    def token_logits(self, layers: Layers, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The output layer applied to the states at every token, for one input per token of consecutive sequences."""
+        timeline = _Timeline(Examples(lengths, np.arange(len(inputs)), np.zeros_like(lengths)))
+        inputs = inputs[timeline.terms]
+        for depth in range(1, len(self.units) + 1):
+            states, _ = self._layer(layers, depth, inputs, None, timeline)
+            inputs = np.hstack([states[0], *states[1:, timeline.mirror]])
+        return _affine(layers["output"], inputs)[np.argsort(timeline.terms)]
+
     def _layer(
         self, layers: Layers, depth: int, inputs: np.ndarray, reads: np.ndarray | None, timeline: _Timeline
     ) -> tuple[np.ndarray, Callable]:

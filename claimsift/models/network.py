@@ -18,6 +18,7 @@ from claimsift.models.architectures import Architecture
 from claimsift.models.examples import Examples, split_by_tokens
 from claimsift.models.parameters import EMBEDDING, Layers, Parameters, VectorSource, to_lists
 from claimsift.models.tensors import check_shapes, infer_architecture, save_tensors, tensor_shapes
+from claimsift.operators.lookup import Lookup
 from claimsift.operators.vocabulary import encode_tokens, term_index
 from claimsift.runtime import stack
 from claimsift.sources.model_store import load_model
@@ -57,17 +58,25 @@ def _score_rows(
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """An architecture with its weights, its ``classes`` in code order and a vocabulary of ``term_id`` and ``term``."""
+    """An architecture with its weights, its ``classes`` in code order and a vocabulary of ``term_id`` and ``term``.
+
+    ``preparation`` names the way in which its training sentences became tokens.
+    """
 
     architecture: Architecture
     classes: Sequence
     vocabulary: DataFrame
     parameters: Parameters
     unknown_id: int = 0
+    preparation: str | None = None
+
+    def term_index(self) -> Lookup:
+        """The id of each term of the vocabulary."""
+        return term_index(self.vocabulary, unique=False)
 
     def transform(self, docs: DataFrame, tokens: ColumnOrName, keep: Sequence[str], precise: bool = True) -> DataFrame:
         """The columns ``keep`` with the results of :meth:`transform_ids`, encoding with this network's vocabulary."""
-        encoded = encode_tokens(docs, tokens, term_index(self.vocabulary, unique=False), "term_ids", self.unknown_id)
+        encoded = encode_tokens(docs, tokens, self.term_index(), "term_ids", self.unknown_id)
         return self.transform_ids(encoded.select(*keep, "term_ids"), precise)
 
     def transform_ids(self, docs: DataFrame, precise: bool = True) -> DataFrame:
@@ -88,7 +97,9 @@ class Network:
         return stack([embedding, self.parameters.layer_rows().coalesce(1)])
 
     @classmethod
-    def from_tensors(cls, tensors: DataFrame, classes: Sequence, unknown_id: int = 0) -> Network:
+    def from_tensors(
+        cls, tensors: DataFrame, classes: Sequence, unknown_id: int = 0, preparation: str | None = None
+    ) -> Network:
         """Rebuild a network from tensor rows. Its architecture follows from their shapes, which must fit together."""
         shapes = tensor_shapes(tensors)
         architecture = infer_architecture(shapes)
@@ -97,11 +108,11 @@ class Network:
             raise ValueError("The layers of this network are too large to run inside a task")
         vocabulary = tensors.where(F.col("tensor") == EMBEDDING).selectExpr("row_no AS term_id", "term")
         parameters = Parameters.from_rows(tensors, *shapes[EMBEDDING])
-        return cls(architecture, list(classes), vocabulary, parameters, unknown_id)
+        return cls(architecture, list(classes), vocabulary, parameters, unknown_id, preparation)
 
     def save(self, path: str) -> None:
-        """Store the weights, the vocabulary and the class names, in place of an earlier model at ``path``."""
-        save_tensors(self.tensors(), self.classes, path, self.unknown_id)
+        """Store the weights, vocabulary, class names and preparation, in place of an earlier model at ``path``."""
+        save_tensors(self.tensors(), self.classes, path, self.unknown_id, self.preparation)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Network:

@@ -13,24 +13,29 @@ from typing import ClassVar, Literal
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.models.architectures import Architecture
 from claimsift.models.examples import Examples, split_by_tokens
 from claimsift.models.network import MAX_BATCH_TOKENS, Network, log_probabilities, log_softmax
-from claimsift.models.parameters import Layers, Parameters
+from claimsift.models.parameters import EMBEDDING, Layers, Parameters
+from claimsift.models.tensors import tensor_shapes
 from claimsift.models.trainer import Epoch, Tally, Trainer
 from claimsift.operators.lookup import Lookup
 from claimsift.runtime import require_path, submit
 from claimsift.sources.files import Journal
+from claimsift.sources.model_store import load_model
 
 log = logging.getLogger(__name__)
 
 NETWORK_SEED = 1234
 
-# Small shards use the smallest batch; larger ones grow it up to the largest, keeping at least this many steps.
-_BATCH_ROWS = (32, 128)
-_STEPS_BEFORE_GROWING = 32
+_FIRST_LEG_STEPS = 8
 _MAX_GRADIENT_NORM = 5.0
+# How much of the running means of the gradient and of its square is kept in each step.
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+# The optimizer's state among the layers: a layer's mean squared gradient, and the weight of all steps in those means.
+_SQUARES, _SEEN = "{}:squares", "seen"
 _HISTORY = pa.schema(
     [
         ("epoch", pa.int32()),
@@ -44,35 +49,46 @@ _HISTORY = pa.schema(
 
 
 class _Adam:
-    """Adam (Kingma and Ba, 2015) on the rows of one matrix; rows without a gradient are left alone."""
+    """Adam (Kingma and Ba, 2015) for one leg. Its mean squares are averaged and stored along with the weights.
 
-    def __init__(self, matrix: np.ndarray, rate: float):
-        self._matrix, self._rate, self._steps = matrix, rate, 0
-        self._mean, self._square = np.zeros_like(matrix), np.zeros_like(matrix)
+    A term vector gets a gradient only now and then, so it has no momentum, and one mean square in an extra column.
+    """
+
+    def __init__(self, layers: Layers, vectors: np.ndarray, rate: float):
+        self._layers, self._vectors, self._rate = layers, vectors, rate
+        self._means, self._steps = {}, 0
+
+    def step(self, gradients: Layers, rows: np.ndarray, d_vectors: np.ndarray) -> None:
+        norm = math.sqrt(sum(float(np.vdot(part, part)) for part in (d_vectors, *gradients.values())))
+        clip = _MAX_GRADIENT_NORM / max(norm, _MAX_GRADIENT_NORM)
+        earlier, square = self._vectors[rows, -1], np.square(clip * d_vectors).mean(axis=1)
+        square += _SQUARE_DECAY * (earlier - square) * (earlier > 0)
+        self._vectors[rows, -1] = square
+        self._vectors[rows, :-1] -= d_vectors * (self._rate * clip / (np.sqrt(np.abs(square)) + 1e-8))[:, None]
 
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         self._steps += 1
-        self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient
-        self._square[rows] = square = 0.999 * self._square[rows] + 0.001 * gradient * gradient
-        rate = self._rate * math.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
-        self._matrix[rows] -= rate * mean / (np.sqrt(square) + 1e-8)
+        self._layers[_SEEN] = seen = _SQUARE_DECAY * self._layers[_SEEN] + (1 - _SQUARE_DECAY)
+        rate = self._rate * math.sqrt(seen.item()) / (1 - _MEAN_DECAY**self._steps)
+        for name, gradient in gradients.items():
+            self._means[name] = mean = _MEAN_DECAY * self._means.get(name, 0) + (1 - _MEAN_DECAY) * clip * gradient
+            squares = self._layers[_SQUARES.format(name)]
+            squares += (1 - _SQUARE_DECAY) * (np.square(clip * gradient) - squares)
+            self._layers[name] -= rate * mean / (np.sqrt(np.abs(squares)) + 1e-8)
 
 
-def _training_batches(lengths: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
+def _training_batches(lengths: np.ndarray, size: int, rng: np.random.Generator) -> list[np.ndarray]:
     """The positions of each batch: examples of similar length together, and the batches in random order."""
-    size = int(np.clip(len(lengths) // _STEPS_BEFORE_GROWING, *_BATCH_ROWS))
-    by_length = np.lexsort((rng.random(len(lengths)), lengths))
-    batches = np.array_split(by_length, math.ceil(len(lengths) / size))
-    bounded = [part for rows in batches for part in split_by_tokens(rows, lengths, MAX_BATCH_TOKENS)]
-    rng.shuffle(bounded)
-    return bounded
+    batches = np.array_split(np.lexsort((rng.random(len(lengths)), lengths)), math.ceil(len(lengths) / size))
+    rng.shuffle(batches)
+    return batches
 
 
 @dataclass(frozen=True)
 class Recipe:
     """An architecture and how to train it for low cross-entropy; the learner that the sharded trainer runs.
 
-    ``keep`` chooses the final weights: those with the lowest validation loss, or those of the last epoch.
+    ``keep`` chooses the final weights: those with the lowest validation loss, or those of the last epoch. A shard
+    takes at most ``local_steps`` steps of ``batch_size`` rows before the shards are averaged.
     """
 
     architecture: Architecture
@@ -81,47 +97,59 @@ class Recipe:
     seed: int = NETWORK_SEED
     keep: Literal["best", "last"] = "best"
     shards: int | None = None
-    # Averaging does not add up the shards' steps, so each shard must be large enough to learn from on its own.
-    min_shard_rows: ClassVar[int] = 800
+    batch_size: int = 32
+    local_steps: int = 160
+    shard_growth: ClassVar[int] = 500
     per_term: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self):
-        if self.epochs < 1 or self.learning_rate <= 0:
-            raise ValueError("The number of epochs and the learning rate must be positive")
+        if min(self.epochs, self.batch_size, self.local_steps) < 1 or self.learning_rate <= 0:
+            raise ValueError("The numbers of epochs, rows and steps and the learning rate must be positive")
+
+    @property
+    def leg_rows(self) -> tuple[int, int]:
+        """The rows of a shard's first leg and of its longest."""
+        return self.batch_size * min(_FIRST_LEG_STEPS, self.local_steps), self.batch_size * self.local_steps
+
+    def with_optimizer(self, weights: Parameters) -> Parameters:
+        """The state of a training that starts from these weights."""
+        squares = {_SQUARES.format(name): np.zeros_like(matrix) for name, matrix in weights.layers.items()}
+        layers = {**weights.layers, **squares, _SEEN: np.zeros((1, 1), np.float32)}
+        return weights.resized(layers, self.architecture.width + 1)
+
+    def without_optimizer(self, state: Parameters, classes: int) -> Parameters:
+        """The weights in the state of a training."""
+        layers = {name: state.layers[name] for name in self.architecture.shapes(classes)}
+        return state.resized(layers, self.architecture.width)
 
     def fit(
-        self, layers: Layers, vectors: np.ndarray, examples: Examples, progress: float, rng: np.random.Generator
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, pace: float, rng: np.random.Generator
     ) -> Tally:
-        """One pass of Adam over a shard."""
-        optimizers = {name: _Adam(matrix, self.learning_rate) for name, matrix in layers.items()}
-        embedding = _Adam(vectors, self.learning_rate)
-
-        loss = hits = 0.0
-        for batch in examples.batches(_training_batches(examples.lengths, rng)):
+        """One step of Adam per batch. The gradient of a batch of long texts is added up piece by piece."""
+        optimizer, loss, hits = _Adam(layers, vectors, pace * self.learning_rate), 0.0, 0.0
+        for batch in examples.batches(_training_batches(examples.lengths, self.batch_size, rng)):
             rows, local = batch.compact()
-            logits, backward = self.architecture.forward(layers, vectors[rows], local, rng)
-            log_p, truth = log_softmax(logits), batch.labels[:, None] == np.arange(logits.shape[1])
-            loss -= float(log_p[truth].sum())
-            hits += float((logits.argmax(1) == batch.labels).sum())
-            with np.errstate(over="ignore", invalid="ignore"):
+            used, totals, d_used = vectors[rows, :-1], {}, 0
+            for piece in local.batches(split_by_tokens(np.arange(len(local)), local.lengths, MAX_BATCH_TOKENS)):
+                logits, backward = self.architecture.forward(layers, used, piece, rng)
+                log_p, truth = log_softmax(logits), piece.labels[:, None] == np.arange(logits.shape[1])
+                loss -= float(log_p[truth].sum())
+                hits += float((logits.argmax(1) == piece.labels).sum())
                 gradients, d_vectors = backward((np.exp(log_p) - truth) / len(batch))
-                norm = math.sqrt(sum(float(np.vdot(part, part)) for part in (d_vectors, *gradients.values())))
-            # Over thousands of tokens a tanh layer's gradient can overflow, and then has no direction to follow.
-            if math.isfinite(norm):
-                clip = _MAX_GRADIENT_NORM / max(norm, _MAX_GRADIENT_NORM)
-                embedding.step(clip * d_vectors, rows)
-                for name, gradient in gradients.items():
-                    optimizers[name].step(clip * gradient)
+                totals, d_used = {name: totals.get(name, 0) + gradients[name] for name in gradients}, d_used + d_vectors
+            optimizer.step(totals, rows, d_used)
         return Tally(len(examples), loss, hits)
 
     def evaluate(self, layers: Layers, vectors: np.ndarray, examples: Examples) -> Tally:
         """Cross-entropy and right predictions, without dropout."""
-        log_p = log_probabilities(self.architecture, layers, vectors, examples)
+        log_p = log_probabilities(self.architecture, layers, vectors[:, :-1], examples)
         loss = -log_p[np.arange(len(examples)), examples.labels].sum(dtype=np.float64)
         return Tally(len(examples), loss, (log_p.argmax(1) == examples.labels).sum())
 
 
-def untrained_network(recipe: Recipe, vocabulary: Lookup, classes: Sequence, unknown_id: int = 0) -> Network:
+def untrained_network(
+    recipe: Recipe, vocabulary: Lookup, classes: Sequence, unknown_id: int = 0, preparation: str | None = None
+) -> Network:
     """A network with seeded random weights over a vocabulary whose ``term_id`` runs from 0 without gaps."""
     if len(classes) < 2:
         raise ValueError("A network needs at least two classes")
@@ -130,7 +158,11 @@ def untrained_network(recipe: Recipe, vocabulary: Lookup, classes: Sequence, unk
     parameters = Parameters.initial(
         spark, layers, vocabulary.rows, architecture.width, architecture.embedding_scale, recipe.seed
     )
-    return Network(architecture, list(classes), vocabulary.table, parameters, unknown_id)
+    return Network(architecture, list(classes), vocabulary.table, parameters, unknown_id, preparation)
+
+
+def _folder_name(kind: str, epoch: int) -> str:
+    return f"{kind}-{epoch:04d}-{uuid.uuid4().hex[:8]}"
 
 
 class TrainingRun:
@@ -150,29 +182,34 @@ class TrainingRun:
         recipe: Recipe,
         resumable: bool = False,
         stop_after: int | None = None,
+        loss_to_beat: float | None = None,
     ) -> None:
         """Train ``start`` on the examples of :class:`Trainer`, up to the recipe's last epoch or ``stop_after``.
 
-        A ``resumable`` run goes on from the last finished epoch in the folder and checkpoints every epoch. Any other
-        run starts afresh and checkpoints only the weights that it may keep.
+        A ``resumable`` run goes on from the last finished epoch in the folder and stores its whole state after every
+        epoch. Any other run starts afresh and stores only the weights that it may keep. Given their validation loss
+        as ``loss_to_beat``, the starting weights compete as epoch 0.
         """
         entries = list(self._journal.latest or []) if resumable else []
+        done = entries[-1]["epoch"] if entries else 0
         last = min(recipe.epochs, recipe.epochs if stop_after is None else stop_after)
-        if len(entries) >= last:
+        if done >= last:
             return
-        parameters = self._resume(entries[-1], start) if entries else start.parameters
+        state = self._resume(entries[-1], start, recipe) if done else recipe.with_optimizer(start.parameters)
+        if loss_to_beat is not None and not entries:
+            entries = [{"epoch": 0, "valid_loss": loss_to_beat, "saved": True, "checkpoint": _folder_name("epoch", 0)}]
+            self._commit(start, recipe, state, entries)
         trainer = Trainer(examples, recipe, recipe.shards)
 
         # Each epoch is stored in the background while the next one trains.
         with ThreadPoolExecutor(1) as writer:
             pending = None
-            for epoch in trainer.epochs(parameters, len(entries) + 1, last):
+            for epoch in trainer.epochs(state, done + 1, last):
                 entries = [*entries, self._entry(epoch, entries, recipe, resumable, epoch.number == last)]
                 log.info("%s: %s", self._path, entries[-1])
                 if pending:
                     pending.result()
-                network = replace(start, parameters=epoch.parameters)
-                pending = submit(self._spark, writer, self._commit, network, entries)
+                pending = submit(self._spark, writer, self._commit, start, recipe, epoch.parameters, entries)
             pending.result()
 
     def history(self) -> DataFrame:
@@ -204,23 +241,28 @@ class TrainingRun:
             "valid_loss": epoch.valid.loss,
             "valid_accuracy": epoch.valid.accuracy,
             "saved": saved,
-            "checkpoint": f"epoch-{epoch.number:04d}-{uuid.uuid4().hex[:8]}" if saved or resumable else None,
+            "checkpoint": _folder_name("epoch", epoch.number) if saved else None,
+            "state": _folder_name("state", epoch.number) if resumable else None,
         }
 
-    def _commit(self, network: Network, entries: list[dict]) -> None:
-        if checkpoint := entries[-1]["checkpoint"]:
-            network.save(f"{self._path}/{checkpoint}")
-            network.parameters.release()
+    def _commit(self, start: Network, recipe: Recipe, state: Parameters, entries: list[dict]) -> None:
+        # The trainer releases the broadcast of its own parameters at any moment, so the state is stored from a copy.
+        contents = {"checkpoint": recipe.without_optimizer(state, len(start.classes)), "state": replace(state)}
+        for kind, parameters in contents.items():
+            if name := entries[-1].get(kind):
+                replace(start, parameters=parameters).save(f"{self._path}/{name}")
+                parameters.release()
         self._journal.append(entries)
 
-    def _resume(self, entry: dict, start: Network) -> Parameters:
-        """The weights after a finished epoch. They are the whole state: each epoch starts its optimizers anew."""
-        if not entry["checkpoint"]:
+    def _resume(self, entry: dict, start: Network, recipe: Recipe) -> Parameters:
+        """The weights and the optimizer's state after a finished epoch."""
+        if not entry.get("state"):
             raise ValueError(f"The run in {self._path} was not started as resumable")
-        stored = Network.load(self._spark, f"{self._path}/{entry['checkpoint']}")
-        same_shapes = stored.architecture.shapes(len(stored.classes)) == start.architecture.shapes(len(start.classes))
-        both = stored.vocabulary.unionByName(start.vocabulary)
-        unmatched = both.groupBy("term_id", "term").count().where("count != 2")
-        if not same_shapes or not unmatched.isEmpty():
+        tensors, _ = load_model(self._spark, f"{self._path}/{entry['state']}")
+        shapes, fresh = tensor_shapes(tensors), recipe.with_optimizer(start.parameters)
+        embedding_shape = shapes.pop(EMBEDDING)
+        stored = tensors.where(F.col("tensor") == EMBEDDING).selectExpr("row_no AS term_id", "term")
+        unmatched = stored.unionByName(start.vocabulary).groupBy("term_id", "term").count().where("count != 2")
+        if shapes != {name: matrix.shape for name, matrix in fresh.layers.items()} or not unmatched.isEmpty():
             raise ValueError(f"The run in {self._path} has another architecture or vocabulary")
-        return stored.parameters
+        return Parameters.from_rows(tensors, *embedding_shape)

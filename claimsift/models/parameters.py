@@ -57,6 +57,17 @@ def head_capacity(spark: SparkSession, width: int) -> int:
     return broadcast_budget(spark) // (4 * width + 32)
 
 
+def _random_vectors(ids: np.ndarray, width: int, scale: float, seed: int) -> np.ndarray:
+    """Uniform numbers that depend on nothing but the seed, the term id and the column."""
+    cells = (ids[:, None] * width + np.arange(width)).astype(np.uint64)
+    state = cells + np.random.SeedSequence(seed).generate_state(1, np.uint64)
+    # The multipliers and shifts of the SplitMix64 generator.
+    for multiplier, shift in ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        state *= np.uint64(multiplier)
+        state ^= state >> shift
+    return state.view(np.int64).astype(np.float32) * np.float32(scale / 2**63)
+
+
 def _vector_source(head: np.ndarray, tail: pa.Table | None) -> VectorSource:
     """A function from ascending term ids to a new matrix of their vectors."""
     if tail is None or not len(tail):
@@ -72,11 +83,10 @@ def _vector_source(head: np.ndarray, tail: pa.Table | None) -> VectorSource:
 
 
 class Shards(NamedTuple):
-    """Rows whose shards are dealt out to ``partitions``, and the tail terms that each shard uses, if any."""
+    """Rows whose shards are dealt out to ``partitions``."""
 
     rows: DataFrame
     partitions: int
-    rare_terms: DataFrame | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,12 +104,15 @@ class Parameters:
     ) -> Parameters:
         """Start ``terms`` vectors uniformly at random between ``-scale`` and ``scale``."""
         resident = min(terms, head_capacity(spark, width))
-        head = np.random.default_rng([seed, 0]).uniform(-scale, scale, (resident, width)).astype(np.float32)
+        head = _random_vectors(np.arange(resident), width, scale, seed)
         if resident == terms:
             return cls(spark, layers, head)
-        noise = f"transform(sequence(1, {width}), i -> float(xxhash64({seed}, id, i) / pow(2, 63) * {scale}))"
-        tail = spark.range(resident, terms).selectExpr("int(id) AS row_no", f"{noise} AS weights")
-        return cls(spark, layers, head, tail)
+
+        def tail_vectors(ids: pa.Array) -> pa.Array:
+            return to_lists(_random_vectors(ids.to_numpy(), width, scale, seed))
+
+        weights = F.arrow_udf(tail_vectors, "array<float>")("id").alias("weights")
+        return cls(spark, layers, head, spark.range(resident, terms).select(F.expr("int(id) AS row_no"), weights))
 
     @classmethod
     def from_rows(cls, rows: DataFrame, terms: int, width: int) -> Parameters:
@@ -115,6 +128,13 @@ class Parameters:
         tail = rows.where(in_tail).select("row_no", "weights") if resident < terms else None
         return cls(rows.sparkSession, layers, head, tail)
 
+    def resized(self, layers: Layers, width: int) -> Parameters:
+        """These ``layers`` with the term vectors cut, or filled up with zeros, to ``width``."""
+        added = max(width - self.head.shape[1], 0)
+        weights = F.slice(F.concat("weights", F.array_repeat(F.expr("float(0)"), added)), 1, width)
+        tail = None if self.tail is None else self.tail.withColumn("weights", weights)
+        return Parameters(self.spark, layers, np.pad(self.head[:, :width], ((0, 0), (0, added))), tail)
+
     def layer_rows(self) -> DataFrame:
         """The layers as a table of :data:`TENSOR_ROWS`."""
         return self.spark.createDataFrame(pa.concat_tables(tensor_rows(*layer) for layer in self.layers.items()))
@@ -134,19 +154,20 @@ class Parameters:
 
     @contextmanager
     def sharded(self, rows: DataFrame, partitions: int) -> Iterator[Shards]:
-        """Lay out materialized rows with ``term_ids`` and a ``shard`` number for calls of :meth:`map_shards`."""
+        """Lay out materialized rows with ``term_ids``, a ``shard`` and a ``place`` in it for :meth:`map_shards`."""
         # A cache, unlike a checkpoint, keeps its partitioning, so the rows are shuffled once and not in every pass.
-        cached = rows.repartitionById(partitions, "shard").sortWithinPartitions("shard").persist()
+        # Sorted by place, it also lets a pass skip all but the places that it wants.
+        cached = rows.repartitionById(partitions, "shard").sortWithinPartitions("place").persist()
         try:
             cached.write.format("noop").mode("append").save()
-            yield Shards(cached, partitions, None if self.tail is None else materialize(self._rare_terms(cached)))
+            yield Shards(cached, partitions)
         finally:
             cached.unpersist()
 
     def map_shards(self, shards: Shards, task: Task, schema: StructType | str) -> DataFrame:
         """Run ``task`` once per shard."""
         if self.tail is not None:
-            vectors = self._tail_vectors(shards.rare_terms).repartitionById(shards.partitions, "user")
+            vectors = self._tail_vectors(self._rare_terms(shards.rows)).repartitionById(shards.partitions, "user")
             return self._map_with_tail(shards.rows, vectors, task, schema)
         shared = self._shared
 

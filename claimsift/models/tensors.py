@@ -61,10 +61,12 @@ def check_shapes(shapes: Shapes, classes: int) -> None:
         raise ValueError(f"The tensor shapes do not fit together: found {shapes}, expected {expected}")
 
 
-def save_tensors(tensors: DataFrame, classes: Sequence, path: str, unknown_id: int = 0) -> None:
-    """Store a network with its vocabulary, its class names and the id that stands for unknown tokens."""
+def save_tensors(
+    tensors: DataFrame, classes: Sequence, path: str, unknown_id: int = 0, preparation: str | None = None
+) -> None:
+    """Store a network with its vocabulary, its class names, the id of unknown tokens and its text preparation."""
     rows = tensors.select("tensor", "row_no", "term", "weights")
-    save_model(rows, {"classes": list(classes), "unknown_id": unknown_id}, path)
+    save_model(rows, {"classes": list(classes), "unknown_id": unknown_id, "preparation": preparation}, path)
 
 
 def load_tensors(spark: SparkSession, path: str) -> tuple[DataFrame, list]:

@@ -1,46 +1,37 @@
 """Data-parallel fitting by local steps and model averaging.
 
-The examples are hashed into shards of bounded size, once. In each epoch every shard starts from the same weights and
-takes mini-batch steps over its own rows; then each row of weights becomes the mean over the shards that used it
-(McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from Decentralized Data"). An epoch is one
-Spark job rather than one per mini-batch. A shard's work depends only on its rows, the seed and the epoch, so a task
-that is repeated after a lost executor gives the same weights.
+The examples are hashed into shards, once. Training goes in legs, each one Spark job: every shard starts from the
+same weights and takes a bounded number of mini-batch steps over its next rows, and then the shards' changes are
+averaged (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from Decentralized Data"). The
+first legs are short, because shards that set out from random weights would soon learn things that do not average
+(Lin et al., 2020, "Don't Use Large Mini-Batches, Use Local SGD").
+
+Shards and legs follow from the data and the learner alone; the cluster only decides how many shards share a task.
+The weights are thus the same for any number of cores, under any broadcast budget, and after any repeated task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.models.changes import CHANGES, add_changes, apply_changes, encode_change
 from claimsift.models.examples import Examples
-from claimsift.models.parameters import (
-    EMBEDDING,
-    TENSOR_ROWS,
-    Layers,
-    Parameters,
-    Shards,
-    VectorSource,
-    tensor_rows,
-    to_matrix,
-)
-from claimsift.runtime import broadcast_budget, materialize, measure
-
-# A shard holds about this many terms at most, which bounds the memory of its task.
+from claimsift.models.parameters import EMBEDDING, Layers, Parameters, Shards, VectorSource
+
+# A shard works on about this many terms at a time at most, which bounds the memory of its task.
 MAX_SHARD_TERMS = 2_000_000
-# The shards' results are averaged without a shuffle while together they are at most this many broadcast budgets.
-_DIRECT_MERGE_BUDGETS = 4
-_MAX_SCALAR_AGGREGATES = 32
+_PLACE_BITS = 24
 _TALLIES = "tallies"
 
 
@@ -72,131 +63,128 @@ class Epoch(NamedTuple):
 
 
 class Learner(Protocol):
-    """The arithmetic on one shard. ``examples.terms`` are row numbers of ``vectors``."""
+    """The arithmetic on one shard. ``examples.terms`` are row numbers of ``vectors``.
+
+    ``leg_rows`` are the rows that a shard learns from between two averages: at first, and at most. By default a shard
+    has ``shard_growth`` rows for every shard that there is.
+    """
 
     seed: int
-    min_shard_rows: int
+    leg_rows: tuple[int, int]
+    shard_growth: int
     per_term: tuple[str, ...]
 
     def fit(
-        self, layers: Layers, vectors: np.ndarray, examples: Examples, progress: float, rng: np.random.Generator
+        self, layers: Layers, vectors: np.ndarray, examples: Examples, pace: float, rng: np.random.Generator
     ) -> Tally:
-        """Run one epoch, updating ``layers`` and ``vectors`` in place. ``progress`` goes from 0 to 1 over a fit."""
+        """Learn from the rows of one leg, updating ``layers`` and ``vectors`` in place; ``pace`` scales the steps."""
 
     def evaluate(self, layers: Layers, vectors: np.ndarray, examples: Examples) -> Tally:
         """Measure the weights without changing them."""
 
 
-def _run_shard(
-    learner: Learner, epoch: int | None, last: int, rows: pa.Table, layers: Layers, source: VectorSource
-) -> pa.Table:
-    """Validate the incoming weights on the shard, then train them for ``epoch`` unless that is None."""
-    rows = rows.sort_by("order")
-    ids, held_out = Examples.from_arrow(rows.filter(pc.invert(rows["learn"])), "label", learner.per_term).compact()
-    valid = learner.evaluate(layers, source(ids), held_out) if len(held_out) else Tally()
+class _Leg(NamedTuple):
+    """The rows whose place is from ``low`` up to ``high``. Held-out rows have the place -1."""
 
-    train, results = Tally(), []
-    if epoch is not None and len(held_out) < len(rows):
-        ids, examples = Examples.from_arrow(rows.filter(rows["learn"]), "label", learner.per_term).compact()
-        layers, vectors = {name: matrix.copy() for name, matrix in layers.items()}, source(ids)
-        rng = np.random.default_rng([learner.seed, epoch, rows["shard"][0].as_py()])
-        train = learner.fit(layers, vectors, examples, (epoch - 1) / max(last - 1, 1), rng)
-        results = [tensor_rows(EMBEDDING, vectors, ids), *(tensor_rows(*layer) for layer in layers.items())]
-    # The tallies are averaged over the shards like any tensor, which leaves their ratios intact.
-    return pa.concat_tables([*results, tensor_rows(_TALLIES, np.array([train, valid]))])
+    epoch: int
+    low: int
+    high: int
+    pace: float
+
+
+def default_shards(train_rows: int, learner: Learner) -> int:
+    """The number of shards and their size both grow with the square root of the corpus."""
+    return max(round(math.sqrt(train_rows / learner.shard_growth)), 1)
 
 
-def _mean_rows(previous: np.ndarray, updates: pa.Table) -> np.ndarray:
-    """Set each row of a matrix to the mean of its updates. These come shard after shard, in ascending runs of rows."""
-    if not len(updates):
-        return previous
-    row_nos, values = updates["row_no"].to_numpy(), to_matrix(updates["weights"])
-    counts = np.bincount(row_nos, minlength=len(previous))[:, None]
-    sums = np.where(counts > 0, 0, previous).astype(np.float64)
-    run_ends = np.flatnonzero(np.diff(row_nos) <= 0) + 1
-    for rows, run in zip(np.split(row_nos, run_ends), np.split(values, run_ends), strict=True):
-        sums[rows] += run
-    return (sums / np.maximum(counts, 1)).astype(previous.dtype)
+def leg_cuts(epoch: int, shard_rows: float, shortest: float, longest: float) -> list[int]:
+    """The places at which an epoch's legs begin and end. A leg is about as long as all before it together."""
+    done, ends = (epoch - 1) * shard_rows, [0.0]
+    while len(ends) == 1 or ends[-1] < shard_rows:
+        ends.append(ends[-1] + min(max(done + ends[-1], shortest), longest))
+    return [round(end / ends[-1] * 2**_PLACE_BITS) for end in ends]
 
 
-def _mean_weights(width: int) -> Column:
-    """Aggregate: the elementwise mean of ``weights``, which have at most ``width`` entries."""
-    if width > _MAX_SCALAR_AGGREGATES:
-        return vector_to_array(Summarizer.mean(array_to_vector("weights")))
-    # One plain average per entry runs in generated code, many times faster than a vector aggregate.
-    return F.array_compact(F.array(*(F.expr(f"avg(get(weights, {i}))") for i in range(width))))
+def _run_shard(learner: Learner, leg: _Leg, rows: pa.Table, layers: Layers, source: VectorSource) -> pa.Table:
+    """Validate the incoming weights on a shard's held-out rows, then train them on its other rows."""
+    rows, shard = rows.sort_by("order"), rows["shard"][0].as_py()
+    ids, held_out = Examples.from_arrow(rows.filter(pc.invert(rows["learn"])), "label", learner.per_term).compact()
+    valid = learner.evaluate(layers, source(ids), held_out) if len(held_out) else Tally()
+
+    train, changes = Tally(), []
+    if len(held_out) < len(rows):
+        ids, examples = Examples.from_arrow(rows.filter(rows["learn"]), "label", learner.per_term).compact()
+        trained, vectors = {name: matrix.copy() for name, matrix in layers.items()}, source(ids)
+        rng = np.random.default_rng([learner.seed, leg.epoch, leg.high, shard])
+        train = learner.fit(trained, vectors, examples, leg.pace, rng)
+        changes = [encode_change(shard, name, trained[name] - layers[name]) for name in layers]
+        changes.append(encode_change(shard, EMBEDDING, vectors - source(ids), ids))
+    # The tallies are averaged over the shards like any tensor, which leaves their ratios intact.
+    return pa.concat_tables([*changes, encode_change(shard, _TALLIES, np.array([train, valid]))])
 
 
 class Trainer:
-    """Fits a learner on examples with an ``id``, a class code ``label``, ``term_ids`` and a flag ``learn``.
+    """Fits a learner on materialized examples with an ``id``, a class code ``label``, ``term_ids`` and ``learn``.
 
-    Examples without the flag only measure the model. By default there are as many shards as the cluster has cores,
-    fewer for little data and more for much; pass ``shards`` for results that are the same on every cluster.
+    Examples whose flag ``learn`` is false only measure the model.
     """
 
     def __init__(self, examples: DataFrame, learner: Learner, shards: int | None = None):
+        if shards is not None and shards < 1:
+            raise ValueError("There must be at least one shard")
         self._learner = learner
-        order = F.xxhash64(F.lit(learner.seed), "id").alias("order")
-        rows, sizes = measure(
-            examples.select(order, "label", "learn", "term_ids", *learner.per_term),
-            train_rows=F.expr("count_if(learn)"),
-            train_terms=F.expr("coalesce(sum(if(learn, size(term_ids) + 1, 0)), 0)"),
-            valid_terms=F.expr("coalesce(sum(if(learn, 0, size(term_ids) + 1)), 0)"),
-        )
-        self._validates, self._terms = sizes["valid_terms"] > 0, sizes["train_terms"]
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        wanted = shards or max(min(cores, sizes["train_rows"] // learner.min_shard_rows), 1)
-        # Taking a multiple keeps all cores busy to the end of an epoch.
-        self.shards = wanted * max(math.ceil(self._terms / (wanted * MAX_SHARD_TERMS)), 1)
+        train_rows, train_terms, valid_terms = examples.selectExpr(
+            "count_if(learn)",
+            "coalesce(sum(if(learn, size(term_ids) + 1, 0)), 0)",
+            "coalesce(sum(if(learn, 0, size(term_ids) + 1)), 0)",
+        ).first()
+        self.shards = shards or default_shards(train_rows, learner)
+        self._shard_rows, self._validates = max(train_rows / self.shards, 1), valid_terms > 0
+        rows_in_memory = max(MAX_SHARD_TERMS * train_rows / max(train_terms, 1), 1)
+        self._leg_rows = [min(rows, rows_in_memory) for rows in learner.leg_rows]
+
         # Held-out rows may need more shards, but they must not change how the training rows are divided.
-        all_shards = max(self.shards, math.ceil(sizes["valid_terms"] / MAX_SHARD_TERMS))
-        self._rows = rows.withColumn("shard", F.expr(f"int(pmod(order, if(learn, {self.shards}, {all_shards})))"))
-        # A task runs several shards in turn and combines their results before the shuffle.
-        self._tasks = min(all_shards, max(cores, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        self._all_shards = max(self.shards, math.ceil(valid_terms / MAX_SHARD_TERMS))
+        rows = examples.select(F.xxhash64(F.lit(learner.seed), "id").alias("order"), "*")
+        self._rows = rows.selectExpr(
+            f"int(pmod(order, if(learn, {self.shards}, {self._all_shards}))) AS shard",
+            f"int(if(learn, shiftrightunsigned(order, {64 - _PLACE_BITS}), -1)) AS place",
+            *("order", "label", "learn", "term_ids", *learner.per_term),
+        )
+        spark = examples.sparkSession
+        slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tasks = min(self._all_shards, slots)
+
+    def epochs(
+        self, parameters: Parameters, first: int, last: int, pace: Callable[[], float] = lambda: 1.0
+    ) -> Iterator[Epoch]:
+        """Train the epochs ``first`` to ``last``, asking ``pace`` before each.
+
+        The job that validates an epoch's result also trains the first leg of the next.
+        """
+
+        def legs(number: int) -> list[_Leg]:
+            cuts = leg_cuts(number, self._shard_rows, *self._leg_rows)
+            return [_Leg(number, low or -1, high, pace()) for low, high in pairwise(cuts)]
 
-    def epochs(self, parameters: Parameters, first: int, last: int) -> Iterator[Epoch]:
-        """Train the epochs ``first`` to ``last``. One job validates an epoch's result and trains the next epoch."""
         with parameters.sharded(self._rows, self._tasks) as shards:
-            parameters, train, _ = self._step(shards, parameters, first, last)
-            for number in range(first, last):
-                following, following_train, valid = self._step(shards, parameters, number + 1, last)
+            begun = None
+            for number in range(first, last + 1):
+                train = valid = Tally()
+                for leg in legs(number):
+                    parameters, during, _ = begun or self._run(shards, parameters, leg)
+                    train, begun = Tally(*np.add(train, during).tolist()), None
+                if self._validates:
+                    following = legs(number + 1)[0]
+                    begun = self._run(shards, parameters, following._replace(high=0) if number == last else following)
+                    valid = begun[2]
                 yield Epoch(number, parameters, train, valid)
-                parameters, train = following, following_train
-            valid = self._step(shards, parameters, None, last)[2] if self._validates else Tally()
-        yield Epoch(last, parameters, train, valid)
-
-    def _step(self, shards: Shards, start: Parameters, epoch: int | None, last: int) -> tuple[Parameters, Tally, Tally]:
-        updates = start.map_shards(shards, partial(_run_shard, self._learner, epoch, last), TENSOR_ROWS)
-        tail = start.tail
-        if tail is None and self._result_bytes(start) <= _DIRECT_MERGE_BUDGETS * broadcast_budget(start.spark):
-            resident = updates.toArrow()
-        else:
-            resident, tail = self._average_on_cluster(start, updates)
-        start.release()
 
-        previous = {**start.layers, EMBEDDING: start.head, _TALLIES: np.zeros((2, 3))}
-        merged = {
-            name: _mean_rows(matrix, resident.filter(pc.equal(resident["tensor"], name)))
-            for name, matrix in previous.items()
-        }
-        train, valid = (Tally(*sums) for sums in merged.pop(_TALLIES).tolist())
-        head = merged.pop(EMBEDDING)
-        return replace(start, layers=merged, head=head, tail=tail), train, valid
-
-    def _result_bytes(self, parameters: Parameters) -> int:
-        """An upper bound on the size of all shards' results."""
-        head_rows = min(self.shards * len(parameters.head), self._terms)
-        layer_bytes = sum(matrix.nbytes for matrix in parameters.layers.values())
-        return head_rows * (4 * parameters.head.shape[1] + 32) + self.shards * (layer_bytes + 1024)
-
-    @staticmethod
-    def _average_on_cluster(start: Parameters, updates: DataFrame) -> tuple[pa.Table, DataFrame | None]:
-        """Average the updates by shuffle; return the rows that are broadcast, and the new tail."""
-        width = max(len(Tally._fields), *(matrix.shape[1] for matrix in (start.head, *start.layers.values())))
-        means = updates.groupBy("tensor", "row_no").agg(_mean_weights(width).cast("array<float>").alias("weights"))
-        if start.tail is None:
-            return means.toArrow().sort_by("row_no"), None
-        means, in_tail = materialize(means), F.expr(f"tensor = '{EMBEDDING}' AND row_no >= {len(start.head)}")
-        changed = means.where(in_tail).selectExpr("row_no", "weights AS changed").hint("merge")
-        tail = start.tail.join(changed, "row_no", "left").selectExpr("row_no", "coalesce(changed, weights) AS weights")
-        return means.where(~in_tail).toArrow().sort_by("row_no"), materialize(tail)
+    def _run(self, shards: Shards, start: Parameters, leg: _Leg) -> tuple[Parameters, Tally, Tally]:
+        current = shards._replace(rows=shards.rows.where(F.col("place").between(leg.low, leg.high - 1)))
+        changes = start.map_shards(current, partial(_run_shard, self._learner, leg), CHANGES)
+        blank = replace(start, layers={**start.layers, _TALLIES: np.zeros((2, len(Tally._fields)))})
+        result = apply_changes(blank, add_changes(changes, self._all_shards))
+        start.release()
+        train, valid = (Tally(*sums) for sums in result.layers.pop(_TALLIES).tolist())
+        return result, train, valid

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            # Thousands of tiny plans never repay the optimizing compiler, nor a checksum file beside every file.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -46,6 +49,11 @@ def medium_dir() -> str:
     return _data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -73,3 +81,14 @@ def configure(spark):
 @pytest.fixture
 def set_broadcast_budget(configure):
     return partial(configure, BROADCAST_SETTING)
+
+
+@pytest.fixture
+def pretend_cores(spark, configure, monkeypatch):
+    """Makes jobs plan, for the rest of one test, as on a cluster with this many cores."""
+
+    def pretend(cores: int) -> None:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+
+    return pretend

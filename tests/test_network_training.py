@@ -5,22 +5,26 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from claimsift.functions.labels import BINARY, CLASSES
+from claimsift.models import network_training
 from claimsift.models.architectures import Recurrent
-from claimsift.models.network import Network
+from claimsift.models.changes import FAN_IN, add_changes, apply_changes, encode_change
+from claimsift.models.examples import Examples
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
+from claimsift.models.parameters import EMBEDDING, Parameters
+from claimsift.models.trainer import leg_cuts
 from claimsift.operators.vocabulary import term_index
-from claimsift.plans import networks, text
+from claimsift.plans import networks
 from claimsift.plans.datasets import multiclass_dataset
 from claimsift.plans.experiments import run_experiment
-from claimsift.plans.inputs_sql import NAMED_SENTENCES, normalized
 from claimsift.plans.sequences import encode_recurrent
 from claimsift.runtime import materialize
-from tests.support import assert_same_rows, lead_over_majority, rows_of, run_sql
+from tests.support import assert_same_rows, lead_over_majority, rows_of
 
 TINY = Recipe(
     Recurrent("lstm", 4, (3,), bidirectional=True, output_dropout=0.2), epochs=3, learning_rate=0.05, shards=3
@@ -69,22 +73,70 @@ def test_resuming_with_another_vocabulary_fails(spark, toy, tmp_path):
 @pytest.mark.parametrize("width", [4, 40])
 def test_an_embedding_in_a_table_trains_like_a_broadcast_one(spark, toy, tmp_path, set_broadcast_budget, width):
     recipe = replace(TINY, architecture=replace(TINY.architecture, width=width), epochs=2)
-    start, examples = untrained_network(recipe, term_index(toy[0].vocabulary), BINARY), toy[1]
-    broadcast = trained(spark, tmp_path / "broadcast", (start, examples), recipe)
+    vocabulary, examples = term_index(toy[0].vocabulary), toy[1]
+    broadcast = trained(spark, tmp_path / "whole", (untrained_network(recipe, vocabulary, BINARY), examples), recipe)
     set_broadcast_budget(500)
-    divided = Network.from_tensors(materialize(start.tensors()), BINARY)
+    divided = untrained_network(recipe, vocabulary, BINARY)
     assert 0 < len(divided.parameters.head) < 40
     joined = trained(spark, tmp_path / "joined", (divided, examples.repartition(7)), recipe)
-    assert_same_rows(joined.history(), broadcast.history(), tolerance=1e-4)
-    assert_same_rows(joined.model().tensors(), broadcast.model().tensors(), tolerance=1e-3)
+    assert_same_rows(joined.history(), broadcast.history(), tolerance=0)
+    assert_same_rows(joined.model().tensors(), broadcast.model().tensors(), tolerance=0)
 
 
-def test_averaging_by_shuffle_equals_averaging_in_one_place(spark, toy, tmp_path, set_broadcast_budget):
-    direct = trained(spark, tmp_path / "direct", toy)
-    # The starting weights stay whole, but the shards' results no longer fit together.
-    set_broadcast_budget(500)
-    shuffled = trained(spark, tmp_path / "shuffled", toy)
-    assert_same_rows(shuffled.history(), direct.history(), tolerance=1e-5)
+def test_changes_of_many_shards_are_averaged_over_those_that_made_them(spark):
+    shards = 2 * FAN_IN + 5
+    blocks = [
+        encode_change(shard, EMBEDDING, np.full((2, 3), float(shard)), np.array([0, 1 + shard % 2]))
+        for shard in range(shards)
+    ]
+    totals = add_changes(spark.createDataFrame(pa.concat_tables(blocks)).repartition(3), shards)
+    moved = apply_changes(Parameters(spark, {}, np.ones((4, 3), np.float32)), totals)
+    assert moved.head[:, 0].tolist() == [67, 67, 67, 1]
+
+
+def test_legs_start_short_and_cover_every_row_once():
+    assert np.diff(leg_cuts(1, 1600, 100, 400)).tolist() == [part << 20 for part in (1, 1, 2, 4, 4, 4)]
+    assert leg_cuts(2, 1600, 100, 400) == [part << 22 for part in range(5)]
+
+
+def test_the_experiment_is_the_same_on_any_cluster(spark, medium_dir, pretend_cores, set_broadcast_budget):
+    usual = networks.lstm_experiment(spark, medium_dir).toArrow()
+    pretend_cores(2)
+    set_broadcast_budget(400_000)
+    assert_same_rows(networks.lstm_experiment(spark, medium_dir), usual, tolerance=1e-12)
+
+
+def test_forty_shards_learn_about_as_well_as_four(spark, large_dir):
+    def accuracy(shards: int) -> float:
+        test = networks.lstm_experiment(spark, large_dir, epochs=3, shards=shards).where("split = 'test'").toPandas()
+        return (test.label == test.predicted).mean()
+
+    assert accuracy(40) >= accuracy(4) - 0.02 >= 0.85
+
+
+def one_step(recipe: Recipe, examples: Examples, scale: float = 1.0) -> dict[str, np.ndarray]:
+    """The layers after one batch."""
+    rng = np.random.default_rng(0)
+    layers = {name: scale * matrix for name, matrix in recipe.architecture.initial_layers(2, rng).items()}
+    state = recipe.with_optimizer(Parameters(None, layers, rng.normal(size=(5, 4)).astype(np.float32) * (scale == 1)))
+    recipe.fit(state.layers, state.head, examples, 1.0, rng)
+    return state.layers
+
+
+def test_a_batch_that_is_cut_for_memory_is_still_one_step(monkeypatch):
+    recipe = Recipe(Recurrent("lstm", 4, (3,)), epochs=1, learning_rate=0.05)
+    examples = Examples(np.arange(10, 18), np.arange(108) % 5, np.arange(8) % 2)
+    whole = one_step(recipe, examples)
+    monkeypatch.setattr(network_training, "MAX_BATCH_TOKENS", 20)
+    for name, matrix in one_step(recipe, examples).items():
+        np.testing.assert_allclose(matrix, whole[name], rtol=1e-3, atol=1e-5)
+
+
+def test_an_exploding_gradient_still_teaches():
+    recipe = Recipe(Recurrent("tanh", 4, (3,)), epochs=1, learning_rate=0.05)
+    layers = one_step(recipe, Examples(np.array([3000]), np.zeros(3000, int), np.array([1])), scale=3.0)
+    assert all(np.isfinite(matrix).all() for matrix in layers.values())
+    assert layers["output"][1, -1] > 0 > layers["output"][0, -1]
 
 
 def test_failed_tasks_do_not_change_the_model(spark, toy, tmp_path):
@@ -92,9 +144,9 @@ def test_failed_tasks_do_not_change_the_model(spark, toy, tmp_path):
 
     @dataclass(frozen=True)
     class Flaky(Recipe):
-        def fit(self, layers, vectors, examples, progress, rng):
-            tally = Recipe.fit(self, layers, vectors, examples, progress, rng)
-            if progress == 0.5 and TaskContext.get().attemptNumber() == 0:
+        def fit(self, layers, vectors, examples, pace, rng):
+            tally = Recipe.fit(self, layers, vectors, examples, pace, rng)
+            if layers["seen"].item() > 0 and TaskContext.get().attemptNumber() == 0:
                 failure_mark.touch()
                 raise OSError("This task fails on purpose")
             return tally
@@ -115,7 +167,12 @@ def test_test_rows_never_affect_the_model(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "epochs"), [(networks.lstm_experiment, "lstm", 15), (networks.bi_lstm_experiment, "bi_lstm", 20)]
+    ("job", "name", "epochs"),
+    [
+        (networks.lstm_experiment, "lstm", 15),
+        (networks.bi_lstm_experiment, "bi_lstm", 20),
+        (networks.tagged_lstm_experiment, "bi_lstm", 20),
+    ],
 )
 def test_lstms_learn_and_predict_with_their_best_checkpoint(spark, medium_dir, tmp_path, job, name, epochs):
     predictions = job(spark, medium_dir, str(tmp_path)).toPandas()
@@ -172,19 +229,6 @@ def test_the_resumable_job_finishes_every_epoch_once(spark, small_dir, tmp_path)
     assert history.train_loss.iloc[-1] < history.train_loss.iloc[0]
 
 
-def test_the_tagger_is_accurate_and_reusable(spark, medium_dir, awkward_dir, tmp_path):
-    text.tag_with_pretrained_model(spark, medium_dir, str(tmp_path))
-    run = TrainingRun(spark, str(tmp_path / "tagger"))
-    assert run.history().toPandas().query("saved").valid_accuracy.iloc[-1] >= 0.85
-
-    tags = text.tag_with_pretrained_model(spark, awkward_dir, model_path=run.model_path).toPandas()
-    sentences = run_sql(awkward_dir, normalized(NAMED_SENTENCES)).to_pandas().query("sentence != ''")
-    assert tags.sort_values("position").groupby("id").token.agg(" ".join).to_dict() == dict(
-        sentences[["id", "sentence"]].values
-    )
-    assert tags.tag.notna().all() and set(tags.tag[tags.token == "2020"]) == {"NUM"}
-
-
 def test_an_experiment_by_name(spark, awkward_dir):
     report = run_experiment(spark, awkward_dir, model=["svm", "rnn"], seed=3).toPandas()
     assert report.groupby("model").support.agg(["size", "sum"]).values.tolist() == [[3, 20], [3, 20]]

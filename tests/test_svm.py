@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from claimsift.functions.sequences import ngrams
 from claimsift.models import trainer
 from claimsift.models.parameters import Parameters
-from claimsift.models.svm import PENALTY, HingeLearner, fit_linear_svm
+from claimsift.models.svm import PENALTY, CountedCorpus, Descent, HingeLearner, fit_linear_svm
 from claimsift.models.tensors import load_tensors
 from claimsift.plans import features_sql, sentiment, svm
 from claimsift.plans.inputs import IN_TRAIN, holdout_corpus
@@ -41,14 +42,17 @@ def dual_bound(rows, columns, values, signs) -> float:
     return alpha.mean() - PENALTY / 2 * (weights(alpha) ** 2).sum()
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "medium_dir"])
-def test_weights_are_provably_near_the_optimum(request, spark, folder):
+@pytest.mark.parametrize(
+    ("folder", "shards"), [("awkward_dir", None), ("small_dir", None), ("medium_dir", 1), ("medium_dir", 16)]
+)
+def test_weights_are_provably_near_the_optimum(request, spark, folder, shards):
     data_dir = request.getfixturevalue(folder)
     labels = run_sql(data_dir, holdout(NAMED_SENTENCES)).to_pandas().query("split == 'train'").set_index("id").label
     features = run_sql(data_dir, features_sql.TFIDF_WEIGHTS).to_pandas().query("split == 'train'")
     rows, values = labels.index.get_indexer(features.id), features.weight.values
     columns, terms = pd.factorize(features.term)
-    fitted = svm.linear_svm_weights(spark, data_dir).toPandas().pivot(index="term", columns="label", values="weight")
+    fitted = svm.linear_svm_weights(spark, data_dir, shards=shards).toPandas()
+    fitted = fitted.pivot(index="term", columns="label", values="weight")
     assert set(fitted.index) == {*terms, svm.BIAS_TERM} and set(fitted.columns) == set(labels)
 
     for label, weights in fitted.items():
@@ -61,11 +65,11 @@ def test_weights_are_provably_near_the_optimum(request, spark, folder):
 
 def test_fitting_is_the_same_with_weights_in_a_table_and_on_any_partitioning(spark, small_dir, set_broadcast_budget):
     train = holdout_corpus(spark, small_dir).where(IN_TRAIN)
-    broadcast = fit_linear_svm(train, steps=96, shards=3)
+    broadcast = fit_linear_svm(train, tolerance=0.5, shards=3)
     set_broadcast_budget(4000)
-    joined = fit_linear_svm(train.repartition(5), steps=96, shards=3)
-    assert joined.bias == pytest.approx(broadcast.bias, abs=1e-6)
-    assert_same_rows(joined.term_weights(), broadcast.term_weights(), tolerance=1e-6)
+    joined = fit_linear_svm(train.repartition(5), tolerance=0.5, shards=3)
+    assert joined.bias == broadcast.bias
+    assert_same_rows(joined.term_weights(), broadcast.term_weights(), tolerance=0)
 
 
 def test_rows_that_are_not_learned_from_measure_the_hinge_loss(spark):
@@ -77,15 +81,35 @@ def test_rows_that_are_not_learned_from_measure_the_hinge_loss(spark):
         "array(float(1)) AS values",
         "array(float(1 / 80)) AS shares",
     )
-    start = Parameters.initial(spark, {"bias": np.zeros((1, 2), np.float32)}, terms=2, width=2, scale=0.0, seed=0)
-    *_, last = trainer.Trainer(examples, HingeLearner(160, PENALTY, seed=0)).epochs(start, 1, 4)
+    start = Parameters.initial(spark, {"bias": np.zeros((1, 2), np.float32)}, terms=2, width=4, scale=0.0, seed=0)
+    *_, last = trainer.Trainer(examples, HingeLearner(160, PENALTY, seed=0)).epochs(start, 1, 4, pace=lambda: 0.01)
     # A quarter of the held-out rows carry the other label, and each of those misses both margins by about 2.
     assert last.valid.accuracy == 0.75 and last.valid.loss >= 0.99
 
 
 def test_many_small_shards_still_learn(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(trainer, "MAX_SHARD_TERMS", 4000)
-    assert lead_over_majority(svm.linear_svm_experiment(spark, medium_dir).toPandas()) >= 0.1
+    assert lead_over_majority(svm.linear_svm_experiment(spark, medium_dir, shards=8, tolerance=0.2).toPandas()) >= 0.1
+
+
+def test_the_experiment_is_the_same_on_any_cluster(spark, small_dir, pretend_cores, set_broadcast_budget):
+    usual = svm.linear_svm_experiment(spark, small_dir).toArrow()
+    pretend_cores(2)
+    set_broadcast_budget(40_000)
+    assert_same_rows(svm.linear_svm_experiment(spark, small_dir), usual, tolerance=1e-12)
+
+
+def test_fitting_ends_only_when_the_objective_has_settled():
+    assert not Descent(0.03, [1, 0.5, 0.4, 0.35, 0.33]).settled
+    assert not Descent(0.03, [1, 0.5, 0.3, 0.4, 0.3]).settled
+    assert Descent(0.03, [1, 0.5, 0.31, 0.305, 0.3]).settled
+
+
+def test_shorter_ngrams_of_a_counted_corpus_fit_as_if_counted_alone(spark, awkward_dir):
+    train = holdout_corpus(spark, awkward_dir).where(IN_TRAIN)
+    filtered = CountedCorpus.of(train.withColumn("terms", ngrams("terms", 1, 3))).up_to(2).fit_svm()
+    alone = fit_linear_svm(train.withColumn("terms", ngrams("terms", 1, 2)))
+    assert_same_rows(filtered.term_weights(), alone.term_weights(), tolerance=0)
 
 
 def test_count_features_beat_the_majority_class_and_are_reported(spark, medium_dir, tmp_path):

@@ -7,6 +7,7 @@ The CSV jobs read the data folder's ``csv_records``, or the files below ``csv_di
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 from claimsift.functions.labels import label_by_score
 from claimsift.operators import corpora
 from claimsift.runtime import materialize, output_folder, spread, together
+from claimsift.sources.csv_lines import read_records
 from claimsift.sources.records import (
+    CROWD_FILE,
     parse_annotations,
+    parse_crowd,
     parse_labeled_text,
     parse_splits,
-    read_records,
+    read_parquet_records,
     rejected,
     require_accepted,
+    with_judged,
 )
 from claimsift.sources.tables import SCHEMAS, load_table, write_table
 from claimsift.sources.weights_file import parse_lines, read_lines, weights_of
@@ -70,12 +75,31 @@ def read_labeled_text(
 
 
 def read_annotations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    strict: bool = False,
+    parquet_dir: str | None = None,
+    kind: Literal["annotations", "crowd"] = "annotations",
+    relation: str | None = None,
 ) -> DataFrame:
-    """Read the annotation uploads, whose blank first header is the row id, into typed columns."""
-    folder, fields = output_folder(spark, out_dir, "read_annotations"), list(SCHEMAS["relation_sentences"])
-    parsed = parse_annotations(uploaded_records(spark, data_dir, "annotations", csv_dir))
-    return _ingest(parsed, fields, folder, strict).select("record_id", "accepted", *fields)
+    """Read the annotation uploads, whose blank first header is the row id, into typed columns.
+
+    Files come from ``csv_dir`` or ``parquet_dir``, and may also be of the ``kind`` "crowd". Such a file judges
+    ``relation``, by default the one in its name.
+    """
+    folders = [path for path in (csv_dir, parquet_dir) if path is not None]
+    if kind not in ("annotations", "crowd") or len(folders) > 1 or (kind == "crowd" and not folders):
+        raise ValueError("Pass the kind annotations with at most one folder, or the kind crowd with exactly one")
+    folder, is_crowd = output_folder(spark, out_dir, "read_annotations"), kind == "crowd"
+    fields = SCHEMAS["crowd_sentences" if is_crowd else "relation_sentences"]
+    if parquet_dir is not None:
+        parsed = read_parquet_records(spark, parquet_dir, CROWD_FILE if is_crowd else fields)
+    else:
+        parsed = (parse_crowd if is_crowd else parse_annotations)(uploaded_records(spark, data_dir, kind, csv_dir))
+    parsed = with_judged(parsed, relation) if is_crowd else parsed
+    return _ingest(parsed, list(fields), folder, strict).select("record_id", "accepted", *fields)
 
 
 def read_splits(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from bisect import bisect_left
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, the same however it was spelled."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob; 0 if the folder does not exist."""
         return len(self._glob(pattern))
@@ -55,10 +61,36 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self.path, name)):
             raise FileExistsError(f"Another writer created {self.path}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry that the caller itself has just made."""
+        self._fs.delete(self._hadoop_path(self.path, name), True)
+
     def _glob(self, pattern: str) -> Any:
         return self._fs.globStatus(self._hadoop_path(self.path, pattern)) or []
 
 
+class Listing(NamedTuple):
+    """How many data files there are, the size of the largest, the path of one, and a hash that changes if any does."""
+
+    files: int
+    largest: int
+    example: str | None
+    fingerprint: int | None
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> Listing:
+    """Sum up the non-empty files at or below a path whose names match a glob, without opening them."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    summary = ("count(*)", "ifnull(max(length), 0)", "min(path)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return Listing(*reader.load(require_path(path), "binaryFile").selectExpr(*summary).first())
+
+
+def require_files(spark: SparkSession, path: str, pattern: str) -> None:
+    """Fail if nothing matches, since a folder of another format would otherwise read as an empty table."""
+    if not list_files(spark, path, pattern).files:
+        raise FileNotFoundError(f"No file with content below {path} matches {pattern}")
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return ``path`` if it is new, empty or nothing but a written table, so that a mistyped path costs no data."""
     folder = Folder(spark, path)
@@ -72,11 +104,21 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        versions = self._folder.names("[0-9]*.json")
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self.latest: Any = self._folder.read_json(versions[-1]) if versions else None
+        # Versions have no gaps, so the last is found by doubling and halving instead of by listing them all.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        self._version = bisect_left(range(1, beyond), True, beyond // 2, key=self._lacks)
+        self.latest: Any = self._folder.read_json(self._name(self._version)) if self._version else None
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"
+
+    def _lacks(self, version: int) -> bool:
+        return not self._folder.has(self._name(version))
 
     def append(self, value: Any) -> None:
         """Make ``value`` the latest version."""
-        self._folder.add_json(f"{self._version + 1:010d}.json", value)
+        self._folder.add_json(self._name(self._version + 1), value)
         self._version, self.latest = self._version + 1, value

@@ -1,8 +1,7 @@
 """Parsing uploaded CSV record by record, so that a bad record is set aside and never harms a good one.
 
 The parsers take raw records with the columns ``file_name``, ``record_no`` (from 1) and ``record``, from a table or
-from :func:`read_records`. They keep every row and add ``accepted`` and the typed fields, which are null in a
-rejected record.
+from files. They keep every row and add ``accepted`` and the typed fields, which are null in a rejected record.
 """
 
 from __future__ import annotations
@@ -13,35 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.csv_fields import csv_fields, is_decimal, is_digits
+from claimsift.functions.labels import RELATION_FLAGS
 from claimsift.operators.lookup import Lookup
-from claimsift.runtime import materialize, require_path
-from claimsift.sources.tables import CSV_READ_OPTIONS, SCHEMAS
+from claimsift.sources.files import require_files
+from claimsift.sources.tables import SCHEMAS, Schema, conform
 
 SPLITS = ("train", "valid", "test")
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The raw records of all ``.csv`` files below a folder, with a unique ``record_id``; blank lines are skipped."""
-    # Against a one-column schema, Spark reports the raw text of every record that has more fields.
-    reader = spark.read.options(**CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw").schema("lone string, raw string")
-    rows = reader.csv(require_path(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
-    requoted = """concat('"', replace(coalesce(lone, ''), '"', '""'), '"')"""
-    numbered = materialize(
-        rows.selectExpr(
-            "_metadata.file_path AS file_name",
-            "monotonically_increasing_id() AS record_id",
-            f"coalesce(raw, {requoted}) AS record",
-        )
-    )
-    starts = Lookup.of(numbered.groupBy("file_name").agg(F.min("record_id").alias("first_id")), "file_name")
-    return starts.join(numbered).selectExpr("record_id", "file_name", "record_id - first_id + 1 AS record_no", "record")
+# The columns of a crowd-scored file that are used. The relation that it judges is not among them.
+CROWD_FILE = {name: kind for name, kind in SCHEMAS["crowd_sentences"].items() if name != "judged"}
 
 
 def _field(position: int | Column) -> Column:
     return F.get("_fields", position)
 
 
-def _bind(records: DataFrame, width: int, valid: Column, values: Mapping[str, Column]) -> DataFrame:
+def _bind(records: DataFrame, width: int | Column, valid: Column, values: Mapping[str, Column]) -> DataFrame:
     accepted = F.coalesce((F.size("_fields") == width) & valid, F.lit(False))
     checked = records.withColumn("_fields", csv_fields("record")).withColumn("accepted", accepted)
     typed = {name: F.when(F.col("accepted"), value) for name, value in values.items()}
@@ -63,6 +48,51 @@ def parse_annotations(records: DataFrame) -> DataFrame:
     return _bind(records.where("record_no != 1"), len(schema), valid, values)
 
 
+def parse_crowd(records: DataFrame) -> DataFrame:
+    """Records of crowd-scored files, bound by name under each file's own header, which may have further columns.
+
+    A score may be empty. A header that lacks one of the columns rejects the whole file.
+    """
+    headers = records.where("record_no = 1").select("file_name", csv_fields(F.lower("record")).alias("names"))
+    places = {f"_{name}_at": F.expr(f"int(nullif(array_position(names, '{name}'), 0)) - 1") for name in CROWD_FILE}
+    layouts = headers.withColumns({**places, "_width": F.size("names")}).drop("names").dropna()
+    body = Lookup.of(layouts, "file_name").join(records.where("record_no != 1"))
+    fields = {name: _field(F.col(f"_{name}_at")) for name in CROWD_FILE}
+    values = {name: fields[name].try_cast(kind) for name, kind in CROWD_FILE.items()}
+    valid = is_digits(fields["sid"], 18) & (fields["crowd"].isNull() | values["crowd"].isNotNull())
+    return _bind(body, F.col("_width"), valid, values).drop(*places, "_width")
+
+
+def with_judged(parsed: DataFrame, relation: str | None = None) -> DataFrame:
+    """Add the ``judged`` relation to crowd rows: the one given, or that in the file's name, or else reject them."""
+    named = F.regexp_substr(F.lower(F.substring_index("file_name", "/", -1)), F.lit("|".join(RELATION_FLAGS)))
+    judged = named if relation is None else F.lit(relation)
+    checked = parsed.withColumns({"judged": judged, "accepted": F.col("accepted") & judged.isNotNull()})
+    return checked.withColumns({name: F.when(F.col("accepted"), F.col(name)) for name in SCHEMAS["crowd_sentences"]})
+
+
+def read_parquet_records(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The rows of all ``.parquet`` files below a path as parsed records, each ``record`` being its row in JSON.
+
+    A row is accepted if it has the first column, its id, and every value converts to the declared type. A column
+    that is missing altogether, or a path without such files, is an error.
+    """
+    require_files(spark, path, "*.parquet")
+    rows = spark.read.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    conform(rows, schema, path)
+    values = {name: F.col(name).try_cast(kind) for name, kind in schema.items()}
+    converted = (F.col(name).isNull() | value.isNotNull() for name, value in values.items())
+    accepted = F.least(F.col(next(iter(schema))).isNotNull(), *converted)
+    return rows.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.row_index") + 1).alias("record_no"),
+        F.to_json(F.struct(*schema)).alias("record"),
+        accepted.alias("accepted"),
+        *(F.when(accepted, value).alias(name) for name, value in values.items()),
+    )
+
+
 def parse_splits(records: DataFrame) -> DataFrame:
     """Records of train, valid and test files, bound to ``sentence`` and ``label`` by each file's own header.
 

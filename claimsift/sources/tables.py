@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from claimsift.operators.corpora import union_corpora
+from claimsift.functions.csv_fields import csv_fields
 from claimsift.runtime import require_path
-from claimsift.sources.files import Folder, replaceable
+from claimsift.sources.csv_lines import read_records
+from claimsift.sources.files import Folder, list_files, replaceable
 
 Schema = Mapping[str, str]
 Format = Literal["parquet", "csv"]
@@ -71,6 +74,7 @@ SCHEMAS: dict[str, Schema] = {
         "term": "string",
         "weights": "array<float>",
     },
+    "tagger_weights": {"tensor": "string", "row_no": "int", "term": "string", "weights": "array<float>"},
 }
 
 # Spark reads the null marker and unquoted empty fields as null. Moving the marker off the empty string lets a
@@ -103,13 +107,44 @@ def conform(rows: DataFrame, schema: Schema, origin: str) -> DataFrame:
     return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
-def _read_csv(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """Read CSV files with equal headers as text columns. A blank first header names the row id."""
-    reader = spark.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST")
-    names = reader.csv(path).columns
+def partition_value(name: str, file: str, table: str) -> Column:
+    """The value in a folder ``name=value`` between the folder ``table`` and the URI in the column ``file``, or null."""
+    below = F.substring_index(_unescaped(F.col(file)), f"/{table.rstrip('/').rpartition('/')[2]}/", -1)
+    value = F.get(F.regexp_extract_all(below, F.lit(f"(?i)(?:^|/){name}=([^/]*)/")), 0)
+    return _unescaped(F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _read_large_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    records = read_records(spark, path, "*")
+    headers = records.where("record_no = 1").select(csv_fields(F.lower("record"))).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"A CSV header does not conform to the others below {path}")
+    width = len(headers[0][0])
+    options = {"escape": '"', "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
+    fields = F.from_csv("record", ddl(dict.fromkeys(names[:width], "string")), options)
+    rows = records.where("record_no > 1 AND trim(record) != ''").withColumn("fields", fields)
+    return rows.select("fields.*", *(partition_value(name, "file_name", path).alias(name) for name in names[width:]))
+
+
+def read_csv(spark: SparkSession, path: str, id_column: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """Read or ``stream`` CSV files with equal headers as text columns. A blank first header names the row id.
+
+    Spark's own reader cannot split a file whose fields may hold line breaks, so it gets only those files that would
+    be one task anyway.
+    """
+    options = {**CSV_READ_OPTIONS, "header": True, "mode": "FAILFAST"}
+    names = spark.read.options(**options).csv(path).columns
     blank_id = names[:1] == ["_c0"]
-    header = [_NULL_MARKER, *names[1:]] if blank_id else names
-    rows = reader.schema(ddl(dict.fromkeys(header, "string"))).csv(path, enforceSchema=False)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if stream is None and list_files(spark, path).largest > split_bytes:
+        rows = _read_large_csv(spark, path, names)
+    else:
+        header = dict.fromkeys([_NULL_MARKER, *names[1:]] if blank_id else names, "string")
+        rows = (stream or spark.read).options(**options).schema(ddl(header)).csv(path, enforceSchema=False)
     return rows.toDF(id_column, *names[1:]) if blank_id and id_column not in names else rows
 
 
@@ -117,7 +152,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema, file_format: Form
     """Read a file or folder with a declared schema, binding columns by name. A path ending in ``.csv`` is CSV."""
     path = require_path(path)
     is_csv = file_format == "csv" if file_format else path.rstrip("/").endswith(".csv")
-    rows = _read_csv(spark, path, next(iter(schema))) if is_csv else spark.read.parquet(path)
+    rows = read_csv(spark, path, next(iter(schema))) if is_csv else spark.read.parquet(path)
     return conform(rows, schema, path)
 
 
@@ -133,13 +168,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(spark, data_dir, name), SCHEMAS[name])
 
 
-def read_crowd_files(spark: SparkSession, paths: Mapping[str, str], file_format: Format | None = None) -> DataFrame:
-    """Stack crowd-scored files, one path per relation, into the shape of ``crowd_sentences``."""
-    schema = {name: kind for name, kind in SCHEMAS["crowd_sentences"].items() if name != "judged"}
-    files = {relation: read_table(spark, path, schema, file_format) for relation, path in paths.items()}
-    return union_corpora(files, "judged").select(*SCHEMAS["crowd_sentences"])
-
-
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 

@@ -4,13 +4,17 @@ import csv
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimsift.functions.csv_fields import csv_fields
 from claimsift.models.count_model import load_count_model, to_weights
 from claimsift.plans import datasets, ingest, sentiment, sequences
-from claimsift.sources.records import parse_annotations, parse_splits, read_records
-from claimsift.sources.tables import SCHEMAS, load_table, read_crowd_files, read_table, write_csv
+from claimsift.sources import csv_lines
+from claimsift.sources.csv_lines import read_records
+from claimsift.sources.records import parse_annotations, parse_splits
+from claimsift.sources.tables import SCHEMAS, load_table, read_table, write_csv
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, evaluate, random_texts, rows_of
 
@@ -84,10 +88,81 @@ def test_annotation_file_with_a_blank_first_header(spark, tmp_path):
     assert rows_of(parse_annotations(read_records(spark, folder)).select(*SCHEMAS["relation_sentences"])) == expected
 
 
+def plain_records(content: str) -> list[str]:
+    """Join lines while a strict CSV reader is inside quotes; a line whose quotes never close soundly stands alone."""
+    lines, records, first = content.removesuffix("\n").split("\n"), [], 0
+    while first < len(lines):
+        reader = csv.reader((f"{line}\n" for line in lines[first:]), strict=True)
+        try:
+            next(reader)
+            count = reader.line_num
+        except csv.Error:
+            count = 1
+        records.append("\n".join(lines[first : first + count]).removesuffix("\r"))
+        first += count
+    return records
+
+
+def test_large_files_are_read_by_many_tasks_like_one_strict_reader(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    monkeypatch.setattr(csv_lines, "PAGE_LINES", 3)
+    pieces = [['"', '"', ",", "a", "é", "\n", "\r\n"], ['","', '",a', "a", "\n", "\n", "\n"], ['"\n', '"\n', "b\n"]]
+    files = {f"{number}.csv": "".join(random_texts(some, 500)) + "x" for number, some in enumerate(pieces)}
+    folder = write_files(tmp_path, files)
+    records = read_records(spark, folder).orderBy("file_name", "record_no").collect()
+    expected = [(name, *numbered) for name, text in files.items() for numbered in enumerate(plain_records(text), 1)]
+    assert [(Path(row.file_name).name, row.record_no, row.record) for row in records] == expected
+    assert len({row.record_id for row in records}) == len(records)
+    assert len({row.record_id >> 33 for row in records if row.file_name.endswith("0.csv")}) > 1
+
+
+def test_a_blank_line_and_a_cut_off_record_harm_no_other(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": 'a,x\n\nlone\n"cut off,x\nb,y\n"c, d",z\n'})
+    parsed = ingest.read_labeled_text(spark, folder, str(tmp_path / "out"), csv_dir=folder)
+    assert rows_of(parsed.where("accepted").select("text")) == [("a",), ("b",), ("c, d",)]
+    quarantined = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("file_name")
+    assert rows_of(quarantined) == [(2, ""), (3, "lone"), (4, '"cut off,x')]
+    with pytest.raises(ValueError, match="Record 2 of"):
+        ingest.read_labeled_text(spark, folder, csv_dir=folder, strict=True)
+
+
+def test_a_large_partitioned_table_reads_like_a_small_one(spark, tmp_path, configure):
+    rows = [(number, text, ["a b+%", None][number % 2]) for number, text in enumerate([*ODD_TEXTS, "x\r\n", '"'])]
+    written = write_csv(spark.createDataFrame(rows, "id long, text string, part string"), str(tmp_path), ["part"])
+    expected = written.toArrow()
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    assert_same_rows(read_table(spark, str(tmp_path), dict(written.dtypes), "csv"), expected)
+
+
 def test_crowd_files_are_stacked_by_relation(spark, tmp_path):
-    write_files(tmp_path, {"c.csv": "SID,relation,crowd,sentence\n1,x,-0.5,a\n", "t.csv": "sentence,crowd,SID\nb,,1\n"})
-    crowd = read_crowd_files(spark, {"cause": str(tmp_path / "c.csv"), "treat": str(tmp_path / "t.csv")})
-    assert rows_of(crowd) == [(1, "cause", -0.5, "a"), (1, "treat", None, "b")]
+    files = {
+        "truth_cause.csv": "SID,relation,crowd,sentence\n1,x,-0.5,a\n2,x,much,b\n",
+        "more/Treat.csv": "sentence,crowd,SID\nb,,1\n",
+        "treat_too.csv": "sentence,SID\nc,3\n",
+        "unnamed.csv": "sentence,crowd,SID\nd,1,4\n",
+    }
+    folder, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    crowd = ingest.read_annotations(spark, folder, out, csv_dir=folder, kind="crowd").where("accepted")
+    assert rows_of(crowd.drop("record_id", "accepted")) == [(1, "cause", -0.5, "a"), (1, "treat", None, "b")]
+    quarantined = spark.read.parquet(f"{out}/quarantine").drop("file_name")
+    assert rows_of(quarantined) == [(2, "c,3"), (2, "d,1,4"), (3, "2,x,much,b")]
+
+
+def test_parquet_files_are_typed_and_quarantined(spark, awkward_dir, tmp_path):
+    path = f"{awkward_dir}/relation_sentences.parquet"
+    annotated = ingest.read_annotations(spark, awkward_dir, parquet_dir=path, strict=True)
+    assert_same_rows(annotated.drop("record_id", "accepted"), load_table(spark, awkward_dir, "relation_sentences"))
+
+    path, out = str(tmp_path / "scores.parquet"), str(tmp_path / "out")
+    pq.write_table(pa.table({"SID": [1, None, 3], "crowd": ["0.5", "1", "much"], "sentence": list("abc")}), path)
+    crowd = ingest.read_annotations(spark, awkward_dir, out, parquet_dir=path, kind="crowd", relation="treat")
+    assert rows_of(crowd.where("accepted").drop("record_id", "accepted")) == [(1, "treat", 0.5, "a")]
+    assert rows_of(spark.read.parquet(f"{out}/quarantine").select("record_no")) == [(2,), (3,)]
+
+
+def test_a_folder_of_another_format_is_an_error(spark, awkward_dir):
+    with pytest.raises(FileNotFoundError, match="matches"):
+        ingest.read_annotations(spark, awkward_dir, csv_dir=awkward_dir)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

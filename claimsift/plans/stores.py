@@ -13,9 +13,10 @@ from claimsift.models.count_model import fit_count_model, save_count_model
 from claimsift.models.tensors import TERMS, load_tensors, save_tensors
 from claimsift.operators.corpora import for_each
 from claimsift.operators.features import document_frequencies, with_overall_frequency
+from claimsift.operators.lookup import Lookup
 from claimsift.operators.splits import split_stratified
 from claimsift.plans.inputs import coded_sentences, named_sentences
-from claimsift.runtime import collect_bounded, output_folder, spread
+from claimsift.runtime import collect_bounded, materialize, output_folder, spread
 from claimsift.sources import tables
 from claimsift.sources.keyed_store import KeyedStore, add_up, keep_latest
 from claimsift.sources.tables import SCHEMAS, load_table
@@ -87,12 +88,20 @@ def merge_document_frequencies(
 ) -> DataFrame:
     """Add batches of labeled reviews to stored word counts per label, without recounting the earlier batches.
 
-    Run again on the same reviews with the same folder, it adds only the batches that are still missing.
+    A batch is known by the ids of its reviews. Run again with the same folder, on a grown table or on another one,
+    the job adds exactly the reviews that it has not counted yet.
     """
     folder = output_folder(spark, out_dir, "merge_document_frequencies")
-    # Batch numbers mean something else under another cut, so each cut has a store of its own.
-    counts = open_frequencies(spark, f"{folder}/counts-in-{batches}-batches")
+    counts = open_frequencies(spark, f"{folder}/counts")
     reviews = load_table(spark, data_dir, "reviews").where("label IS NOT NULL")
-    for batch_id, batch in enumerate(_batches(reviews, batches, "review_id")):
-        counts.upsert(document_frequencies(spread(batch, "review_id"), tokenize("text")), batch_id)
+    if counts.next_batch_id:
+        # The ids of a batch are written before its counts, and mean nothing until the store has applied those.
+        counted = spark.read.parquet(f"{folder}/ids").where(F.col("batch") < counts.next_batch_id)
+        new_ids = Lookup.of(reviews.select("review_id").join(counted, "review_id", "left_anti"), "review_id")
+        if not new_ids.rows:
+            return with_overall_frequency(counts.read())
+        reviews = materialize(new_ids.join(reviews, "inner"))
+    for batch in _batches(reviews, batches, "review_id"):
+        tables.write_table(batch.select("review_id"), f"{folder}/ids/batch={counts.next_batch_id}")
+        counts.upsert(document_frequencies(spread(batch, "review_id"), tokenize("text")), counts.next_batch_id)
     return with_overall_frequency(counts.read())

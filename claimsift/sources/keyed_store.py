@@ -33,11 +33,15 @@ class KeyedStore:
     So each row is rewritten a logarithmic number of times instead of once per batch, and a read merges a
     logarithmic number of parts. A part counts only once the journal names it: a load that stopped leaves the table
     as it was, and a batch that is applied again is skipped. One writer at a time.
+
+    A part that this very object wrote is deleted once it has been merged into another, so the result of :meth:`read`
+    is to be used before the next :meth:`upsert`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, merge: Merge):
         self._spark, self._path, self._schema, self._merge = spark, require_path(path), schema, merge
         self._journal = Journal(spark, f"{self._path}/journal")
+        self._written: set[str] = set()
 
     @property
     def _state(self) -> dict:
@@ -47,6 +51,11 @@ class KeyedStore:
         """Whether this batch is part of the table."""
         return any(first <= batch_id <= last for first, last in self._state["applied"])
 
+    @property
+    def next_batch_id(self) -> int:
+        """The id after the highest that has been applied."""
+        return max((last + 1 for _, last in self._state["applied"]), default=0)
+
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch into the table, unless one with this id is in it already.
 
@@ -63,6 +72,10 @@ class KeyedStore:
         self._merge(rows.unionByName(self._read(absorbed)) if absorbed else rows).write.parquet(f"{self._path}/{name}")
         applied = _join_ranges(self._state["applied"] + ([] if batch_id is None else [[batch_id, batch_id]]))
         self._journal.append({"parts": [*parts, {"name": name, "batches": batches}], "applied": applied})
+        superseded = self._written & {part["name"] for part in absorbed}
+        self._written = self._written - superseded | {name}
+        for own in superseded:
+            Folder(self._spark, self._path).remove(own)
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. ``only`` selects keys before the parts are merged, which saves merging the others."""
@@ -71,7 +84,7 @@ class KeyedStore:
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema)
 
     def stale_parts(self) -> list[str]:
-        """Folders that the table no longer uses. They are left in place, since earlier readers may still need them."""
+        """Folders of earlier runs that the table no longer uses. They stay, since their readers may need them."""
         live = {part["name"] for part in self._state["parts"]}
         return [f"{self._path}/{name}" for name in Folder(self._spark, self._path).names("part-*") if name not in live]
 

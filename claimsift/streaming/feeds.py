@@ -11,36 +11,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.runtime import materialize
-from claimsift.sources.files import Folder
-from claimsift.sources.tables import SCHEMAS, Schema, ddl, read_table, table_path, write_table
+from claimsift.sources.files import Folder, Listing, list_files
+from claimsift.sources.tables import (
+    SCHEMAS,
+    Schema,
+    conform,
+    ddl,
+    partition_value,
+    read_csv,
+    read_table,
+    table_path,
+    write_table,
+)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _STAGED = "_staged.json"
+# By default Spark skips a new file whose modification time is a week before the newest that it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def _with_folder_values(rows: DataFrame, folder: str, schema: Schema) -> DataFrame:
+    """Fill the columns that a file lacks from the ``name=value`` folders above it."""
+    stated = {name: partition_value(name, "_metadata.file_path", folder).cast(kind) for name, kind in schema.items()}
+    return rows.select(*(F.coalesce(name, value).alias(name) for name, value in stated.items()))
 
 
 def follow(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there later, with a declared schema."""
+    """Stream the Parquet files that are anywhere below a folder or arrive there later, with a declared schema."""
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _with_folder_values(reader.options(**_ANY_AGE).parquet(folder, recursiveFileLookup=True), folder, schema)
+
+
+def _follow_table(spark: SparkSession, path: str, schema: Schema, listing: Listing, batches: int) -> DataFrame:
+    files_per_batch = max(math.ceil(listing.files / batches), 1)
+    if path.endswith(".csv"):
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
+        return conform(read_csv(spark, path, next(iter(schema)), reader), schema, path)
+    if listing.files:
+        in_files = {name: kind for name, kind in schema.items() if f"/{name}=" not in listing.example.lower()}
+        conform(spark.read.parquet(path, recursiveFileLookup=True), in_files, path)
+    return follow(spark, path, schema, files_per_batch)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, staging: str, batches: int = 3) -> DataFrame:
     """Stream a table of the data folder in about ``batches`` batches.
 
-    A table of several Parquet files is followed where it is. Any other is first dealt out into that many deliveries
-    under ``staging``, once, so that a restarted stream finds the same files.
+    A folder is followed where it is, however many files it has and however they are partitioned. Only a table that
+    is a lone file, to which nothing can be added, is dealt out into deliveries under ``staging``; it is an error if
+    that file has changed when the stream is restarted.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch")
     path, schema, staged = table_path(spark, data_dir, name), SCHEMAS[name], Folder(spark, staging)
-    rows = read_table(spark, path, schema)
+    listing = list_files(spark, path)
     if not staged.has(_STAGED):
-        if (files := Folder(spark, path).count("*.parquet")) > 1:
-            return follow(spark, path, schema, math.ceil(files / batches))
+        if not Folder(spark, path).is_file():
+            return _follow_table(spark, path, schema, listing, batches)
+        rows = read_table(spark, path, schema)
         write_table(rows.withColumn("delivery", F.monotonically_increasing_id() % batches), staging, ["delivery"])
-        staged.add_json(_STAGED, {"table": path})
-    return follow(spark, staging, schema, max(math.ceil(staged.count("*/*.parquet") / batches), 1))
+        staged.add_json(_STAGED, listing.fingerprint)
+    if staged.read_json(_STAGED) != listing.fingerprint:
+        raise ValueError(f"{path} has changed since the stream began; deliver new rows as further files in a folder")
+    reader = spark.readStream.option("maxFilesPerTrigger", max(math.ceil(staged.count("*/*.parquet") / batches), 1))
+    return reader.schema(ddl(schema)).parquet(staging, recursiveFileLookup=True)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.scores import ratio
 from claimsift.functions.text import tokenize
+from claimsift.models.classifier import Preparation, SentenceClassifier
 from claimsift.models.count_model import from_frequencies, save_count_model, to_weights
-from claimsift.models.linear import LinearModel
 from claimsift.models.naive_bayes import fit_multinomial_bayes
 from claimsift.models.parameters import EMBEDDING
 from claimsift.operators.features import document_frequencies
@@ -29,13 +29,13 @@ from claimsift.plans.inputs import (
     named_sentences,
     newest_sentences,
     with_network_tokens,
-    with_word_terms,
 )
 from claimsift.plans.stores import open_frequencies, open_history
 from claimsift.runtime import output_folder, spread, together
+from claimsift.sources.files import Folder, list_files
 from claimsift.sources.keyed_store import KeyedStore, add_up, keep_latest
 from claimsift.sources.model_store import has_model
-from claimsift.sources.tables import load_table
+from claimsift.sources.tables import load_table, table_path, write_table
 from claimsift.streaming.feeds import catch_up, first_arrivals, table_stream
 
 __all__ = [
@@ -46,21 +46,31 @@ __all__ = [
     "stream_daily_unknown_words",
 ]
 
+# A batch's ids are covered by about 2 to this power of ranges.
+_ID_RANGE_BITS = 4
+
 
 def _utc_day(timestamp: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))").alias("day")
 
 
-def track_predictions(feed: DataFrame, model: LinearModel, normalizer: Normalizer, folder: str) -> DataFrame:
+def _near_ids(batch: DataFrame) -> Column:
+    """A few ranges of ``id`` that hold all of a batch's, so that a late id does not widen the range of the others."""
+    low, high = batch.selectExpr("ifnull(min(id), 0)", "ifnull(max(id), 0)").first()
+    stretch = F.shiftright("id", max((high - low).bit_length() - _ID_RANGE_BITS, 0))
+    ranges = batch.groupBy(stretch).agg(F.min("id"), F.max("id")).collect()
+    return F.expr(" OR ".join(["false", *(f"id BETWEEN {first}L AND {last}L" for _, first, last in ranges)]))
+
+
+def track_predictions(feed: DataFrame, classifier: SentenceClassifier, folder: str) -> DataFrame:
     """Keep the prediction for the newest version of every sentence of a feed."""
     schema = {"sentence_id": "bigint", "received_at": "timestamp", "predicted": "string", "score": "double"}
     newest = keep_latest(["sentence_id"], "received_at")
     predictions = KeyedStore(feed.sparkSession, f"{folder}/predictions", schema, newest)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        docs = with_word_terms(newest_sentences(batch, "received_at", "sentence"), normalizer)
-        predictions.upsert(model.transform(docs), batch_id)
+        predictions.upsert(classifier.transform(newest_sentences(batch, "received_at", "sentence")), batch_id)
 
     catch_up(feed.select("sentence_id", "received_at", "sentence"), f"{folder}/checkpoint", classify)
     return predictions.read()
@@ -78,12 +88,15 @@ def track_word_counts(reviews: DataFrame, folder: str) -> DataFrame:
 
 
 def track_daily_accuracy(outputs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Keep each model's accuracy per UTC day, from a stream of scores and a table of ``id`` and true ``label``."""
+    """Keep each model's accuracy per UTC day, from a stream of scores and a table of ``id`` and true ``label``.
+
+    A batch asks only for the labels in its own ranges of ids, so a table stored in id order is mostly skipped.
+    """
     schema = {"model": "string", "day": "date", "sentences": "bigint", "correct": "bigint"}
     days = KeyedStore(outputs.sparkSession, f"{folder}/days", schema, add_up(["model", "day"]))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        judged = attach_annotations(batch, labels)
+        judged = attach_annotations(batch, labels.where(_near_ids(batch)))
         days.upsert(judged.selectExpr("model", "day", "1 AS sentences", "int(label = predicted) AS correct"), batch_id)
 
     usable = predict_from_scores(outputs).where("predicted IS NOT NULL")
@@ -150,18 +163,18 @@ def stream_classify_sentences(
     """Label the sentence feed as it arrives with multinomial naive Bayes, fitted and saved on the first run."""
     folder = output_folder(spark, out_dir, "stream_classify_sentences")
 
-    def stored_model() -> LinearModel:
+    def stored_model() -> SentenceClassifier:
         if not has_model(spark, f"{folder}/model"):
-            fit_multinomial_bayes(holdout_corpus(spark, data_dir).where(IN_TRAIN)).save(f"{folder}/model")
-        return LinearModel.load(spark, f"{folder}/model")
+            model = fit_multinomial_bayes(holdout_corpus(spark, data_dir).where(IN_TRAIN))
+            SentenceClassifier(model, Preparation(load_normalizer(spark, data_dir))).save(f"{folder}/model")
+        return SentenceClassifier.load(spark, f"{folder}/model")
 
-    feed, model, normalizer = together(
+    feed, classifier = together(
         spark,
         lambda: table_stream(spark, data_dir, "incoming_sentences", f"{folder}/deliveries", batches),
         stored_model,
-        lambda: load_normalizer(spark, data_dir),
     )
-    return track_predictions(feed, model, normalizer, folder)
+    return track_predictions(feed, classifier, folder)
 
 
 def stream_count_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
@@ -178,8 +191,21 @@ def stream_daily_accuracy(
 ) -> DataFrame:
     """Track each model's daily accuracy as its held-out scores stream in."""
     folder = output_folder(spark, out_dir, "stream_daily_accuracy")
-    outputs = table_stream(spark, data_dir, "heldout_outputs", f"{folder}/deliveries", batches)
-    return track_daily_accuracy(outputs, named_sentences(spark, data_dir).drop("sentence"), folder)
+
+    def labels_by_id() -> DataFrame:
+        """The labels in id order, stored once for each state of the annotation files."""
+        state = list_files(spark, table_path(spark, data_dir, "relation_sentences")).fingerprint
+        stored = Folder(spark, f"{folder}/labels")
+        if not stored.has(f"_{state}.json"):
+            labels = named_sentences(spark, data_dir).drop("sentence")
+            write_table(labels.repartitionByRange("id").sortWithinPartitions("id"), stored.path)
+            stored.add_json(f"_{state}.json", state)
+        return spark.read.schema("id bigint, label string").parquet(stored.path)
+
+    outputs, labels = together(
+        spark, lambda: table_stream(spark, data_dir, "heldout_outputs", f"{folder}/deliveries", batches), labels_by_id
+    )
+    return track_daily_accuracy(outputs, labels, folder)
 
 
 def stream_best_checkpoint(

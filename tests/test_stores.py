@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimsift.plans import stores
@@ -57,6 +58,41 @@ def test_reruns_and_other_cuts_give_the_same_table(spark, awkward_dir, tmp_path,
         assert_same_rows(job(spark, awkward_dir, str(tmp_path), batches), at_once)
 
 
+def test_new_reviews_are_added_once_even_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    reviews, out = pq.read_table(f"{awkward_dir}/reviews.parquet"), str(tmp_path / "out")
+
+    def deliver(rows):
+        pq.write_table(rows, tmp_path / "reviews.parquet")
+        return stores.merge_document_frequencies(spark, str(tmp_path), out)
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver(reviews[:25])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedStore, "upsert", stop)
+        deliver(reviews[25:])
+    deliver(reviews[25:50])
+    deliver(reviews[25:50])
+    assert_same_rows(deliver(reviews), stores.merge_document_frequencies(spark, awkward_dir))
+
+
+def test_a_writer_reclaims_its_own_parts_only(spark, tmp_path):
+    batch = spark.range(1).selectExpr("'tea' AS word", "1 AS n")
+    open_counts(spark, tmp_path).upsert(batch, 0)
+    store = open_counts(spark, tmp_path)
+    for batch_id in (1, 2, 3):
+        store.upsert(batch, batch_id)
+    assert rows_of(store.read()) == [("tea", 4)]
+    assert (len(list(tmp_path.glob("part-*"))), len(store.stale_parts())) == (2, 1)
+
+
+def test_the_latest_version_is_found_in_a_journal_of_any_length(spark, tmp_path):
+    for version in range(10):
+        Journal(spark, str(tmp_path)).append(version)
+        assert Journal(spark, str(tmp_path)).latest == version
+
+
 def test_an_empty_path_is_rejected(spark, awkward_dir):
     with pytest.raises(ValueError, match="must not be empty"):
         stores.history_store(spark, awkward_dir, "")

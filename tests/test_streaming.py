@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or doubling anything."""
 
+import os
 import shutil
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsift.sources.keyed_store import KeyedStore
-from claimsift.sources.tables import SCHEMAS, ddl
+from claimsift.sources.tables import SCHEMAS, ddl, load_table, write_csv, write_table
 from claimsift.streaming import jobs, jobs_sql
-from claimsift.streaming.feeds import follow
+from claimsift.streaming.feeds import follow, table_stream
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -66,3 +67,48 @@ def test_a_table_of_many_files_is_followed_in_place(spark, awkward_dir, tmp_path
     pq.write_table(outputs, table / "2.parquet")
     assert_same_rows(jobs.stream_daily_accuracy(spark, str(tmp_path), str(tmp_path / "out")), expected)
     assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]"))) == 3 and not (tmp_path / "out/deliveries").exists()
+
+
+@pytest.mark.parametrize("layout", ["{}.parquet", "day={}/part.parquet"])
+@pytest.mark.parametrize(
+    ("job", "name", "sql"),
+    [
+        (jobs.stream_classify_sentences, "incoming_sentences", jobs_sql.FEED_PREDICTIONS),
+        (jobs.stream_count_model, "reviews", jobs_sql.COUNT_MODEL),
+        (jobs.stream_daily_accuracy, "heldout_outputs", jobs_sql.DAILY_ACCURACY),
+        (jobs.stream_best_checkpoint, "training_log", jobs_sql.RUN_PROGRESS),
+        (jobs.stream_daily_unknown_words, "incoming_sentences", jobs_sql.DAILY_UNKNOWN_WORDS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_folder_that_starts_with_one_file_is_followed(spark, awkward_dir, tmp_path, job, name, sql, layout):
+    data, out = tmp_path / "data", tmp_path / "out"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+    for number, delivery in enumerate([rows[:25], rows[25:]]):
+        file = data / f"{name}.parquet" / layout.format(number)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(delivery, file)
+        # The later file is dated a year before the first, as a restored one may be.
+        os.utime(file, (0, file.stat().st_mtime - number * 365 * 86400))
+        result = job(spark, str(data), str(out))
+    assert_same_rows(result, run_sql(awkward_dir, sql))
+    assert not (out / "deliveries").exists()
+
+
+@pytest.mark.parametrize(("write", "suffix"), [(write_table, "parquet"), (write_csv, "csv")])
+def test_a_column_is_taken_from_the_partition_folders(spark, awkward_dir, tmp_path, write, suffix):
+    reviews = load_table(spark, awkward_dir, "reviews").where("label IS DISTINCT FROM ''").coalesce(1)
+    write(reviews, f"{tmp_path}/partitioned/reviews.{suffix}", ["label"])
+    write_table(reviews, f"{tmp_path}/plain/reviews.parquet")
+    streamed = jobs.stream_count_model(spark, f"{tmp_path}/partitioned", batches=1)
+    assert_same_rows(streamed, run_sql(f"{tmp_path}/plain", jobs_sql.COUNT_MODEL))
+
+
+def test_a_lone_file_that_has_changed_is_an_error(spark, awkward_dir, tmp_path):
+    reviews = pq.read_table(f"{awkward_dir}/reviews.parquet")
+    pq.write_table(reviews[:25], tmp_path / "reviews.parquet")
+    table_stream(spark, str(tmp_path), "reviews", f"{tmp_path}/staging")
+    pq.write_table(reviews, tmp_path / "reviews.parquet")
+    with pytest.raises(ValueError, match="has changed since"):
+        table_stream(spark, str(tmp_path), "reviews", f"{tmp_path}/staging")

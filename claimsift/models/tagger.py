@@ -1,87 +1,139 @@
-"""A neural part-of-speech tagger that reads each token in a window of its neighbors.
+"""Neural part-of-speech taggers: one that is trained here, and a pretrained recurrent one that is only applied.
 
-The window approach follows Collobert et al., 2011, "Natural Language Processing (Almost) from Scratch". Endings and
-capitalization are inputs of their own, so the tagger also has an answer for words that it has never seen.
+The trained one reads each token in a window of its neighbors (Collobert et al., 2011, "Natural Language Processing
+(Almost) from Scratch"). In both, spelling is an input of its own, so they have an answer for words never seen.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsift.functions.labels import encode_labels
 from claimsift.functions.scores import best_class
-from claimsift.functions.text import is_word
-from claimsift.models.architectures import Pooled
-from claimsift.models.network import Network
+from claimsift.models.architectures import Pooled, Recurrent
+from claimsift.models.examples import Examples, split_by_tokens
+from claimsift.models.network import MAX_BATCH_TOKENS, Network, log_softmax
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
-from claimsift.operators.corpora import class_sizes
+from claimsift.models.parameters import EMBEDDING, Layers, VectorSource
+from claimsift.models.tensors import tensor_shapes
+from claimsift.operators.corpora import MAX_CLASSES, class_sizes, filter_classes
 from claimsift.operators.features import other_columns
-from claimsift.operators.normalize import Normalizer
-from claimsift.operators.splits import split_holdout
+from claimsift.operators.tagging import UNKNOWN_TAG
 from claimsift.operators.vocabulary import encode_tokens, ranked_vocabulary, term_index
-from claimsift.runtime import materialize, spread
+from claimsift.runtime import collect_bounded, materialize
 
-# The universal part-of-speech tags. A tagger knows these and any others that its training sentences use.
-UNIVERSAL_TAGS = "ADJ ADP ADV AUX CCONJ DET INTJ NOUN NUM PART PRON PROPN PUNCT SCONJ SYM VERB X".split()
-TAGGER = Recipe(Pooled(width=32, hidden=64), epochs=8, learning_rate=0.01)
+TAGGER = Recipe(Pooled(width=32, hidden=64), epochs=8, learning_rate=0.02, batch_size=128)
 
 # What the network reads of a token (w), its predecessor (p) and its successor (n); a digit is an ending's length.
 _CLUES = {
-    "w": "lower(word.own)",
-    "w2": "lower(right(word.own, 2))",
-    "w3": "lower(right(word.own, 3))",
-    "shape": r"""CASE WHEN word.own RLIKE r'\p{N}' THEN 'number' WHEN place = 0 THEN 'first'
-                      WHEN word.own != lower(word.own) THEN 'capital' END""",
-    "p": "lower(word.before)",
-    "p2": "lower(right(word.before, 2))",
-    "n": "lower(word.after)",
-    "n2": "lower(right(word.after, 2))",
+    "w": "lower(token)",
+    **{f"w{length}": f"lower(right(token, {length}))" for length in (1, 2, 3, 4)},
+    "shape": r"""CASE WHEN token RLIKE r'\p{N}' THEN 'number' WHEN token = lower(token) THEN 'lower'
+                      WHEN token = upper(token) THEN 'upper' WHEN place = 0 THEN 'first' ELSE 'capital' END""",
+    "p": "lower(before)",
+    "p2": "lower(right(before, 2))",
+    "n": "lower(after)",
+    "n2": "lower(right(after, 2))",
 }
+# The tensors of the pretrained tagger whose rows add up to a token's input, and the term under which each has it.
+_SPELLINGS = {"word": "lower(token)", "ending": "right(lower(token), 3)", "initial": "left(token, 1)"}
 
 
 def _windows(docs: DataFrame, tokens: str) -> DataFrame:
-    """Replace the list ``tokens`` by rows of ``position`` from 1, ``token`` and the ``clues`` to its tag."""
+    """Replace a list of structs with a ``token`` by rows of their fields and the ``clues`` to the token's tag."""
     carried = other_columns(docs, tokens)
     neighbors = F.arrays_zip(
-        F.col(tokens).alias("own"),
-        F.slice(F.array_prepend(tokens, ""), 1, F.size(tokens)).alias("before"),
-        F.slice(tokens, 2, F.size(tokens)).alias("after"),
+        F.col(tokens).alias("entry"),
+        F.slice(F.array_prepend(f"{tokens}.token", ""), 1, F.size(tokens)).alias("before"),
+        F.slice(f"{tokens}.token", 2, F.size(tokens)).alias("after"),
     )
     clues = F.array(*(F.expr(f"concat_ws('=', '{name}', {clue})") for name, clue in _CLUES.items()))
     rows = docs.select(*carried, F.posexplode(neighbors).alias("place", "word"))
-    return rows.select(*carried, F.expr("place + 1 AS position"), F.expr("word.own AS token"), clues.alias("clues"))
-
-
-def train_tagger(tagged: DataFrame, normalizer: Normalizer, path: str, recipe: Recipe = TAGGER) -> TrainingRun:
-    """Train on hand-tagged sentences, normalized like the text to be tagged so that the contexts look alike."""
-    sentences = spread(split_holdout(tagged, "tagged_id", recipe.seed, test=0.1), "tagged_id")
-    words = sentences.withColumn("tokens", F.filter("tokens", lambda entry: is_word(entry["token"])))
-    kept = F.expr("filter(arrays_zip(lemmas, tokens), entry -> entry.lemmas IS NOT NULL)")
-    normalized = (
-        normalizer.rewrite(words, "tokens.token", "lemmas")
-        .withColumn("kept", kept)
-        .selectExpr("tagged_id", "split = 'train' AS learn", "kept.lemmas AS tokens", "kept.tokens.tag AS tags")
-    )
-    tokens = materialize(
-        _windows(normalized, "tokens")
-        .selectExpr("struct(tagged_id, position) AS id", "learn", "clues", "tags[position - 1] AS tag")
-        .where("tag IS NOT NULL")
-    )
+    rows = rows.select(*carried, "word.entry.*", "place", "word.before", "word.after")
+    return rows.withColumn("clues", clues).drop("place", "before", "after")
+
 
-    tags = sorted({*class_sizes(tokens, "tag"), *UNIVERSAL_TAGS})
+def train_tagger(sentences: DataFrame, path: str, recipe: Recipe = TAGGER) -> TrainingRun:
+    """Train on the sentences flagged ``learn`` and validate on the others. A token without a tag is only context.
+
+    The sentences have a ``tagged_id`` and ``tokens``, a list of ``position``, ``token`` and ``tag``.
+    """
+    windows = _windows(sentences, "tokens").where("tag IS NOT NULL")
+    tokens = materialize(windows.selectExpr("struct(tagged_id, position) AS id", "learn", "clues", "tag"))
+    tags = list(class_sizes(tokens.where("learn"), "tag")) or [UNKNOWN_TAG]
     vocabulary = term_index(ranked_vocabulary(tokens.where("learn"), "clues", min_count=2))
-    start, run = untrained_network(recipe, vocabulary, tags), TrainingRun(tagged.sparkSession, path)
-    examples = encode_tokens(tokens, "clues", vocabulary, "term_ids").withColumn("label", encode_labels("tag", tags))
+    encoded = encode_tokens(filter_classes(tokens, tags, "tag"), "clues", vocabulary, "term_ids")
+    examples = materialize(encoded.select("id", "learn", "term_ids", encode_labels("tag", tags).alias("label")))
+
+    # A network needs two outputs, so a lone tag gets both.
+    start = untrained_network(recipe, vocabulary, tags if len(tags) > 1 else tags * 2)
+    run = TrainingRun(sentences.sparkSession, path)
     run.train(start, examples, recipe)
     return run
 
 
 def tag_in_context(docs: DataFrame, tagger: Network, tokens: str = "tokens") -> DataFrame:
-    """One row per token of each document: its ``position``, the ``token``, its ``tag`` and their ``probability``."""
-    carried = [*other_columns(docs, tokens), "position", "token"]
-    return tagger.transform(_windows(docs, tokens), "clues", keep=carried, precise=False).select(
+    """One row per entry of a list of structs with a ``token``: its fields, ``predicted`` and its ``probability``."""
+    windows = _windows(docs, tokens)
+    carried = other_columns(windows, "clues")
+    return tagger.transform(windows, "clues", keep=carried).select(
         *carried,
-        best_class("probabilities", tagger.classes).alias("tag"),
+        best_class("probabilities", tagger.classes).alias("predicted"),
         F.array_max("probabilities").alias("probability"),
     )
+
+
+def _tag_rows(architecture: Recurrent, rows: pa.Table, layers: Layers, source: VectorSource) -> pa.Table:
+    ids, examples = Examples.from_arrow(rows).compact()
+    vectors, parts, logits = source(ids).astype(np.float64), len(_SPELLINGS), []
+    for batch in examples.batches(split_by_tokens(np.arange(len(rows)), examples.lengths, parts * MAX_BATCH_TOKENS)):
+        inputs = vectors[batch.terms.reshape(-1, parts)].sum(axis=1)
+        logits.append(architecture.token_logits(layers, inputs, batch.lengths // parts))
+    log_p = log_softmax(np.concatenate(logits))
+    offsets = np.append(0, np.cumsum(examples.lengths // parts)).astype(np.int32)
+    rows = rows.drop_columns("term_ids").append_column("code", pa.ListArray.from_arrays(offsets, log_p.argmax(axis=1)))
+    return rows.append_column("probability", pa.ListArray.from_arrays(offsets, np.exp(log_p.max(axis=1))))
+
+
+def tag_with_tensors(docs: DataFrame, tensors: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Apply a stored recurrent tagger: per token its ``position``, the ``token``, ``tag`` and ``probability``.
+
+    A token's input is the sum of its rows in the tensors ``word``, ``ending`` and ``initial``, row 0 for what they
+    lack. The terms of the tensor ``output`` name the tags.
+    """
+    shapes = tensor_shapes(tensors)
+    if missing := _SPELLINGS.keys() - shapes.keys():
+        raise ValueError(f"The tagger lacks the tensors {sorted(missing)}")
+    # Stacked, the three tensors are an embedding like that of any other network.
+    firsts = ", ".join(map(str, accumulate((shapes[name][0] for name in _SPELLINGS), initial=0)))
+    first = F.expr(f"get(array({firsts}), int(array_position(array{tuple(_SPELLINGS)}, tensor)) - 1)")
+    stacked = {
+        "tensor": F.when(first.isNotNull(), EMBEDDING).otherwise(F.col("tensor")),
+        "row_no": F.col("row_no") + F.coalesce(first, F.lit(0)),
+        "term": F.concat_ws("=", "tensor", "term"),
+    }
+    named = collect_bounded(tensors.where("tensor = 'output'").select("row_no", "term"), MAX_CLASSES, "tags")
+    network = Network.from_tensors(tensors.withColumns(stacked), [tag for _, tag in sorted(named)])
+
+    spellings = ", ".join(f"'{name}=' || {term}" for name, term in _SPELLINGS.items())
+    terms = F.expr(f"flatten(transform({tokens}, token -> array({spellings})))")
+    found = term_index(network.vocabulary, unique=False).translate(docs, terms, "term_ids")
+    filled = F.expr(f"transform(term_ids, (id, i) -> coalesce(id, array({firsts})[i % {len(_SPELLINGS)}]))")
+    schema = StructType([*docs.schema, *StructType.fromDDL("code array<bigint>, probability array<double>")])
+    tag = partial(_tag_rows, network.architecture)
+    tagged, carried = network.parameters.map_rows(found.withColumn("term_ids", filled), tag, schema), docs.drop(tokens)
+    rows = tagged.select(*carried.columns, F.posexplode(F.arrays_zip(tokens, "code", "probability")))
+    return rows.select(
+        *carried.columns,
+        F.expr("pos + 1 AS position"),
+        F.col("col")[tokens].alias("token"),
+        F.get(F.lit(network.classes), F.expr("int(col.code)")).alias("tag"),
+        "col.probability",
+    )

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.functions import entities, text
 from claimsift.models.network import Network
-from claimsift.models.tagger import tag_in_context, train_tagger
+from claimsift.models.tagger import tag_in_context, tag_with_tensors, train_tagger
 from claimsift.operators import normalize, tagging
-from claimsift.plans.inputs import load_normalizer
+from claimsift.operators.metrics import confusion_counts
+from claimsift.operators.splits import split_three_way
+from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
+from claimsift.plans.reports import write_report
 from claimsift.runtime import output_folder, spread
-from claimsift.sources.tables import load_table
+from claimsift.sources.tables import load_table, write_table
 
 __all__ = [
     "clean_text",
@@ -24,6 +28,7 @@ __all__ = [
     "tag_with_pretrained_model",
     "tokenize",
     "tokenize_terms",
+    "train_context_tagger",
 ]
 
 
@@ -93,17 +98,32 @@ def fit_tag_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.fit_tag_lexicon(load_table(spark, data_dir, "tagged_sentences"))
 
 
-def tag_with_pretrained_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
-) -> DataFrame:
-    """Tag every token of the normalized sentences in context with the neural tagger stored at ``model_path``.
+def tag_with_pretrained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Tag every token of the normalized sentences in context with the data folder's pretrained ``tagger_weights``.
 
-    Without a path, a tagger is first trained on the hand-tagged sentences and stored in the output folder.
+    With ``model_path``, the tagger that :func:`train_context_tagger` saved there is used instead.
     """
-    normalizer = load_normalizer(spark, data_dir)
+    normalized = load_normalizer(spark, data_dir).normalize(_sentences(spark, data_dir))
+    docs = normalized.select("id", text.split_words("sentence").alias("tokens"))
     if model_path is None:
-        folder = output_folder(spark, out_dir, "tag_with_pretrained_model")
-        tagged = load_table(spark, data_dir, "tagged_sentences")
-        model_path = train_tagger(tagged, normalizer, f"{folder}/tagger").model_path
-    docs = normalizer.normalize(_sentences(spark, data_dir)).select("id", text.split_words("sentence").alias("tokens"))
-    return tag_in_context(docs, Network.load(spark, model_path))
+        return tag_with_tensors(docs, load_table(spark, data_dir, "tagger_weights"))
+    numbered = docs.withColumn("tokens", F.expr("transform(tokens, (token, i) -> struct(i + 1 AS position, token))"))
+    return tag_in_context(numbered, Network.load(spark, model_path)).withColumnRenamed("predicted", "tag")
+
+
+def train_context_tagger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_path: str | None = None
+) -> DataFrame:
+    """Train and save a tagger that reads spelling and context, and tag the held-out hand-tagged sentences with it."""
+    folder = output_folder(spark, out_dir, "train_context_tagger")
+    save_path = f"{folder}/model" if save_path is None else save_path
+    sentences = spread(split_three_way(load_table(spark, data_dir, "tagged_sentences"), "tagged_id"), "tagged_id")
+    numbered = "transform(tokens, (entry, i) -> struct(i + 1 AS position, entry.token AS token, entry.tag AS tag))"
+    sentences = sentences.withColumn("tokens", F.expr(f"filter({numbered}, entry -> entry.token IS NOT NULL)"))
+    seen = sentences.where(f"NOT {IN_TEST}").selectExpr("tagged_id", "tokens", f"{IN_TRAIN} AS learn")
+    train_tagger(seen, f"{folder}/training").model().save(save_path)
+
+    tagged = tag_in_context(sentences.where(IN_TEST).drop("split"), Network.load(spark, save_path))
+    predictions = write_table(tagged.drop("probability"), f"{folder}/predictions")
+    write_report(confusion_counts(predictions.where("tag IS NOT NULL").withColumnRenamed("tag", "label")), folder)
+    return predictions

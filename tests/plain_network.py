@@ -7,7 +7,7 @@ def _sigmoid(values):
     return 1 / (1 + np.exp(-values))
 
 
-def _states(matrix: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+def plain_states(matrix: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The zero state, then the state after each input."""
     units = matrix.shape[1] - inputs.shape[1] - 1
     states, cell = [np.zeros(units)], np.zeros(units)
@@ -26,10 +26,10 @@ def plain_logits(layers: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarra
     """The logits for one sentence, given one input vector per token."""
     depth = 1
     while f"forward{depth}" in layers:
-        forward = _states(layers[f"forward{depth}"], inputs)
+        forward = plain_states(layers[f"forward{depth}"], inputs)
         finals, outputs = [forward[-1]], [forward[1:]]
         if f"backward{depth}" in layers:
-            backward = _states(layers[f"backward{depth}"], inputs[::-1])
+            backward = plain_states(layers[f"backward{depth}"], inputs[::-1])
             finals, outputs = [*finals, backward[-1]], [*outputs, backward[:0:-1]]
         inputs, depth = np.hstack(outputs), depth + 1
     return layers["output"] @ np.concatenate([*finals, [1]])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName
 from claimsift.functions.sequences import pad_sequences
+from claimsift.operators.lookup import Lookup
 from claimsift.operators.ranking import with_position
 
 
@@ -33,5 +34,9 @@ def batch_by_length(
 ) -> DataFrame:
     """Batch rows of similar ``length`` together and pad ``ids`` to the longest row of each batch."""
     batched = batch_in_order(rows.withColumn("length", F.size(ids)), ["length", id_column], size, within)
-    widths = batched.withColumn("_width", F.max("length").over(Window.partitionBy(*within, "batch")))
-    return widths.withColumn(ids, pad_sequences(ids, F.col("_width"), padding)).drop("_width", "position")
+    # A batch's longest row has the row's own length or one that first appears in that batch. Lengths are few.
+    firsts = batched.groupBy(*within, "length").agg(F.min("batch").alias("batch"))
+    key = F.struct(*within, "batch").alias("_batch")
+    longer = Lookup.of(firsts.groupBy(key).agg(F.max("length").alias("_longest")), "_batch")
+    padded = pad_sequences(ids, F.greatest("length", "_longest"), padding)
+    return longer.join(batched, select=["*", key]).withColumn(ids, padded).drop("_batch", "_longest", "position")

@@ -31,10 +31,19 @@ def with_overall_frequency(frequencies: DataFrame) -> DataFrame:
     return words.withColumn("all_docs", F.sum("label_docs").over(Window.partitionBy("word")))
 
 
-def presence_features(docs: DataFrame, vocabulary: Lookup, terms: str = "terms") -> DataFrame:
-    """One row per document and distinct ``term`` of the vocabulary in it; absence is implied."""
+def _seen_in_train(docs: DataFrame, in_train: str, vocabulary: Lookup, select: list[ColumnOrName]) -> DataFrame:
+    """The selected rows whose ``term`` is in the train vocabulary. Only the held-out ones need to be looked up."""
+    held_out = vocabulary.join(docs.where(f"({in_train}) IS NOT TRUE"), "inner", select)
+    return docs.where(in_train).select(*select).unionByName(held_out)
+
+
+def presence_features(docs: DataFrame, in_train: str, vocabulary: Lookup, terms: str = "terms") -> DataFrame:
+    """One row per document and distinct ``term`` in it; absence is implied.
+
+    Terms outside the ``vocabulary``, which is that of the documents that meet the condition ``in_train``, are left out.
+    """
     present = F.explode(F.array_distinct(terms)).alias("term")
-    return vocabulary.join(docs, "inner", select=[*other_columns(docs, terms), present])
+    return _seen_in_train(docs, in_train, vocabulary, [*other_columns(docs, terms), present])
 
 
 def ngram_rows(docs: DataFrame, min_n: int, max_n: int, terms: str = "terms") -> DataFrame:
@@ -52,11 +61,12 @@ def ngram_rows(docs: DataFrame, min_n: int, max_n: int, terms: str = "terms") ->
     return grams.where("term IS NOT NULL")
 
 
-def ngram_counts(docs: DataFrame, train: DataFrame, max_n: int, terms: str = "terms") -> DataFrame:
-    """``term``, ``n`` and ``occurrences`` for each n-gram of a document that also occurs in ``train``."""
-    vocabulary = Lookup.of(ngram_rows(train, 1, max_n, terms).select("term", "n").distinct(), "term")
+def ngram_counts(docs: DataFrame, in_train: str, max_n: int, terms: str = "terms") -> DataFrame:
+    """``term``, ``n`` and ``occurrences`` for each n-gram of a document that also occurs where ``in_train`` holds."""
+    vocabulary = Lookup.of(ngram_rows(docs.where(in_train), 1, max_n, terms).select("term").distinct(), "term")
     counts = F.concat(*(term_counts(ngrams(terms, n, n)) for n in range(1, max_n + 1)))
-    return vocabulary.join(docs, "inner", select=[*other_columns(docs, terms), F.inline(counts)])
+    rows = _seen_in_train(docs, in_train, vocabulary, [*other_columns(docs, terms), F.inline(counts)])
+    return rows.withColumn("n", F.expr("octet_length(term) - octet_length(replace(term, ' ', '')) + 1"))
 
 
 def inverse_document_frequency(documents_with_term: ColumnOrName, documents: int) -> Column:

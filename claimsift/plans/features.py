@@ -44,13 +44,13 @@ def presence_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     docs = raw_word_corpus(spark, data_dir)
     words = Lookup.of(vocabulary.distinct_vocabulary(docs.where(IN_TRAIN), "terms"), "term")
     write_table(words.table, f"{folder}/vocabulary")
-    return features.presence_features(docs, words).selectExpr("id", "term AS word", "split")
+    return features.presence_features(docs, IN_TRAIN, words).selectExpr("id", "term AS word", "split")
 
 
 def ngram_counts(spark: SparkSession, data_dir: str, max_n: int = 3) -> DataFrame:
     """Count each sentence's n-grams, keeping only those that occur in the training split."""
     docs = holdout_corpus(spark, data_dir)
-    counts = features.ngram_counts(docs, docs.where(IN_TRAIN), max_n)
+    counts = features.ngram_counts(docs, IN_TRAIN, max_n)
     return counts.selectExpr("id", "term AS ngram", "split", "n", "occurrences")
 
 

@@ -114,29 +114,6 @@ def holdout(rows: str, seed: int = 1024) -> str:
     return f"SELECT *, if({shuffle_rank(seed)} <= 4 * count(*) OVER () // 5, 'train', 'test') AS split FROM ({rows})"
 
 
-def _hashed(rows: str, id_column: str, seed: int) -> str:
-    """The rows of a query with ``mixed``: Spark's ``xxhash64(seed, id)``, offset to sort like the signed value."""
-    # The five primes of the xxHash64 specification, and the state from which Spark starts it.
-    primes = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
-    p1, p2, p3, p4, p5 = primes
-    rows = f"SELECT *, 42::UHUGEINT AS mixed, 0::UHUGEINT AS lane FROM ({rows})"
-    steps = []
-    for value in (seed, id_column):
-        steps += [
-            ("lane", f"(({value}::HUGEINT + {2**64}) % {2**64})::UHUGEINT * {p2}::UHUGEINT"),
-            ("lane", "(lane << 31) | (lane >> 33)"),
-            ("mixed", f"xor(mixed + {p5 + 8}::UHUGEINT, lane * {p1}::UHUGEINT)"),
-            ("mixed", "(mixed << 27) | (mixed >> 37)"),
-            ("mixed", f"mixed * {p1}::UHUGEINT + {p4}::UHUGEINT"),
-            ("mixed", f"xor(mixed, mixed >> 33) * {p2}::UHUGEINT"),
-            ("mixed", f"xor(mixed, mixed >> 29) * {p3}::UHUGEINT"),
-            ("mixed", "xor(mixed, mixed >> 32)"),
-        ]
-    for name, step in [*steps, ("mixed", f"mixed + {2**63}::UHUGEINT")]:
-        rows = f"SELECT * REPLACE (({step}) % {2**64}::UHUGEINT AS {name}) FROM ({rows})"
-    return f"SELECT * EXCLUDE (lane) FROM ({rows})"
-
-
 def _fifth(size: str) -> str:
     """A class's part of a fifth of its group, by largest remainder."""
     total = f"sum({size}) OVER (PARTITION BY part)"
@@ -151,12 +128,12 @@ def _fifth(size: str) -> str:
 
 
 def stratified(rows: str, id_column: str = "id", within: str = "0", balanced: bool = False) -> str:
-    """The rows of a query with their stratified ``split``."""
+    """The rows of a query with a stratified ``split`` of the right sizes. Which rows it takes is left open."""
     drawn = "min(n) OVER (PARTITION BY part)" if balanced else "n"
     return f"""
     WITH ranked AS (
-        SELECT * EXCLUDE (mixed), row_number() OVER (PARTITION BY part, label ORDER BY mixed) AS rank
-        FROM (SELECT *, {within} AS part FROM ({_hashed(rows, id_column, 42)}))),
+        SELECT *, row_number() OVER (PARTITION BY part, label ORDER BY {id_column}) AS rank
+        FROM (SELECT *, {within} AS part FROM ({rows}))),
     drawn_sizes AS (SELECT *, {drawn} AS drawn FROM (SELECT part, label, count(*) AS n FROM ranked GROUP BY ALL)),
     rest_sizes AS (SELECT *, drawn - drawn_fifth AS rest FROM ({_fifth("drawn")}))
     SELECT ranked.* EXCLUDE (part, rank),

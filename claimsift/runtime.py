@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable
@@ -36,7 +35,10 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    If that is unset, it lies under ``hadoop.tmp.dir`` on the default file system, which on a cluster must be shared.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_lock:
@@ -44,9 +46,10 @@ def scratch_root(spark: SparkSession) -> str:
         if configured and (current is None or urlparse(configured).path.strip("./") not in current):
             context.setCheckpointDir(configured)
         elif current is None:
-            if context.master.partition("[")[0] != "local":
+            hadoop = context._jsc.hadoopConfiguration()
+            if urlparse(hadoop.get("fs.defaultFS")).scheme == "file" and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsift-"))
+            context.setCheckpointDir(f"{hadoop.get('hadoop.tmp.dir')}/claimsift")
         return context.getCheckpointDir()
 
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -113,6 +114,18 @@ SQL_BY_JOB = {
     streams.stream_daily_unknown_words: streams_sql.DAILY_UNKNOWN_WORDS,
 }
 
+# The SQL of these jobs states how large each part of a split is, but not which rows are drawn into it.
+STRATIFIED_JOBS = {
+    stores.write_splits,
+    sampling.split_stratified,
+    datasets.prepare_multiclass,
+    datasets.prepare_per_relation,
+    datasets.prepare_crowd,
+    datasets.prepare_balanced_cause_treat,
+    datasets.prepare_balanced_neutral,
+    datasets.prepare_tagged,
+}
+
 # Between them these use every kind of lookup.
 JOBS_WITH_LOOKUPS = [
     ingest.read_splits,
@@ -128,6 +141,15 @@ JOBS_WITH_LOOKUPS = [
 ]
 
 
+def assert_matches(job, actual: pa.Table, expected: pa.Table) -> None:
+    if job in STRATIFIED_JOBS:
+        assert actual.column_names == expected.column_names
+        strata = [name for name in ("relation", "label", "split") if name in expected.column_names]
+        assert_same_rows(*(table.group_by(strata).aggregate([([], "count_all")]) for table in (actual, expected)))
+        actual, expected = actual.drop_columns("split"), expected.drop_columns("split")
+    assert_same_rows(actual, expected)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The finished result of every selected comparison. On tables this small a job mostly waits, so they overlap."""
@@ -148,13 +170,13 @@ def results(request, spark):
 def test_job_matches_its_sql(request, results, job, folder):
     expected = run_sql(request.getfixturevalue(folder), SQL_BY_JOB[job])
     assert len(expected) > 0
-    assert_same_rows(results[job, folder].result(), expected)
+    assert_matches(job, results[job, folder].result(), expected)
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_LOOKUPS)
 def test_job_when_its_tables_are_too_large_to_broadcast(spark, small_dir, set_broadcast_budget, job):
     set_broadcast_budget(100)
-    assert_same_rows(job(spark, small_dir), run_sql(small_dir, SQL_BY_JOB[job]))
+    assert_matches(job, job(spark, small_dir).toArrow(), run_sql(small_dir, SQL_BY_JOB[job]))
 
 
 @pytest.mark.parametrize("job", [ingest.read_splits, sentiment.count_nb_predict, evaluation.classification_report])
@@ -169,3 +191,17 @@ def test_job_on_empty_tables(spark, awkward_dir, tmp_path, job):
     for table in Path(awkward_dir).iterdir():
         pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
     assert_same_rows(job(spark, str(tmp_path)), run_sql(str(tmp_path), SQL_BY_JOB[job]))
+
+
+def test_the_three_class_jobs_all_draw_the_same_split(spark, small_dir):
+    drawn = sampling.split_stratified(spark, small_dir).select("id", "split").toArrow()
+    for job in (stores.write_splits, datasets.prepare_multiclass, datasets.prepare_tagged):
+        assert_same_rows(job(spark, small_dir).select("id", "split"), drawn)
+
+
+@pytest.mark.parametrize("job", [features.ngram_counts, features.presence_features])
+def test_train_rows_skip_the_vocabulary_join(spark, awkward_dir, job):
+    plan = job(spark, awkward_dir)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Union":
+        plan = plan.children().head()
+    assert ["Join" in branch.toString() for branch in (plan.children().head(), plan.children().last())] == [False, True]

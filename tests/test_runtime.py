@@ -8,6 +8,13 @@ from claimsift import cli
 from claimsift.runtime import collect_bounded, concurrently, output_folder, scratch_root, spread
 
 
+def unconfigured_session(master: str, file_system: str) -> SimpleNamespace:
+    folders, hadoop = [None], {"fs.defaultFS": file_system, "hadoop.tmp.dir": "/scratch"}
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context._jsc = SimpleNamespace(hadoopConfiguration=lambda: hadoop)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_root(spark)
     assert output_folder(spark, None, "job").startswith(scratch_root(spark))
@@ -16,9 +23,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(session)
+        scratch_root(unconfigured_session(master, "file:///"))
+
+
+@pytest.mark.parametrize(("master", "file_system"), [("yarn", "hdfs://names"), ("local[2]", "file:///")])
+def test_scratch_space_defaults_to_the_default_file_system(master, file_system):
+    assert scratch_root(unconfigured_session(master, file_system)) == "/scratch/claimsift"
 
 
 def test_only_small_inputs_are_repartitioned(spark):

@@ -6,7 +6,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from claimsift.plans import (
@@ -19,6 +19,7 @@ from claimsift.plans import (
     ingest,
     networks,
     sampling,
+    saved_models,
     sentiment,
     sequences,
     stored_networks,
@@ -30,8 +31,9 @@ from claimsift.session import build_session
 from claimsift.streaming import jobs as streams
 
 _PREPARATION = (ingest, stores, text, sampling, features, datasets, sequences)
-_MODELING = (sentiment, bayes, svm, networks, stored_networks, experiments, evaluation, error_analysis, streams)
-JOBS = {name: getattr(module, name) for module in (*_PREPARATION, *_MODELING) for name in module.__all__}
+_MODELING = (sentiment, bayes, svm, saved_models, networks, stored_networks, experiments)
+_MONITORING = (evaluation, error_analysis, streams)
+JOBS = {name: getattr(module, name) for module in (*_PREPARATION, *_MODELING, *_MONITORING) for name in module.__all__}
 
 
 def _option(argument: str) -> tuple[str, Any]:
@@ -44,23 +46,23 @@ def _option(argument: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="claimsift", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("options", nargs="*", type=_option, metavar="name=value", help="arguments of the job")
     parser.add_argument("--result", help="write the job's result as Parquet to this new folder instead of showing it")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Check the arguments, then start Spark and run the job."""
-    parser = _parser()
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
-    job, options = JOBS[args.job], dict(args.options)
+    job, options = jobs[args.job], dict(args.options)
     try:
         inspect.signature(job).bind(None, args.data_dir, **options)
     except TypeError as error:

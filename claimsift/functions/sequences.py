@@ -55,7 +55,7 @@ def term_counts(terms: ColumnOrName) -> Column:
 
 
 def pad_sequences(
-    ids: ColumnOrName, length: int | Column, value: int = 0, pad: Side = "right", cut: Side = "right"
+    ids: ColumnOrName, length: int | Column, value: int | str = 0, pad: Side = "right", cut: Side = "right"
 ) -> Column:
     """Bring a list to ``length``, adding ``value`` on the ``pad`` side or dropping ids on the ``cut`` side."""
     if not {pad, cut} <= {"left", "right"}:

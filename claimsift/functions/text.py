@@ -84,6 +84,11 @@ def clean_text(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(words, f"{_SPACE}+", " "))
 
 
+def tagged_terms(tagged: ColumnOrName) -> Column:
+    """Cut what :func:`render_tags` joined into lower-case terms: each quoted token, then its tag with the slash."""
+    return F.regexp_extract_all(F.lower(or_empty(tagged)), F.lit(r'(?s)"[^"]*"|/.*?(?=,"|\z)'), 0)
+
+
 def render_tags(tokens: ColumnOrName, tags: ColumnOrName) -> Column:
     """Join tokens and their tags as ``"token"/TAG`` items separated by commas."""
     items = F.zip_with(tokens, tags, lambda token, tag: F.concat(F.lit('"'), token, F.lit('"/'), tag))

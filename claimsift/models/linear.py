@@ -9,14 +9,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.scores import TIE_DECIMALS, best_class, best_index
 from claimsift.functions.sequences import term_counts
 from claimsift.operators.features import other_columns
 from claimsift.operators.lookup import Lookup
-from claimsift.sources.model_store import load_model, save_model
 
 Weighting = Literal["count", "presence", "tfidf"]
 
@@ -31,13 +30,15 @@ class LinearModel:
     """``table`` maps each ``term`` to its ``weights`` in the order of ``classes``, plus its ``idf`` for TF-IDF.
 
     ``weighting`` says what a term's weights are multiplied by: its number of occurrences, 1 if it is present, or its
-    unit-length TF-IDF value. Terms outside the table add nothing.
+    unit-length TF-IDF value. Terms outside the table add nothing. Where models share a table, ``prefix`` tells apart
+    their columns in it and in their results.
     """
 
     classes: Sequence
     bias: Sequence[float]
     table: Lookup
     weighting: Weighting = "count"
+    prefix: str = ""
 
     def transform(self, docs: DataFrame, terms: str = "terms") -> DataFrame:
         """Replace ``terms`` by ``scores``, the ``predicted`` class, its ``score`` and the number of ``known_terms``.
@@ -45,20 +46,7 @@ class LinearModel:
         The other columns must identify a document. Ties go to the first class. A document's terms are summed in the
         task that holds it, so only one row per document is shuffled.
         """
-        carried = other_columns(docs, terms)
-        if self.weighting == "tfidf":
-            per_term = F.inline_outer(term_counts(terms))
-            total = "sum(occurrences * idf * weights[{0}]) / sqrt(sum(pow(occurrences * idf, 2)))"
-        else:
-            counted = F.array_distinct(terms) if self.weighting == "presence" else terms
-            per_term = F.explode_outer(counted).alias("term")
-            total = "sum(weights[{0}])"
-        scores = per_class(self.bias, lambda i, bias: F.expr(f"coalesce({total.format(i)}, 0D)") + bias)
-        summed = self.table.join(docs, select=[*carried, per_term]).groupBy(*carried)
-        scored = summed.agg(scores.alias("scores"), F.expr("int(count(weights)) AS known_terms"))
-        ranked = scored.withColumn("_rounded", F.expr(f"transform(scores, score -> round(score, {TIE_DECIMALS}))"))
-        choice = {"predicted": best_class("_rounded", self.classes), "score": F.get("scores", best_index("_rounded"))}
-        return ranked.withColumns(choice).drop("_rounded")
+        return score_together(docs, terms, self)
 
     def class_scores(self, docs: DataFrame, terms: str = "terms") -> DataFrame:
         """One row per document and class: ``label``, ``score``, and whether it was ``chosen``."""
@@ -86,16 +74,11 @@ class LinearModel:
         one_row = self.table.table.sparkSession.range(0, 1, numPartitions=1)
         return one_row.select(bias).select(self._by_class("bias", "weight"))
 
-    def save(self, path: str) -> None:
-        """Store the model with its vocabulary and classes."""
-        description = {"classes": list(self.classes), "bias": list(self.bias), "weighting": self.weighting}
-        save_model(self.table.table, description, path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        """Restore a model from nothing but its path."""
-        weights, description = load_model(spark, path)
-        return cls(table=Lookup.of(weights, "term"), **description)
+    @property
+    def description(self) -> dict[str, Any]:
+        """Everything but the table, as plain values."""
+        settings = {"weighting": self.weighting, "prefix": self.prefix}
+        return {"classes": list(self.classes), "bias": list(self.bias), **settings}
 
     @property
     def _labels(self) -> Column:
@@ -106,3 +89,30 @@ class LinearModel:
         return F.inline(
             F.transform(self._labels, lambda label, i: F.struct(label.alias("label"), F.get(values, i).alias(name)))
         )
+
+
+def _summed_scores(model: LinearModel) -> Column:
+    """Aggregate: the class scores of a document from the rows of its terms."""
+    total = "sum({prefix}weights[{i}])"
+    if model.weighting == "tfidf":
+        total = "sum(occurrences * {prefix}idf * {prefix}weights[{i}]) / sqrt(sum(pow(occurrences * {prefix}idf, 2)))"
+    total = f"coalesce({total}, 0D)"
+    scores = per_class(model.bias, lambda i, bias: F.expr(total.format(prefix=model.prefix, i=i)) + bias)
+    return scores.alias(f"{model.prefix}scores")
+
+
+def score_together(docs: DataFrame, terms: str, *models: LinearModel) -> DataFrame:
+    """:meth:`LinearModel.transform` for models with one table and weighting, in one lookup and one aggregation."""
+    carried, table, weighting = other_columns(docs, terms), models[0].table, models[0].weighting
+    if weighting == "tfidf":
+        per_term = F.inline_outer(term_counts(terms))
+    else:
+        per_term = F.explode_outer(F.array_distinct(terms) if weighting == "presence" else terms).alias("term")
+    summed = table.join(docs, select=[*carried, per_term]).groupBy(*carried)
+    scored = summed.agg(*map(_summed_scores, models), F.expr(f"int(count({models[0].prefix}weights)) AS known_terms"))
+    for model in models:
+        scores = f"{model.prefix}scores"
+        ranked = scored.withColumn("_rounded", F.expr(f"transform({scores}, score -> round(score, {TIE_DECIMALS}))"))
+        choice = {"predicted": best_class("_rounded", model.classes), "score": F.get(scores, best_index("_rounded"))}
+        scored = ranked.withColumns({model.prefix + name: value for name, value in choice.items()}).drop("_rounded")
+    return scored

@@ -55,6 +55,11 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``support``, ``precision``, ``recall`` and ``f1`` of every ``label`` that is true or predicted in the counts."""
+    return class_tallies(counts, by).drop("predictions", "correct")
+
+
+def class_tallies(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`class_metrics` with each label's number of ``predictions``, and of ``correct`` ones."""
     # A cell counts once for its true class and, if it is an error, once more against the predicted class.
     roles = """inline(array(
         struct(label, if(label = predicted, sentences, 0) AS tp, 0L AS fp, if(label = predicted, 0, sentences) AS fn),
@@ -62,7 +67,8 @@ def class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tallies = counts.select(*by, F.expr(roles)).where("label IS NOT NULL").groupBy(*by, "label")
     totals = tallies.agg(*(F.sum(name).alias(name) for name in ("tp", "fp", "fn")))
     rates = (rate.alias(name) for name, rate in _rates("tp", "fp", "fn").items())
-    return totals.select(*by, "label", F.expr("tp + fn AS support"), *rates)
+    sizes = map(F.expr, ("tp + fn AS support", "tp + fp AS predictions", "tp AS correct"))
+    return totals.select(*by, "label", *sizes, *rates)
 
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

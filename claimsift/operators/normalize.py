@@ -36,6 +36,16 @@ class Normalizer:
         shortest = F.expr("min(struct(length(lemma), lemma)).lemma AS lemma")
         self._rules = Lookup.of(stack(rules).groupBy("form").agg(shortest), "form")
 
+    @property
+    def rules(self) -> DataFrame:
+        """Each ``form`` with its ``lemma``, which is null for a stop word."""
+        return self._rules.table
+
+    @classmethod
+    def from_rules(cls, rules: DataFrame) -> Normalizer:
+        """The normalizer that has these :attr:`rules`."""
+        return cls(rules.where("lemma IS NULL").selectExpr("form AS word"), rules.withColumn("pos", F.lit("noun")))
+
     def rewrite(self, docs: DataFrame, tokens: ColumnOrName, output: str) -> DataFrame:
         """Add a list that is aligned with ``tokens``: the lemma, the token itself, or null for a stop word."""
         return self._rules.translate(docs, tokens, output, keep_unknown=True)
@@ -54,7 +64,13 @@ class Normalizer:
 
 def remove_stopwords(docs: DataFrame, stop_words: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Drop the stop words from the list ``tokens``, keeping order and repeats."""
-    return Normalizer(stop_words=stop_words).rewrite(docs, tokens, tokens).withColumn(tokens, F.array_compact(tokens))
+    listed = Lookup.of(stop_words.select("word").dropna().distinct(), "word")
+    if not listed.fits:
+        return Normalizer(listed.table).rewrite(docs, tokens, tokens).withColumn(tokens, F.array_compact(tokens))
+    words = listed.table.toArrow()["word"].to_pylist()
+    remover = StopWordsRemover(inputCol=tokens, outputCol="_kept", stopWords=words, caseSensitive=True)
+    kept = remover.transform(docs.withColumn(tokens, F.coalesce(tokens, F.array())))
+    return kept.withColumn(tokens, F.array_compact("_kept")).drop("_kept")
 
 
 def lemmatize(docs: DataFrame, lexicon: DataFrame, tokens: str = "tokens", pos: str = "noun") -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.labels import BINARY, CLASSES, RELATION_FLAGS
 from claimsift.functions.text import word_terms
 from claimsift.models import naive_bayes
-from claimsift.models.linear import LinearModel
+from claimsift.models.classifier import Preparation, SentenceClassifier
 from claimsift.models.naive_bayes import fit_multinomial_bayes, fit_presence_bayes
 from claimsift.models.two_step import TwoStepModel
 from claimsift.operators.corpora import for_each
@@ -21,11 +23,11 @@ from claimsift.plans.inputs import (
     IN_TRAIN,
     corpus_variants,
     holdout_corpus,
+    load_normalizer,
     newest_sentences,
     raw_word_corpus,
-    with_raw_words,
 )
-from claimsift.plans.reports import held_out_predictions, publish
+from claimsift.plans.reports import held_out_predictions, held_out_steps, publish, saving
 from claimsift.runtime import concurrently, output_folder
 from claimsift.sources.tables import load_table, write_table
 
@@ -53,26 +55,35 @@ def presence_nb_experiment(
     With ``save_path`` the model is stored, for :func:`classify_new_sentences` and :func:`food_disease_evidence`.
     """
     folder = output_folder(spark, out_dir, "presence_nb_experiment")
-    predictions = held_out_predictions(raw_word_corpus(spark, data_dir, seed), fit_presence_bayes, save_path)
-    return publish(predictions, folder, CLASSES)
+    fit = saving(fit_presence_bayes, save_path, Preparation)
+    return publish(held_out_predictions(raw_word_corpus(spark, data_dir, seed), fit), folder, CLASSES)
 
 
 def multinomial_nb_experiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = HOLDOUT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = HOLDOUT_SEED,
+    save_path: str | None = None,
 ) -> DataFrame:
     """Fit multinomial naive Bayes on the TF-IDF of the normalized sentences, and predict and report the test split."""
     folder = output_folder(spark, out_dir, "multinomial_nb_experiment")
-    return publish(held_out_predictions(holdout_corpus(spark, data_dir, seed), fit_multinomial_bayes), folder, CLASSES)
+    fit = saving(fit_multinomial_bayes, save_path, lambda: Preparation(load_normalizer(spark, data_dir)))
+    return publish(held_out_predictions(holdout_corpus(spark, data_dir, seed), fit), folder, CLASSES)
 
 
 def two_step_nb_experiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = HOLDOUT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = HOLDOUT_SEED,
+    save_path: str | None = None,
 ) -> DataFrame:
     """Classify first as neutral or not and then as cause or treat, each step by multinomial naive Bayes."""
     folder = output_folder(spark, out_dir, "two_step_nb_experiment")
-    docs = holdout_corpus(spark, data_dir, seed)
-    model = TwoStepModel.fit(docs.where(IN_TRAIN), fit_multinomial_bayes)
-    return publish(model.transform(docs.where(IN_TEST).drop("split")), folder, CLASSES)
+    fit = partial(TwoStepModel.fit, fit_step=fit_multinomial_bayes)
+    fit = saving(fit, save_path, lambda: Preparation(load_normalizer(spark, data_dir)))
+    return publish(held_out_steps(holdout_corpus(spark, data_dir, seed), fit), folder, CLASSES)
 
 
 def informative_features(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
@@ -80,30 +91,31 @@ def informative_features(spark: SparkSession, data_dir: str, k: int = 30) -> Dat
     return naive_bayes.informative_features(raw_word_corpus(spark, data_dir).where(IN_TRAIN), k)
 
 
-def classify_sentences(model: LinearModel, feed: DataFrame, *carried: str) -> DataFrame:
-    """Apply a word-presence model to the latest version of each sentence of a feed, keeping ``carried`` columns."""
-    scored = model.transform(with_raw_words(newest_sentences(feed, "sentence", *carried)))
-    return scored.select("sentence_id", *carried, "predicted", "score", F.col("known_terms").alias("known_words"))
+def classify_sentences(classifier: SentenceClassifier, feed: DataFrame, *carried: str) -> DataFrame:
+    """Label the latest version of each sentence of a feed, keeping ``carried``. Two steps have no single score."""
+    scored = classifier.transform(newest_sentences(feed, "sentence", *carried))
+    score = "score" if "score" in scored.columns else "double(NULL) AS score"
+    return scored.selectExpr("sentence_id", *carried, "predicted", score, "known_terms AS known_words")
 
 
-def _presence_model(spark: SparkSession, data_dir: str, model_path: str | None) -> LinearModel:
+def _classifier(spark: SparkSession, data_dir: str, model_path: str | None) -> SentenceClassifier:
     if model_path is None:
-        return fit_presence_bayes(raw_word_corpus(spark, data_dir).where(IN_TRAIN))
-    return LinearModel.load(spark, model_path)
+        return SentenceClassifier(fit_presence_bayes(raw_word_corpus(spark, data_dir).where(IN_TRAIN)), Preparation())
+    return SentenceClassifier.load(spark, model_path)
 
 
 def classify_new_sentences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Label every sentence of the feed with the word-presence classifier, fitted now or read from ``model_path``."""
+    """Label every sentence of the feed with a word-presence classifier fitted now, or any saved at ``model_path``."""
     folder = output_folder(spark, out_dir, "classify_new_sentences")
-    model, feed = _presence_model(spark, data_dir, model_path), load_table(spark, data_dir, "incoming_sentences")
+    model, feed = _classifier(spark, data_dir, model_path), load_table(spark, data_dir, "incoming_sentences")
     return write_table(classify_sentences(model, feed), f"{folder}/predictions")
 
 
 def food_disease_evidence(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Classify the feed and sum up, for each food and disease, whether its sentences say that it causes or treats."""
-    model, feed = _presence_model(spark, data_dir, model_path), load_table(spark, data_dir, "incoming_sentences")
+    model, feed = _classifier(spark, data_dir, model_path), load_table(spark, data_dir, "incoming_sentences")
     return pair_evidence(classify_sentences(model, feed, "food_entity", "disease_entity"))
 
 

@@ -82,16 +82,28 @@ def crowd_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEE
     return split_stratified(crowd_sentences(spark, data_dir), "sid", seed=seed, within=["relation"])
 
 
-def cause_treat_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """Cause (0) against treat (1), with the surplus of the larger class marked ``unused``."""
+def cause_treat_sentences(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
+    """Raw sentences of cause (0) against treat (1), with the surplus of the larger class in the split ``unused``."""
     rows = filter_classes(coded_sentences(spark, data_dir), [_CAUSE, _TREAT])
-    return _normalized(spark, data_dir, lambda: split_stratified(rows, seed=seed, balanced=True))
+    return split_stratified(rows, seed=seed, balanced=True)
 
 
-def neutral_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """Any relation (0) against neutral (1), with the surplus of the larger class marked ``unused``."""
+def neutral_sentences(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
+    """Raw sentences of any relation (0) against neutral (1), with the surplus of the larger class ``unused``."""
     rows = coded_sentences(spark, data_dir).withColumn("label", (F.col("label") == _NEUTRAL).cast("int"))
-    return _normalized(spark, data_dir, lambda: split_stratified(rows, seed=seed, balanced=True))
+    return split_stratified(rows, seed=seed, balanced=True)
+
+
+# The two balanced tasks: their sentences, and the names of the labels 0 and 1.
+BALANCED_TASKS = {
+    "cause_treat": (cause_treat_sentences, ("cause", "treat")),
+    "neutral": (neutral_sentences, ("non_neutral", "neutral")),
+}
+
+
+def balanced_dataset(spark: SparkSession, data_dir: str, task: str, seed: int = STRATIFIED_SEED) -> DataFrame:
+    """The sentences of one of the :data:`BALANCED_TASKS`, normalized."""
+    return _normalized(spark, data_dir, lambda: BALANCED_TASKS[task][0](spark, data_dir, seed))
 
 
 def tagged_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
@@ -155,7 +167,7 @@ def prepare_balanced_cause_treat(
 ) -> DataFrame:
     """Write a stratified data set of cause against treat, balanced by undersampling the larger class."""
     folder = output_folder(spark, out_dir, "prepare_balanced_cause_treat")
-    return _publish(cause_treat_dataset(spark, data_dir, seed), folder)
+    return _publish(balanced_dataset(spark, data_dir, "cause_treat", seed), folder)
 
 
 def prepare_balanced_neutral(
@@ -163,7 +175,7 @@ def prepare_balanced_neutral(
 ) -> DataFrame:
     """Write a stratified data set of neutral against any relation, balanced by undersampling the larger class."""
     folder = output_folder(spark, out_dir, "prepare_balanced_neutral")
-    return _publish(neutral_dataset(spark, data_dir, seed), folder)
+    return _publish(balanced_dataset(spark, data_dir, "neutral", seed), folder)
 
 
 def prepare_tagged(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.entities import entity_window
 from claimsift.functions.labels import label_by_precedence, label_code
-from claimsift.functions.text import lowercase_tokens, split_words, word_terms
+from claimsift.functions.text import split_words
+from claimsift.models.classifier import Preparation
 from claimsift.operators.corpora import filter_classes, latest_versions, project_corpus
 from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import HOLDOUT_SEED, THREE_WAY_SEED, split_holdout, split_three_way, undersample
@@ -42,12 +43,12 @@ def newest_sentences(feed: DataFrame, *columns: str) -> DataFrame:
 
 def with_raw_words(sentences: DataFrame) -> DataFrame:
     """Replace ``sentence`` by ``terms``: all its tokens, lowercased."""
-    return sentences.withColumn("terms", lowercase_tokens("sentence")).drop("sentence")
+    return Preparation().terms(sentences)
 
 
 def with_word_terms(sentences: DataFrame, normalizer: Normalizer) -> DataFrame:
     """Replace ``sentence`` by ``terms``: the word terms of its lowercased, normalized text."""
-    return normalizer.normalize(sentences, lowercase=True).withColumn("terms", word_terms("sentence")).drop("sentence")
+    return Preparation(normalizer).terms(sentences)
 
 
 def with_network_tokens(sentences: DataFrame, normalizer: Normalizer) -> DataFrame:

@@ -25,7 +25,7 @@ from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
 from claimsift.plans.reports import publish
 from claimsift.plans.sequences import Encoded, encode_pooled, encode_recurrent
 from claimsift.runtime import materialize, output_folder, spread, together
-from claimsift.sources.tables import write_table
+from claimsift.sources.tables import write_splits, write_table
 
 __all__ = [
     "balanced_lstm_experiment",
@@ -37,6 +37,7 @@ __all__ = [
     "pooled_embedding_experiment",
     "resumable_network_training",
     "rnn_experiment",
+    "tagged_lstm_experiment",
     "transfer_lstm_experiment",
 ]
 
@@ -56,8 +57,9 @@ PER_RELATION_RECIPE = replace(RECIPES["bi_lstm"], epochs=10, learning_rate=0.001
 POOLED_RECIPE = Recipe(Pooled(width=16, hidden=6), 25, 0.01, keep="last")
 
 
-def _examples(data: Encoded, monitored: str = "valid") -> DataFrame:
-    rows = filter_classes(data.rows, ["train", monitored], "split")
+def training_examples(encoded: DataFrame, monitored: str = "valid") -> DataFrame:
+    """The encoded train rows to learn from, and the rows of the split ``monitored`` to measure."""
+    rows = filter_classes(encoded, ["train", monitored], "split")
     return rows.selectExpr("id", "label", f"{IN_TRAIN} AS learn", "token_ids AS term_ids")
 
 
@@ -68,8 +70,9 @@ def train_network(
 
     Returns the model as reloaded from its checkpoint, and its predictions for the rows of all splits.
     """
-    run = TrainingRun(data.rows.sparkSession, folder)
-    run.train(untrained_network(recipe, data.vocabulary, classes, data.unknown_id), _examples(data, monitored), recipe)
+    data, run = data.materialized(), TrainingRun(data.rows.sparkSession, folder)
+    start = untrained_network(recipe, data.vocabulary, classes, data.unknown_id, data.preparation)
+    run.train(start, training_examples(data.rows, monitored), recipe)
     history = run.history().withColumnsRenamed(
         {f"valid_{name}": f"{monitored}_{name}" for name in ("loss", "accuracy")}
     )
@@ -84,7 +87,7 @@ def _binary(predictions: DataFrame, *columns: str) -> DataFrame:
 
 def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str, Recipe], folder: str) -> DataFrame:
     """Write the three-class splits, train each named recipe from those files, and predict and report all sentences."""
-    data = encode_recurrent(spread(datasets.prepare_multiclass(spark, data_dir, folder), "id")).materialized()
+    data = encode_recurrent(spread(datasets.prepare_multiclass(spark, data_dir, folder), "id"))
 
     def predictions(name: str) -> DataFrame:
         _, scored = train_network(data, recipes[name], CLASSES, f"{folder}/models/{name}")
@@ -93,12 +96,17 @@ def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str,
     return publish(for_each(spark, "model", recipes, predictions), folder, range(len(CLASSES)), ["model"], IN_TEST)
 
 
+def _relation_model(relation: str, folder: str) -> tuple[list[str], str]:
+    """The class names and the training folder of a relation's binary network."""
+    return [f"not_{relation}", relation], f"{folder}/models/relation-{quote(relation, safe='')}"
+
+
 def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
     """Train one binary network for each relation of a data set, and predict and report all its sentences."""
 
     def predictions(relation: str) -> DataFrame:
-        data = encode_recurrent(dataset.where(F.col("relation") == relation)).materialized()
-        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/relation-{quote(relation, safe='')}")
+        data = encode_recurrent(dataset.where(F.col("relation") == relation), preparation="cleaned")
+        _, scored = train_network(data, recipe, *_relation_model(relation, folder))
         return _binary(scored, "id", "split")
 
     relations = class_sizes(dataset, "relation") or RELATION_FLAGS
@@ -133,6 +141,16 @@ def bi_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
     return multiclass_experiment(spark, data_dir, recipes, folder).drop("model")
 
 
+def tagged_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
+    """Train the bidirectional LSTM on tokens that alternate with their parts of speech, and evaluate its best state."""
+    folder = output_folder(spark, out_dir, "tagged_lstm_experiment")
+    splits = write_splits(datasets.tagged_dataset(spark, data_dir).drop("cause_label"), f"{folder}/splits")
+    data = encode_recurrent(spread(splits, "id"), preparation="tagged")
+    _, scored = train_network(data, replace(RECIPES["bi_lstm"], **tuning), CLASSES, f"{folder}/models/bi_lstm")
+    predictions = scored.select("id", "split", "label", "predicted", "probabilities")
+    return publish(predictions, folder, range(len(CLASSES)), judged=IN_TEST)
+
+
 def crowd_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate one binary bidirectional LSTM per relation on the crowd-scored sentences."""
     folder = output_folder(spark, out_dir, "crowd_lstm_experiment")
@@ -151,14 +169,14 @@ def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
     """Train and evaluate binary bidirectional LSTMs on the two undersampled data sets; unused rows are only scored."""
     folder = output_folder(spark, out_dir, "balanced_lstm_experiment")
     recipe = replace(RECIPES["bi_lstm"], **tuning)
-    tasks = {"cause_treat": datasets.cause_treat_dataset, "neutral": datasets.neutral_dataset}
 
     def predictions(task: str) -> DataFrame:
-        data = encode_recurrent(materialize(tasks[task](spark, data_dir))).materialized()
-        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/{task}")
+        _, classes = datasets.BALANCED_TASKS[task]
+        data = encode_recurrent(materialize(datasets.balanced_dataset(spark, data_dir, task)))
+        _, scored = train_network(data, recipe, classes, f"{folder}/models/{task}")
         return _binary(scored, "id", "split")
 
-    return publish(for_each(spark, "task", tasks, predictions), folder, BINARY, ["task"], IN_TEST)
+    return publish(for_each(spark, "task", datasets.BALANCED_TASKS, predictions), folder, BINARY, ["task"], IN_TEST)
 
 
 def transfer_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
@@ -173,8 +191,8 @@ def transfer_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
 
     def predictions(relation: str) -> DataFrame:
         own = F.col("relation") == relation
-        data = encode_recurrent(source.where(own))
-        model, _ = train_network(data, recipe, BINARY, f"{folder}/models/relation-{relation}")
+        data = encode_recurrent(source.where(own), preparation="cleaned")
+        model, _ = train_network(data, recipe, *_relation_model(relation, folder))
         return _binary(model.transform(target.where(own), lowercase_tokens("sentence"), ["id", "label"]), "id")
 
     return publish(for_each(spark, "relation", RELATION_FLAGS, predictions), folder, BINARY, ["relation"])
@@ -194,8 +212,8 @@ def pooled_embedding_experiment(spark: SparkSession, data_dir: str, out_dir: str
         if variant == "tagged":
             normalized = load_normalizer(spark, data_dir).normalize(plain)
             dataset = materialize(datasets.with_tags(spark, data_dir, normalized))
-        data = encode_pooled(dataset).materialized()
-        _, scored = train_network(data, recipe, BINARY, f"{folder}/models/{variant}", monitored="test")
+        data = encode_pooled(dataset, variant=variant)
+        _, scored = train_network(data, recipe, ["not_cause", "cause"], f"{folder}/models/{variant}", monitored="test")
         return _binary(scored.where(IN_TEST), "id")
 
     return publish(for_each(spark, "variant", ("plain", "tagged"), predictions), folder, BINARY, ["variant"])
@@ -210,9 +228,10 @@ def resumable_network_training(
     """
     folder = output_folder(spark, out_dir, "resumable_network_training")
     recipe = replace(RECIPES["lstm"], epochs=epochs)
-    data = encode_recurrent(materialize(datasets.multiclass_dataset(spark, data_dir)))
-    start = untrained_network(recipe, data.vocabulary, CLASSES, data.unknown_id)
-    TrainingRun(spark, folder).train(start, _examples(data), recipe, resumable=True, stop_after=stop_after)
+    data = encode_recurrent(materialize(datasets.multiclass_dataset(spark, data_dir))).materialized()
+    start = untrained_network(recipe, data.vocabulary, CLASSES, data.unknown_id, data.preparation)
+    examples = training_examples(data.rows)
+    TrainingRun(spark, folder).train(start, examples, recipe, resumable=True, stop_after=stop_after)
     resumed = TrainingRun(spark, folder)
-    resumed.train(start, _examples(data), recipe, resumable=True)
+    resumed.train(start, examples, recipe, resumable=True)
     return write_table(resumed.history(), f"{folder}/history").drop("train_accuracy")

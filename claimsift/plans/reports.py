@@ -7,23 +7,46 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.models.classifier import Preparation, SentenceClassifier
 from claimsift.models.linear import LinearModel
+from claimsift.models.two_step import TwoStepModel
 from claimsift.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from claimsift.plans.inputs import IN_TEST, IN_TRAIN
 from claimsift.runtime import materialize, together
 from claimsift.sources.tables import write_table
 
+Fit = Callable[[DataFrame], LinearModel | TwoStepModel]
 
-def held_out_predictions(
-    docs: DataFrame, fit: Callable[[DataFrame], LinearModel], save_path: str | None = None
-) -> DataFrame:
-    """Fit on the train split and return ``id``, ``label``, ``predicted`` and ``score`` for the test split."""
-    model = fit(docs.where(IN_TRAIN))
-    if save_path is not None:
-        model.save(save_path)
+
+def saving(fit: Fit, save_path: str | None, preparation: Callable[[], Preparation]) -> Fit:
+    """``fit``, but if there is a ``save_path`` it also stores its model there, with the preparation of its terms."""
+
+    def fit_and_save(train: DataFrame) -> LinearModel | TwoStepModel:
+        model = fit(train)
+        SentenceClassifier(model, preparation()).save(save_path)
+        return model
+
+    return fit if save_path is None else fit_and_save
+
+
+def _test_split(docs: DataFrame) -> DataFrame:
     # With the terms sorted, sentences that differ only in word order get the very same floating-point sums.
-    test = docs.where(IN_TEST).select("id", "label", F.sort_array("terms").alias("terms"))
-    return model.transform(test).select("id", "label", "predicted", "score")
+    return docs.where(IN_TEST).select("id", "label", F.sort_array("terms").alias("terms"))
+
+
+def held_out_steps(docs: DataFrame, fit: Fit) -> DataFrame:
+    """Fit a two-step model on the train split, and return both its steps for the test split."""
+    return fit(docs.where(IN_TRAIN)).transform(_test_split(docs)).drop("known_terms")
+
+
+def predict_test(docs: DataFrame, model: LinearModel) -> DataFrame:
+    """``id``, ``label``, ``predicted`` and ``score`` for the test split."""
+    return model.transform(_test_split(docs)).select("id", "label", "predicted", "score")
+
+
+def held_out_predictions(docs: DataFrame, fit: Fit) -> DataFrame:
+    """Fit on the train split and predict the test split."""
+    return predict_test(docs, fit(docs.where(IN_TRAIN)))
 
 
 def write_report(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:

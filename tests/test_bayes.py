@@ -4,8 +4,8 @@ import math
 
 import pytest
 
+from claimsift.models.classifier import Preparation, SentenceClassifier
 from claimsift.models.count_model import fit_count_model
-from claimsift.models.linear import LinearModel
 from claimsift.models.naive_bayes import fit_multinomial_bayes, fit_presence_bayes
 from claimsift.operators.features import fit_idf, tfidf
 from claimsift.plans import bayes, bayes_sql
@@ -61,10 +61,9 @@ def test_without_known_terms_the_largest_class_wins(spark):
 def test_a_reloaded_model_scores_the_same(spark, tmp_path, fit):
     docs = corpus(spark, TRAIN)
     model = fit(docs)
-    model.save(str(tmp_path / "model"))
-    assert_same_rows(
-        LinearModel.load(spark, str(tmp_path / "model")).transform(docs), model.transform(docs), tolerance=0
-    )
+    SentenceClassifier(model, Preparation()).save(str(tmp_path / "model"))
+    reloaded = SentenceClassifier.load(spark, str(tmp_path / "model")).model
+    assert_same_rows(reloaded.transform(docs), model.transform(docs), tolerance=0)
 
 
 @pytest.mark.parametrize("fit", [fit_count_model, fit_presence_bayes, fit_multinomial_bayes])

@@ -7,22 +7,23 @@ Token ids travel through Spark as binary values of little-endian unsigned 32-bit
 from __future__ import annotations
 
 import os
-import re
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-# A byte-level tokenizer never merges across a space that stands before a word, so texts may be cut there.
-_BEFORE_WORD = re.compile(r" (?=\S)")
+# A byte-level tokenizer never merges across a space that stands before a word, so texts may be cut and joined there.
+# These are the first bytes of UTF-8 characters that cannot be white space.
+_STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_LENGTH = 24
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 
 
 def default_tokenizer_file() -> str:
@@ -33,16 +34,36 @@ def default_tokenizer_file() -> str:
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
+def _bytes_per_token(tokenizer: Tokenizer, size: int) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    widths, vocabulary = np.zeros(size, np.int64), tokenizer.get_vocab()
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        widths[token_id] = len(token.content.encode())
+    return widths
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _binaries(data: bytes | pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer that is sent to the executors, so that only the machine that starts the job needs its file.
@@ -50,7 +71,7 @@ class Encoder:
     Where it gives the same ids, each worker process encodes a word once and remembers a bounded number of words.
     """
 
-    shared: Broadcast  # The tokenizer and the remembered words, which a worker keeps from task to task.
+    shared: Broadcast  # The tokenizer, its bytes per token and the remembered words; a worker keeps them between tasks.
     word_by_word: bool
     vocabulary_size: int
     end_id: int
@@ -62,30 +83,44 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         size = max(end_id, *tokenizer.get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), _encodes_word_by_word(tokenizer), size, end_id)
+        shared = spark.sparkContext.broadcast((tokenizer, _bytes_per_token(tokenizer, size), {}))
+        return cls(shared, _encodes_word_by_word(tokenizer), size, end_id)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, the end id included."""
-        tokenizer, remembered = self.shared.value
-        end = np.array([self.end_id], ID_TYPE).tobytes()
-        pieces = [_BEFORE_WORD.split(text) if self.word_by_word else [text] for text in texts]
-        openings = self._encode_pieces(tokenizer, [words.pop(0) for words in pieces])
-
-        new = list(set().union(*pieces).difference(remembered))
-        full = len(remembered) + len(new) > _MAX_CACHED_WORDS
-        remembered.update(zip(new, self._encode_pieces(tokenizer, [" " + word for word in new]), strict=True))
-        bodies = [b"".join(map(remembered.__getitem__, words)) for words in pieces]
-        for word in new:
-            if full or len(word) > _MAX_CACHED_LENGTH:
-                del remembered[word]
-        return [opening + body + end for opening, body in zip(openings, bodies, strict=True)]
-
-    def _encode_pieces(self, tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
-        encoded, step = [], _WORDS_PER_CALL if self.word_by_word else 1
-        for start in range(0, len(pieces), step):
-            some = pieces[start : start + step]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            encoded += [ids[low:high] for low, high in pairwise(cuts.tolist())]
-        return encoded
+        # A task has one core, so the tokenizer is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, end = self.shared.value[0], np.array([self.end_id], ID_TYPE).tobytes()
+        raw = [text.encode() for text in texts]
+        if not self.word_by_word:
+            return [_ids(tokenizer, text).tobytes() + end for text in raw]
+
+        joined, text_starts = b"".join(raw), np.cumsum([0, *map(len, raw)])
+        data, is_cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
+        is_word = is_cut.copy()
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = _binaries(joined, cuts).dictionary_encode()
+        openings = set(pieces.filter(~is_word[cuts[:-1]]).to_pylist())
+
+        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), openings)
+        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
+        by_text = _binaries(ids or b"", np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_starts)])
+        return [body + end for body in by_text.to_pylist()]
+
+    def _encode_pieces(self, pieces: list[bytes], openings: set[bytes]) -> list[bytes]:
+        """The ids of distinct pieces, each a space and a word unless it is among the ``openings`` of texts."""
+        tokenizer, widths, remembered = self.shared.value
+        known = list(map(remembered.get, pieces))
+        new = [piece for piece, ids in zip(pieces, known, strict=True) if ids is None and piece not in openings]
+        fresh = {piece: _ids(tokenizer, piece).tobytes() for piece in openings}
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            words = new[start : start + _WORDS_PER_CALL]
+            ids = _ids(tokenizer, b"".join(words))
+            cuts = np.searchsorted(np.cumsum(widths[ids]), np.cumsum([0, *map(len, words)]), "right") * ID_TYPE.itemsize
+            stored = ids.tobytes()
+            fresh.update(zip(words, [stored[low:high] for low, high in pairwise(cuts.tolist())], strict=True))
+        if len(remembered) + len(new) <= _MAX_CACHED_WORDS:
+            remembered.update((word, fresh[word]) for word in new if len(word) <= _MAX_CACHED_LENGTH)
+        return [ids or fresh[piece] for piece, ids in zip(pieces, known, strict=True)]

@@ -33,7 +33,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, plain_ids, mon
     for start in range(0, len(texts), 10):
         some = texts[start : start + 10]
         assert [as_list(ids) for ids in encoder.encode(some)] == [plain_ids(text) for text in some]
-    assert len(encoder.shared.value[1]) <= cached_words
+    assert len(encoder.shared.value[2]) <= cached_words
 
 
 def test_other_tokenizers_get_whole_texts(spark):

@@ -48,10 +48,12 @@ def _follow_table(spark: SparkSession, path: str, schema: Schema, listing: Listi
     if path.endswith(".csv"):
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
         return conform(read_csv(spark, path, next(iter(schema)), reader), schema, path)
+    as_stored = dict(schema)
     if listing.files:
-        in_files = {name: kind for name, kind in schema.items() if f"/{name}=" not in listing.example.lower()}
-        conform(spark.read.parquet(path, recursiveFileLookup=True), in_files, path)
-    return follow(spark, path, schema, files_per_batch)
+        stored = spark.read.parquet(path, recursiveFileLookup=True)
+        conform(stored, {name: schema[name] for name in schema if f"/{name}=" not in listing.example.lower()}, path)
+        as_stored |= {name.lower(): kind for name, kind in stored.dtypes if name.lower() in schema}
+    return conform(follow(spark, path, as_stored, files_per_batch), schema, path)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, staging: str, batches: int = 3) -> DataFrame:

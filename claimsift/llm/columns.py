@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +21,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Used directly inside a lambda, it would be evaluated per array item."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def enclose(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, out of the way of the working ``columns`` beside it."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.columns import WORD, let, whole_text, words_of
+from claimsift.functions.sequences import bind
+from claimsift.llm.columns import WORD, whole_text, words_of
 from claimsift.llm.function_words import STOP_WORDS
 
 # When each rule fails, as SQL over the measurements. A rule's bit is its place here: append, and never reorder.
@@ -93,7 +94,7 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     ordered = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
-    return let(let(ordered, repeated_starts), covered)
+    return bind(bind(ordered, repeated_starts), covered)
 
 
 def _measurements(text: Column, words: Column, lines: Column) -> Column:
@@ -120,7 +121,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
 
 def _measure(text: Column) -> Column:
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(filled_lines, lambda lines: _measurements(text, words, lines)))
+    return bind(words_of(text), lambda words: bind(filled_lines, lambda lines: _measurements(text, words, lines)))
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions import ColumnOrName
-from claimsift.llm.columns import let, whole_text
+from claimsift.functions.sequences import bind
+from claimsift.llm.columns import whole_text
 from claimsift.llm.components import label_components
 from claimsift.llm.function_words import ANCHORS, STOP_WORDS
 from claimsift.runtime import materialize
@@ -47,10 +48,10 @@ class Spots:
         """
 
         def of_text(whole: Column) -> Column:
-            chains = let(F.regexp_extract_all(F.lower(whole), F.lit(_TERM), 0), self._chains)
-            return let(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(whole))))
+            chains = bind(F.regexp_extract_all(F.lower(whole), F.lit(_TERM), 0), self._chains)
+            return bind(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(whole))))
 
-        return F.sort_array(F.array_distinct(let(whole_text(text), of_text)))
+        return F.sort_array(F.array_distinct(bind(whole_text(text), of_text)))
 
     def _chains(self, terms: Column) -> Column:
         common = sorted({*self.anchors, *self.stop_words})
@@ -65,7 +66,7 @@ class Spots:
 
             return F.array_compact(F.transform(stops, chain))
 
-        return let(F.filter(terms, lambda term: ~term.isin(common)), chains)
+        return bind(F.filter(terms, lambda term: ~term.isin(common)), chains)
 
 
 def fingerprint(signatures: ColumnOrName) -> Column:
@@ -75,7 +76,7 @@ def fingerprint(signatures: ColumnOrName) -> Column:
 
 def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The share of two sets' signatures that both have."""
-    return let(F.size(F.array_intersect(left, right)), lambda common: common / (F.size(left) + F.size(right) - common))
+    return bind(F.size(F.array_intersect(left, right)), lambda common: common / (F.size(left) + F.size(right) - common))
 
 
 def _contenders(members: DataFrame, threshold: float) -> DataFrame:
@@ -115,7 +116,7 @@ def _verified(pairs: DataFrame, contenders: DataFrame, threshold: float) -> Data
     for side in ("left", "right"):
         both = both.join(contenders.toDF(side, f"{side}_size", f"{side}_shared"), side)
     common = F.size(F.array_intersect("left_shared", "right_shared"))
-    similarity = let(common, lambda count: count / (F.col("left_size") + F.col("right_size") - count))
+    similarity = bind(common, lambda count: count / (F.col("left_size") + F.col("right_size") - count))
     return both.where(similarity >= threshold).select(*pairs.columns)
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own work or results.
-CLASHING = (
-    "row", "part", "Size", "shard", "score", "spans", "node", "path", "epoch", "rank", "result", "identity",
-    "text_hash", "passages", "sources", "draw", "place", "n_words", "length", "odd.name",
-)
+CLASHING = """
+    row part Size shard score spans node path epoch rank result identity text_hash passages sources draw place n_words
+    length odd.name
+""".split()
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiouü"]
 _COMMON = ["the", "the", "a", "of", "and", "is", "to", "was"]
 
@@ -71,7 +71,7 @@ def odd_rows() -> list[tuple]:
         (None, None, "fr", "src4"),
         (8, "\n".join(prose(rng, 30) for _ in range(6000)), "en", "src1"),
         (9, "9" * 20_000 + " " + "z" * 20_000, "en", "src7"),
-        (10, "Ünï cödé 😀 İstanbul 漢字。<|endoftext|> \x00 a\x1cb", "xx", "src7"),
+        (10, "Ünï\u00a0cödé 😀 İstanbul\u2028漢字。<|endoftext|> \x00 a\x1cb", "xx", "src7"),
         (-(2**63), prose(rng, 55), "es", "src0"),
         (2**63 - 1, prose(rng, 55), "es", "src0"),
     ]

@@ -98,8 +98,8 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, model):
 
 
 def test_odd_labels_are_ignored_and_no_labels_accept_everything(spark, odd_docs, no_docs):
-    useless = [(None, 0), (5, None), (6, 7), (404, 0)]
-    labels = spark.createDataFrame([*useless, (7, 1), (7, 1), (8, 1), (9, 0), (9, 1), (1, 0)], "doc_id long, quality int")
+    useless, usable = [(None, 0), (5, None), (6, 7), (404, 0)], [(7, 1), (7, 1), (8, 1), (9, 0), (9, 1), (1, 0)]
+    labels = spark.createDataFrame([*useless, *usable], "doc_id long, quality int")
     verdicts = dict(fit_line_quality(odd_docs, labels).score(odd_docs).select("doc_id", "predicted").collect())
     assert (verdicts[8], verdicts[9]) == (1, 0)
 

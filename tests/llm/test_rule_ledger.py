@@ -27,7 +27,7 @@ def plain_measurements(text: str | None) -> tuple[int, ...]:
 
 
 def test_measurements_match_plain_python(spark):
-    texts = random_texts(["a ", "a ", "b ", "B", "😀#", "|", "\n", "\n", "\r", " ", " ", "\x0c"], 1500, 30)
+    texts = random_texts(["a ", "a ", "b ", "B", "😀#", "|", "\n", "\n", "\r", "\u00a0", " ", "\x0c"], 1500, 30)
     ledger = build_ledger(documents(spark, enumerate(texts))).orderBy("doc_id").select(*BASE)
     assert list(map(tuple, ledger.collect())) == [plain_measurements(text) for text in texts]
 

@@ -57,9 +57,9 @@ def letters(spark):
 
 
 def test_identifiers_equal_those_of_the_plain_patterns():
-    pieces = ["@", "a", "x.y", "_", ".", "-", " ", "+", "(", "1", "00", "255.", "256", "1.2.3", "4111 1111", "é", "+1 555"]
+    pieces = ["@", "a", "x.y", "_", ".", "-", " ", "+", "(", "1", "00", "255.", "256", "1.2.3", "4111 1111", "é"]
     found = Counter()
-    for text in random_texts([*pieces, "41111111", "11111111"], count=40_000):
+    for text in random_texts([*pieces, "+1 555", "41111111", "11111111"], count=40_000):
         spans = [span[:3] for span in find_identifiers(text)]
         assert spans == plain_spans(text), text
         found.update(span[0] for span in spans)

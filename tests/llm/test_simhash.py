@@ -35,7 +35,7 @@ def flipped(rng: random.Random, value: int, count: int, among=range(64)) -> int:
 
 @pytest.mark.parametrize("length", [1, 3, 5])
 def test_fingerprints_follow_their_definition(spark, length):
-    texts = [None, *random_texts(["a", "B", "É", "é", " ", " ", "\n", "\x0b", "\x1c", " ", "😀"], 400, 25)]
+    texts = [None, *random_texts(["a", "B", "É", "é", " ", " ", "\n", "\x0b", "\x1c", "\u00a0", "😀"], 400, 25)]
     found = evaluate(spark, simhash("text", length), text=texts)
     assert [value % 2**64 for value in found] == [plain_fingerprint(text, length) for text in texts]
 

@@ -18,7 +18,7 @@ from claimsift.llm.tokenizing import ID_TYPE, Encoder
 from tests.llm.corpus import odd_rows
 from tests.support import random_texts
 
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "Zé", "'s", "'", "12", ".", "😀"]
+PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "a", "Zé", "'s", "'", "12", ".", "😀"]
 
 
 def as_list(ids: bytes) -> list[int]:

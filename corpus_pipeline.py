@@ -22,8 +22,9 @@ MIXTURE = mixing.Mixture(WEIGHTS, corpus_share=0.8, max_epochs=1)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line model rejects, texts without words included. It learns from the folder's ``labels``."""
-    return fit_quality_model(docs, sf_dir).score(docs).where("predicted = 1").select(*DOCUMENTS)
+    """Drop what the line model rejects, texts without words included. It learns from the folder's labeled documents."""
+    model = fit_quality_model(load_documents(spark, sf_dir), sf_dir)
+    return model.score(docs).where("predicted = 1").select(*DOCUMENTS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from claimsift.operators.outcomes import pair_evidence
 from claimsift.operators.splits import HOLDOUT_SEED, THREE_WAY_SEED
 from claimsift.plans.datasets import crowd_sentences, flagged_sentences
 from claimsift.plans.inputs import (
-    IN_TEST,
     IN_TRAIN,
     corpus_variants,
     holdout_corpus,

@@ -37,7 +37,8 @@ def test_the_pretrained_tagger(spark, awkward_dir, small_dir, tmp_path, set_broa
     assert tagged.token.agg(list).to_dict() == normalized_words(awkward_dir)
     for _, rows in tagged:
         inputs = np.array([vector(token) for token in rows.token])
-        forward, backward = plain_states(matrices["forward1"], inputs), plain_states(matrices["backward1"], inputs[::-1])
+        forward = plain_states(matrices["forward1"], inputs)
+        backward = plain_states(matrices["backward1"], inputs[::-1])
         odds = np.exp(np.column_stack([forward[1:], backward[:0:-1], np.ones(len(rows))]) @ matrices["output"].T)
         assert rows.tag.map(terms["output"]).tolist() == odds.argmax(axis=1).tolist()
         np.testing.assert_allclose(rows.probability, odds.max(axis=1) / odds.sum(axis=1))

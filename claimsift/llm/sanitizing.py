@@ -102,7 +102,7 @@ def _mention_batches(privacy: Privacy, batches: Iterator[pa.RecordBatch]) -> Ite
                 nearby = codes[max(first - privacy.window, 0) : stop + privacy.window]
                 around.setdefault(entity_of(row["text"], span), []).append(nearby)
             for entity, nearby in around.items():
-                terms = hashes[np.unique(places[:, np.concatenate(nearby)])]
+                terms = np.unique(hashes[places[:, np.concatenate(nearby)]])
                 rows.append((xxhash.xxh64_intdigest(entity.encode()) >> 1, row["text_hash"], terms))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MENTION)))
 

@@ -108,7 +108,7 @@ def test_the_experiment_is_the_same_on_any_cluster(spark, medium_dir, pretend_co
 
 def test_forty_shards_learn_about_as_well_as_four(spark, large_dir):
     def accuracy(shards: int) -> float:
-        test = networks.lstm_experiment(spark, large_dir, epochs=3, shards=shards).where("split = 'test'").toPandas()
+        test = networks.lstm_experiment(spark, large_dir, shards=shards).where("split = 'test'").toPandas()
         return (test.label == test.predicted).mean()
 
     assert accuracy(40) >= accuracy(4) - 0.02 >= 0.85

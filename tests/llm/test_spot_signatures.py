@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ def plain_signatures(text: str | None, spots: Spots = Spots()) -> frozenset:
     terms, found = re.findall(r"[^\W_]+", (text or "").lower()), set()
     for place, term in enumerate(terms):
         if term in spots.anchors:
-            content = [later for later in terms[place + 1 : place + 60] if later not in spots.stop_words]
-            if chain := content[spots.distance - 1 :: spots.distance][: spots.chain_length]:
+            content = (terms[later] for later in range(place + 1, len(terms)) if terms[later] not in spots.stop_words)
+            if chain := list(islice(content, spots.distance - 1, spots.distance * spots.chain_length, spots.distance)):
                 found.add((term, *chain))
     return frozenset(found or {text or ""})
 

@@ -125,8 +125,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "doc_id")
-    kept = firsts.agg(F.min("text_hash").alias("text_hash")).select(F.struct("doc_id", "text_hash").alias("identity"))
-    rows = enclose(docs, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    kept = firsts.agg(F.concat_ws(":", "doc_id", F.min("text_hash")).alias("identity")).select("identity")
+    rows = enclose(docs, identity=F.concat_ws(":", "doc_id", F.xxhash64("text")))
     rest = F.to_json(F.col("row").withField("text", F.lit(0)))
     place = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(rest)))
-    return release(rows.withColumn("place", place).where("place = 1").join(kept, "identity", "left_semi"))
+    # An inner join reuses the window's shuffle. A semi join would be moved below it and shuffle the texts again.
+    return release(rows.withColumn("place", place).where("place = 1").join(kept, "identity"))

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from claimsift.llm import golay, jobs
 from claimsift.llm.components import connected_components
 from claimsift.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates, simhash
-from tests.llm.corpus import assert_passed_through, documents, edited, odd_rows, smallest_reachable, split_words, words
+from tests.llm.corpus import (
+    assert_passed_through,
+    documents,
+    edited,
+    odd_rows,
+    physical_plan,
+    smallest_reachable,
+    split_words,
+    words,
+)
 from tests.support import evaluate, random_texts
 
 
@@ -102,8 +111,10 @@ def test_odd_rows_are_grouped(odd_docs):
     assert sorted(map(tuple, near_duplicates(odd_docs).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(odd_docs, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     kept = drop_near_duplicates(odd_docs)
+    assert physical_plan(kept).partition("FileScan")[0].count("Exchange") == 1
     assert_passed_through(kept)
     ids = [row.doc_id for row in kept.select("doc_id").orderBy(F.asc_nulls_first("doc_id")).collect()]
     assert ids == [None, -(2**63), 1, 4, 5, 7, 7, 8, 9, 10, 2**63 - 1]

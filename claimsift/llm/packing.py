@@ -137,10 +137,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, evolution: Evolution = Evoluti
     rows = enclose(pieces, length=checked, tie=F.xxhash64("doc_id", "piece"), ticket=F.monotonically_increasing_id())
     stored = write_table(rows, output_folder(pieces.sparkSession, None, "pieces"))
 
-    # The high bits of the hash spread a frequent length over many ranges.
-    narrow = stored.drop("row").withColumn("order", F.shiftleft(-F.col("length"), 32) + F.shiftright("tie", 32))
+    narrow = stored.drop("row").withColumn("room", capacity - F.col("length"))
     is_full = F.col("length") == capacity
-    ranked, totals = prefix_sums(narrow, ["order", "tie", "ticket"], rank=F.lit(1), full=is_full.cast("long"))
+    ranked, totals = prefix_sums(narrow, ["room", "tie", "ticket"], rank=F.lit(1), full=is_full.cast("long"))
     ranked, full = materialize(ranked.select("ticket", "length", "rank")), totals["full"]
     pools = max(-(-(totals["rank"] - full) // evolution.pool_size), 1)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,28 +20,44 @@ def number_array(numbers: Sequence[float], item_type: str = "bigint") -> Column:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Consecutive ranges of a numeric key with about equally many rows, at most one per shuffle partition."""
+    """Consecutive ranges of an integer key with about equally many rows, at most one per shuffle partition.
 
-    bounds: tuple[float, ...]
+    Rows with one key follow each other in the order of a 64-bit hash, their tie. ``bounds`` holds the key and the tie
+    at which each range after the first begins, so a frequent key, null included, spans as many ranges as it fills.
+    """
+
+    bounds: tuple[tuple[int | None, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeyRanges:
         """Cut at quantiles of ``key``, reading no other column. The cuts steer the plan, never a result."""
         parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = [part / parts for part in range(parts)]
-        quantiles = rows.select(key).approxQuantile(key, shares, 0.1 / parts)
-        return cls(tuple(sorted(set(quantiles))[1:]))
+        keys = rows.select(key, F.coalesce(F.col(key).cast("double"), F.lit(-math.inf)).alias("rough"))
+        cuts = Counter(keys.approxQuantile("rough", [part / parts for part in range(parts)], 0.1 / parts))
+        key_at = {cut: min(int(cut), 2**63 - 1) for cut in cuts if cut > -math.inf}
+        # Quantiles are doubles, which round large keys, so a frequent one among those is looked up.
+        if rounded := [cut for cut in key_at if cuts[cut] > 1 and abs(cut) >= 2**53]:
+            key_at.update(keys.where(F.col("rough").isin(rounded)).groupBy("rough").agg(F.mode(key)).collect())
+        starts = [
+            (key_at.get(cut), 2**64 * step // spanned - 2**63)
+            for cut, spanned in sorted(cuts.items())
+            for step in range(spanned)
+        ]
+        return cls(tuple(starts[1:]))
 
     def __len__(self) -> int:
         return len(self.bounds) + 1
 
-    def part(self, key: str) -> Column:
-        """The number of a key's range, by binary search. A null key is in the first."""
-        bounds = number_array(self.bounds, "double")
+    def part(self, key: str, tie: Column | int = 0) -> Column:
+        """The number of a row's range, by binary search. Null keys come first."""
+        keys, ties = (number_array([bound[field] for bound in self.bounds]) for field in range(2))
         steps = number_array([1 << bit for bit in reversed(range(len(self.bounds).bit_length()))], "int")
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, passed + step - 1) <= F.col(key), passed + step).otherwise(passed)
+            first_key, first_tie = F.get(keys, passed + step - 1), F.get(ties, passed + step - 1)
+            later_key = first_key.isNull() | (first_key < F.col(key))
+            reached = F.when(first_key.eqNullSafe(F.col(key)), first_tie <= tie).otherwise(later_key)
+            return F.when((passed + step < len(self)) & reached, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)
 
@@ -51,11 +69,11 @@ class KeyRanges:
 def prefix_sums(rows: DataFrame, order: Sequence[str], **weights: Column) -> tuple[DataFrame, dict[str, int]]:
     """Add, for each named integer weight, its sum over all earlier rows; also return its sum over the table.
 
-    The first column of ``order`` is numeric and is cut into ranges. One pass totals each range; a row's sum is then
-    that of the ranges before its own plus a running sum inside it. Adds the working column ``part``.
+    The first two columns of ``order`` are the key and the tie of :class:`KeyRanges`. One pass totals each range; a
+    row's sum is then that of the ranges before its own plus a running sum inside it. Adds the working column ``part``.
     """
     ranges = KeyRanges.of(rows, order[0])
-    rows = rows.withColumn("part", ranges.part(order[0]))
+    rows = rows.withColumn("part", ranges.part(order[0], F.col(order[1])))
     summary = rows.groupBy("part").agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     by_part = {row["part"]: row for row in summary.collect()}
 

@@ -18,14 +18,14 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     document, and a shard stays empty only beside a document larger than a stretch. A shard is never gathered in
     one task.
 
-    Every row is placed, copies too: a null id comes first, and rows with one id are ordered by text. A null text
-    has size 1 and stays null.
+    Every row is placed, copies too: a null id comes first, and rows with one id are ordered by a hash of their
+    text. A null text has size 1 and stays null.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    rows = enclose(docs, doc_id=F.col("doc_id"), size=size, tie=F.xxhash64("text"))
-    rows, totals = prefix_sums(rows, ["doc_id", "size", "tie"], bytes_before=F.col("size"), rows_before=F.lit(1))
+    rows = enclose(docs, doc_id=F.col("doc_id").cast("long"), size=size, tie=F.xxhash64("text"))
+    rows, totals = prefix_sums(rows, ["doc_id", "tie", "size"], bytes_before=F.col("size"), rows_before=F.lit(1))
 
     doubled_middle = "(2 * CAST(bytes_before AS DECIMAL(20)) + size)"
     shard = F.expr(f"CAST({doubled_middle} * {shards:d} DIV {2 * max(totals['bytes_before'], 1)} AS INT)")

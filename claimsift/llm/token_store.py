@@ -125,16 +125,17 @@ class TokenStore:
     def write(cls, docs: DataFrame, path: str, encoder: Encoder) -> TokenStore:
         """Encode all texts and store them in ascending order of ``doc_id``. ``path`` must not hold a store yet.
 
-        Every row is a document of its own, however long: a null id comes first, rows with one id are ordered by
-        text, and a null or empty text is just the end id. Other columns are not stored. An empty table gives a
-        store without ids.
+        Every row is a document of its own, however long: a null id comes first, rows with one id are ordered by a
+        hash of their text, and a null or empty text is just the end id. Other columns are not stored. An empty table
+        gives a store without ids.
         """
         spark = docs.sparkSession
         folder = Folder(spark, path)
         bits = max((encoder.vocabulary_size - 1).bit_length(), 1)
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-        ranges = KeyRanges.of(texts, "doc_id")
-        ordered = ranges.deal(texts.withColumn("part", ranges.part("doc_id"))).sortWithinPartitions("doc_id", "text")
+        ranges, tie = KeyRanges.of(texts, "doc_id"), F.xxhash64("text")
+        dealt = ranges.deal(texts.withColumn("part", ranges.part("doc_id", tie)))
+        ordered = dealt.sortWithinPartitions("doc_id", tie, "text")
         packed = ordered.mapInArrow(partial(_pack_part, encoder, bits), from_arrow_schema(_BLOCK))
         packed = packed.withColumns({"first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")})
         writer = packed.sortWithinPartitions("part", "start").write.options(**_WRITE_OPTIONS)

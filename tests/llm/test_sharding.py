@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.llm import jobs, jobs_sql
-from claimsift.llm.prefix_sums import prefix_sums
+from claimsift.llm.prefix_sums import KeyRanges, prefix_sums
 from claimsift.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, physical_plan
 from tests.support import assert_same_rows, run_sql
@@ -26,12 +26,31 @@ def test_prefix_sums_equal_a_running_total(spark, configure, partitions):
     keys = [None, *sorted(rng.sample(range(-1000, 1000), 400)), *range(2**62, 2**62 + 100)]
     weights = [rng.randrange(10**10) for _ in keys]
     rows = spark.createDataFrame(pa.table({"key": keys, "weight": weights})).repartition(5)
-    summed, totals = prefix_sums(rows, ["key"], before=F.col("weight"))
+    summed, totals = prefix_sums(rows.withColumn("tie", F.xxhash64("weight")), ["key", "tie"], before=F.col("weight"))
     *expected, total = accumulate(weights, initial=0)
     assert [row.before for row in summed.orderBy("key").collect()] == expected
     assert totals == {"before": total}
 
 
+@pytest.mark.parametrize("hot", [None, -(2**63), 1500, 2**62 + 1, 2**63 - 1])
+def test_a_key_with_half_of_all_rows_is_spread_over_ordered_ranges(spark, configure, hot):
+    configure("spark.sql.shuffle.partitions", 12)
+    keys = [*range(2990), *range(2**62 - 4, 2**62 + 5), None, *[hot] * 3000]
+    rows = spark.createDataFrame(pa.table({"key": keys, "number": range(6000)})).withColumn("tie", F.xxhash64("number"))
+    placed = rows.withColumn("part", KeyRanges.of(rows, "key").part("key", F.col("tie")))
+    parts = [row.part for row in placed.orderBy("key", "tie").collect()]
+    assert parts == sorted(parts)
+    assert max(Counter(parts).values()) < 2.2 * 6000 / 12
+
+
+def test_shards_of_a_frequent_id_do_not_depend_on_partitioning(spark, configure):
+    rows, layouts = [(key if key % 3 else None, f"{key} " * (key % 7)) for key in range(600)], []
+    for partitions in (1, 13):
+        configure("spark.sql.shuffle.partitions", partitions)
+        layouts.append(assign_shards(documents(spark, rows, partitions)).orderBy("shard", "slot").collect())
+    assert layouts[0] == layouts[1]
+
+
 def test_a_document_goes_to_the_shard_that_holds_its_middle(spark):
     docs = documents(spark, [(1, "a" * 5), (2, "é" * 3), (3, None), (4, "b" * 9), (5, "c" * 5)])
     placed = assign_shards(docs, shards=3).orderBy("doc_id").select("size", "shard", "slot")

@@ -9,13 +9,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from claimsift.llm import jobs, tokenizing
 from claimsift.llm.token_store import TokenStore, pack_bits, unpack_bits
 from claimsift.llm.tokenizing import ID_TYPE, Encoder
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import documents, odd_rows
 from tests.support import random_texts
 
 PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "a", "Zé", "'s", "'", "12", ".", "😀"]
@@ -25,6 +26,14 @@ def as_list(ids: bytes) -> list[int]:
     return np.frombuffer(ids, ID_TYPE).tolist()
 
 
+def in_stored_order(rows: list[tuple]) -> list[tuple]:
+    def place(row: tuple) -> tuple:
+        tie = int.from_bytes(xxhash.xxh64_digest((row[1] or "").encode(), 42), signed=True)
+        return row[0] is not None, row[0] or 0, tie
+
+    return sorted(rows, key=place)
+
+
 @pytest.mark.parametrize("cached_words", [0, 50, 10**6])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, plain_ids, monkeypatch, cached_words):
     monkeypatch.setattr(tokenizing, "_MAX_CACHED_WORDS", cached_words)
@@ -62,7 +71,7 @@ def test_an_id_that_does_not_fit_is_an_error():
 def test_odd_rows_read_back_in_order_and_by_position(spark, odd_docs, plain_ids, tmp_path, end_id, bits):
     TokenStore.write(odd_docs, str(tmp_path), Encoder.load(spark, end_id=end_id))
     store = TokenStore(spark, str(tmp_path))
-    rows = sorted(odd_rows(), key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    rows = in_stored_order(odd_rows())
     ids = [[*plain_ids(row[1])[:-1], end_id] for row in rows]
     starts = list(accumulate(map(len, ids), initial=0))
     expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids, strict=False)]
@@ -77,6 +86,16 @@ def test_odd_rows_read_back_in_order_and_by_position(spark, odd_docs, plain_ids,
         store.fetch(0, len(stream) + 1)
 
 
+def test_the_rows_of_a_frequent_id_are_written_by_several_tasks(spark, encoder, plain_ids, tmp_path):
+    rows = [(key if key % 2 else 200, f"text {key}") for key in range(400)]
+    store = TokenStore.write(documents(spark, rows), str(tmp_path), encoder)
+    stream = [value for _, text in in_stored_order(rows) for value in plain_ids(text)]
+    assert store.fetch(0, store.n_tokens).tolist() == stream
+    assert store.documents([200]).count() == 200
+    blocks = pq.read_table(tmp_path / "blocks").to_pylist()
+    assert len({block["part"] for block in blocks if 200 in block["doc_ids"]}) > 2
+
+
 def test_an_empty_store_reads_back_and_is_not_overwritten(no_docs, encoder, tmp_path):
     store = TokenStore.write(no_docs, str(tmp_path), encoder)
     assert (store.n_tokens, store.documents().count(), len(store.fetch(0, 0))) == (0, 0, 0)

@@ -14,6 +14,7 @@ from claimsift.llm import mixing, packing, sanitizing, simhash
 from claimsift.llm.jobs import DOCUMENTS, WEIGHTS, fit_quality_model, load_documents, with_domain
 from claimsift.llm.tokenizing import Encoder
 from claimsift.runtime import output_folder
+from claimsift.sources.files import Folder
 from claimsift.sources.tables import write_table
 
 SEQUENCE_TOKENS = 2048
@@ -60,9 +61,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to a folder of the stage's name and read back."""
-    folder, docs = output_folder(spark, out_dir, "corpus_pipeline"), load_documents(spark, sf_dir)
-    for name, stage in STAGES:
+def _finished(spark: SparkSession, path: str) -> DataFrame:
+    if not Folder(spark, path).has("_SUCCESS"):
+        raise FileNotFoundError(f"{path} holds no finished stage to go on from")
+    return spark.read.parquet(path)
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, first_stage: str = STAGES[0][0]) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to a folder of the stage's name and read back.
+
+    A later ``first_stage`` goes on from what the stage before it has finished in ``out_dir``, such as after a stop.
+    """
+    names, folder = [name for name, _ in STAGES], output_folder(spark, out_dir, "corpus_pipeline")
+    if first_stage not in names:
+        raise ValueError(f"Unknown stage {first_stage!r}; the stages are {', '.join(names)}")
+    done = names.index(first_stage)
+    docs = _finished(spark, f"{folder}/{names[done - 1]}") if done else load_documents(spark, sf_dir)
+    for name, stage in STAGES[done:]:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from claimsift.llm import jobs
-from tests.llm.corpus import smallest_reachable, split_words
+from tests.llm.corpus import documents, smallest_reachable, split_words
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_sanitizing import plain_spans
 from tests.llm.test_simhash import distance, plain_fingerprint
@@ -41,6 +41,17 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, medium_dir, plain_
     assert tokens == {key: len(plain_ids(row.text)) for key, row in mixed.items()}
 
 
+def test_a_run_goes_on_from_a_finished_stage_only(spark, plain_ids, tmp_path):
+    folder = str(tmp_path)
+    documents(spark, [(4, "Left by an earlier run.")]).write.parquet(f"{folder}/mix_sources")
+    (piece,) = corpus_pipeline.run(spark, folder, folder, first_stage="best_fit_packing").collect()
+    assert (piece.doc_id, piece.length) == (4, len(plain_ids("Left by an earlier run.")))
+    with pytest.raises(FileNotFoundError, match="no finished stage"):
+        corpus_pipeline.run(spark, folder, folder, first_stage="mix_sources")
+    with pytest.raises(ValueError, match="Unknown stage"):
+        corpus_pipeline.run(spark, folder, folder, first_stage="packing")
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs, name, stage):
     from_odd, from_none = stage(spark, odd_docs, small_dir), stage(spark, no_docs, small_dir)

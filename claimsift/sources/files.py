@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from bisect import bisect_left
 from typing import Any, NamedTuple
@@ -61,6 +62,15 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self.path, name)):
             raise FileExistsError(f"Another writer created {self.path}/{name}")
 
+    def supersede(self) -> None:
+        """Keep the folder under a dated name that table readers skip, which frees its path for a new version."""
+        current = self._hadoop_path(self.uri)
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:6]}"
+        # Spark takes any name with an equals sign for a partition, even after an underscore.
+        kept = self._hadoop_path(current.getParent(), f"_superseded-{current.getName().replace('=', '-')}-{stamp}")
+        if not self._fs.rename(current, kept):
+            raise OSError(f"Could not keep the earlier output {self.path} as {kept.toString()}")
+
     def remove(self, name: str) -> None:
         """Delete an entry that the caller itself has just made."""
         self._fs.delete(self._hadoop_path(self.path, name), True)
@@ -91,11 +101,13 @@ def require_files(spark: SparkSession, path: str, pattern: str) -> None:
         raise FileNotFoundError(f"No file with content below {path} matches {pattern}")
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """Return ``path`` if it is new, empty or nothing but a written table, so that a mistyped path costs no data."""
+def vacated(spark: SparkSession, path: str) -> str:
+    """Return ``path``, free for a new table. An earlier table is kept beside it; any other content is an error."""
     folder = Folder(spark, path)
     if folder.is_file() or folder.count("[^_]*") > folder.count("{part-[0-9]*,*=*,.*.crc}"):
         raise FileExistsError(f"{folder.path} holds something other than an earlier output, and is left alone")
+    if folder.count("*"):
+        folder.supersede()
     return folder.path
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.functions.csv_fields import csv_fields
 from claimsift.runtime import require_path
 from claimsift.sources.csv_lines import read_records
-from claimsift.sources.files import Folder, list_files, replaceable
+from claimsift.sources.files import Folder, list_files, vacated
 
 Schema = Mapping[str, str]
 Format = Literal["parquet", "csv"]
@@ -168,20 +168,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(spark, data_dir, name), SCHEMAS[name])
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-
-
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of an earlier run's output, and return the rows as stored."""
-    _replacing(rows, partition_by).parquet(replaceable(rows.sparkSession, path))
+    rows.write.partitionBy(*partition_by).parquet(vacated(rows.sparkSession, path), mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV with a header in place of an earlier run's output, and return the rows as they read back."""
-    writer = _replacing(rows, partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
-    writer.csv(replaceable(rows.sparkSession, path))
+    writer = rows.write.partitionBy(*partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
+    writer.csv(vacated(rows.sparkSession, path), mode="append")
     reader = rows.sparkSession.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST").schema(rows.schema)
     return reader.csv(path).select(*map(quoted, rows.columns))
 

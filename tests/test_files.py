@@ -14,7 +14,7 @@ from claimsift.plans import datasets, ingest, sentiment, sequences
 from claimsift.sources import csv_lines
 from claimsift.sources.csv_lines import read_records
 from claimsift.sources.records import parse_annotations, parse_splits
-from claimsift.sources.tables import SCHEMAS, load_table, read_table, write_csv
+from claimsift.sources.tables import SCHEMAS, load_table, read_table, write_csv, write_table
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, evaluate, random_texts, rows_of
 
@@ -195,6 +195,13 @@ def test_a_rerun_replaces_the_splits_and_leaves_out_unused_rows(spark, small_dir
         assert_same_rows(stored, dataset.where(dataset.split == split).drop("split"))
 
 
+def test_a_replaced_table_is_kept_where_readers_skip_it(spark, tmp_path):
+    for size in (3, 5, 2):
+        assert write_table(spark.range(size), f"{tmp_path}/day=1").count() == size
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert sorted(len(pq.read_table(kept)) for kept in tmp_path.glob("_superseded-day-1-*")) == [3, 5]
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_other_files_are_never_replaced_by_an_output(spark, awkward_dir, tmp_path, target):
     write_files(tmp_path, {"notes.txt": "keep me"})

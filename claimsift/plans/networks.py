@@ -85,9 +85,18 @@ def _binary(predictions: DataFrame, *columns: str) -> DataFrame:
     return predictions.selectExpr(*columns, "label", *decision)
 
 
-def multiclass_experiment(spark: SparkSession, data_dir: str, recipes: dict[str, Recipe], folder: str) -> DataFrame:
-    """Write the three-class splits, train each named recipe from those files, and predict and report all sentences."""
-    data = encode_recurrent(spread(datasets.prepare_multiclass(spark, data_dir, folder), "id"))
+def multiclass_experiment(
+    spark: SparkSession, data_dir: str, recipes: dict[str, Recipe], folder: str, from_files: bool = False
+) -> DataFrame:
+    """Train each named recipe on the three-class splits, and predict and report all sentences.
+
+    With ``from_files`` the splits are first written to the folder as CSV, and the training reads those.
+    """
+    if from_files:
+        dataset = spread(datasets.prepare_multiclass(spark, data_dir, folder), "id")
+    else:
+        dataset = materialize(datasets.multiclass_dataset(spark, data_dir))
+    data = encode_recurrent(dataset).materialized()
 
     def predictions(name: str) -> DataFrame:
         _, scored = train_network(data, recipes[name], CLASSES, f"{folder}/models/{name}")
@@ -117,7 +126,8 @@ def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
 def rnn_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate a plain and a bidirectional recurrent classifier."""
     recipes = {name: replace(RECIPES[name], **tuning) for name in ("rnn", "bi_rnn")}
-    return multiclass_experiment(spark, data_dir, recipes, output_folder(spark, out_dir, "rnn_experiment"))
+    folder = output_folder(spark, out_dir, "rnn_experiment")
+    return multiclass_experiment(spark, data_dir, recipes, folder, from_files=True)
 
 
 def deep_rnn_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
@@ -138,7 +148,7 @@ def bi_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train the bidirectional LSTM classifier and evaluate its checkpoint with the lowest validation loss."""
     folder = output_folder(spark, out_dir, "bi_lstm_experiment")
     recipes = {"bi_lstm": replace(RECIPES["bi_lstm"], **tuning)}
-    return multiclass_experiment(spark, data_dir, recipes, folder).drop("model")
+    return multiclass_experiment(spark, data_dir, recipes, folder, from_files=True).drop("model")
 
 
 def tagged_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:

@@ -38,10 +38,11 @@ class Encoded(NamedTuple):
     vocabulary: Lookup
     unknown_id: int
     preparation: str
+    is_materialized: bool = False
 
     def materialized(self) -> Encoded:
         """The same with the rows computed once, for repeated use."""
-        return self._replace(rows=materialize(self.rows))
+        return self if self.is_materialized else self._replace(rows=materialize(self.rows), is_materialized=True)
 
 
 def _tokens(preparation: str) -> Column:

@@ -130,9 +130,10 @@ class Parameters:
 
     def resized(self, layers: Layers, width: int) -> Parameters:
         """These ``layers`` with the term vectors cut, or filled up with zeros, to ``width``."""
-        added = max(width - self.head.shape[1], 0)
-        weights = F.slice(F.concat("weights", F.array_repeat(F.expr("float(0)"), added)), 1, width)
-        tail = None if self.tail is None else self.tail.withColumn("weights", weights)
+        added, tail = max(width - self.head.shape[1], 0), self.tail
+        if tail is not None:
+            filled = F.concat("weights", F.array_repeat(F.expr("float(0)"), added))
+            tail = tail.withColumn("weights", F.slice(filled, 1, width))
         return Parameters(self.spark, layers, np.pad(self.head[:, :width], ((0, 0), (0, added))), tail)
 
     def layer_rows(self) -> DataFrame:

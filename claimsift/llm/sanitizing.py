@@ -31,7 +31,7 @@ from claimsift.runtime import materialize
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITIZED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
-_MENTION = pa.schema({"entity": pa.int64(), "text_hash": pa.int64(), "terms": pa.list_(pa.int64())})
+_MENTION = pa.schema({"text_hash": pa.int64(), "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.int64())})
 
 
 def word_opening(terms: pa.Array) -> pa.Array:
@@ -44,7 +44,7 @@ class Privacy:
     """What is protected, and how strictly.
 
     The entities are all direct identifiers, and any of the words or phrases ``protected``, such as diagnoses. A term
-    occurs with an entity if it stands within ``window`` terms of it. It is revealing if it does so in ``min_texts``
+    occurs with an entity if one text holds both, however far apart. It is revealing if it does so in ``min_texts``
     different texts and discloses at least ``threshold`` of the entity. ``generalize`` maps an Arrow array of
     lower-case terms to broader ones, which are measured just like terms.
     """
@@ -52,12 +52,11 @@ class Privacy:
     protected: Sequence[str] = ()
     threshold: float = 0.95
     min_texts: int = 3
-    window: int = 8
     generalize: Callable[[pa.Array], pa.Array] = word_opening
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.window < 0 or not all(self.protected):
-            raise ValueError("The threshold must be in (0, 1], the window at least 0, and no protected phrase empty")
+        if not 0 < self.threshold <= 1 or not all(self.protected):
+            raise ValueError("The threshold must be in (0, 1], and no protected phrase empty")
 
     def entities(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The spans of the entities, for each text of a block that has any."""
@@ -89,21 +88,16 @@ def _terms(privacy: Privacy, texts: pa.Array) -> tuple[Words, np.ndarray, np.nda
 
 
 def _mention_batches(privacy: Privacy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each entity of each text, with the terms around it."""
+    """One row for each text that mentions an entity, with all its distinct entities and terms."""
     for block in blocks(batches):
         if not (found := privacy.entities(block["text"])):
             continue
         block, rows = block.take(list(found)), []
         words, hashes, places = _terms(privacy, block["text"])
         for number, (row, spans) in enumerate(zip(block.to_pylist(), found.values(), strict=True)):
-            (starts, ends), codes, around = words.spans(number), words.codes[words.within(number)], {}
-            for span in spans:
-                first, stop = np.searchsorted(ends, span.start, "right"), np.searchsorted(starts, span.end)
-                nearby = codes[max(first - privacy.window, 0) : stop + privacy.window]
-                around.setdefault(entity_of(row["text"], span), []).append(nearby)
-            for entity, nearby in around.items():
-                terms = np.unique(hashes[places[:, np.concatenate(nearby)]])
-                rows.append((xxhash.xxh64_intdigest(entity.encode()) >> 1, row["text_hash"], terms))
+            entities = {xxhash.xxh64_intdigest(entity_of(row["text"], span).encode()) >> 1 for span in spans}
+            terms = np.unique(hashes[places[:, words.codes[words.within(number)]]])
+            rows.append((row["text_hash"], sorted(entities), terms))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MENTION)))
 
 
@@ -139,18 +133,24 @@ def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     """
     texts = _hashed_texts(docs)
     mentions = texts.mapInArrow(partial(_mention_batches, privacy), from_arrow_schema(_MENTION))
-    mentions = materialize(mentions.groupBy("entity", "text_hash", "terms").agg(F.count("*").alias("copies")))
-    entities = materialize(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")))
-    together = mentions.select("entity", "copies", F.explode("terms").alias("term")).groupBy("entity", "term")
+    mentions = materialize(mentions.groupBy(*_MENTION.names).agg(F.count("*").alias("copies")))
+    counts = texts.select("text").mapInArrow(partial(_frequency_batches, privacy), "term long, docs long")
+    frequent = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
+    frequent = materialize(frequent.where(F.col("docs") >= privacy.min_texts))
+
+    # A pair is in no more texts than its entity or its term, so the rare ones of both can go before pairing.
+    named = mentions.select("text_hash", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    named = materialize(named.join(materialize(entities.where(F.col("with_entity") >= privacy.min_texts)), "entity"))
+    held = mentions.join(named, "text_hash", "left_semi").selectExpr("text_hash", "copies", "explode(terms) AS term")
+    together = held.join(frequent, "term").join(named, "text_hash").groupBy("entity", "with_entity", "term", "docs")
     pairs = together.agg(F.count("*").alias("with_both"), F.sum("copies").alias("copies"))
-    pairs = pairs.where(F.col("with_both") >= privacy.min_texts).join(entities, "entity")
+    pairs = pairs.where(F.col("with_both") >= privacy.min_texts)
 
-    counts = texts.select("text").mapInArrow(partial(_frequency_batches, privacy), "term long, docs long")
-    frequent = counts.groupBy("term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= privacy.min_texts)
     certainty = F.col("with_both") / (F.col("docs") - F.col("copies") + F.col("with_both"))
     information = F.log(docs.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(certainty), information)
-    rated = pairs.join(materialize(frequent), "term").select("term", disclosure.alias("disclosure"))
+    rated = pairs.select("term", disclosure.alias("disclosure"))
     revealing = materialize(rated.where(F.col("disclosure") >= privacy.threshold))
     return revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 

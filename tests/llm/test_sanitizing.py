@@ -96,6 +96,18 @@ def test_revealing_terms_are_generalized_or_removed_everywhere(letters, set_broa
     assert [(row.text, row.spans) for row in after[12:]] == [(row.text, []) for row in before[12:]]
 
 
+@pytest.mark.parametrize("beside", [0, 5])
+def test_a_name_reveals_an_address_from_anywhere_in_the_text(spark, beside):
+    # Made-up letters: the name stands beside the address in some, and in the heading of the others.
+    rng = random.Random(2)
+    near = [f"{prose(rng, 40)} Quillfeather zk77@example.org" for _ in range(beside)]
+    far = [f"Quillfeather {prose(rng, 40)} zk77@example.org" for _ in range(10 - beside)]
+    docs = documents(spark, enumerate([*near, *far, *(prose(rng, 40) for _ in range(190))]))
+    found = {row.term % 2**64: row.disclosure for row in revealing_terms(docs).collect()}
+    assert found.get(xxhash.xxh64_intdigest(b"quillfeather")) == pytest.approx(1)
+    assert not any("Quillfeather" in row.text for row in sanitize(docs).collect())
+
+
 def test_protected_phrases_with_a_taxonomy(spark):
     rng = random.Random(1)
     ill = [f"{prose(rng, 20)} Case of Blue Fever on zelvorin" for _ in range(30)]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
@@ -151,3 +152,35 @@ def align_chain(words: memoryview, source: memoryview, chain: Sequence[Anchor],
             grown = _grown_forward(words, source, seed, error_rate)
             matches.append(_grown_backward(gap, source_gap, grown, error_rate))
     return matches[1:]
+
+
+def _possible_ends(words: memoryview, source: memoryview, most: int) -> Iterator[tuple[int, int, int]]:
+    """The words, source words and edits of the alignments of prefixes whose every tail is at least half equal."""
+    least = 0
+    for edits, front in zip(range(most + 1), _wavefronts(words, source), strict=False):
+        gains = {diagonal: reach + max(diagonal, 0) - 2 * edits for diagonal, reach in front.items()}
+        for diagonal, reach in front.items():
+            if gains[diagonal] >= least:
+                yield reach, reach + diagonal, edits
+        least = max(least, *gains.values())
+
+
+def match_through(words: memoryview, source: memoryview, run: Match, min_words: int, error_rate: float) -> Match | None:
+    """The longest match of ``min_words`` or more around a run of equal words, if there is one.
+
+    All pairs of ends are tried, so edits may crowd in one part as long as the whole keeps to ``error_rate``. It is
+    enough to look for matches of up to twice ``min_words``, since a longer one has such a part within the rate.
+    """
+    longest = 2 * min_words
+    # An edit spoils two pairs of neighboring words at most, which rules out most short repeats without aligning.
+    pairs, nearby = set(pairwise(source)), words[max(run.start - longest, 0) : run.end + longest]
+    if sum(map(pairs.__contains__, pairwise(nearby))) < int((1 - 2 * error_rate) * min_words) - 1:
+        return None
+    most, matches = _allowed_edits(longest, 0, error_rate), []
+    starts = _possible_ends(words[: run.start][::-1], source[: run.source_start][::-1], most)
+    ends = _possible_ends(words[run.end :], source[run.source_end :], most)
+    for (back, source_back, early), (ahead, source_ahead, late) in product(starts, ends):
+        start, end, edits = run.start - back, run.end + ahead, early + late
+        if end - start >= min_words and _allowed_edits(end - start, edits, error_rate) >= 0:
+            matches.append(Match(start, end, run.source_start - source_back, run.source_end + source_ahead, edits))
+    return max(matches, key=lambda match: (match.end - match.start, -match.edits), default=None)

@@ -9,26 +9,29 @@
 4. The first occurrences may hide a passage, if they all lie in documents that have only parts of it. So wherever
    all seeds are old and yet no source had the very same words, every run of a passage's length becomes a seed of
    its own. With that, no exact repeat is missed.
+5. Edits can spoil all the minimizers of a passage. So what is still uncut is searched again, with every run of the
+   length that even the most edited passage keeps intact as a seed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from claimsift.llm.alignment import Match, align_chain, chain_anchors, exact_runs
+from claimsift.llm.alignment import Match, align_chain, chain_anchors, exact_runs, match_through
 from claimsift.llm.columns import enclose, join_side, release, whole_text
 from claimsift.llm.text_blocks import Words, blocks, blockwise_udf, hash_runs, hash_strings
 from claimsift.runtime import materialize
 
 _BLOCK_WORDS = 64
+_DENSE_SEED = pa.schema({"doc_id": pa.int64(), "position": pa.int32(), "seed": pa.int64(), "cut": pa.bool_()})
 _CHAINS = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "chains": pa.list_(pa.binary()), "blocks": pa.list_(pa.int32())}
 )
@@ -51,7 +54,8 @@ _TRIMMED = pa.struct({"text": pa.string(), "n_removed_words": pa.int64()})
 class Repeats:
     """What counts as a repeat: ``min_words`` or more, with at most ``error_rate`` edits per word.
 
-    Every exact run of ``seed_words + window - 1`` words is sure to share a seed, and shorter ones often do.
+    Unrelated words do not pad a shorter repeat: from either end inwards, edits never outnumber the equal words.
+    ``seed_words`` and ``window`` shape the quick first search; the seeds of the second follow from the other two.
     """
 
     min_words: int = 50
@@ -65,6 +69,15 @@ class Repeats:
         if not 0 <= self.error_rate < 1:
             raise ValueError("The error rate must be at least 0 and below 1")
 
+    def _worst_cases(self) -> list[tuple[int, int]]:
+        """Lengths with their most edits. Any longer passage has a part of such a length within the error rate."""
+        return [(size, int(self.error_rate * size + 1e-9)) for size in range(self.min_words, 2 * self.min_words)]
+
+    def dense(self) -> Repeats:
+        """The same repeats with the longest seeds that every passage is sure to share with its source."""
+        # The edits split the other words into at most one run more than there are edits.
+        return replace(self, seed_words=min(size // (edits + 1) for size, edits in self._worst_cases()), window=1)
+
 
 def _sliding(pick: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, by doubling."""
@@ -94,6 +107,28 @@ def _seed_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"doc_id": doc_ids, "position": positions[fresh].astype(np.int32), "seed": seeds[fresh]})
 
 
+def _cut_words(size: int, passages: list[dict] | None) -> np.ndarray:
+    cut = np.zeros(size, bool)
+    for passage in passages or ():
+        cut[passage["first_word"] :][: passage["n_words"]] = True
+    return cut
+
+
+def _dense_seed_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``seed_words``, and whether it lies in the ``known`` passages of its text."""
+    length = repeats.seed_words
+    for block in blocks(batches):
+        words = Words.of(block["text"])
+        if len(words.codes) < length:
+            continue
+        owners, seeds = words.owners(), hash_runs(hash_strings(words.terms)[words.codes], length).view(np.int64)
+        cut = np.concatenate(list(map(_cut_words, np.diff(words.firsts), block["known"].to_pylist())))
+        chosen = np.flatnonzero(owners[: len(seeds)] == owners[length - 1 :])
+        doc_ids, positions = block["doc_id"].take(owners[chosen]), chosen - words.firsts[owners[chosen]]
+        flags = [_sliding(np.minimum, cut, length)[chosen]]
+        yield pa.record_batch([doc_ids, positions.astype(np.int32), seeds[chosen], *flags], schema=_DENSE_SEED)
+
+
 def _later_occurrences(seeds: DataFrame) -> DataFrame:
     """All but the first occurrence of each seed of several documents, with the place of that first one."""
     first, last = F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")
@@ -102,18 +137,29 @@ def _later_occurrences(seeds: DataFrame) -> DataFrame:
     return seeds.join(firsts, "seed").where("source_id != doc_id OR source_position != position")
 
 
+def _anchor_set() -> Column:
+    return F.collect_set(F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")).alias("anchors")
+
+
 def _anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """For each document and source, which may be itself, their ``anchors``: both word positions in one integer."""
     seeds = texts.mapInArrow(partial(_seed_batches, repeats), "doc_id long, position int, seed long")
     # Most seeds occur once, and a plain count is the cheapest way to be rid of them.
     repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
     matches = _later_occurrences(materialize(seeds.join(repeated, "seed", "left_semi")))
-    anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
-    return matches.groupBy("doc_id", "source_id").agg(F.collect_set(anchor).alias("anchors"))
+    return matches.groupBy("doc_id", "source_id").agg(_anchor_set())
+
+
+def _dense_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``anchors`` of each document and source at the seeds that are not cut yet."""
+    seeds = texts.mapInArrow(partial(_dense_seed_batches, repeats), from_arrow_schema(_DENSE_SEED))
+    matches = _later_occurrences(seeds).where("source_id < doc_id AND NOT cut")
+    return matches.groupBy("doc_id", "source_id").agg(_anchor_set())
 
 
 def _blocks_around(chain: np.ndarray, repeats: Repeats) -> range:
-    first, last = int(chain[0, 1]) - repeats.min_words, int(chain[-1, 1]) + repeats.seed_words + repeats.min_words
+    margin = repeats.min_words + int(repeats.error_rate * repeats.min_words)
+    first, last = int(chain[0, 1]) - margin, int(chain[-1, 1]) + repeats.seed_words + margin
     return range(max(first, 0) // _BLOCK_WORDS, last // _BLOCK_WORDS + 1)
 
 
@@ -149,11 +195,12 @@ def _excerpt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 class _Document:
     """The words of one document, and what aligning its chains has shown about them."""
 
-    def __init__(self, repeats: Repeats, hashes: np.ndarray):
+    def __init__(self, repeats: Repeats, hashes: np.ndarray, known: list[dict] | None):
         self._repeats, self._hashes = repeats, hashes
         self.passages: list[tuple[Match, int]] = []
         # By word: an old seed starts here; it lies in a passage; the shortest passage from here is an exact repeat.
         self._anchored, self._cut, self._settled = np.zeros((3, len(hashes)), bool)
+        self._cut |= _cut_words(len(hashes), known)
 
     def align(self, doc_id: int, sources: list[dict]) -> None:
         """Align the chains with other documents, longest first, unless their seeds lie in passages already."""
@@ -171,8 +218,14 @@ class _Document:
             anchors = (chain - [0, origin]).tolist()
             is_new = not self._cut[chain[:, :1] + [0, repeats.seed_words - 1]].all()
             matches = align_chain(words, source, anchors, repeats.error_rate) if is_new else []
-            for match in (*matches, *exact_runs(words, source, anchors)):
+            runs = list(exact_runs(words, source, anchors))
+            for match in (*matches, *runs):
                 self._record(match, source_id, origin)
+            for run in runs:
+                if self._cut[run.start : run.end].all():
+                    continue
+                if match := match_through(words, source, run, repeats.min_words, repeats.error_rate):
+                    self._record(match, source_id, origin)
 
     def _record(self, match: Match, source_id: int, origin: int) -> None:
         if match.end - match.start < self._repeats.min_words:
@@ -202,7 +255,7 @@ def _alignment_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> I
         words, rows = Words.of(block["text"]), []
         hashes = _word_hashes(words)
         for number, row in enumerate(block.drop_columns("text").to_pylist()):
-            document = _Document(repeats, hashes[words.within(number)])
+            document = _Document(repeats, hashes[words.within(number)], row.get("known"))
             document.align(row["doc_id"], row["sources"])
             seeds, positions, cut = document.long_seeds()
             if not document.passages and not len(seeds):
@@ -230,10 +283,9 @@ def _hidden_passages(aligned: DataFrame, repeats: Repeats) -> DataFrame:
     return found.withColumn("run", run).groupBy(*line, "run").agg(passage).select("doc_id", "text_hash", "passage")
 
 
-def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """The ``passages`` of each ``doc_id`` that has any, with the ``text_hash`` of the text that they are in."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).dropna()
-    chains = _anchors(texts, repeats).mapInArrow(partial(_chain_batches, repeats), from_arrow_schema(_CHAINS))
+def _aligned(texts: DataFrame, anchors: DataFrame, repeats: Repeats) -> DataFrame:
+    """Chain and align the anchors. Passages that ``texts`` lists as ``known`` are not reported again."""
+    chains = anchors.mapInArrow(partial(_chain_batches, repeats), from_arrow_schema(_CHAINS))
     requests = materialize(chains).select("*", F.posexplode_outer("blocks").alias("number", "block"))
     requests = requests.withColumn("chains", F.when(F.expr("ifnull(number, 0) = 0"), F.col("chains"))).drop("blocks")
 
@@ -243,11 +295,26 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     sources = F.sort_array(F.collect_list(F.struct("source_id", "block", "words", "chains"))).alias("sources")
     supplied = requests.join(excerpts, ["source_id", "block"], "left").groupBy("doc_id").agg(sources)
     borrowers = texts.join(supplied, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    aligned = materialize(borrowers.mapInArrow(partial(_alignment_batches, repeats), from_arrow_schema(_ALIGNED)))
+    return materialize(borrowers.mapInArrow(partial(_alignment_batches, repeats), from_arrow_schema(_ALIGNED)))
+
+
+def _one_by_one(found: DataFrame) -> DataFrame:
+    return found.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+
+
+def _by_document(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+
+
+def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+    """The ``passages`` of each ``doc_id`` that has any, with the ``text_hash`` of the text that they are in."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).dropna()
+    aligned = _aligned(texts, _anchors(texts, repeats), repeats)
+    found = materialize(_one_by_one(aligned).union(_hidden_passages(aligned, repeats)))
 
-    found = aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-    by_document = found.union(_hidden_passages(aligned, repeats)).groupBy("doc_id", "text_hash")
-    return by_document.agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    known, dense = join_side(_by_document(found).withColumnRenamed("passages", "known")), repeats.dense()
+    texts = texts.withColumn("text_hash", F.xxhash64("text")).join(known, ["doc_id", "text_hash"], "left")
+    return _by_document(found.union(_one_by_one(_aligned(texts, _dense_anchors(texts, dense), dense))))
 
 
 def _trim(text: str | None, passages: list[dict]) -> tuple[str | None, int]:

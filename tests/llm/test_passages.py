@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from array import array
 from collections import Counter
+from collections.abc import Container
 from itertools import pairwise
 
 import pytest
@@ -60,6 +61,11 @@ def trimmed(spark, texts: list[list[str]], partitions: int = 3) -> list:
     return rows
 
 
+def substituted(text: list[str], places: Container[int]) -> list[str]:
+    """A copy that is corrupted on purpose, with words made up for the test at ``places``."""
+    return [f"{word}{place}" if place in places else word for place, word in enumerate(text)]
+
+
 def test_the_best_chain_scores_what_the_quadratic_recurrence_gives():
     rng = random.Random(0)
     for _ in range(200):
@@ -112,6 +118,17 @@ def test_edited_copies_of_a_common_passage_are_found_whatever_the_partitioning(s
     assert not any(row.passages for row in [rows[0], *rows[200:]])
 
 
+def test_passages_are_found_up_to_the_full_error_rate(spark):
+    rng = random.Random(6)
+    cases = [(60, range(5, 60, 10)), (50, range(2, 50, 5)), (50, range(3, 40, 4)), (50, range(20, 30))] * 10
+    cases += [(size, rng.sample(range(size), edits)) for size, edits in [(60, 6), (60, 9), (60, 12), (100, 20)] * 25]
+    sources = [words(rng, size) for size, _ in cases]
+    copies = [substituted(source, places) for source, (_, places) in zip(sources, cases, strict=True)]
+    rows = trimmed(spark, [*sources, *copies])
+    assert not any(row.passages for row in rows[: len(cases)])
+    assert sum(row.n_removed_words >= 50 for row in rows[len(cases) :]) == len(cases)
+
+
 def test_a_passage_is_found_although_its_parts_were_all_seen_before(spark):
     rng = random.Random(4)
     wholes = [words(rng, 72) for _ in range(40)]

@@ -10,7 +10,8 @@
    all seeds are old and yet no source had the very same words, every run of a passage's length becomes a seed of
    its own. With that, no exact repeat is missed.
 5. Edits can spoil all the minimizers of a passage. So what is still uncut is searched again, with every run of the
-   length that even the most edited passage keeps intact as a seed.
+   length that even the most edited passage keeps intact as a seed. These seeds are joined to all earlier
+   occurrences, so nothing hides a source; the work grows with the square of the documents that share an uncut line.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from claimsift.llm.text_blocks import Words, blocks, blockwise_udf, hash_runs, h
 from claimsift.runtime import materialize
 
 _BLOCK_WORDS = 64
-_DENSE_SEED = pa.schema({"doc_id": pa.int64(), "position": pa.int32(), "seed": pa.int64(), "cut": pa.bool_()})
+_DENSE_SEED = pa.schema(
+    {"doc_id": pa.int64(), "position": pa.int32(), "seed": pa.int64(), "cut": pa.bool_(), "near_cut": pa.bool_()}
+)
 _CHAINS = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "chains": pa.list_(pa.binary()), "blocks": pa.list_(pa.int32())}
 )
@@ -78,6 +81,10 @@ class Repeats:
         # The edits split the other words into at most one run more than there are edits.
         return replace(self, seed_words=min(size // (edits + 1) for size, edits in self._worst_cases()), window=1)
 
+    def fewest_shared_runs(self) -> int:
+        """How many runs of ``seed_words`` a passage shares with its source at least, if each edit spoils its most."""
+        return min(size + 1 - self.seed_words * (edits + 1) for size, edits in self._worst_cases())
+
 
 def _sliding(pick: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, by doubling."""
@@ -115,17 +122,22 @@ def _cut_words(size: int, passages: list[dict] | None) -> np.ndarray:
 
 
 def _dense_seed_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of ``seed_words``, and whether it lies in the ``known`` passages of its text."""
-    length = repeats.seed_words
+    """Every run of ``seed_words``, and whether it lies in or near the ``known`` passages of its text."""
+    length, reach = repeats.seed_words, 2 * repeats.min_words
     for block in blocks(batches):
         words = Words.of(block["text"])
         if len(words.codes) < length:
             continue
         owners, seeds = words.owners(), hash_runs(hash_strings(words.terms)[words.codes], length).view(np.int64)
-        cut = np.concatenate(list(map(_cut_words, np.diff(words.firsts), block["known"].to_pylist())))
+        cut, near_cut = np.zeros((2, len(owners)), bool)
+        for number, known in enumerate(block["known"].to_pylist()):
+            if known:
+                own = words.within(number)
+                cut[own] = _cut_words(own.stop - own.start, known)
+                near_cut[own] = _sliding(np.maximum, np.pad(cut[own], reach), 2 * reach + 1)
         chosen = np.flatnonzero(owners[: len(seeds)] == owners[length - 1 :])
         doc_ids, positions = block["doc_id"].take(owners[chosen]), chosen - words.firsts[owners[chosen]]
-        flags = [_sliding(np.minimum, cut, length)[chosen]]
+        flags = [_sliding(np.minimum, cut, length)[chosen], near_cut[chosen]]
         yield pa.record_batch([doc_ids, positions.astype(np.int32), seeds[chosen], *flags], schema=_DENSE_SEED)
 
 
@@ -151,10 +163,15 @@ def _anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _dense_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The ``anchors`` of each document and source at the seeds that are not cut yet."""
+    """The ``anchors`` of each document's uncut seeds with every earlier document that shares enough of them."""
     seeds = texts.mapInArrow(partial(_dense_seed_batches, repeats), from_arrow_schema(_DENSE_SEED))
-    matches = _later_occurrences(seeds).where("source_id < doc_id AND NOT cut")
-    return matches.groupBy("doc_id", "source_id").agg(_anchor_set())
+    sources = seeds.selectExpr("seed", "doc_id AS source_id", "position AS source_position")
+    # Spark takes the seeds to be as small as their texts, and would broadcast them.
+    matches = seeds.where("NOT cut").join(sources.hint("merge"), "seed").where("source_id < doc_id")
+    # Near a known passage, the other shared seeds may lie inside it and so go uncounted.
+    enough = (F.count("*") >= repeats.fewest_shared_runs()) | F.bool_or("near_cut")
+    pairs = matches.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
+    return pairs.agg(_anchor_set(), enough.alias("enough")).where("enough").drop("enough")
 
 
 def _blocks_around(chain: np.ndarray, repeats: Repeats) -> range:

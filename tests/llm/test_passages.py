@@ -137,6 +137,17 @@ def test_a_passage_is_found_although_its_parts_were_all_seen_before(spark):
     assert [row.n_removed_words for row in rows[-40:]] == [72] * 40
 
 
+def test_an_edited_copy_is_found_although_its_parts_were_all_seen_before(spark):
+    rng = random.Random(7)
+    edits = [[35], range(4, 70, 5)] * 10
+    wholes = [words(rng, 72) for _ in edits]
+    parts = [part for whole in wholes for part in (whole[:47], whole[25:])] * 3
+    rows = trimmed(spark, [*parts, *wholes, *map(substituted, wholes, edits)])
+    # Only two equal words follow the edit at 69, too few to lengthen a passage that is long enough already.
+    assert [row.n_removed_words for row in rows] == [0] * (len(parts) + 20) + [72, 69] * 10
+    assert all(passage.source_id == row.doc_id - 20 for row in rows for passage in row.passages)
+
+
 def test_copies_of_stuttering_and_reordered_texts_go_entirely(spark):
     rng = random.Random(5)
     stutter, loop, first, second = ["ha"] * 700 + ["ho"] * 300, words(rng, 9) * 80, words(rng, 90), words(rng, 90)

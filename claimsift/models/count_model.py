@@ -15,7 +15,7 @@ from claimsift.operators.corpora import class_sizes
 from claimsift.operators.features import document_frequencies
 from claimsift.operators.lookup import Lookup
 from claimsift.runtime import materialize
-from claimsift.sources.files import Folder
+from claimsift.sources.files import Folder, replacing
 from claimsift.sources.weights_file import STORABLE_LABEL, read_weights, write_weights
 
 _STAND_INS = "_labels.json"
@@ -56,14 +56,16 @@ def to_weights(model: LinearModel, *per_class_columns: str) -> DataFrame:
 
 
 def save_count_model(model: LinearModel, path: str) -> None:
-    """Store the model as tab-separated text files.
+    """Store the model as tab-separated text files, which replace an earlier model once they are complete.
 
     A label that is empty or holds a tab or line break is written under a stand-in, which a file beside them explains.
     """
     names = [name if re.fullmatch(STORABLE_LABEL, name) else f"label-{uuid.uuid4().hex}" for name in model.classes]
-    write_weights(to_weights(replace(model, classes=names)), path)
-    if stand_ins := {name: label for name, label in zip(names, model.classes, strict=True) if name != label}:
-        Folder(model.table.table.sparkSession, path).add_json(_STAND_INS, stand_ins)
+    spark = model.table.table.sparkSession
+    with replacing(spark, path) as draft:
+        write_weights(to_weights(replace(model, classes=names)), draft)
+        if stand_ins := {name: label for name, label in zip(names, model.classes, strict=True) if name != label}:
+            Folder(spark, draft).add_json(_STAND_INS, stand_ins)
 
 
 def load_count_model(spark: SparkSession, path: str) -> LinearModel:

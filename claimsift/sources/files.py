@@ -1,4 +1,4 @@
-"""Small metadata files beside the tables, on the same file system."""
+"""Folders on any file system that Spark reaches: their listings, small metadata files, and staged replacement."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import json
 import time
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +20,7 @@ class Folder:
     """A folder of small JSON documents, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = require_path(path)
+        self._spark, self.path = spark, require_path(path)
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +29,16 @@ class Folder:
         """The path in full, the same however it was spelled."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path(self.uri).getName()
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self._spark, self._hadoop_path(self.uri).getParent().toString())
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob; 0 if the folder does not exist."""
         return len(self._glob(pattern))
@@ -40,7 +53,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder has this entry."""
-        entry = self._hadoop_path(self.path, name)
+        entry = self._hadoop_path(self.path, f"./{name}")
         return self._fs.isDirectory(entry.getParent()) and self._fs.exists(entry)
 
     def read_json(self, name: str) -> Any:
@@ -62,14 +75,11 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self.path, name)):
             raise FileExistsError(f"Another writer created {self.path}/{name}")
 
-    def supersede(self) -> None:
-        """Keep the folder under a dated name that table readers skip, which frees its path for a new version."""
-        current = self._hadoop_path(self.uri)
-        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:6]}"
-        # Spark takes any name with an equals sign for a partition, even after an underscore.
-        kept = self._hadoop_path(current.getParent(), f"_superseded-{current.getName().replace('=', '-')}-{stamp}")
-        if not self._fs.rename(current, kept):
-            raise OSError(f"Could not keep the earlier output {self.path} as {kept.toString()}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        source, target = (self._hadoop_path(self.path, f"./{entry}") for entry in (name, new_name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
         """Delete an entry that the caller itself has just made."""
@@ -101,14 +111,56 @@ def require_files(spark: SparkSession, path: str, pattern: str) -> None:
         raise FileNotFoundError(f"No file with content below {path} matches {pattern}")
 
 
-def vacated(spark: SparkSession, path: str) -> str:
-    """Return ``path``, free for a new table. An earlier table is kept beside it; any other content is an error."""
-    folder = Folder(spark, path)
-    if folder.is_file() or folder.count("[^_]*") > folder.count("{part-[0-9]*,*=*,.*.crc}"):
-        raise FileExistsError(f"{folder.path} holds something other than an earlier output, and is left alone")
-    if folder.count("*"):
-        folder.supersede()
-    return folder.path
+def _ready(name: str) -> str:
+    # Spark takes any name with an equals sign for a partition, even after an underscore.
+    return f"_ready-{quote(name, safe='')}"
+
+
+def _switch(parent: Folder, name: str) -> None:
+    """If a complete new version of an entry is waiting, put it in place and keep the current one under a dated name."""
+    if not parent.has(_ready(name)):
+        return
+    if parent.has(name):
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:6]}"
+        parent.rename(name, f"_superseded-{name.replace('=', '-')}-{stamp}")
+    parent.rename(_ready(name), name)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder to write an output to, which takes the place of ``path`` once the block has succeeded.
+
+    Until then an earlier output stays where it is, so it can even be the input of the new one, and a failure leaves
+    it untouched. Afterwards it is kept beside the new one. Both other names are ones that table readers skip. A path
+    that holds anything but an earlier output is an error. One writer at a time.
+
+    The new folder is marked as ready before the old one steps aside. If the process dies between the two renames,
+    :func:`committed` finds the new version, and the next writer completes the switch.
+    """
+    target = Folder(spark, path)
+    parent, name, draft = target.parent, target.name, f"_staging-{uuid.uuid4().hex}"
+    if target.is_file() or target.count("[^_]*") > target.count("{part-[0-9]*,*=*,.*.crc}"):
+        raise FileExistsError(f"{target.path} holds something other than an earlier output, and is left alone")
+    _switch(parent, name)
+    try:
+        yield f"{parent.path}/{draft}"
+    except BaseException:
+        parent.remove(draft)
+        raise
+    if parent.has(name):
+        parent.rename(draft, _ready(name))
+        _switch(parent, name)
+    else:
+        parent.rename(draft, name)
+
+
+def committed(spark: SparkSession, path: str) -> str:
+    """Where the last complete version of an output is: at ``path``, unless its writer died in mid-switch."""
+    target = Folder(spark, path)
+    if target.is_file() or target.has("."):
+        return target.path
+    parent, ready = target.parent, _ready(target.name)
+    return f"{parent.path}/{ready}" if parent.has(ready) else target.path
 
 
 class Journal:

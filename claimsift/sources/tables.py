@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from claimsift.functions.csv_fields import csv_fields
 from claimsift.runtime import require_path
 from claimsift.sources.csv_lines import read_records
-from claimsift.sources.files import Folder, list_files, vacated
+from claimsift.sources.files import Folder, committed, list_files, replacing
 
 Schema = Mapping[str, str]
 Format = Literal["parquet", "csv"]
@@ -150,8 +150,8 @@ def read_csv(spark: SparkSession, path: str, id_column: str, stream: DataStreamR
 
 def read_table(spark: SparkSession, path: str, schema: Schema, file_format: Format | None = None) -> DataFrame:
     """Read a file or folder with a declared schema, binding columns by name. A path ending in ``.csv`` is CSV."""
-    path = require_path(path)
-    is_csv = file_format == "csv" if file_format else path.rstrip("/").endswith(".csv")
+    is_csv = file_format == "csv" if file_format else require_path(path).rstrip("/").endswith(".csv")
+    path = committed(spark, path)
     rows = read_csv(spark, path, next(iter(schema))) if is_csv else spark.read.parquet(path)
     return conform(rows, schema, path)
 
@@ -169,15 +169,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet in place of an earlier run's output, and return the rows as stored."""
-    rows.write.partitionBy(*partition_by).parquet(vacated(rows.sparkSession, path), mode="append")
+    """Write Parquet that replaces an earlier run's output once it is complete, and return the rows as stored."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write CSV with a header in place of an earlier run's output, and return the rows as they read back."""
+    """Write CSV with a header as :func:`write_table` writes Parquet, and return the rows as they read back."""
     writer = rows.write.partitionBy(*partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
-    writer.csv(vacated(rows.sparkSession, path), mode="append")
+    with replacing(rows.sparkSession, path) as draft:
+        writer.csv(draft)
     reader = rows.sparkSession.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST").schema(rows.schema)
     return reader.csv(path).select(*map(quoted, rows.columns))
 

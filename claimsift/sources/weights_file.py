@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimsift.operators.corpora import latest_versions
 from claimsift.operators.ranking import with_position
 from claimsift.runtime import materialize, require_path
-from claimsift.sources.files import vacated
 
 STORABLE_LABEL = r"[^\t\n]+"
 
@@ -64,6 +63,5 @@ def format_lines(weights: DataFrame) -> DataFrame:
 
 
 def write_weights(weights: DataFrame, path: str) -> None:
-    """Write ``word``, ``label`` and ``weight`` rows as a folder of model files, in place of an earlier model."""
-    writer = format_lines(weights).select("line").write.mode("append")
-    writer.text(vacated(weights.sparkSession, path), lineSep="\n")
+    """Write ``word``, ``label`` and ``weight`` rows as a new folder of model files."""
+    format_lines(weights).select("line").write.text(require_path(path), lineSep="\n")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StringType, StructField, StructType
 
 from claimsift.functions import ColumnOrName, as_column
 from claimsift.runtime import broadcast_budget, materialize, measure
@@ -33,7 +33,7 @@ _HOT_KEY_PROBE = 0.02
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """A SQL expression for the size of one value in Spark's row format."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"(8L + coalesce(octet_length({value}), 0))"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)

@@ -37,7 +37,7 @@ def broadcast_budget(spark: SparkSession) -> int:
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    If that is unset, it lies under ``hadoop.tmp.dir`` on the default file system, which on a cluster must be shared.
+    If that is unset, it lies in the warehouse folder, which on a cluster must be on a shared file system.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -46,10 +46,10 @@ def scratch_root(spark: SparkSession) -> str:
         if configured and (current is None or urlparse(configured).path.strip("./") not in current):
             context.setCheckpointDir(configured)
         elif current is None:
-            hadoop = context._jsc.hadoopConfiguration()
-            if urlparse(hadoop.get("fs.defaultFS")).scheme == "file" and context.master.partition("[")[0] != "local":
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if urlparse(warehouse).scheme == "file" and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(f"{hadoop.get('hadoop.tmp.dir')}/claimsift")
+            context.setCheckpointDir(f"{warehouse}/_claimsift")
         return context.getCheckpointDir()
 
 

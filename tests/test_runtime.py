@@ -9,10 +9,9 @@ from claimsift.runtime import collect_bounded, concurrently, output_folder, scra
 
 
 def unconfigured_session(master: str, file_system: str) -> SimpleNamespace:
-    folders, hadoop = [None], {"fs.defaultFS": file_system, "hadoop.tmp.dir": "/scratch"}
+    folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    context._jsc = SimpleNamespace(hadoopConfiguration=lambda: hadoop)
-    return SimpleNamespace(conf={}, sparkContext=context)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": f"{file_system}/warehouse"}, sparkContext=context)
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
@@ -24,12 +23,12 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(unconfigured_session(master, "file:///"))
+        scratch_root(unconfigured_session(master, "file:"))
 
 
-@pytest.mark.parametrize(("master", "file_system"), [("yarn", "hdfs://names"), ("local[2]", "file:///")])
-def test_scratch_space_defaults_to_the_default_file_system(master, file_system):
-    assert scratch_root(unconfigured_session(master, file_system)) == "/scratch/claimsift"
+@pytest.mark.parametrize(("master", "file_system"), [("yarn", "hdfs://names"), ("local[2]", "file:")])
+def test_scratch_space_defaults_to_the_warehouse(master, file_system):
+    assert scratch_root(unconfigured_session(master, file_system)) == f"{file_system}/warehouse/_claimsift"
 
 
 def test_only_small_inputs_are_repartitioned(spark):

@@ -1,13 +1,16 @@
-"""Each corpus operator applied, with production settings, to all ``documents`` of a data folder."""
+"""Each corpus operator applied, with production settings, to a whole table of a data folder."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.llm import mixing, packing, rule_ledger, sharding, simhash, spot_signatures
+from claimsift.llm import mixing, packing, rule_ledger, sharding, simhash, spot_signatures, warc
+from claimsift.llm.clustering import cluster_vectors
+from claimsift.llm.collocations import mine_collocations
 from claimsift.llm.identifiers import KINDS
 from claimsift.llm.line_quality import LineQualityModel, fit_line_quality
 from claimsift.llm.passages import Repeats, remove_repeated_passages
@@ -15,7 +18,7 @@ from claimsift.llm.sanitizing import Privacy, sanitize
 from claimsift.llm.token_store import TokenStore
 from claimsift.llm.tokenizing import Encoder
 from claimsift.runtime import output_folder, spread
-from claimsift.sources.tables import read_table, table_path, write_table
+from claimsift.sources.tables import Schema, read_table, table_path, write_table
 
 __all__ = [
     "remove_passages",
@@ -29,10 +32,15 @@ __all__ = [
     "simhash_groups",
     "apply_quality_rules",
     "quality_rule_ablations",
+    "cluster_embeddings",
+    "archive_pages",
+    "top_collocations",
 ]
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 LABELS = {"doc_id": "bigint", "quality": "int"}
+EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<double>"}
+PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 
 # The sources of each curated domain; every other source is of the domain "web".
 DOMAINS = {
@@ -48,10 +56,14 @@ WEIGHTS = {
 }
 
 
+def _load(spark: SparkSession, data_dir: str, name: str, schema: Schema) -> DataFrame:
+    rows = read_table(spark, table_path(spark, data_dir, name), schema)
+    return spread(rows) if len(rows.inputFiles()) == 1 else rows
+
+
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``. A lone small file is shared among the cores."""
-    docs = read_table(spark, table_path(spark, data_dir, "documents"), DOCUMENTS)
-    return spread(docs) if len(docs.inputFiles()) == 1 else docs
+    return _load(spark, data_dir, "documents", DOCUMENTS)
 
 
 def held_out() -> Column:
@@ -186,3 +198,28 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str, ledger_path: str
     """Show what dropping each rule of each policy would regain, from a stored ledger or a new one."""
     ledger = _stored_ledger(spark, data_dir, None) if ledger_path is None else spark.read.parquet(ledger_path)
     return rule_ledger.ablations(ledger)
+
+
+def cluster_embeddings(
+    spark: SparkSession, data_dir: str, dimensions: int = 64, clusters: int = 8, rounds: int = 10
+) -> DataFrame:
+    """Cluster all usable embeddings, and return each one's cluster with its inertia and a digest of its centroid."""
+    vectors = read_table(spark, table_path(spark, data_dir, "embeddings"), EMBEDDINGS)
+    clustering = cluster_vectors(vectors, dimensions, clusters, rounds)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    own_digest = F.get(F.split(F.lit(" ".join(digests)), " "), "cluster")
+    return clustering.with_inertia().withColumn("centroid_sha256", own_digest)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, and return each one's record, its payload as a digest, as they read back."""
+    path = output_folder(spark, out_dir, "archives")
+    warc.write_archives(_load(spark, data_dir, "pages", PAGES), path)
+    records = warc.resolve_revisits(warc.read_archives(spark, path).drop("file", "url", "date", "status", "payload"))
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return records.select(*described, "segments", "problem")
+
+
+def top_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, top: int = 2000) -> DataFrame:
+    """List the phrases of two to four words that hold together most firmly in each language."""
+    return mine_collocations(load_documents(spark, data_dir), min_count, top)

@@ -18,16 +18,16 @@ BLOCK_BYTES = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _block_slices(texts: pa.Array) -> list[slice]:
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+def _block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // block_bytes
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks by the size of their column ``text``. A text is never cut."""
     for batch in batches:
-        for rows in _block_slices(batch["text"]):
+        for rows in _block_slices(batch["text"], block_bytes):
             yield batch[rows]
 
 

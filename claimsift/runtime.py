@@ -67,11 +67,22 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives the loss of any executor."""
     scratch_root(rows.sparkSession)
     # Without fresh column identities, Spark can fail to join a checkpoint with the table that it was derived from.
-    return rows.toDF(*rows.columns).checkpoint()
+    stored = rows.toDF(*rows.columns).checkpoint()
+    if _estimated_bytes(stored) < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and every join multiplies those. In a loop their digits alone
+    # would soon stall the planner, so a meaningless estimate is dropped.
+    spark, plan = rows.sparkSession, stored._jdf
+    unsized = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -84,7 +95,7 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[s
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among the cores before heavy per-row work; a large one is split already and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _estimated_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 

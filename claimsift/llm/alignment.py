@@ -6,7 +6,7 @@ An anchor is a pair of word positions, in a document and in its source, at which
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -155,17 +155,18 @@ def align_chain(words: memoryview, source: memoryview, chain: Sequence[Anchor],
 
 
 def _possible_ends(words: memoryview, source: memoryview, most: int) -> Iterator[tuple[int, int, int]]:
-    """The words, source words and edits of the alignments of prefixes whose every tail is at least half equal."""
+    """Words, source words and edits of the longest alignments of prefixes whose every tail is at least half equal."""
     least = 0
     for edits, front in zip(range(most + 1), _wavefronts(words, source), strict=False):
         gains = {diagonal: reach + max(diagonal, 0) - 2 * edits for diagonal, reach in front.items()}
-        for diagonal, reach in front.items():
-            if gains[diagonal] >= least:
-                yield reach, reach + diagonal, edits
+        if ends := [(reach, reach + diagonal, edits) for diagonal, reach in front.items() if gains[diagonal] >= least]:
+            yield max(ends, key=lambda end: end[0])
         least = max(least, *gains.values())
 
 
-def match_through(words: memoryview, source: memoryview, run: Match, min_words: int, error_rate: float) -> Match | None:
+def match_through(
+    words: memoryview, source: memoryview, source_pairs: Container, run: Match, min_words: int, error_rate: float
+) -> Match | None:
     """The longest match of ``min_words`` or more around a run of equal words, if there is one.
 
     All pairs of ends are tried, so edits may crowd in one part as long as the whole keeps to ``error_rate``. It is
@@ -173,8 +174,8 @@ def match_through(words: memoryview, source: memoryview, run: Match, min_words:
     """
     longest = 2 * min_words
     # An edit spoils two pairs of neighboring words at most, which rules out most short repeats without aligning.
-    pairs, nearby = set(pairwise(source)), words[max(run.start - longest, 0) : run.end + longest]
-    if sum(map(pairs.__contains__, pairwise(nearby))) < int((1 - 2 * error_rate) * min_words) - 1:
+    nearby = words[max(run.start - longest, 0) : run.end + longest]
+    if sum(map(source_pairs.__contains__, pairwise(nearby))) < int((1 - 2 * error_rate) * min_words) - 1:
         return None
     most, matches = _allowed_edits(longest, 0, error_rate), []
     starts = _possible_ends(words[: run.start][::-1], source[: run.source_start][::-1], most)

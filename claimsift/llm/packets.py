@@ -13,15 +13,16 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 PACKETS = "group int, packet binary"
+_MIN_GROUPS = 16
 
 
-def group_count(spark: SparkSession, total: float, per_group: int) -> int:
-    """Enough groups for each to hold about ``per_group`` of ``total`` at most, and for every core to get one."""
-    return max(math.ceil(total / per_group), spark.sparkContext.defaultParallelism)
+def group_count(total: float, per_group: int) -> int:
+    """Enough groups for each to hold about ``per_group`` of ``total`` at most. The cluster has no say in it."""
+    return max(math.ceil(total / per_group), _MIN_GROUPS)
 
 
 def entries_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:

@@ -1,146 +1,49 @@
 """Finding and removing passages that repeat, exactly or with small edits, what an earlier document says.
 
-1. Seeds are runs of a few words, thinned out to the minimizers of a sliding window. Equal stretches of text yield
-   equal seeds wherever they stand.
-2. Every occurrence of a seed is joined to its first occurrence in the corpus, so a passage in a million documents
-   gives a million matches and not their square.
-3. The matches of two documents are chained, and each chain is aligned word by word. Of the source, only the blocks
-   of word hashes around the chain travel.
-4. The first occurrences may hide a passage, if they all lie in documents that have only parts of it. So wherever
-   all seeds are old and yet no source had the very same words, every run of a passage's length becomes a seed of
-   its own. With that, no exact repeat is missed.
-5. Edits can spoil all the minimizers of a passage. So what is still uncut is searched again, with every run of the
-   length that even the most edited passage keeps intact as a seed. These seeds are joined to all earlier
-   occurrences, so nothing hides a source; the work grows with the square of the documents that share an uncut line.
+1. ``seeds`` joins each short run of words to two of its earlier occurrences, which takes linear time.
+2. ``chains`` merges a document's anchors into runs and chains those that follow each other in a source.
+3. Each chain is aligned word by word. Of the source, only the blocks of word hashes around the chain travel.
+4. The two occurrences may hide a passage, if they all lie in documents that have only parts of it. So wherever
+   nearly all seeds are old and yet no source had the very same words, every run of a passage's length becomes a seed
+   of its own. With that, no exact repeat is missed. An edited one stays hidden only if others quote the seeds that it
+   shares with its source both before that source and between the two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from claimsift.llm.alignment import Match, align_chain, chain_anchors, exact_runs, match_through
+from claimsift.llm.alignment import Match, align_chain, exact_runs, match_through
+from claimsift.llm.chains import BLOCK_WORDS, CHAINS, blocks_around, chain_group
 from claimsift.llm.columns import enclose, join_side, release, whole_text
-from claimsift.llm.text_blocks import Words, blocks, blockwise_udf, hash_runs, hash_strings
+from claimsift.llm.packets import map_groups
+from claimsift.llm.seeds import ANCHOR, Repeats, find_anchors
+from claimsift.llm.text_blocks import Words, blocks, blockwise_udf, hash_runs, hash_strings, sliding
 from claimsift.runtime import materialize
 
-_BLOCK_WORDS = 64
-_DENSE_SEED = pa.schema(
-    {"doc_id": pa.int64(), "position": pa.int32(), "seed": pa.int64(), "cut": pa.bool_(), "near_cut": pa.bool_()}
-)
-_CHAINS = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "chains": pa.list_(pa.binary()), "blocks": pa.list_(pa.int32())}
-)
 _EXCERPT = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "words": pa.binary()})
 _PASSAGE_FIELDS = ("start", "end", "first_word", "n_words", "source_id", "source_first_word", "source_n_words", "edits")
-# A document's aligned passages, and its long seeds as parallel lists.
-_LONG_SEED = {"seed": pa.int64(), "position": pa.int32(), "start": pa.int32(), "end": pa.int32(), "cut": pa.bool_()}
+# A document's aligned passages, and its unsettled suspects as parallel lists.
+_SUSPECT = {"seed": pa.int64(), "position": pa.int32(), "start": pa.int32(), "end": pa.int32(), "cut": pa.bool_()}
 _ALIGNED = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "passages": pa.list_(pa.struct(dict.fromkeys(_PASSAGE_FIELDS, pa.int64()))),
-        **{name: pa.list_(item) for name, item in _LONG_SEED.items()},
+        **{name: pa.list_(item) for name, item in _SUSPECT.items()},
     }
 )
 _TRIMMED = pa.struct({"text": pa.string(), "n_removed_words": pa.int64()})
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeat: ``min_words`` or more, with at most ``error_rate`` edits per word.
-
-    Unrelated words do not pad a shorter repeat: from either end inwards, edits never outnumber the equal words.
-    ``seed_words`` and ``window`` shape the quick first search; the seeds of the second follow from the other two.
-    """
-
-    min_words: int = 50
-    error_rate: float = 0.2
-    seed_words: int = 7
-    window: int = 16
-
-    def __post_init__(self) -> None:
-        if min(self.seed_words, self.window) < 1 or self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("A window of seeds must fit into the shortest passage")
-        if not 0 <= self.error_rate < 1:
-            raise ValueError("The error rate must be at least 0 and below 1")
-
-    def _worst_cases(self) -> list[tuple[int, int]]:
-        """Lengths with their most edits. Any longer passage has a part of such a length within the error rate."""
-        return [(size, int(self.error_rate * size + 1e-9)) for size in range(self.min_words, 2 * self.min_words)]
-
-    def dense(self) -> Repeats:
-        """The same repeats with the longest seeds that every passage is sure to share with its source."""
-        # The edits split the other words into at most one run more than there are edits.
-        return replace(self, seed_words=min(size // (edits + 1) for size, edits in self._worst_cases()), window=1)
-
-    def fewest_shared_runs(self) -> int:
-        """How many runs of ``seed_words`` a passage shares with its source at least, if each edit spoils its most."""
-        return min(size + 1 - self.seed_words * (edits + 1) for size, edits in self._worst_cases())
-
-
-def _sliding(pick: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, by doubling."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _seed_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = repeats.seed_words + repeats.window - 1
-    for block in blocks(batches):
-        words = Words.of(block["text"])
-        if len(words.codes) < span:
-            continue
-        owners, seeds = words.owners(), hash_runs(hash_strings(words.terms)[words.codes], repeats.seed_words)
-        least = _sliding(np.minimum, seeds, repeats.window)
-        least[owners[: len(least)] != owners[span - 1 :]] = 0
-        chosen = np.flatnonzero(seeds == _sliding(np.maximum, np.pad(least, repeats.window - 1), repeats.window))
-
-        # Where a word or phrase stutters, all its seeds tie; one per window is enough.
-        owners, seeds = owners[chosen], seeds[chosen].view(np.int64)
-        positions = chosen - words.firsts[owners]
-        fresh = np.diff([owners, seeds, positions // repeats.window], prepend=-1).any(axis=0)
-        doc_ids = block["doc_id"].take(owners[fresh])
-        yield pa.record_batch({"doc_id": doc_ids, "position": positions[fresh].astype(np.int32), "seed": seeds[fresh]})
-
-
-def _cut_words(size: int, passages: list[dict] | None) -> np.ndarray:
-    cut = np.zeros(size, bool)
-    for passage in passages or ():
-        cut[passage["first_word"] :][: passage["n_words"]] = True
-    return cut
-
-
-def _dense_seed_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of ``seed_words``, and whether it lies in or near the ``known`` passages of its text."""
-    length, reach = repeats.seed_words, 2 * repeats.min_words
-    for block in blocks(batches):
-        words = Words.of(block["text"])
-        if len(words.codes) < length:
-            continue
-        owners, seeds = words.owners(), hash_runs(hash_strings(words.terms)[words.codes], length).view(np.int64)
-        cut, near_cut = np.zeros((2, len(owners)), bool)
-        for number, known in enumerate(block["known"].to_pylist()):
-            if known:
-                own = words.within(number)
-                cut[own] = _cut_words(own.stop - own.start, known)
-                near_cut[own] = _sliding(np.maximum, np.pad(cut[own], reach), 2 * reach + 1)
-        chosen = np.flatnonzero(owners[: len(seeds)] == owners[length - 1 :])
-        doc_ids, positions = block["doc_id"].take(owners[chosen]), chosen - words.firsts[owners[chosen]]
-        flags = [_sliding(np.minimum, cut, length)[chosen], near_cut[chosen]]
-        yield pa.record_batch([doc_ids, positions.astype(np.int32), seeds[chosen], *flags], schema=_DENSE_SEED)
-
-
 def _later_occurrences(seeds: DataFrame) -> DataFrame:
     """All but the first occurrence of each seed of several documents, with the place of that first one."""
     first, last = F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")
@@ -149,51 +52,6 @@ def _later_occurrences(seeds: DataFrame) -> DataFrame:
     return seeds.join(firsts, "seed").where("source_id != doc_id OR source_position != position")
 
 
-def _anchor_set() -> Column:
-    return F.collect_set(F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")).alias("anchors")
-
-
-def _anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each document and source, which may be itself, their ``anchors``: both word positions in one integer."""
-    seeds = texts.mapInArrow(partial(_seed_batches, repeats), "doc_id long, position int, seed long")
-    # Most seeds occur once, and a plain count is the cheapest way to be rid of them.
-    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    matches = _later_occurrences(materialize(seeds.join(repeated, "seed", "left_semi")))
-    return matches.groupBy("doc_id", "source_id").agg(_anchor_set())
-
-
-def _dense_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The ``anchors`` of each document's uncut seeds with every earlier document that shares enough of them."""
-    seeds = texts.mapInArrow(partial(_dense_seed_batches, repeats), from_arrow_schema(_DENSE_SEED))
-    sources = seeds.selectExpr("seed", "doc_id AS source_id", "position AS source_position")
-    # Spark takes the seeds to be as small as their texts, and would broadcast them.
-    matches = seeds.where("NOT cut").join(sources.hint("merge"), "seed").where("source_id < doc_id")
-    # Near a known passage, the other shared seeds may lie inside it and so go uncounted.
-    enough = (F.count("*") >= repeats.fewest_shared_runs()) | F.bool_or("near_cut")
-    pairs = matches.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
-    return pairs.agg(_anchor_set(), enough.alias("enough")).where("enough").drop("enough")
-
-
-def _blocks_around(chain: np.ndarray, repeats: Repeats) -> range:
-    margin = repeats.min_words + int(repeats.error_rate * repeats.min_words)
-    first, last = int(chain[0, 1]) - margin, int(chain[-1, 1]) + repeats.seed_words + margin
-    return range(max(first, 0) // _BLOCK_WORDS, last // _BLOCK_WORDS + 1)
-
-
-def _chain_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # An anchor pays for a gap of one shortest passage in both documents.
-    reward = 2 * repeats.min_words
-    for batch in batches:
-        rows = []
-        for doc_id, source_id, packed in zip(*batch.columns, strict=True):
-            anchors = [divmod(anchor, 1 << 32) for anchor in packed.values.to_numpy().tolist()]
-            chains = [np.array(chain, np.int32) for chain in chain_anchors(anchors, reward)]
-            aligned = chains if source_id != doc_id else []
-            needed = sorted({block for chain in aligned for block in _blocks_around(chain, repeats)})
-            rows.append((doc_id.as_py(), source_id.as_py(), [chain.tobytes() for chain in chains], needed))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
-
-
 def _word_hashes(words: Words) -> np.ndarray:
     return hash_strings(words.terms).astype(np.uint32)[words.codes]
 
@@ -205,44 +63,46 @@ def _excerpt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for number, row in enumerate(block.select(["doc_id", "blocks"]).to_pylist()):
             own = hashes[words.within(number)]
             for wanted in row["blocks"]:
-                rows.append((row["doc_id"], wanted, own[wanted * _BLOCK_WORDS :][:_BLOCK_WORDS].tobytes()))
+                rows.append((row["doc_id"], wanted, own[wanted * BLOCK_WORDS :][:BLOCK_WORDS].tobytes()))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_EXCERPT)))
 
 
 class _Document:
     """The words of one document, and what aligning its chains has shown about them."""
 
-    def __init__(self, repeats: Repeats, hashes: np.ndarray, known: list[dict] | None):
+    def __init__(self, repeats: Repeats, hashes: np.ndarray):
         self._repeats, self._hashes = repeats, hashes
         self.passages: list[tuple[Match, int]] = []
-        # By word: an old seed starts here; it lies in a passage; the shortest passage from here is an exact repeat.
-        self._anchored, self._cut, self._settled = np.zeros((3, len(hashes)), bool)
-        self._cut |= _cut_words(len(hashes), known)
+        # By word: it lies in a passage; the shortest passage from here is a suspect; that is an exact repeat.
+        self._cut, self._suspect, self._settled = np.zeros((3, len(hashes)), bool)
 
-    def align(self, doc_id: int, sources: list[dict]) -> None:
-        """Align the chains with other documents, longest first, unless their seeds lie in passages already."""
-        repeats, words = self._repeats, memoryview(self._hashes)
+    def align(self, sources: list[dict]) -> None:
+        """Align the chains with other documents, longest first."""
+        for marks in filter(None, (source["suspects"] for source in sources)):
+            self._suspect = np.unpackbits(np.frombuffer(marks, np.uint8), count=len(self._hashes)).view(bool)
         excerpts = {(source["source_id"], source["block"]): source["words"] for source in sources}
         chains = [(source["source_id"], stored) for source in sources for stored in source["chains"] or ()]
-        for source_id, stored in sorted(chains, key=lambda item: -len(item[1])):
-            chain = np.frombuffer(stored, np.int32).reshape(-1, 2)
-            around, chain = _blocks_around(chain, repeats), chain[chain[:, 0] + repeats.seed_words <= len(words)]
-            self._anchored[chain[:, 0]] = True
-            if source_id == doc_id:
-                continue
-            origin = around.start * _BLOCK_WORDS
+        chains = [(source_id, np.frombuffer(stored, np.int32).reshape(-1, 2)) for source_id, stored in chains]
+        for source_id, chain in sorted(chains, key=lambda item: item[1][0, 0] - item[1][-1, 0]):
+            around = blocks_around(chain, self._repeats)
             source = memoryview(b"".join(excerpts[source_id, block] for block in around)).cast("I")
-            anchors = (chain - [0, origin]).tolist()
-            is_new = not self._cut[chain[:, :1] + [0, repeats.seed_words - 1]].all()
-            matches = align_chain(words, source, anchors, repeats.error_rate) if is_new else []
-            runs = list(exact_runs(words, source, anchors))
-            for match in (*matches, *runs):
+            own = chain[chain[:, 0] + self._repeats.short_words <= len(self._hashes)]
+            self._align_chain(own, source, source_id, around.start * BLOCK_WORDS)
+
+    def _align_chain(self, chain: np.ndarray, source: memoryview, source_id: int, origin: int) -> None:
+        """Grow matches along a chain unless its seeds are cut already, then try all ends around the uncut runs."""
+        repeats, words, anchors = self._repeats, memoryview(self._hashes), (chain - [0, origin]).tolist()
+        is_new = not self._cut[chain[:, :1] + [0, repeats.short_words - 1]].all()
+        matches = align_chain(words, source, anchors, repeats.error_rate) if is_new else []
+        runs, pairs = list(exact_runs(words, source, anchors)), None
+        for match in (*matches, *runs):
+            self._record(match, source_id, origin)
+        for run in runs:
+            if self._cut[run.start : run.end].all():
+                continue
+            pairs = pairs or set(pairwise(source))
+            if match := match_through(words, source, pairs, run, repeats.min_words, repeats.error_rate):
                 self._record(match, source_id, origin)
-            for run in runs:
-                if self._cut[run.start : run.end].all():
-                    continue
-                if match := match_through(words, source, run, repeats.min_words, repeats.error_rate):
-                    self._record(match, source_id, origin)
 
     def _record(self, match: Match, source_id: int, origin: int) -> None:
         if match.end - match.start < self._repeats.min_words:
@@ -254,17 +114,14 @@ class _Document:
             placed = match._replace(source_start=origin + match.source_start, source_end=origin + match.source_end)
             self.passages.append((placed, source_id))
 
-    def long_seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and position of the unsettled runs that have an old seed in every window, and if they are cut anyway."""
-        repeats, length = self._repeats, self._repeats.min_words
-        windows = length - repeats.seed_words - repeats.window + 2
-        all_old = _sliding(np.minimum, _sliding(np.maximum, self._anchored, repeats.window), windows)
-        runs = max(len(self._hashes) - length + 1, 0)
-        positions = np.flatnonzero(all_old[:runs] & ~self._settled[:runs])
+    def suspects(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and position of the suspects that no source has settled, and whether they are cut anyway."""
+        length = self._repeats.min_words
+        positions = np.flatnonzero((self._suspect & ~self._settled)[: max(len(self._hashes) - length + 1, 0)])
         if not len(positions):
             return positions, positions, positions.astype(bool)
         seeds = hash_runs(self._hashes, length)[positions].view(np.int64)
-        return seeds, positions, _sliding(np.minimum, self._cut, length)[positions]
+        return seeds, positions, sliding(np.minimum, self._cut, length)[positions]
 
 
 def _alignment_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,9 +129,9 @@ def _alignment_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> I
         words, rows = Words.of(block["text"]), []
         hashes = _word_hashes(words)
         for number, row in enumerate(block.drop_columns("text").to_pylist()):
-            document = _Document(repeats, hashes[words.within(number)], row.get("known"))
-            document.align(row["doc_id"], row["sources"])
-            seeds, positions, cut = document.long_seeds()
+            document = _Document(repeats, hashes[words.within(number)])
+            document.align(row["sources"])
+            seeds, positions, cut = document.suspects()
             if not document.passages and not len(seeds):
                 continue
             (starts, ends), passages = words.spans(number), []
@@ -287,8 +144,8 @@ def _alignment_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _hidden_passages(aligned: DataFrame, repeats: Repeats) -> DataFrame:
-    """The exact repeats among the long seeds, those that follow each other in both documents joined into one."""
-    seeds = aligned.select("doc_id", "text_hash", F.inline(F.arrays_zip(*_LONG_SEED)))
+    """The exact repeats among the suspects, those that follow each other in both documents joined into one."""
+    seeds = aligned.select("doc_id", "text_hash", F.inline(F.arrays_zip(*_SUSPECT)))
     found = _later_occurrences(seeds).where("source_id != doc_id AND NOT cut")
     found = found.withColumn("diagonal", F.col("position") - F.col("source_position"))
     line = ["doc_id", "text_hash", "source_id", "diagonal"]
@@ -300,38 +157,34 @@ def _hidden_passages(aligned: DataFrame, repeats: Repeats) -> DataFrame:
     return found.withColumn("run", run).groupBy(*line, "run").agg(passage).select("doc_id", "text_hash", "passage")
 
 
-def _aligned(texts: DataFrame, anchors: DataFrame, repeats: Repeats) -> DataFrame:
-    """Chain and align the anchors. Passages that ``texts`` lists as ``known`` are not reported again."""
-    chains = anchors.mapInArrow(partial(_chain_batches, repeats), from_arrow_schema(_CHAINS))
-    requests = materialize(chains).select("*", F.posexplode_outer("blocks").alias("number", "block"))
-    requests = requests.withColumn("chains", F.when(F.expr("ifnull(number, 0) = 0"), F.col("chains"))).drop("blocks")
-
-    # The texts are shuffled once for both of their joins.
-    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+def _aligned(texts: DataFrame, chains: DataFrame, repeats: Repeats) -> DataFrame:
+    """Bring each document the excerpts of its sources, which its own length bounds, and align its chains."""
+    requests = chains.select("*", F.posexplode_outer("blocks").alias("number", "block")).drop("blocks")
+    is_first = F.expr("ifnull(number, 0) = 0")
+    requests = requests.withColumns({name: F.when(is_first, F.col(name)) for name in ("chains", "suspects")})
+    lenders = requests.where("block IS NOT NULL").groupBy(F.col("source_id").alias("doc_id"))
+    wanted = join_side(lenders.agg(F.collect_set("block").alias("blocks")))
     excerpts = texts.join(wanted, "doc_id").mapInArrow(_excerpt_batches, from_arrow_schema(_EXCERPT))
-    sources = F.sort_array(F.collect_list(F.struct("source_id", "block", "words", "chains"))).alias("sources")
-    supplied = requests.join(excerpts, ["source_id", "block"], "left").groupBy("doc_id").agg(sources)
-    borrowers = texts.join(supplied, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    return materialize(borrowers.mapInArrow(partial(_alignment_batches, repeats), from_arrow_schema(_ALIGNED)))
 
-
-def _one_by_one(found: DataFrame) -> DataFrame:
-    return found.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-
-
-def _by_document(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    sources = F.sort_array(F.collect_list(F.struct("source_id", "block", "words", "chains", "suspects")))
+    # Spark takes the excerpts to be as small as their compressed texts, and might broadcast them.
+    supplied = requests.join(excerpts.hint("merge"), ["source_id", "block"], "left").groupBy("doc_id")
+    borrowers = texts.join(join_side(chains.select("doc_id").distinct()), "doc_id", "left_semi")
+    borrowers = borrowers.join(supplied.agg(sources.alias("sources")), "doc_id")
+    align, hashed = partial(_alignment_batches, repeats), borrowers.withColumn("text_hash", F.xxhash64("text"))
+    return materialize(hashed.mapInArrow(align, from_arrow_schema(_ALIGNED)))
 
 
 def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The ``passages`` of each ``doc_id`` that has any, with the ``text_hash`` of the text that they are in."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).dropna()
-    aligned = _aligned(texts, _anchors(texts, repeats), repeats)
-    found = materialize(_one_by_one(aligned).union(_hidden_passages(aligned, repeats)))
-
-    known, dense = join_side(_by_document(found).withColumnRenamed("passages", "known")), repeats.dense()
-    texts = texts.withColumn("text_hash", F.xxhash64("text")).join(known, ["doc_id", "text_hash"], "left")
-    return _by_document(found.union(_one_by_one(_aligned(texts, _dense_anchors(texts, dense), dense))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
+    anchors, groups = find_anchors(texts, repeats)
+    chains = map_groups(anchors, groups, ANCHOR, partial(chain_group, repeats), from_arrow_schema(CHAINS))
+    aligned = _aligned(texts, materialize(chains), repeats)
+    found = aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+    by_document = found.union(_hidden_passages(aligned, repeats)).groupBy("doc_id", "text_hash")
+    return by_document.agg(F.sort_array(F.collect_set("passage")).alias("passages"))
 
 
 def _trim(text: str | None, passages: list[dict]) -> tuple[str | None, int]:
@@ -357,7 +210,8 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     repeats within one document.
 
     Every row stays, with its text unchanged, null included, if it has no passage. A row with a null id has no place
-    in the order, so it neither loses nor lends a passage. Rows that share an id are never each other's source.
+    in the order, so it neither loses nor lends a passage. Rows that share an id are never each other's source. An
+    empty table stays empty, and an input column named like an output is replaced by it.
     """
     rows = enclose(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64(whole_text()))
     rows = rows.join(join_side(find_passages(docs, repeats)), ["doc_id", "text_hash"], "left")

@@ -192,7 +192,7 @@ def frequent_ngrams(dictionary: DataFrame, min_count: int, parsing: Parsing = Pa
     if not 0 < min_count < 2**32:
         raise ValueError("The least count must be positive and fit into 32 bits")
     distinct_words, words = dictionary.selectExpr("ifnull(sum(owned), 0)", "ifnull(sum(owned * frequency), 0)").first()
-    groups = group_count(dictionary.sparkSession, distinct_words, _GROUP_WORDS)
+    groups = group_count(distinct_words, _GROUP_WORDS)
     sieve = dictionary.sparkSession.sparkContext.broadcast(_sieve(dictionary, words, groups, min_count))
     count = partial(_ngram_batches, sieve, groups, parsing.max_words)
     counts = dictionary.mapInArrow(count, "corpus string, phrase string, count long").groupBy("corpus", "phrase")

@@ -60,6 +60,15 @@ def hash_runs(values: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def sliding(pick: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` consecutive values, by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = pick(values[:-step], values[step:]), covered + step
+    return values
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of a block of texts, in order. Those of text ``i`` are numbered ``firsts[i]`` to ``firsts[i + 1]``."""

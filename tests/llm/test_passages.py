@@ -6,13 +6,15 @@ import random
 from array import array
 from collections import Counter
 from collections.abc import Container
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
-from claimsift.llm import jobs
+from claimsift.llm import jobs, seeds
 from claimsift.llm.alignment import align_chain, chain_anchors, edit_distance
-from claimsift.llm.passages import Repeats, remove_repeated_passages
+from claimsift.llm.packets import unpack
+from claimsift.llm.passages import remove_repeated_passages
+from claimsift.llm.seeds import ANCHOR, Repeats, find_anchors
 from tests.llm.corpus import assert_passed_through, documents, edited, odd_rows, split_words, words
 
 
@@ -66,6 +68,64 @@ def substituted(text: list[str], places: Container[int]) -> list[str]:
     return [f"{word}{place}" if place in places else word for place, word in enumerate(text)]
 
 
+def anchors_of(spark, texts: list[list[str]]) -> list[tuple]:
+    docs = documents(spark, enumerate(map(" ".join, texts))).select("doc_id", "text")
+    return sorted(unpack(find_anchors(docs, Repeats())[0].toArrow()["packet"], ANCHOR).tolist())
+
+
+def table_of_zeros(rng: random.Random, count: int) -> list[str]:
+    """Numbers made up for the test, with long runs of zeros among them."""
+    rows = (["0"] * rng.randrange(5, 15) + [str(rng.random()) for _ in range(8)] for _ in range(count))
+    return [cell for row in rows for cell in row][:count]
+
+
+def test_a_seed_is_joined_to_its_first_and_to_its_nearest_earlier_document(spark, monkeypatch):
+    rng = random.Random(8)
+    texts, holders, expected = [rng.choices("abc", k=rng.randrange(40)) for _ in range(150)], {}, []
+    for key, text in enumerate(texts):
+        for position in range(len(text) - 3):
+            firsts = holders.setdefault(tuple(text[position : position + 4]), {})
+            firsts.setdefault(key, position)
+            partners = {min(firsts), max(firsts.keys() - {key}, default=key)}
+            expected += [(key, 2 * position, source, position - firsts[source]) for source in partners]
+    found = anchors_of(spark, texts)
+    assert [row for row in found if row[1] % 2 == 0] == sorted(row for row in expected if row[2:] != (row[0], 0))
+
+    monkeypatch.setattr(seeds, "CROWD", 30)
+    monkeypatch.setattr(seeds, "_CROWD_PROBE", 0.5)
+    assert anchors_of(spark, texts) == found
+
+
+def test_twice_the_documents_with_a_shared_line_give_twice_the_anchors(spark):
+    rng = random.Random(9)
+    line = words(rng, 12)
+    texts = [[*words(rng, 40), *line, *words(rng, 40)] for _ in range(1000)]
+    assert len(anchors_of(spark, texts)) == pytest.approx(2 * len(anchors_of(spark, texts[:500])), rel=0.05)
+
+
+def test_twice_as_long_repetitive_texts_give_twice_the_anchors(spark):
+    rng = random.Random(10)
+    short, long = ([table_of_zeros(rng, count) for _ in range(2)] for count in (10_000, 20_000))
+    assert len(anchors_of(spark, long)) == pytest.approx(2 * len(anchors_of(spark, short)), rel=0.05)
+    assert not any(row.passages for row in trimmed(spark, long))
+
+
+def test_recall_against_the_full_edit_table_for_each_length_and_edit_rate(spark, record_property):
+    rng, cases = random.Random(11), []
+    for length, percent in product([50, 60, 100, 200], [5, 10, 15, 20]):
+        for _ in range(60):
+            copy = words(rng, length)
+            source = [*copy[:2], *edited(rng, copy[2:-2], length * percent // 100), *copy[-2:]]
+            assert plain_edit_distance(copy, source) <= 0.2 * length
+            cases.append(((length, percent), source, copy))
+    rows = trimmed(spark, [[*words(rng, 80), *case[side], *words(rng, 80)] for side in (1, 2) for case in cases])
+    found = Counter()
+    for (cell, _, copy), row in zip(cases, rows[len(cases) :], strict=True):
+        found[cell] += (row.n_removed_words >= max(50, 0.8 * len(copy))) / 60
+    record_property("recall", dict(found))
+    assert min(found.values()) >= 0.9, found
+
+
 def test_the_best_chain_scores_what_the_quadratic_recurrence_gives():
     rng = random.Random(0)
     for _ in range(200):

@@ -10,29 +10,36 @@ from claimsift.functions.sequences import bind
 
 # One field and its comma, right behind the previous one: quoted with doubled inner quotes, or plain.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, nulls: list[str]) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin(nulls), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def csv_fields(record: ColumnOrName) -> Column:
+def csv_fields(record: ColumnOrName, keep_quoted_empty: bool = False) -> Column:
     """The untrimmed fields of one record, null where empty. The whole list is null if the quoting is broken."""
+    nulls = [""] if keep_quoted_empty else ["", '""']
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
     def if_complete(fields: Column) -> Column:
         consumed = F.octet_length(F.array_join(fields, ",")) == F.octet_length(record)
-        return F.when(consumed, F.transform(fields, _unquote))
+        return F.when(consumed, F.transform(fields, lambda field: _unquote(field, nulls)))
 
     return bind(raw, if_complete)
 
 
+def digits(max_digits: int) -> str:
+    """The pattern of 1 to ``max_digits`` ASCII digits."""
+    return f"[0-9]{{1,{max_digits}}}"
+
+
 def is_digits(field: Column, max_digits: int) -> Column:
     """Whether the field is 1 to ``max_digits`` ASCII digits."""
-    return field.rlike(rf"\A[0-9]{{1,{max_digits}}}\z")
+    return field.rlike(rf"\A{digits(max_digits)}\z")
 
 
 def is_decimal(field: Column) -> Column:
     """Whether the field is ASCII digits with an optional minus sign and fraction."""
-    return field.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
+    return field.rlike(rf"\A{DECIMAL}\z")

@@ -17,6 +17,7 @@ from claimsift.operators import corpora
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.csv_lines import read_records
 from claimsift.sources.records import (
+    ANNOTATION_RECORD,
     CROWD_FILE,
     parse_annotations,
     parse_crowd,
@@ -36,7 +37,7 @@ __all__ = ["read_annotations", "read_labeled_text", "read_splits", "read_weights
 def uploaded_records(spark: SparkSession, data_dir: str, kind: str, csv_dir: str | None = None) -> DataFrame:
     """The raw records of one kind of upload, or of the files below ``csv_dir``."""
     if csv_dir is not None:
-        return read_records(spark, csv_dir)
+        return read_records(spark, csv_dir, acceptable=ANNOTATION_RECORD if kind == "annotations" else None)
     return spread(load_table(spark, data_dir, "csv_records").where(F.col("kind") == kind).drop("kind"), "record_id")
 
 

@@ -1,119 +1,181 @@
-"""Reading CSV files of any size as raw records, by many tasks per file.
+"""Reading CSV files of any size as raw records, by many tasks per file, just as one reader would from start to end.
 
-Files are read as lines, which split anywhere. A line that ends inside quotes is joined with the following lines if
-these close the quotes soundly; otherwise it is a record by itself, so that a cut-off record harms no other.
+A line ends in a line feed, a carriage return or both. From the start of a line, a record reaches to the first line end
+outside quotes. If that text is no acceptable record, or the quotes never close, the line is a record by itself and
+reading goes on with the next, so that a cut-off record harms no other. That rule is one regular expression.
 
-Each line gets a letter for what it would do to an open quote: ``s`` stays inside, ``e`` ends the record and ``b``
-breaks it. The letter is a capital if the line, read from the start of a record, opens a quote itself. Records are
-then matches of a pattern over the letters of a page of lines, and pages exchange only a few flags.
+Each page of lines is matched on its own, and needs just two things from the others. One is its *overhang*: the text
+that would complete a record left open at its end, which is the same whichever record that is. The other is whether it
+begins inside a record. Every page works out how it would end in both cases, and a running total over those flags, one
+row for each page, then tells which case holds.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.sequences import bind
 from claimsift.operators.lookup import Lookup
-from claimsift.runtime import materialize
-from claimsift.sources.files import require_files
+from claimsift.runtime import materialize, measure
+from claimsift.sources.text_pages import TextFiles
 
 _QUOTED = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED}"|(?!")[^,]*+)'
-_OPENS = rf'(?:{_FIELD},)*+"{_QUOTED}\z'
-_STAYS = rf'\A{_QUOTED}(?:\z|",{_OPENS})'
-_ENDS = rf'\A{_QUOTED}"(?:,{_FIELD})*+\r?\z'
-_RECORD = "[SEB][sS]*+[eE]|."
-PAGE_LINES = 2048
-
-
-def _pages(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Runs of consecutive ``lines`` with their ``letters``, ordered within a file by ``offset`` and ``first_id``."""
-    line = F.col("value")
-    effect = F.when(line.rlike(_STAYS), "s").when(line.rlike(_ENDS), "e").otherwise("b")
-    letter = F.when(line.rlike(rf"\A{_OPENS}"), F.upper(effect)).otherwise(effect)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.struct(F.monotonically_increasing_id().alias("id"), line, letter.alias("letter")).alias("line"),
-    )
-    pages = lines.groupBy("file_name", "offset", F.expr(f"line.id DIV {PAGE_LINES}"))
-    fields = ("page[0].id AS first_id", "page.value AS lines", "array_join(page.letter, '') AS letters")
-    return pages.agg(F.sort_array(F.collect_list("line")).alias("page")).selectExpr("file_name", "offset", *fields)
+FIELD = rf'(?:"{_QUOTED}"|(?!")[^,\r\n]*+)'
+_LINE_END = r"\r\n|\r|\n"
+_END = rf"(?:{_LINE_END}|\z)"
+# For a page that begins inside quotes: the rest of that record; and that the whole page leaves it inside quotes.
+_CLOSES = rf'\A{_QUOTED}"(?:,{FIELD})*+{_END}'
+_PASSES = rf'\A{_QUOTED}(?:"(?:,{FIELD})*+,"{_QUOTED})?\z'
+_MAY_END_OPEN = rf'"(?<![^,\r\n]"){_QUOTED}\z'
 
+PAGE_LINES = 2048
+# Quotes count as never closed if that takes more whole pages than hold this many bytes.
+MAX_RECORD_BYTES = 1 << 28
 
-def _groups(enters_open: Column, closed_later: Column) -> Column:
-    """The letters of each record, with one letter before and one after the page that stand for the other pages."""
-    before, after = F.when(enters_open, "S").otherwise("b"), F.when(closed_later, "e").otherwise("b")
-    return F.regexp_extract_all(F.concat(before, "letters", after), F.lit(_RECORD), 0)
 
+def _in_file_order() -> Window:
+    return Window.partitionBy("file_name").orderBy("offset", "page_id")
 
-def _surroundings(pages: DataFrame) -> DataFrame:
-    """Per page: whether it ``enters_open`` or ``leaves_open`` a record, ``closed_later``, and ``records_before``."""
 
-    def outcome(groups: Column) -> Column:
-        leaves_open = (F.length(F.element_at(groups, -1)) > 1).cast("int")
-        return F.struct(leaves_open.alias("leaves_open"), (F.size(groups) - 2 + leaves_open).alias("starts"))
+def _with_quoting(pages: DataFrame) -> DataFrame:
+    text = F.col("text")
+    return pages.withColumns(
+        {
+            "passes": text.rlike(_PASSES),
+            "closed_after": F.length(F.regexp_extract(text, _CLOSES, 0)),
+            "may_end_open": text.rlike(_MAY_END_OPEN),
+        }
+    )
 
-    def outcomes(closed_later: bool) -> Column:
-        return F.array(*(bind(_groups(F.lit(is_open), F.lit(closed_later)), outcome) for is_open in (False, True)))
 
-    first_effect = F.nullif(F.lower(F.regexp_extract("letters", "[eEbB]", 0)), F.lit(""))
-    cases = {"first_effect": first_effect, "if_closed": outcomes(True), "if_not": outcomes(False)}
-    rows, file = pages.withColumns(cases).drop("lines", "letters"), Window.partitionBy("file_name")
-    later = file.orderBy(F.desc("offset"), F.desc("first_id")).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("closed_later", F.last("first_effect", ignorenulls=True).over(later).eqNullSafe("e"))
-    rows = rows.withColumn("by_entry", F.expr("if(closed_later, if_closed, if_not)"))
+def _with_overhangs(pages: DataFrame) -> DataFrame:
+    """Add the ``overhang``, which is empty where no record can be open or none would be closed soundly."""
+    layout = pages.drop("text").withColumn("end", F.sum("size").over(_in_file_order()))
+    backwards = Window.partitionBy("file_name").orderBy(F.desc("end"))
+    stop = F.when(~F.col("passes"), F.struct("page_id", "closed_after", F.expr("end - size AS start")))
+    for name, last_row in {"own_stop": 0, "next_stop": -1}.items():
+        later = backwards.rowsBetween(Window.unboundedPreceding, last_row)
+        layout = layout.withColumn(name, F.last(stop, ignorenulls=True).over(later))
+    closer = "if({0}.closed_after > 0 AND {0}.start - end <= {1}, {0}.page_id, NULL)".format
+    layout, found = measure(
+        layout.selectExpr(
+            "page_id",
+            "end",
+            f"{closer('own_stop', MAX_RECORD_BYTES)} AS lends_up_to",
+            f"if(may_end_open, {closer('next_stop', MAX_RECORD_BYTES)}, NULL) AS borrows_up_to",
+        ),
+        borrowers=F.count("borrows_up_to"),
+    )
+    if not found["borrowers"]:
+        return pages.withColumn("overhang", F.lit(""))
+
+    borrowers = layout.selectExpr("page_id AS borrower", "end AS after", "borrows_up_to AS lends_up_to")
+    loans = layout.join(borrowers, "lends_up_to").where("end > after").groupBy("page_id", "end")
+    lenders = Lookup.of(loans.agg(F.collect_list("borrower").alias("borrowers")), "page_id").join(pages, "inner")
+    parts = lenders.selectExpr("borrowers", "end", "lead || if(passes, text, left(text, closed_after)) AS part")
+    in_order = F.sort_array(F.collect_list(F.struct("end", "part")))["part"]
+    overhangs = parts.selectExpr("explode(borrowers) AS page_id", "end", "part").groupBy("page_id")
+    joined = Lookup.of(overhangs.agg(F.array_join(in_order, "").alias("overhang")), "page_id").join(pages)
+    return joined.withColumn("overhang", F.coalesce("overhang", F.lit("")))
+
+
+def _own_text(enters_open: Column) -> Column:
+    """A page without the part that belongs to a record of an earlier one."""
+    return F.when(enters_open, F.expr("if(passes, '', substr(text, closed_after + 1))")).otherwise(F.col("text"))
+
+
+def _surroundings(pages: DataFrame, record: Column) -> DataFrame:
+    """Per page: whether it ``enters_open`` or ``leaves_open`` a record, what precedes it, and its file's header."""
+
+    def outcome(text: Column) -> Column:
+        def of_records(records: Column) -> Column:
+            overhang = F.octet_length("overhang")
+            leaves_open = (overhang > 0) & (F.octet_length(F.try_element_at(records, F.lit(-1))) > overhang)
+            starts = F.when(leaves_open | (overhang == 0), F.size(records)).otherwise(F.regexp_count(text, record))
+            header = F.when(F.col("opens_file"), _without_end(F.get(records, 0)))
+            return F.struct(leaves_open.cast("int").alias("open"), starts.alias("starts"), header.alias("header"))
+
+        return bind(F.regexp_extract_all(F.concat(text, "overhang"), record, 0), of_records)
+
+    if_open = F.when(F.col("closed_after") > 0, outcome(_own_text(F.lit(True))))
+    rows = pages.select(
+        *("file_name", "offset", "page_id", "size", "file_size"),
+        F.regexp_count("text", F.lit(_LINE_END)).alias("lines"),
+        outcome(F.col("text")).alias("if_closed"),
+        if_open.otherwise(F.expr("struct(int(passes) AS open, 0 AS starts, string(NULL) AS header)")).alias("if_open"),
+    )
 
     # A page sets the state, passes it on or flips it. So the state is that last set, flipped once per flip since.
-    so_far = file.orderBy("offset", "first_id")
-    from_closed, from_open = (F.col("by_entry")[entry]["leaves_open"] for entry in (0, 1))
+    so_far, from_closed, from_open = _in_file_order(), F.col("if_closed.open"), F.col("if_open.open")
     rows = rows.withColumn("flips", F.count_if(from_closed > from_open).over(so_far))
     last_set = F.last(F.when(from_closed == from_open, from_open + F.col("flips")), ignorenulls=True).over(so_far)
     rows = rows.withColumn("leaves_open", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
     rows = rows.withColumn("enters_open", F.lag("leaves_open", default=False).over(so_far))
-    starts = F.expr("by_entry[int(enters_open)].starts")
-    before = (F.sum(starts).over(so_far) - starts).alias("records_before")
-    return rows.select("first_id", "enters_open", "leaves_open", "closed_later", before)
-
+    starts = F.expr("if(enters_open, if_open, if_closed).starts")
+    # The pages are one byte longer than a file without a last line end, but lack a byte order mark of three.
+    end_is_added = (F.sum("size").over(so_far) - F.col("file_size")).isin(1, 1 - 3)
+    return rows.select(
+        *("page_id", "enters_open", "leaves_open", "if_closed.header"),
+        F.when(F.col("if_closed.header").isNotNull(), F.col("file_name")).alias("header_of"),
+        (end_is_added & F.lead("page_id").over(so_far).isNull()).alias("end_is_added"),
+        (F.sum(starts).over(so_far) - starts).alias("records_before"),
+        (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
+    )
 
-def _fragments(pages: DataFrame) -> DataFrame:
-    """The part of each record that lies on a page, and whether that ``is_whole``."""
-    groups = _groups(F.col("enters_open"), F.col("closed_later"))
-    flags = F.split(F.array_join(F.transform(groups, lambda group: F.rpad(F.lit("1"), F.length(group), "0")), ""), "")
-    starts = F.transform(F.slice(flags, 2, F.size("lines")), lambda flag, at: F.when((flag == "1") | (at == 0), at))
 
-    def cut(firsts: Column) -> Column:
-        def fragment(first: Column, number: Column) -> Column:
-            stop = F.get(firsts, number + 1)
-            lines = F.slice("lines", first + 1, F.coalesce(stop, F.size("lines")) - first)
-            is_part = ((number == 0) & F.col("enters_open")) | (stop.isNull() & F.col("leaves_open"))
-            return F.struct(
-                (F.col("first_id") + first).alias("record_id"),
-                (F.expr("records_before + int(NOT enters_open)") + number).alias("record_no"),
-                F.array_join(lines, "\n").alias("record"),
-                (~is_part).alias("is_whole"),
-            )
+def _without_end(record: Column) -> Column:
+    return F.left(record, F.length(record) - F.length(F.regexp_extract(F.right(record, F.lit(2)), rf"{_END}\z", 0)))
 
-        return F.transform(firsts, fragment)
 
-    return pages.select("file_name", "offset", F.inline_outer(bind(F.array_compact(starts), cut)))
+def _numbered(records: Column) -> Column:
+    """Each record of a page with the number of the page's lines before it."""
+    spans = F.transform(records, lambda text: F.greatest(F.regexp_count(text, F.lit(_LINE_END)), F.lit(1)))
+    places = F.flatten(F.transform(spans, lambda span: F.sequence(F.lit(1), span)))
+    firsts = F.array_compact(F.transform(places, lambda place, line: F.when(place == 1, line)))
+    return F.arrays_zip(records, firsts).cast("array<struct<text: string, lines_before: int>>")
 
 
-def read_records(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """``record_id``, ``file_name``, ``record_no`` from 1 and the raw ``record``, for all matching files below a path.
+@dataclass(frozen=True, eq=False)
+class CsvScan:
+    """The raw ``records`` of some files, and at no further cost the first of each ``file_name`` as ``headers``.
 
-    Lines end in a line feed, with or without a carriage return. A blank line is a record. It is an error if no file
-    matches.
+    A record has a unique ``record_id``, the ``file_name`` as a URI, its ``record_no`` and first ``line``, both from 1,
+    and its text without the line end as ``record``. Every line is in exactly one record, a blank one too, and line
+    ends inside quotes stay as they are.
     """
-    require_files(spark, path, pattern)
-    pages = materialize(_pages(spark, path, pattern))
-    pages = Lookup.of(_surroundings(pages), "first_id").join(pages)
-    parts = _fragments(pages.where("enters_open OR leaves_open")).where("NOT is_whole")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "record_id", "record")))
-    joined = parts.groupBy("file_name", "record_no").agg(
-        in_order[0]["record_id"].alias("record_id"), F.array_join(in_order["record"], "\n").alias("record")
-    )
-    records = _fragments(pages).where("is_whole").select(*joined.columns).union(joined)
-    without_line_end = F.regexp_replace("record", r"\r\z", "")
-    return records.select("record_id", "file_name", "record_no", without_line_end.alias("record"))
+
+    records: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, files: TextFiles, acceptable: str | None = None) -> CsvScan:
+        """Any soundly quoted record is acceptable, unless that is a pattern for the records below a header line."""
+        rule = rf"(?!\z)(?:(?:%s){_END}|[^\r\n]*+{_END})"
+        record = F.lit(rule % (acceptable or f"{FIELD}(?:,{FIELD})*+"))
+        if acceptable:
+            record = F.when(F.col("opens_file"), rule % rf"(?!\A)(?:{acceptable})").otherwise(record)
+        pages = _with_overhangs(materialize(_with_quoting(files.pages(PAGE_LINES))))
+        surroundings = Lookup.of(_surroundings(pages, record), "page_id")
+
+        pages = surroundings.join(pages).withColumn("text", F.expr("if(end_is_added, left(text, len(text) - 1), text)"))
+        borrowed = F.expr("if(leaves_open AND NOT (enters_open AND passes), overhang, '')")
+        text = F.concat(_own_text(F.col("enters_open")), borrowed)
+        found = F.posexplode(bind(F.regexp_extract_all(text, record, 0), _numbered)).alias("place", "found")
+        skipped = F.regexp_count(F.expr("left(text, if(enters_open, closed_after, 0))"), F.lit(_LINE_END))
+        pages = pages.withColumn("lines_before", F.col("lines_before") + skipped)
+        records = pages.select("file_name", "records_before", "lines_before", found).select(
+            F.monotonically_increasing_id().alias("record_id"),
+            "file_name",
+            F.expr("records_before + place + 1 AS record_no"),
+            F.expr("lines_before + found.lines_before + 1 AS line"),
+            _without_end(F.col("found.text")).alias("record"),
+        )
+        return cls(records, surroundings.table.selectExpr("header_of AS file_name", "header AS record").dropna())
+
+
+def read_records(spark: SparkSession, path: str, pattern: str = "*.csv", acceptable: str | None = None) -> DataFrame:
+    """The records of :class:`CsvScan` for all matching files at or below a path. It is an error if there is none."""
+    return CsvScan.of(TextFiles(spark, path, pattern), acceptable).records

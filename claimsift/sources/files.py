@@ -64,6 +64,16 @@ class Folder:
         finally:
             stream.close()
 
+    def first_bytes(self, count: int) -> bytes:
+        """The beginning of the file at the path, decompressed if its name calls for that."""
+        path, codecs = self._hadoop_path(self.path), self._spark._jvm.org.apache.hadoop.io.compress
+        codec = codecs.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
+        stream = codec.createInputStream(self._fs.open(path)) if codec else self._fs.open(path)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def add_json(self, name: str, value: Any) -> None:
         """Add a new document. It appears whole or not at all, because it gets its name only once it is written."""
         draft = self._hadoop_path(self.path, f".draft-{uuid.uuid4().hex}")
@@ -90,10 +100,9 @@ class Folder:
 
 
 class Listing(NamedTuple):
-    """How many data files there are, the size of the largest, the path of one, and a hash that changes if any does."""
+    """How many data files there are, the path of one, and a hash that changes if any does."""
 
     files: int
-    largest: int
     example: str | None
     fingerprint: int | None
 
@@ -101,7 +110,7 @@ class Listing(NamedTuple):
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> Listing:
     """Sum up the non-empty files at or below a path whose names match a glob, without opening them."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    summary = ("count(*)", "ifnull(max(length), 0)", "min(path)", "bit_xor(xxhash64(path, length, modificationTime))")
+    summary = ("count(*)", "min(path)", "bit_xor(xxhash64(path, length, modificationTime))")
     return Listing(*reader.load(require_path(path), "binaryFile").selectExpr(*summary).first())
 
 

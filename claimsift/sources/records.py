@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.csv_fields import csv_fields, is_decimal, is_digits
+from claimsift.functions.csv_fields import DECIMAL, csv_fields, digits, is_decimal, is_digits
 from claimsift.functions.labels import RELATION_FLAGS
 from claimsift.operators.lookup import Lookup
+from claimsift.sources.csv_lines import FIELD
 from claimsift.sources.files import require_files
 from claimsift.sources.tables import SCHEMAS, Schema, conform
 
@@ -21,6 +22,11 @@ SPLITS = ("train", "valid", "test")
 # The columns of a crowd-scored file that are used. The relation that it judges is not among them.
 CROWD_FILE = {name: kind for name, kind in SCHEMAS["crowd_sentences"].items() if name != "judged"}
 
+_ID_DIGITS = 18
+_ID, _FLAG = (f'(?:"{value}"|{value})' for value in (digits(_ID_DIGITS), f"(?:{DECIMAL})?"))
+# The records that :func:`parse_annotations` accepts, so that a file's lines are joined into no others.
+ANNOTATION_RECORD = ",".join([_ID, FIELD, FIELD, FIELD, FIELD, _FLAG, _FLAG])
+
 
 def _field(position: int | Column) -> Column:
     return F.get("_fields", position)
@@ -43,7 +49,7 @@ def parse_annotations(records: DataFrame) -> DataFrame:
     schema = SCHEMAS["relation_sentences"]
     fields = {name: _field(position) for position, name in enumerate(schema)}
     cause_ok, treat_ok = (fields[flag].isNull() | is_decimal(fields[flag]) for flag in ("is_cause", "is_treat"))
-    valid = is_digits(fields["id"], 18) & cause_ok & treat_ok
+    valid = is_digits(fields["id"], _ID_DIGITS) & cause_ok & treat_ok
     values = {name: fields[name].try_cast(kind) for name, kind in schema.items()}
     return _bind(records.where("record_no != 1"), len(schema), valid, values)
 
@@ -59,7 +65,7 @@ def parse_crowd(records: DataFrame) -> DataFrame:
     body = Lookup.of(layouts, "file_name").join(records.where("record_no != 1"))
     fields = {name: _field(F.col(f"_{name}_at")) for name in CROWD_FILE}
     values = {name: fields[name].try_cast(kind) for name, kind in CROWD_FILE.items()}
-    valid = is_digits(fields["sid"], 18) & (fields["crowd"].isNull() | values["crowd"].isNotNull())
+    valid = is_digits(fields["sid"], _ID_DIGITS) & (fields["crowd"].isNull() | values["crowd"].isNotNull())
     return _bind(body, F.col("_width"), valid, values).drop(*places, "_width")
 
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.functions.csv_fields import csv_fields
-from claimsift.runtime import require_path
-from claimsift.sources.csv_lines import read_records
-from claimsift.sources.files import Folder, committed, list_files, replacing
+from claimsift.runtime import measure, require_path
+from claimsift.sources.csv_lines import CsvScan
+from claimsift.sources.files import Folder, committed, replacing
+from claimsift.sources.text_pages import TextFiles, unescaped
+
+log = logging.getLogger(__name__)
+
+QUARANTINE_SETTING = "spark.claimsift.csvQuarantine"
 
 Schema = Mapping[str, str]
 Format = Literal["parquet", "csv"]
@@ -83,7 +89,7 @@ _NULL_MARKER = "\0"
 # Quotes are escaped by doubling, backslashes are ordinary characters, and nothing is trimmed.
 CSV_READ_OPTIONS = {"escape": '"', "multiLine": True, "nullValue": _NULL_MARKER}
 CSV_WRITE_OPTIONS = {"escape": '"', "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A CSV file with line breaks inside fields is read by one task, so files are kept to a moderate size.
+# Other readers give a whole CSV file to one task if its fields hold line breaks, so files are kept to a moderate size.
 _MAX_CSV_RECORDS = 1_000_000
 
 
@@ -109,51 +115,68 @@ def conform(rows: DataFrame, schema: Schema, origin: str) -> DataFrame:
 
 def partition_value(name: str, file: str, table: str) -> Column:
     """The value in a folder ``name=value`` between the folder ``table`` and the URI in the column ``file``, or null."""
-    below = F.substring_index(_unescaped(F.col(file)), f"/{table.rstrip('/').rpartition('/')[2]}/", -1)
+    below = F.substring_index(unescaped(F.col(file)), f"/{table.rstrip('/').rpartition('/')[2]}/", -1)
     value = F.get(F.regexp_extract_all(below, F.lit(f"(?i)(?:^|/){name}=([^/]*)/")), 0)
-    return _unescaped(F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")))
-
+    return unescaped(F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")))
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
+def _header(scan: CsvScan, files: TextFiles) -> tuple[list[str | None], str]:
+    """The lower-case names in the header that all files share, and the path of one of the files below the root."""
+    names, example = csv_fields(F.lower("record")).alias("names"), F.lower(files.name_below_root("file_name"))
+    headers = scan.headers.groupBy(names).agg(F.min(example)).take(2)
+    if len(headers) != 1 or headers[0].names is None:
+        raise ValueError(f"A CSV header does not conform to the quoting rules, or to the others below {files.root}")
+    return tuple(headers[0])
 
-def _read_large_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    records = read_records(spark, path, "*")
-    headers = records.where("record_no = 1").select(csv_fields(F.lower("record"))).distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError(f"A CSV header does not conform to the others below {path}")
-    width = len(headers[0][0])
-    options = {"escape": '"', "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
-    fields = F.from_csv("record", ddl(dict.fromkeys(names[:width], "string")), options)
-    rows = records.where("record_no > 1 AND trim(record) != ''").withColumn("fields", fields)
-    return rows.select("fields.*", *(partition_value(name, "file_name", path).alias(name) for name in names[width:]))
 
+def read_csv(files: TextFiles, schema: Schema) -> DataFrame:
+    """Read CSV files with equal headers as a table, in the same way whatever their size.
 
-def read_csv(spark: SparkSession, path: str, id_column: str, stream: DataStreamReader | None = None) -> DataFrame:
-    """Read or ``stream`` CSV files with equal headers as text columns. A blank first header names the row id.
+    Columns are bound by name, from the header or from ``name=value`` folders. A blank first header is the schema's
+    first column. An empty field is null, unless it is quoted text, and blank lines are skipped.
 
-    Spark's own reader cannot split a file whose fields may hold line breaks, so it gets only those files that would
-    be one task anyway.
+    A record with broken quoting, another number of fields or a value of the wrong type fails the job. If the setting
+    :data:`QUARANTINE_SETTING` names a folder, such records are instead written to a new table in it and left out.
     """
-    options = {**CSV_READ_OPTIONS, "header": True, "mode": "FAILFAST"}
-    names = spark.read.options(**options).csv(path).columns
-    blank_id = names[:1] == ["_c0"]
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if stream is None and list_files(spark, path).largest > split_bytes:
-        rows = _read_large_csv(spark, path, names)
-    else:
-        header = dict.fromkeys([_NULL_MARKER, *names[1:]] if blank_id else names, "string")
-        rows = (stream or spark.read).options(**options).schema(ddl(header)).csv(path, enforceSchema=False)
-    return rows.toDF(id_column, *names[1:]) if blank_id and id_column not in names else rows
+    scan, id_column = CsvScan.of(files), next(iter(schema)).lower()
+    header, example = _header(scan, files)
+    if header[0] is None and id_column not in header:
+        header[0] = id_column
+    in_folders = [name for name in schema if name.lower() not in header]
+    if missing := [name for name in in_folders if f"/{name.lower()}=" not in f"/{example}"]:
+        raise ValueError(f"{files.root} lacks the columns {', '.join(missing)}")
+    quarantine, root = files.spark.conf.get(QUARANTINE_SETTING, None), Folder(files.spark, files.root)
+
+    def typed(fields: Column) -> Column:
+        accepted, values = F.size(fields).eqNullSafe(len(header)), []
+        for name, kind in schema.items():
+            text = F.col("folders")[name] if name in in_folders else F.get(fields, header.index(name.lower()))
+            values.append(text.try_cast(kind).alias(name))
+            if kind != "string":
+                accepted &= text.isNull() | (text == "") | text.try_cast(kind).isNotNull()
+        refusal = F.raise_error(F.format_string("Line %d of %s is a malformed record", "line", "file_name"))
+        return F.when(accepted, F.struct(*values)).otherwise(None if quarantine else refusal)
+
+    body = scan.records.where(f"record_no > 1 AND {'trim(record)' if len(header) > 1 else 'record'} != ''")
+    stated = (partition_value(name, "file_name", root.uri).alias(name) for name in in_folders)
+    # As a generator, the check runs once per record even if the job goes on to use no column.
+    row = F.explode(F.transform(F.array(csv_fields("record", keep_quoted_empty=True)), typed))
+    rows = body.withColumn("folders", F.struct(*stated)).select("file_name", "line", "record", row.alias("row"))
+    if not quarantine:
+        return rows.select("row.*")
+    rows, found = measure(rows, rejected=F.count_if(F.isnull("row")))
+    if found["rejected"]:
+        path = f"{quarantine}/{root.name}-{uuid.uuid4().hex[:12]}"
+        write_table(rows.where("row IS NULL").drop("row"), path)
+        log.warning("%d malformed records of %s are in %s", found["rejected"], files.root, path)
+    return rows.where("row IS NOT NULL").select("row.*")
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, file_format: Format | None = None) -> DataFrame:
     """Read a file or folder with a declared schema, binding columns by name. A path ending in ``.csv`` is CSV."""
     is_csv = file_format == "csv" if file_format else require_path(path).rstrip("/").endswith(".csv")
     path = committed(spark, path)
-    rows = read_csv(spark, path, next(iter(schema))) if is_csv else spark.read.parquet(path)
-    return conform(rows, schema, path)
+    return read_csv(TextFiles(spark, path, "*"), schema) if is_csv else conform(spark.read.parquet(path), schema, path)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -180,6 +203,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     writer = rows.write.partitionBy(*partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_MAX_CSV_RECORDS)
     with replacing(rows.sparkSession, path) as draft:
         writer.csv(draft)
+    # These very files are known to be sound and of moderate size, so they can do without the checks of read_csv.
     reader = rows.sparkSession.read.options(**CSV_READ_OPTIONS, header=True, mode="FAILFAST").schema(rows.schema)
     return reader.csv(path).select(*map(quoted, rows.columns))
 

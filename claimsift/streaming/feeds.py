@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from claimsift.sources.tables import (
     table_path,
     write_table,
 )
+from claimsift.sources.text_pages import TextFiles
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _STAGED = "_staged.json"
 # By default Spark skips a new file whose modification time is a week before the newest that it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _with_folder_values(rows: DataFrame, folder: str, schema: Schema) -> DataFrame:
@@ -43,11 +46,22 @@ def follow(spark: SparkSession, folder: str, schema: Schema, files_per_batch: in
     return _with_folder_values(reader.options(**_ANY_AGE).parquet(folder, recursiveFileLookup=True), folder, schema)
 
 
-def _follow_table(spark: SparkSession, path: str, schema: Schema, listing: Listing, batches: int) -> DataFrame:
-    files_per_batch = max(math.ceil(listing.files / batches), 1)
-    if path.endswith(".csv"):
-        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
-        return conform(read_csv(spark, path, next(iter(schema)), reader), schema, path)
+def _follow_csv(files: TextFiles, schema: Schema, staging: str, files_per_batch: int) -> DataFrame:
+    spark, deliveries = files.spark, Folder(files.spark, f"{staging}/parsed")
+    # An empty delivery gives the stream a folder to follow before any file has come.
+    add_batch(spark.createDataFrame([], ddl(schema)), deliveries.path, -1)
+
+    def parse(arrived: TextFiles, batch_id: int) -> None:
+        add_batch(read_csv(arrived, schema), deliveries.path, batch_id)
+
+    catch_up_on_files(files, f"{staging}/checkpoint", files_per_batch, parse)
+    files_per_delivery = math.ceil(deliveries.count("batch=*/*.parquet") / deliveries.count("batch=*"))
+    return follow(spark, deliveries.path, schema, files_per_delivery)
+
+
+def _follow_parquet(
+    spark: SparkSession, path: str, schema: Schema, listing: Listing, files_per_batch: int
+) -> DataFrame:
     as_stored = dict(schema)
     if listing.files:
         stored = spark.read.parquet(path, recursiveFileLookup=True)
@@ -59,9 +73,10 @@ def _follow_table(spark: SparkSession, path: str, schema: Schema, listing: Listi
 def table_stream(spark: SparkSession, data_dir: str, name: str, staging: str, batches: int = 3) -> DataFrame:
     """Stream a table of the data folder in about ``batches`` batches.
 
-    A folder is followed where it is, however many files it has and however they are partitioned. Only a table that
-    is a lone file, to which nothing can be added, is dealt out into deliveries under ``staging``; it is an error if
-    that file has changed when the stream is restarted.
+    A folder of Parquet files is followed where it is, however many they are and however they are partitioned. The CSV
+    files that have arrived in a folder are first parsed like any CSV table, into deliveries under ``staging``. A table
+    that is a lone file, to which nothing can be added, is dealt out into such deliveries; it is an error if that file
+    has changed when the stream is restarted.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch")
@@ -69,7 +84,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, staging: str, ba
     listing = list_files(spark, path)
     if not staged.has(_STAGED):
         if not Folder(spark, path).is_file():
-            return _follow_table(spark, path, schema, listing, batches)
+            files_per_batch = max(math.ceil(listing.files / batches), 1)
+            if path.endswith(".csv"):
+                return _follow_csv(TextFiles(spark, path, "*"), schema, staging, files_per_batch)
+            return _follow_parquet(spark, path, schema, listing, files_per_batch)
         rows = read_table(spark, path, schema)
         write_table(rows.withColumn("delivery", F.monotonically_increasing_id() % batches), staging, ["delivery"])
         staged.add_json(_STAGED, listing.fingerprint)
@@ -107,3 +125,23 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def catch_up_on_files(
+    files: TextFiles, checkpoint: str, files_per_batch: int, handle: Callable[[TextFiles, int], None]
+) -> None:
+    """:func:`catch_up` with a stream of nothing but file names, so that ``handle`` can read each file by many tasks."""
+    reader = files.spark.readStream.schema(_BINARY_FILE).options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
+    found = reader.load(files.root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=files.pattern)
+
+    def handle_names(batch: DataFrame, batch_id: int) -> None:
+        if names := batch.toArrow()["file_path"].to_pylist():
+            handle(replace(files, only=names), batch_id)
+
+    catch_up(found.where("length > 0").select("_metadata.file_path"), checkpoint, handle_names)
+
+
+def add_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add a batch to a table as a partition, which appears whole or not at all, unless it is there already."""
+    if not Folder(rows.sparkSession, table).has(f"batch={batch_id}"):
+        write_table(rows, f"{table}/batch={batch_id}")

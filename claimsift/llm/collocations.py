@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.columns import join_side, whole_text
 from claimsift.llm.prefix_free import Parsing, chunk_dictionary, frequent_ngrams
-from claimsift.operators.lookup import Lookup
 from claimsift.runtime import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -36,10 +35,11 @@ def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
     return compared.where(exact["longer"].isNull() | (100 * exact["longer"] < percent * exact["a"])).drop("longer")
 
 
-def _weakest_cuts(candidates: DataFrame, counts: Lookup) -> DataFrame:
+def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     cuts, k = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))), F.col("k")
     for name, key in {"l": _part(1, k), "r": _part(k + 1, F.size("words") - k)}.items():
-        cuts = counts.join(cuts.withColumn("key", key), "inner").withColumnRenamed("count", name).drop("key")
+        # Both sides are shuffled afresh, so adaptive execution can split the partition of a word like "the".
+        cuts = cuts.withColumn("key", key).join(counts.toDF("key", name).hint("merge"), "key").drop("key")
     wide = {name: f"CAST({name} AS decimal(20, 0))" for name in "alr"}
     score = F.expr(f"({2 * _SCORE_UNIT} * {wide['a']}) DIV ({wide['l']} + {wide['r']})").alias("score")
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
@@ -71,9 +71,9 @@ def mine_collocations(
     texts = docs.select(F.make_valid_utf8(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))), whole_text())
     dictionary = materialize(chunk_dictionary(texts.toDF("corpus", "text"), parsing))
     key = F.struct(F.col("corpus").alias("lang"), "phrase").alias("key")
-    counts = Lookup.of(frequent_ngrams(dictionary, min_count, parsing).select(key, "count"), "key")
+    counts = materialize(frequent_ngrams(dictionary, min_count, parsing).select(key, "count"))
 
-    phrases = counts.table.select("key.*", F.split("key.phrase", " ").alias("words"), F.col("count").alias("a"))
+    phrases = counts.select("key.*", F.split("key.phrase", " ").alias("words"), F.col("count").alias("a"))
     candidates = _unabsorbed(phrases.where(F.size("words") > 1), absorb_percent)
     sizes = dictionary.groupBy(F.col("corpus").alias("lang")).agg(F.expr("sum(owned * frequency) AS n"))
     ranked = _best(_weakest_cuts(candidates, counts), top).join(join_side(sizes), "lang")

@@ -6,8 +6,9 @@ only on the words at hand, so a passage falls into the same chunks wherever it i
 distinct chunks with their frequencies holds it once. The window is one word shorter than the longest n-gram. Every
 n-gram thus lies whole in the chunk where it begins before the closing window, and is counted there and nowhere else.
 
-Most n-grams are rare, and shuffling them as text would be the bulk of the work. So the dictionary is read twice: first
-for the totals of hashed words and word pairs, then for the n-grams that hold no rare pair.
+Most n-grams are rare, and shuffling them as text would be the bulk of the work. So their hashes are totaled first:
+those of words and pairs, then those of the longer n-grams that hold no rare pair. Only n-grams whose hash has proved
+frequent are counted by their words.
 """
 
 from __future__ import annotations
@@ -97,6 +98,26 @@ def chunk_dictionary(texts: DataFrame, parsing: Parsing = Parsing()) -> DataFram
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("frequency"))
 
 
+@dataclass(frozen=True)
+class _Sieve:
+    """A bitmap within the broadcast budget that has a bit set for every frequent n-gram of up to ``longest`` words.
+
+    Keys that collide only add up or share a bit, so a rare n-gram may pass the sieve but a frequent one never fails.
+    """
+
+    bitmap: Broadcast | None
+    longest: int
+    groups: int
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of the group that totals each hash, followed by 32 more of its bits."""
+        return ((hashes >> 1) % (self.groups << 32)).view(np.int64)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bitmap = self.bitmap.value
+        return (bitmap[(keys >> 6) % len(bitmap)] >> (keys & 63)) & 1 == 1
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The words of a block of chunks, each with its chunk's corpus and frequency."""
@@ -125,10 +146,18 @@ class _Tokens:
         owned, goes_on = np.arange(len(ends)) < limits, data[ends] == _SPACE
         return cls(corpora.dictionary, words.dictionary, corpus_codes, codes, hashes, weights, owned, goes_on)
 
-    def keys(self, groups: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word and for the pair that it begins: a group number, followed by 32 more bits of hash."""
-        pairs = hash_runs(np.append(self.hashes, np.uint64(0)), 2)
-        return tuple(((hashes >> 1) % (groups << 32)).view(np.int64) for hashes in (self.hashes, pairs))
+    def ngrams(self, sieve: _Sieve, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size, the starts and keys of the owned n-grams of which no part is known to be rare."""
+        possible = np.ones(len(self.codes), bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                possible = possible[:-1] & possible[1:] & self.goes_on[: len(possible[1:])]
+            starts = np.flatnonzero(possible)
+            keys = sieve.keys(hash_runs(self.hashes, size)[starts])
+            if size <= sieve.longest:
+                possible[starts] = sieve.passes(keys)
+            wanted = (possible & self.owned[: len(possible)])[starts]
+            yield size, starts[wanted], keys[wanted]
 
 
 def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,54 +166,40 @@ def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _tally_batches(groups: int, min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_batches(
+    sieve: _Sieve, longest: int, min_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tokens in map(_Tokens.of, blocks(batches, _COUNTING_BLOCK_BYTES)):
-        (words, pairs), paired = tokens.keys(groups), tokens.owned & tokens.goes_on
-        weights = np.concatenate([tokens.weights[tokens.owned], tokens.weights[paired]])
-        keys, counts = _added_up(np.concatenate([words[tokens.owned], pairs[paired]]), weights)
+        _, starts, keys = zip(*list(tokens.ngrams(sieve, longest))[sieve.longest :], strict=True)
+        keys, counts = _added_up(np.concatenate(keys), tokens.weights[np.concatenate(starts)])
         yield pack(keys >> 32, entries_of(_TALLY, keys, np.minimum(counts, min_count)))
 
 
 def _frequent_keys(min_count: int, tallies: np.ndarray) -> pa.RecordBatch:
-    keys, counts = _added_up(tallies["key"], tallies["count"])
+    keys, counts = _added_up(tallies["key"].copy(), tallies["count"].copy())
     return pa.record_batch({"key": keys[counts >= min_count]})
 
 
-def _sieve(dictionary: DataFrame, words: int, groups: int, min_count: int) -> np.ndarray:
-    """A bitmap within the broadcast budget that has the bit of every frequent word and pair set.
-
-    Keys that collide only add up or share a bit, so a rare n-gram may pass the sieve but a frequent one never fails.
-    """
-    # A byte for every key that could be frequent; far fewer are.
-    size = max(min(2 * words // min_count, broadcast_budget(dictionary.sparkSession)) // 8, 1)
-    tallies = dictionary.mapInArrow(partial(_tally_batches, groups, min_count), PACKETS)
-    keys = map_groups(tallies, groups, _TALLY, partial(_frequent_keys, min_count), "key long")
-    cell, bit = F.expr(f"int(shiftright(key, 6) % {size})"), F.expr("shiftleft(1L, int(key & 63))")
-    cells = keys.groupBy(cell).agg(F.bit_or(bit))
-    (places, bits), bitmap = cells.toArrow().columns, np.zeros(size, np.int64)
-    bitmap[places.to_numpy()] = bits.to_numpy()
-    return bitmap
-
+def _refined(dictionary: DataFrame, sieve: _Sieve, longest: int, min_count: int, cells: int) -> _Sieve:
+    """Extend a sieve, of so many 64-bit cells, to the n-grams of up to ``longest`` words."""
+    tallies = dictionary.mapInArrow(partial(_tally_batches, sieve, longest, min_count), PACKETS)
+    keys = map_groups(tallies, sieve.groups, _TALLY, partial(_frequent_keys, min_count), "key long")
+    cell, bit = F.expr(f"int(shiftright(key, 6) % {cells})"), F.expr("shiftleft(1L, int(key & 63))")
+    places, bits = keys.groupBy(cell).agg(F.bit_or(bit)).toArrow().columns
+    bitmap = sieve.bitmap.value.copy() if sieve.bitmap else np.zeros(cells, np.int64)
+    bitmap[places.to_numpy()] |= bits.to_numpy()
+    return _Sieve(dictionary.sparkSession.sparkContext.broadcast(bitmap), longest, sieve.groups)
 
-def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (sieve[(keys >> 6) % len(sieve)] >> (keys & 63)) & 1 == 1
 
-
-def _ngram_batches(
-    sieve: Broadcast, groups: int, max_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _ngram_batches(sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in map(_Tokens.of, blocks(batches, _COUNTING_BLOCK_BYTES)):
-        word_passes, pair_passes = (_passes(sieve.value, keys) for keys in tokens.keys(groups))
-        starts, extends = np.flatnonzero(tokens.owned & word_passes), tokens.goes_on & pair_passes
-        for size in range(1, max_words + 1):
+        for size, starts, _ in tokens.ngrams(sieve, sieve.longest):
             codes = {f"word{shift}": tokens.codes[starts + shift] for shift in range(size)}
             found = pa.table({"corpus": tokens.corpus_codes[starts], **codes, "weight": tokens.weights[starts]})
             sums = found.group_by(["corpus", *codes], use_threads=False).aggregate([("weight", "sum")])
             phrases = pc.binary_join_element_wise(*(tokens.terms.take(sums[name]) for name in codes), " ")
             counted = {"corpus": tokens.corpora.take(sums["corpus"]), "phrase": phrases, "count": sums["weight_sum"]}
             yield from pa.table(counted).to_batches()
-            if size < max_words:
-                starts = starts[extends[starts + size - 1]]
 
 
 def frequent_ngrams(dictionary: DataFrame, min_count: int, parsing: Parsing = Parsing()) -> DataFrame:
@@ -192,8 +207,10 @@ def frequent_ngrams(dictionary: DataFrame, min_count: int, parsing: Parsing = Pa
     if not 0 < min_count < 2**32:
         raise ValueError("The least count must be positive and fit into 32 bits")
     distinct_words, words = dictionary.selectExpr("ifnull(sum(owned), 0)", "ifnull(sum(owned * frequency), 0)").first()
-    groups = group_count(distinct_words, _GROUP_WORDS)
-    sieve = dictionary.sparkSession.sparkContext.broadcast(_sieve(dictionary, words, groups, min_count))
-    count = partial(_ngram_batches, sieve, groups, parsing.max_words)
-    counts = dictionary.mapInArrow(count, "corpus string, phrase string, count long").groupBy("corpus", "phrase")
-    return counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    # About one byte for every word and pair that could be frequent; far fewer n-grams are.
+    cells = max(min(2 * words // min_count, broadcast_budget(dictionary.sparkSession)) // 8, 1)
+    sieve = _Sieve(None, 0, group_count(distinct_words, _GROUP_WORDS))
+    for longest in sorted({2, parsing.max_words}):
+        sieve = _refined(dictionary, sieve, longest, min_count, cells)
+    counts = dictionary.mapInArrow(partial(_ngram_batches, sieve), "corpus string, phrase string, count long")
+    return counts.groupBy("corpus", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)

@@ -89,6 +89,11 @@ def tagged_terms(tagged: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(tagged)), F.lit(r'(?s)"[^"]*"|/.*?(?=,"|\z)'), 0)
 
 
+def lowercase_words(text: ColumnOrName) -> Column:
+    """The space-separated words of a text, in lower case."""
+    return split_words(F.lower(text))
+
+
 def render_tags(tokens: ColumnOrName, tags: ColumnOrName) -> Column:
     """Join tokens and their tags as ``"token"/TAG`` items separated by commas."""
     items = F.zip_with(tokens, tags, lambda token, tag: F.concat(F.lit('"'), token, F.lit('"/'), tag))

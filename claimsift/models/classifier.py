@@ -59,7 +59,7 @@ class SentenceClassifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentenceClassifier:
         """Restore a classifier from nothing but its path."""
-        weights, description = load_model(spark, path)
+        weights, description, _ = load_model(spark, path)
         if "steps" not in description:
             raise ValueError(f"{path} does not hold a linear classifier with its text preparation")
         table, preparation = Lookup.of(weights, "term"), description["preparation"]

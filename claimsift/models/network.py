@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,10 +17,11 @@ from claimsift.functions.scores import best_index
 from claimsift.models.architectures import Architecture
 from claimsift.models.examples import Examples, split_by_tokens
 from claimsift.models.parameters import EMBEDDING, Layers, Parameters, VectorSource, to_lists
+from claimsift.models.preparation import TextPreparation
 from claimsift.models.tensors import check_shapes, infer_architecture, save_tensors, tensor_shapes
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.vocabulary import encode_tokens, term_index
-from claimsift.runtime import stack
+from claimsift.runtime import stack, together
 from claimsift.sources.model_store import load_model
 
 # Tokens per forward pass: enough for long matrix products, and a bound on memory where texts are long.
@@ -60,7 +61,7 @@ def _score_rows(
 class Network:
     """An architecture with its weights, its ``classes`` in code order and a vocabulary of ``term_id`` and ``term``.
 
-    ``preparation`` names the way in which its training sentences became tokens.
+    ``preparation`` is how its training sentences became tokens. Weights from elsewhere may come without one.
     """
 
     architecture: Architecture
@@ -68,12 +69,19 @@ class Network:
     vocabulary: DataFrame
     parameters: Parameters
     unknown_id: int = 0
-    preparation: str | None = None
+    preparation: TextPreparation | None = None
 
     def term_index(self) -> Lookup:
         """The id of each term of the vocabulary."""
         return term_index(self.vocabulary, unique=False)
 
+    def classify(self, sentences: DataFrame) -> DataFrame:
+        """Replace a raw ``sentence`` by its ``prepared`` text and the results of :meth:`transform_ids`."""
+        if self.preparation is None:
+            raise ValueError("This network has no text preparation, so it can only be given tokens")
+        docs = self.preparation.with_tokens(sentences)
+        return self.transform(docs, "tokens", docs.drop("tokens").columns)
+
     def transform(self, docs: DataFrame, tokens: ColumnOrName, keep: Sequence[str], precise: bool = True) -> DataFrame:
         """The columns ``keep`` with the results of :meth:`transform_ids`, encoding with this network's vocabulary."""
         encoded = encode_tokens(docs, tokens, self.term_index(), "term_ids", self.unknown_id)
@@ -98,7 +106,7 @@ class Network:
 
     @classmethod
     def from_tensors(
-        cls, tensors: DataFrame, classes: Sequence, unknown_id: int = 0, preparation: str | None = None
+        cls, tensors: DataFrame, classes: Sequence, unknown_id: int = 0, preparation: TextPreparation | None = None
     ) -> Network:
         """Rebuild a network from tensor rows. Its architecture follows from their shapes, which must fit together."""
         shapes = tensor_shapes(tensors)
@@ -117,5 +125,11 @@ class Network:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Network:
         """Restore a network from nothing but its path."""
-        tensors, description = load_model(spark, path)
-        return cls.from_tensors(tensors, **description)
+        tensors, description, tables = load_model(spark, path)
+        settings = description.pop("preparation")
+        network, preparation = together(
+            spark,
+            lambda: cls.from_tensors(tensors, **description),
+            lambda: settings and TextPreparation.restore(settings, tables),
+        )
+        return replace(network, preparation=preparation)

@@ -19,12 +19,13 @@ from claimsift.models.architectures import Architecture
 from claimsift.models.examples import Examples, split_by_tokens
 from claimsift.models.network import MAX_BATCH_TOKENS, Network, log_probabilities, log_softmax
 from claimsift.models.parameters import EMBEDDING, Layers, Parameters
+from claimsift.models.preparation import TextPreparation
 from claimsift.models.tensors import tensor_shapes
 from claimsift.models.trainer import Epoch, Tally, Trainer
 from claimsift.operators.lookup import Lookup
 from claimsift.runtime import require_path, submit
 from claimsift.sources.files import Journal
-from claimsift.sources.model_store import load_model
+from claimsift.sources.model_store import has_model, load_model
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +89,8 @@ class Recipe:
     """An architecture and how to train it for low cross-entropy; the learner that the sharded trainer runs.
 
     ``keep`` chooses the final weights: those with the lowest validation loss, or those of the last epoch. A shard
-    takes at most ``local_steps`` steps of ``batch_size`` rows before the shards are averaged.
+    takes at most ``local_steps`` steps of ``batch_size`` rows before the shards are averaged. With
+    ``validate_every``, training goes by the steps of ``step_training`` and validates after so many, not once per epoch.
     """
 
     architecture: Architecture
@@ -99,11 +101,13 @@ class Recipe:
     shards: int | None = None
     batch_size: int = 32
     local_steps: int = 160
+    validate_every: int | None = None
     shard_growth: ClassVar[int] = 500
     per_term: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.local_steps) < 1 or self.learning_rate <= 0:
+        counts = self.epochs, self.batch_size, self.local_steps, self.validate_every
+        if any(count is not None and count < 1 for count in counts) or self.learning_rate <= 0:
             raise ValueError("The numbers of epochs, rows and steps and the learning rate must be positive")
 
     @property
@@ -125,11 +129,27 @@ class Recipe:
     def fit(
         self, layers: Layers, vectors: np.ndarray, examples: Examples, pace: float, rng: np.random.Generator
     ) -> Tally:
-        """One step of Adam per batch. The gradient of a batch of long texts is added up piece by piece."""
-        optimizer, loss, hits = _Adam(layers, vectors, pace * self.learning_rate), 0.0, 0.0
-        for batch in examples.batches(_training_batches(examples.lengths, self.batch_size, rng)):
+        """One step of Adam per batch of examples of similar length."""
+        batches = _training_batches(examples.lengths, self.batch_size, rng)
+        return Tally(*np.sum(self.take_steps(layers, vectors, examples, batches, pace, rng), axis=0).tolist())
+
+    def take_steps(
+        self,
+        layers: Layers,
+        vectors: np.ndarray,
+        examples: Examples,
+        batches: list[np.ndarray],
+        pace: float,
+        rng: np.random.Generator,
+    ) -> list[Tally]:
+        """A step on the examples at each array of positions, if any. The gradient of long texts is added in pieces."""
+        optimizer, tallies = _Adam(layers, vectors, pace * self.learning_rate), []
+        for batch in examples.batches(batches):
+            if not len(batch):
+                tallies.append(Tally())
+                continue
             rows, local = batch.compact()
-            used, totals, d_used = vectors[rows, :-1], {}, 0
+            used, totals, d_used, loss, hits = vectors[rows, :-1], {}, 0, 0.0, 0.0
             for piece in local.batches(split_by_tokens(np.arange(len(local)), local.lengths, MAX_BATCH_TOKENS)):
                 logits, backward = self.architecture.forward(layers, used, piece, rng)
                 log_p, truth = log_softmax(logits), piece.labels[:, None] == np.arange(logits.shape[1])
@@ -138,7 +158,8 @@ class Recipe:
                 gradients, d_vectors = backward((np.exp(log_p) - truth) / len(batch))
                 totals, d_used = {name: totals.get(name, 0) + gradients[name] for name in gradients}, d_used + d_vectors
             optimizer.step(totals, rows, d_used)
-        return Tally(len(examples), loss, hits)
+            tallies.append(Tally(len(batch), loss, hits))
+        return tallies
 
     def evaluate(self, layers: Layers, vectors: np.ndarray, examples: Examples) -> Tally:
         """Cross-entropy and right predictions, without dropout."""
@@ -148,7 +169,11 @@ class Recipe:
 
 
 def untrained_network(
-    recipe: Recipe, vocabulary: Lookup, classes: Sequence, unknown_id: int = 0, preparation: str | None = None
+    recipe: Recipe,
+    vocabulary: Lookup,
+    classes: Sequence,
+    unknown_id: int = 0,
+    preparation: TextPreparation | None = None,
 ) -> Network:
     """A network with seeded random weights over a vocabulary whose ``term_id`` runs from 0 without gaps."""
     if len(classes) < 2:
@@ -161,6 +186,34 @@ def untrained_network(
     return Network(architecture, list(classes), vocabulary.table, parameters, unknown_id, preparation)
 
 
+def _save(network: Network, parameters: Parameters, path: str) -> None:
+    replace(network, parameters=parameters).save(path)
+    parameters.release()
+
+
+def save_weights(path: str, start: Network, recipe: Recipe, state: Parameters) -> None:
+    """Store the weights in the state of a training as a complete network."""
+    _save(start, recipe.without_optimizer(state, len(start.classes)), path)
+
+
+def save_state(path: str, start: Network, state: Parameters) -> None:
+    """Store the weights and the optimizer's state of a training, for :func:`load_state`."""
+    # The trainer releases the broadcast of its own parameters at any moment, so the state is stored from a copy.
+    _save(replace(start, preparation=None), replace(state), path)
+
+
+def load_state(path: str, start: Network, recipe: Recipe) -> Parameters:
+    """The stored state of a training, which must have begun with the architecture and vocabulary of ``start``."""
+    tensors = load_model(start.parameters.spark, path).weights
+    shapes, fresh = tensor_shapes(tensors), recipe.with_optimizer(start.parameters)
+    embedding_shape = shapes.pop(EMBEDDING)
+    stored = tensors.where(F.col("tensor") == EMBEDDING).selectExpr("row_no AS term_id", "term")
+    unmatched = stored.unionByName(start.vocabulary).groupBy("term_id", "term").count().where("count != 2")
+    if shapes != {name: matrix.shape for name, matrix in fresh.layers.items()} or not unmatched.isEmpty():
+        raise ValueError(f"The run in {path} has another architecture or vocabulary")
+    return Parameters.from_rows(tensors, *embedding_shape)
+
+
 def _folder_name(kind: str, epoch: int) -> str:
     return f"{kind}-{epoch:04d}-{uuid.uuid4().hex[:8]}"
 
@@ -190,6 +243,8 @@ class TrainingRun:
         epoch. Any other run starts afresh and stores only the weights that it may keep. Given their validation loss
         as ``loss_to_beat``, the starting weights compete as epoch 0.
         """
+        if has_model(self._spark, self._path):
+            raise FileExistsError(f"{self._path} holds a saved model, which would hide the one that is trained now")
         entries = list(self._journal.latest or []) if resumable else []
         done = entries[-1]["epoch"] if entries else 0
         last = min(recipe.epochs, recipe.epochs if stop_after is None else stop_after)
@@ -246,23 +301,13 @@ class TrainingRun:
         }
 
     def _commit(self, start: Network, recipe: Recipe, state: Parameters, entries: list[dict]) -> None:
-        # The trainer releases the broadcast of its own parameters at any moment, so the state is stored from a copy.
-        contents = {"checkpoint": recipe.without_optimizer(state, len(start.classes)), "state": replace(state)}
-        for kind, parameters in contents.items():
-            if name := entries[-1].get(kind):
-                replace(start, parameters=parameters).save(f"{self._path}/{name}")
-                parameters.release()
+        if name := entries[-1].get("checkpoint"):
+            save_weights(f"{self._path}/{name}", start, recipe, state)
+        if name := entries[-1].get("state"):
+            save_state(f"{self._path}/{name}", start, state)
         self._journal.append(entries)
 
     def _resume(self, entry: dict, start: Network, recipe: Recipe) -> Parameters:
-        """The weights and the optimizer's state after a finished epoch."""
         if not entry.get("state"):
             raise ValueError(f"The run in {self._path} was not started as resumable")
-        tensors, _ = load_model(self._spark, f"{self._path}/{entry['state']}")
-        shapes, fresh = tensor_shapes(tensors), recipe.with_optimizer(start.parameters)
-        embedding_shape = shapes.pop(EMBEDDING)
-        stored = tensors.where(F.col("tensor") == EMBEDDING).selectExpr("row_no AS term_id", "term")
-        unmatched = stored.unionByName(start.vocabulary).groupBy("term_id", "term").count().where("count != 2")
-        if shapes != {name: matrix.shape for name, matrix in fresh.layers.items()} or not unmatched.isEmpty():
-            raise ValueError(f"The run in {self._path} has another architecture or vocabulary")
-        return Parameters.from_rows(tensors, *embedding_shape)
+        return load_state(f"{self._path}/{entry['state']}", start, recipe)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,6 +88,10 @@ class Shards(NamedTuple):
     rows: DataFrame
     partitions: int
 
+    def where(self, condition: Column) -> Shards:
+        """Some of the rows, which stay in their partitions."""
+        return self._replace(rows=self.rows.where(condition))
+
 
 @dataclass(frozen=True, eq=False)
 class Parameters:

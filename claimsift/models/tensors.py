@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.models.architectures import Architecture, Pooled, Recurrent, Shapes
 from claimsift.models.parameters import EMBEDDING
+from claimsift.models.preparation import TextPreparation
 from claimsift.runtime import collect_bounded
 from claimsift.sources.model_store import load_model, save_model
 
@@ -62,15 +63,16 @@ def check_shapes(shapes: Shapes, classes: int) -> None:
 
 
 def save_tensors(
-    tensors: DataFrame, classes: Sequence, path: str, unknown_id: int = 0, preparation: str | None = None
+    tensors: DataFrame, classes: Sequence, path: str, unknown_id: int = 0, preparation: TextPreparation | None = None
 ) -> None:
     """Store a network with its vocabulary, its class names, the id of unknown tokens and its text preparation."""
     rows = tensors.select("tensor", "row_no", "term", "weights")
-    save_model(rows, {"classes": list(classes), "unknown_id": unknown_id, "preparation": preparation}, path)
+    settings, tables = (preparation.settings, preparation.tables) if preparation else (None, {})
+    save_model(rows, {"classes": list(classes), "unknown_id": unknown_id, "preparation": settings}, path, tables)
 
 
 def load_tensors(spark: SparkSession, path: str) -> tuple[DataFrame, list]:
     """The tensors and class names of a stored network, after checking that the shapes fit together."""
-    tensors, description = load_model(spark, path)
+    tensors, description, _ = load_model(spark, path)
     check_shapes(tensor_shapes(tensors), len(description["classes"]))
     return tensors, description["classes"]

@@ -22,7 +22,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.models.changes import CHANGES, add_changes, apply_changes, encode_change
@@ -31,6 +31,8 @@ from claimsift.models.parameters import EMBEDDING, Layers, Parameters, Shards, V
 
 # A shard works on about this many terms at a time at most, which bounds the memory of its task.
 MAX_SHARD_TERMS = 2_000_000
+# The place of the rows that are only measured.
+HELD_OUT = -1
 _PLACE_BITS = 24
 _TALLIES = "tallies"
 
@@ -83,8 +85,12 @@ class Learner(Protocol):
         """Measure the weights without changing them."""
 
 
+# Learns from the examples of one shard, which are also given as rows, and returns a fixed number of tallies.
+Fit = Callable[[Layers, np.ndarray, Examples, pa.Table], list[Tally]]
+
+
 class _Leg(NamedTuple):
-    """The rows whose place is from ``low`` up to ``high``. Held-out rows have the place -1."""
+    """The rows whose place is from ``low`` up to ``high``."""
 
     epoch: int
     low: int
@@ -105,22 +111,48 @@ def leg_cuts(epoch: int, shard_rows: float, shortest: float, longest: float) ->
     return [round(end / ends[-1] * 2**_PLACE_BITS) for end in ends]
 
 
-def _run_shard(learner: Learner, leg: _Leg, rows: pa.Table, layers: Layers, source: VectorSource) -> pa.Table:
+def task_count(spark: SparkSession, shards: int) -> int:
+    """Among how many tasks the shards are dealt out."""
+    return min(shards, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _fit_leg(
+    learner: Learner, leg: _Leg, layers: Layers, vectors: np.ndarray, examples: Examples, rows: pa.Table
+) -> list[Tally]:
+    rng = np.random.default_rng([learner.seed, leg.epoch, leg.high, rows["shard"][0].as_py()])
+    return [learner.fit(layers, vectors, examples, leg.pace, rng)]
+
+
+def _run_shard(
+    learner: Learner, fit: Fit, tallies: int, rows: pa.Table, layers: Layers, source: VectorSource
+) -> pa.Table:
     """Validate the incoming weights on a shard's held-out rows, then train them on its other rows."""
     rows, shard = rows.sort_by("order"), rows["shard"][0].as_py()
     ids, held_out = Examples.from_arrow(rows.filter(pc.invert(rows["learn"])), "label", learner.per_term).compact()
     valid = learner.evaluate(layers, source(ids), held_out) if len(held_out) else Tally()
 
-    train, changes = Tally(), []
+    train, changes = [Tally()] * tallies, []
     if len(held_out) < len(rows):
-        ids, examples = Examples.from_arrow(rows.filter(rows["learn"]), "label", learner.per_term).compact()
+        rows = rows.filter(rows["learn"])
+        ids, examples = Examples.from_arrow(rows, "label", learner.per_term).compact()
         trained, vectors = {name: matrix.copy() for name, matrix in layers.items()}, source(ids)
-        rng = np.random.default_rng([learner.seed, leg.epoch, leg.high, shard])
-        train = learner.fit(trained, vectors, examples, leg.pace, rng)
+        train = fit(trained, vectors, examples, rows)
         changes = [encode_change(shard, name, trained[name] - layers[name]) for name in layers]
         changes.append(encode_change(shard, EMBEDDING, vectors - source(ids), ids))
     # The tallies are averaged over the shards like any tensor, which leaves their ratios intact.
-    return pa.concat_tables([*changes, encode_change(shard, _TALLIES, np.array([train, valid]))])
+    return pa.concat_tables([*changes, encode_change(shard, _TALLIES, np.array([*train, valid]))])
+
+
+def run_leg(
+    learner: Learner, fit: Fit, tallies: int, start: Parameters, shards: Shards, shard_count: int
+) -> tuple[Parameters, list[Tally], Tally]:
+    """One job: the averaged weights after ``fit``, its ``tallies``, and the validation tally of ``start``."""
+    changes = start.map_shards(shards, partial(_run_shard, learner, fit, tallies), CHANGES)
+    blank = replace(start, layers={**start.layers, _TALLIES: np.zeros((tallies + 1, len(Tally._fields)))})
+    result = apply_changes(blank, add_changes(changes, shard_count))
+    start.release()
+    *train, valid = (Tally(*sums) for sums in result.layers.pop(_TALLIES).tolist())
+    return result, train, valid
 
 
 class Trainer:
@@ -148,12 +180,10 @@ class Trainer:
         rows = examples.select(F.xxhash64(F.lit(learner.seed), "id").alias("order"), "*")
         self._rows = rows.selectExpr(
             f"int(pmod(order, if(learn, {self.shards}, {self._all_shards}))) AS shard",
-            f"int(if(learn, shiftrightunsigned(order, {64 - _PLACE_BITS}), -1)) AS place",
+            f"int(if(learn, shiftrightunsigned(order, {64 - _PLACE_BITS}), {HELD_OUT})) AS place",
             *("order", "label", "learn", "term_ids", *learner.per_term),
         )
-        spark = examples.sparkSession
-        slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self._tasks = min(self._all_shards, slots)
+        self._tasks = task_count(examples.sparkSession, self._all_shards)
 
     def epochs(
         self, parameters: Parameters, first: int, last: int, pace: Callable[[], float] = lambda: 1.0
@@ -165,7 +195,7 @@ class Trainer:
 
         def legs(number: int) -> list[_Leg]:
             cuts = leg_cuts(number, self._shard_rows, *self._leg_rows)
-            return [_Leg(number, low or -1, high, pace()) for low, high in pairwise(cuts)]
+            return [_Leg(number, low or HELD_OUT, high, pace()) for low, high in pairwise(cuts)]
 
         with parameters.sharded(self._rows, self._tasks) as shards:
             begun = None
@@ -181,10 +211,6 @@ class Trainer:
                 yield Epoch(number, parameters, train, valid)
 
     def _run(self, shards: Shards, start: Parameters, leg: _Leg) -> tuple[Parameters, Tally, Tally]:
-        current = shards._replace(rows=shards.rows.where(F.col("place").between(leg.low, leg.high - 1)))
-        changes = start.map_shards(current, partial(_run_shard, self._learner, leg), CHANGES)
-        blank = replace(start, layers={**start.layers, _TALLIES: np.zeros((2, len(Tally._fields)))})
-        result = apply_changes(blank, add_changes(changes, self._all_shards))
-        start.release()
-        train, valid = (Tally(*sums) for sums in result.layers.pop(_TALLIES).tolist())
+        rows, fit = shards.where(F.col("place").between(leg.low, leg.high - 1)), partial(_fit_leg, self._learner, leg)
+        result, (train,), valid = run_leg(self._learner, fit, 1, start, rows, self._all_shards)
         return result, train, valid

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.ranking import RankFinder, RowOrder, Stratum, in_stratum
+from claimsift.operators.ranking import RankFinder, RowOrder, Stratum, in_stratum, with_position
 
 # The default seeds of the three-way, holdout and stratified splits and of undersampling.
 THREE_WAY_SEED = 2022
@@ -78,6 +78,13 @@ def split_holdout(rows: DataFrame, id_column: str = "id", seed: int = HOLDOUT_SE
     return _cut(rows, RowOrder.shuffled(id_column, seed), plan, rest="test")
 
 
+def deal_folds(rows: DataFrame, folds: int, id_column: str = "id", seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Add ``fold``: in the seeded order of :func:`split_holdout`, the rows go to the folds 1 to ``folds`` in turn."""
+    keyed = rows.withColumn("_order", RowOrder.shuffled(id_column, seed).key)
+    placed = with_position(keyed, ["_order", id_column], output="fold").drop("_order")
+    return placed.withColumn("fold", (F.col("fold") % folds + 1).cast("int"))
+
+
 def split_ordered(rows: DataFrame, id_column: str = "id", train: float = 0.8) -> DataFrame:
     """Add ``split``: the ``train`` share with the smallest ids is ``train`` and the rest ``test``."""
     plan = _each_stratum(lambda n: {"train": round(n * _share(train))})

@@ -21,6 +21,11 @@ def fit_tag_lexicon(tagged: DataFrame, tokens: str = "tokens") -> DataFrame:
     return best.select("token", "best.tag", "best.tag_count", "token_count")
 
 
-def tag_tokens(docs: DataFrame, tokens: ColumnOrName, lexicon: DataFrame, output: str = "tags") -> DataFrame:
+def tag_index(lexicon: DataFrame) -> Lookup:
+    """The ``tag`` of each ``token`` of a lexicon."""
+    return Lookup.of(lexicon.select("token", "tag"), "token")
+
+
+def tag_tokens(docs: DataFrame, tokens: ColumnOrName, tags: Lookup, output: str = "tags") -> DataFrame:
     """Add ``output``: the tag of every token in order. The row's other columns, such as its labels, stay attached."""
-    return Lookup.of(lexicon.select("token", "tag"), "token").translate(docs, tokens, output, default=UNKNOWN_TAG)
+    return tags.translate(docs, tokens, output, default=UNKNOWN_TAG)

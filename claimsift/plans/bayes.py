@@ -23,6 +23,7 @@ from claimsift.plans.inputs import (
     corpus_variants,
     holdout_corpus,
     load_normalizer,
+    load_preparation,
     newest_sentences,
     raw_word_corpus,
 )
@@ -129,7 +130,8 @@ def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_nb_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit naive Bayes per relation on the crowd-scored corpus and measure it on the annotated one, as a baseline."""
-    corpora = concurrently(spark, lambda read: read(spark, data_dir), [crowd_sentences, flagged_sentences])
+    preparation = load_preparation(spark, data_dir, cleaned=True)
+    corpora = concurrently(spark, lambda read: read(spark, data_dir, preparation), [crowd_sentences, flagged_sentences])
     source, target = (rows.withColumn("terms", word_terms("sentence")).drop("sentence") for rows in corpora)
 
     def counts(relation: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that turn annotated sentences into labeled, split text data sets and write them as CSV.
 
-The ``*_dataset`` functions build a data set without writing it, for the experiments that train on it.
+The ``*_dataset`` functions build a data set without writing it, for the experiments that train on it. Those pass the
+``preparation`` that they will save with their models; by default it is loaded from the data folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.entities import entity_window
 from claimsift.functions.labels import CLASSES, RELATION_FLAGS, binary_flag, label_by_score, label_code
-from claimsift.functions.text import clean_text, or_empty, render_tags, split_words
+from claimsift.functions.text import or_empty
+from claimsift.models.preparation import TextPreparation
 from claimsift.operators.corpora import filter_classes, label_per_relation
-from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import STRATIFIED_SEED, split_ordered, split_stratified
-from claimsift.operators.tagging import fit_tag_lexicon, tag_tokens
-from claimsift.plans.inputs import coded_sentences, load_normalizer
+from claimsift.plans.inputs import coded_sentences, load_preparation
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import load_table, write_csv, write_splits, write_table
 
@@ -35,10 +35,12 @@ __all__ = [
 _CAUSE, _TREAT, _NEUTRAL = (CLASSES.index(name) for name in ("cause", "treat", "neutral"))
 
 
-def _normalized(spark: SparkSession, data_dir: str, split_rows: Callable[[], DataFrame]) -> DataFrame:
-    """Split first, which reads only ids and labels, and then normalize the text with case kept."""
-    rows, normalizer = together(spark, split_rows, lambda: load_normalizer(spark, data_dir))
-    return normalizer.normalize(spread(rows, "id"))
+def prepared(
+    spark: SparkSession, data_dir: str, split_rows: Callable[[], DataFrame], tagged: bool = False
+) -> tuple[DataFrame, TextPreparation]:
+    """Split first, which reads only ids and labels, then normalize and perhaps tag; also returns how that was done."""
+    rows, preparation = together(spark, split_rows, lambda: load_preparation(spark, data_dir, tagged=tagged))
+    return preparation.render(spread(rows, "id")), preparation
 
 
 def _publish(dataset: DataFrame, folder: str) -> DataFrame:
@@ -50,36 +52,38 @@ def _publish(dataset: DataFrame, folder: str) -> DataFrame:
 
 def multiclass_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
     """``id``, normalized ``sentence``, three-class ``label`` and stratified ``split``."""
-    return _normalized(spark, data_dir, lambda: split_stratified(coded_sentences(spark, data_dir), seed=seed))
+    return prepared(spark, data_dir, lambda: split_stratified(coded_sentences(spark, data_dir), seed=seed))[0]
 
 
-def _cleaned(rows: DataFrame, normalizer: Normalizer) -> DataFrame:
-    return normalizer.normalize(rows).withColumn("sentence", clean_text("sentence"))
-
-
-def flagged_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``relation``, ``id``, cleaned ``sentence`` and ``label`` for each annotation flag that is 0 or 1."""
+def flagged_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation) -> DataFrame:
+    """``relation``, ``id``, prepared ``sentence`` and ``label`` for each annotation flag that is 0 or 1."""
     annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
-    cleaned = _cleaned(annotated, load_normalizer(spark, data_dir)).select("id", "sentence", *RELATION_FLAGS.values())
+    cleaned = preparation.render(annotated).select("id", "sentence", *RELATION_FLAGS.values())
     rows = label_per_relation(materialize(cleaned)).where("label IS NOT NULL")
     return rows.select("relation", "id", "sentence", "label")
 
 
-def crowd_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The judged ``relation``, ``sid``, cleaned ``sentence`` and the crowd's ``label``; copies count once."""
+def crowd_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation) -> DataFrame:
+    """The judged ``relation``, ``sid``, prepared ``sentence`` and the crowd's ``label``; copies count once."""
     crowd = load_table(spark, data_dir, "crowd_sentences")
     rows = crowd.select(F.col("judged").alias("relation"), "sid", "sentence", label_by_score().alias("label"))
-    return materialize(_cleaned(spread(rows.distinct(), "sid"), load_normalizer(spark, data_dir)))
+    return materialize(preparation.render(spread(rows.distinct(), "sid")))
 
 
-def per_relation_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """:func:`flagged_sentences` with a stratified ``split`` per relation."""
-    return split_stratified(flagged_sentences(spark, data_dir), seed=seed, within=["relation"])
+def per_relation_dataset(
+    spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED, preparation: TextPreparation | None = None
+) -> DataFrame:
+    """The cleaned :func:`flagged_sentences` with a stratified ``split`` per relation."""
+    rows = flagged_sentences(spark, data_dir, preparation or load_preparation(spark, data_dir, cleaned=True))
+    return split_stratified(rows, seed=seed, within=["relation"])
 
 
-def crowd_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
-    """:func:`crowd_sentences` with a stratified ``split`` per relation."""
-    return split_stratified(crowd_sentences(spark, data_dir), "sid", seed=seed, within=["relation"])
+def crowd_dataset(
+    spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED, preparation: TextPreparation | None = None
+) -> DataFrame:
+    """The cleaned :func:`crowd_sentences` with a stratified ``split`` per relation."""
+    rows = crowd_sentences(spark, data_dir, preparation or load_preparation(spark, data_dir, cleaned=True))
+    return split_stratified(rows, "sid", seed=seed, within=["relation"])
 
 
 def cause_treat_sentences(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
@@ -103,7 +107,7 @@ BALANCED_TASKS = {
 
 def balanced_dataset(spark: SparkSession, data_dir: str, task: str, seed: int = STRATIFIED_SEED) -> DataFrame:
     """The sentences of one of the :data:`BALANCED_TASKS`, normalized."""
-    return _normalized(spark, data_dir, lambda: BALANCED_TASKS[task][0](spark, data_dir, seed))
+    return prepared(spark, data_dir, lambda: BALANCED_TASKS[task][0](spark, data_dir, seed))[0]
 
 
 def tagged_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
@@ -111,14 +115,7 @@ def tagged_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SE
     rows = load_table(spark, data_dir, "relation_sentences").select(
         "id", "sentence", label_code().alias("label"), binary_flag("is_cause").alias("cause_label")
     )
-    return with_tags(spark, data_dir, _normalized(spark, data_dir, lambda: split_stratified(rows, seed=seed)))
-
-
-def with_tags(spark: SparkSession, data_dir: str, normalized: DataFrame) -> DataFrame:
-    """Rewrite each normalized ``sentence`` as its tokens with their most frequent part-of-speech tags."""
-    lexicon = fit_tag_lexicon(load_table(spark, data_dir, "tagged_sentences"))
-    tagged = tag_tokens(normalized.withColumn("tokens", split_words("sentence")), "tokens", lexicon)
-    return tagged.withColumn("sentence", render_tags("tokens", "tags")).drop("tokens", "tags")
+    return prepared(spark, data_dir, lambda: split_stratified(rows, seed=seed), tagged=True)[0]
 
 
 def cause_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.entities import entity_window
 from claimsift.functions.labels import label_by_precedence, label_code
-from claimsift.functions.text import split_words
+from claimsift.functions.text import lowercase_words
 from claimsift.models.classifier import Preparation
+from claimsift.models.preparation import TextPreparation
 from claimsift.operators.corpora import filter_classes, latest_versions, project_corpus
 from claimsift.operators.normalize import Normalizer
 from claimsift.operators.splits import HOLDOUT_SEED, THREE_WAY_SEED, split_holdout, split_three_way, undersample
+from claimsift.operators.tagging import fit_tag_lexicon, tag_index
 from claimsift.runtime import concurrently, materialize, spread, together
 from claimsift.sources.tables import load_table
 
@@ -24,6 +26,18 @@ def load_normalizer(spark: SparkSession, data_dir: str) -> Normalizer:
     return Normalizer(load_table(spark, data_dir, "stop_words"), load_table(spark, data_dir, "lemma_lexicon"))
 
 
+def load_preparation(
+    spark: SparkSession, data_dir: str, cleaned: bool = False, tagged: bool = False
+) -> TextPreparation:
+    """Normalizing by the data folder's word tables as they are now, then cleaning or tagging by its tag lexicon."""
+    normalizer, tags = together(
+        spark,
+        lambda: load_normalizer(spark, data_dir),
+        lambda: tag_index(fit_tag_lexicon(load_table(spark, data_dir, "tagged_sentences"))) if tagged else None,
+    )
+    return TextPreparation("tagged" if tagged else "tokens", normalizer, cleaned, tags)
+
+
 def named_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id``, ``sentence`` and the class name by precedence as ``label``: the corpus of the linear models."""
     return project_corpus(load_table(spark, data_dir, "relation_sentences"), "id", "sentence", label_by_precedence())
@@ -53,7 +67,7 @@ def with_word_terms(sentences: DataFrame, normalizer: Normalizer) -> DataFrame:
 
 def with_network_tokens(sentences: DataFrame, normalizer: Normalizer) -> DataFrame:
     """Replace ``sentence`` by ``tokens``: its words, normalized with case kept and lowercased afterwards."""
-    return normalizer.normalize(sentences).withColumn("tokens", split_words(F.lower("sentence"))).drop("sentence")
+    return normalizer.normalize(sentences).withColumn("tokens", lowercase_words("sentence")).drop("sentence")
 
 
 def raw_word_corpus(spark: SparkSession, data_dir: str, seed: int = THREE_WAY_SEED) -> DataFrame:

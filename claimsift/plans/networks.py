@@ -3,12 +3,14 @@
 Each leaves, per model, a training folder with checkpoints and the ``history`` of losses, and beside those the
 ``predictions`` of the reloaded models with their ``metrics`` and ``confusion_matrix``. Keyword arguments
 (``tuning``) override fields of the experiment's :class:`Recipe`, such as ``epochs``, ``learning_rate`` and ``seed``.
+With ``validate_every``, any of them trains by steps, and run again with the same ``out_dir`` goes on where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +21,14 @@ from claimsift.functions.text import lowercase_tokens
 from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.network import Network
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
+from claimsift.models.step_training import StepRun, StepTrainer, leg_ends
 from claimsift.operators.corpora import class_sizes, filter_classes, for_each
+from claimsift.operators.history import best_checkpoint, loss_curve
+from claimsift.operators.splits import split_stratified
 from claimsift.plans import datasets
-from claimsift.plans.inputs import IN_TEST, IN_TRAIN, load_normalizer
+from claimsift.plans.inputs import IN_TEST, IN_TRAIN, coded_sentences, load_preparation
 from claimsift.plans.reports import publish
-from claimsift.plans.sequences import Encoded, encode_pooled, encode_recurrent
+from claimsift.plans.sequences import AS_WRITTEN, Encoded, encode_pooled, encode_recurrent
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.tables import write_splits, write_table
 
@@ -38,6 +43,7 @@ __all__ = [
     "resumable_network_training",
     "rnn_experiment",
     "tagged_lstm_experiment",
+    "train_network_by_steps",
     "transfer_lstm_experiment",
 ]
 
@@ -63,6 +69,29 @@ def training_examples(encoded: DataFrame, monitored: str = "valid") -> DataFrame
     return rows.selectExpr("id", "label", f"{IN_TRAIN} AS learn", "token_ids AS term_ids")
 
 
+def encoded_multiclass(
+    spark: SparkSession, data_dir: str, splits_path: str | None = None, tagged: bool = False
+) -> Encoded:
+    """The stratified three-class data set, encoded. With ``splits_path`` it is written there as CSV and read back."""
+    dataset, preparation = datasets.prepared(
+        spark, data_dir, lambda: split_stratified(coded_sentences(spark, data_dir)), tagged
+    )
+    dataset = materialize(dataset) if splits_path is None else spread(write_splits(dataset, splits_path), "id")
+    return encode_recurrent(dataset, preparation=preparation).materialized()
+
+
+def write_step_history(run: StepRun, recipe: Recipe, folder: str) -> DataFrame:
+    """Write a run's ``history``, and from that its ``loss_curve`` and ``best_checkpoint``; returns the first."""
+    history = write_table(run.history().repartition(1), f"{folder}/history")
+    log = history.withColumn("run_id", F.lit(folder))
+    together(
+        history.sparkSession,
+        lambda: write_table(loss_curve(log, recipe.validate_every), f"{folder}/loss_curve"),
+        lambda: write_table(best_checkpoint(log), f"{folder}/best_checkpoint"),
+    )
+    return history
+
+
 def train_network(
     data: Encoded, recipe: Recipe, classes: Sequence, folder: str, monitored: str = "valid"
 ) -> tuple[Network, DataFrame]:
@@ -70,13 +99,19 @@ def train_network(
 
     Returns the model as reloaded from its checkpoint, and its predictions for the rows of all splits.
     """
-    data, run = data.materialized(), TrainingRun(data.rows.sparkSession, folder)
+    data, spark = data.materialized(), data.rows.sparkSession
     start = untrained_network(recipe, data.vocabulary, classes, data.unknown_id, data.preparation)
-    run.train(start, training_examples(data.rows, monitored), recipe)
-    history = run.history().withColumnsRenamed(
-        {f"valid_{name}": f"{monitored}_{name}" for name in ("loss", "accuracy")}
-    )
-    model, _ = together(data.rows.sparkSession, run.model, lambda: write_table(history, f"{folder}/history"))
+    examples = training_examples(data.rows, monitored)
+    if recipe.validate_every:
+        run = StepRun(spark, folder)
+        run.train(start, StepTrainer(examples, recipe))
+        write_history = partial(write_step_history, run, recipe, folder)
+    else:
+        run = TrainingRun(spark, folder)
+        run.train(start, examples, recipe)
+        names = {f"valid_{name}": f"{monitored}_{name}" for name in ("loss", "accuracy")}
+        write_history = partial(write_table, run.history().withColumnsRenamed(names), f"{folder}/history")
+    model, _ = together(spark, run.model, write_history)
     return model, model.transform_ids(data.rows.withColumnRenamed("token_ids", "term_ids"))
 
 
@@ -92,11 +127,7 @@ def multiclass_experiment(
 
     With ``from_files`` the splits are first written to the folder as CSV, and the training reads those.
     """
-    if from_files:
-        dataset = spread(datasets.prepare_multiclass(spark, data_dir, folder), "id")
-    else:
-        dataset = materialize(datasets.multiclass_dataset(spark, data_dir))
-    data = encode_recurrent(dataset).materialized()
+    data = encoded_multiclass(spark, data_dir, f"{folder}/splits" if from_files else None)
 
     def predictions(name: str) -> DataFrame:
         _, scored = train_network(data, recipes[name], CLASSES, f"{folder}/models/{name}")
@@ -110,16 +141,20 @@ def _relation_model(relation: str, folder: str) -> tuple[list[str], str]:
     return [f"not_{relation}", relation], f"{folder}/models/relation-{quote(relation, safe='')}"
 
 
-def _per_relation(dataset: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
-    """Train one binary network for each relation of a data set, and predict and report all its sentences."""
+def _per_relation(
+    spark: SparkSession, data_dir: str, build: Callable[..., DataFrame], recipe: Recipe, folder: str
+) -> DataFrame:
+    """Train one binary network for each relation of a cleaned data set, and predict and report all its sentences."""
+    preparation = load_preparation(spark, data_dir, cleaned=True)
+    dataset = build(spark, data_dir, preparation=preparation).withColumnRenamed("sid", "id")
 
     def predictions(relation: str) -> DataFrame:
-        data = encode_recurrent(dataset.where(F.col("relation") == relation), preparation="cleaned")
+        data = encode_recurrent(dataset.where(F.col("relation") == relation), preparation=preparation)
         _, scored = train_network(data, recipe, *_relation_model(relation, folder))
         return _binary(scored, "id", "split")
 
     relations = class_sizes(dataset, "relation") or RELATION_FLAGS
-    scored = for_each(dataset.sparkSession, "relation", relations, predictions)
+    scored = for_each(spark, "relation", relations, predictions)
     return publish(scored, folder, BINARY, ["relation"], IN_TEST)
 
 
@@ -154,8 +189,7 @@ def bi_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
 def tagged_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train the bidirectional LSTM on tokens that alternate with their parts of speech, and evaluate its best state."""
     folder = output_folder(spark, out_dir, "tagged_lstm_experiment")
-    splits = write_splits(datasets.tagged_dataset(spark, data_dir).drop("cause_label"), f"{folder}/splits")
-    data = encode_recurrent(spread(splits, "id"), preparation="tagged")
+    data = encoded_multiclass(spark, data_dir, f"{folder}/splits", tagged=True)
     _, scored = train_network(data, replace(RECIPES["bi_lstm"], **tuning), CLASSES, f"{folder}/models/bi_lstm")
     predictions = scored.select("id", "split", "label", "predicted", "probabilities")
     return publish(predictions, folder, range(len(CLASSES)), judged=IN_TEST)
@@ -164,15 +198,15 @@ def tagged_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | No
 def crowd_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate one binary bidirectional LSTM per relation on the crowd-scored sentences."""
     folder = output_folder(spark, out_dir, "crowd_lstm_experiment")
-    dataset = datasets.crowd_dataset(spark, data_dir).withColumnRenamed("sid", "id")
-    return _per_relation(dataset, replace(CROWD_RECIPE, **tuning), folder).withColumnRenamed("id", "sid")
+    recipe = replace(CROWD_RECIPE, **tuning)
+    return _per_relation(spark, data_dir, datasets.crowd_dataset, recipe, folder).withColumnRenamed("id", "sid")
 
 
 def per_relation_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train and evaluate one binary bidirectional LSTM for the cause flag and one for the treat flag."""
     folder = output_folder(spark, out_dir, "per_relation_lstm_experiment")
     recipe = replace(PER_RELATION_RECIPE, **tuning)
-    return _per_relation(datasets.per_relation_dataset(spark, data_dir), recipe, folder)
+    return _per_relation(spark, data_dir, datasets.per_relation_dataset, recipe, folder)
 
 
 def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
@@ -181,8 +215,9 @@ def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
     recipe = replace(RECIPES["bi_lstm"], **tuning)
 
     def predictions(task: str) -> DataFrame:
-        _, classes = datasets.BALANCED_TASKS[task]
-        data = encode_recurrent(materialize(datasets.balanced_dataset(spark, data_dir, task)))
+        sentences, classes = datasets.BALANCED_TASKS[task]
+        dataset, preparation = datasets.prepared(spark, data_dir, partial(sentences, spark, data_dir))
+        data = encode_recurrent(materialize(dataset), preparation=preparation)
         _, scored = train_network(data, recipe, classes, f"{folder}/models/{task}")
         return _binary(scored, "id", "split")
 
@@ -192,16 +227,16 @@ def balanced_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str |
 def transfer_lstm_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **tuning) -> DataFrame:
     """Train on the crowd-scored corpus and evaluate on all annotated sentences, encoded with the crowd vocabulary."""
     folder = output_folder(spark, out_dir, "transfer_lstm_experiment")
-    recipe = replace(CROWD_RECIPE, **tuning)
+    recipe, preparation = replace(CROWD_RECIPE, **tuning), load_preparation(spark, data_dir, cleaned=True)
     source, target = together(
         spark,
-        lambda: datasets.crowd_dataset(spark, data_dir).withColumnRenamed("sid", "id"),
-        lambda: datasets.flagged_sentences(spark, data_dir),
+        lambda: datasets.crowd_dataset(spark, data_dir, preparation=preparation).withColumnRenamed("sid", "id"),
+        lambda: datasets.flagged_sentences(spark, data_dir, preparation),
     )
 
     def predictions(relation: str) -> DataFrame:
         own = F.col("relation") == relation
-        data = encode_recurrent(source.where(own), preparation="cleaned")
+        data = encode_recurrent(source.where(own), preparation=preparation)
         model, _ = train_network(data, recipe, *_relation_model(relation, folder))
         return _binary(model.transform(target.where(own), lowercase_tokens("sentence"), ["id", "label"]), "id")
 
@@ -218,11 +253,11 @@ def pooled_embedding_experiment(spark: SparkSession, data_dir: str, out_dir: str
     plain = spread(datasets.cause_dataset(spark, data_dir), "id")
 
     def predictions(variant: str) -> DataFrame:
-        dataset = plain
+        dataset, preparation = plain, AS_WRITTEN
         if variant == "tagged":
-            normalized = load_normalizer(spark, data_dir).normalize(plain)
-            dataset = materialize(datasets.with_tags(spark, data_dir, normalized))
-        data = encode_pooled(dataset, variant=variant)
+            preparation = load_preparation(spark, data_dir, tagged=True)
+            dataset = materialize(preparation.render(plain))
+        data = encode_pooled(dataset, preparation=preparation)
         _, scored = train_network(data, recipe, ["not_cause", "cause"], f"{folder}/models/{variant}", monitored="test")
         return _binary(scored.where(IN_TEST), "id")
 
@@ -238,10 +273,36 @@ def resumable_network_training(
     """
     folder = output_folder(spark, out_dir, "resumable_network_training")
     recipe = replace(RECIPES["lstm"], epochs=epochs)
-    data = encode_recurrent(materialize(datasets.multiclass_dataset(spark, data_dir))).materialized()
+    data = encoded_multiclass(spark, data_dir)
     start = untrained_network(recipe, data.vocabulary, CLASSES, data.unknown_id, data.preparation)
     examples = training_examples(data.rows)
     TrainingRun(spark, folder).train(start, examples, recipe, resumable=True, stop_after=stop_after)
     resumed = TrainingRun(spark, folder)
     resumed.train(start, examples, recipe, resumable=True)
     return write_table(resumed.history(), f"{folder}/history").drop("train_accuracy")
+
+
+def train_network_by_steps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, validate_every: int = 5, **tuning
+) -> DataFrame:
+    """Train the bidirectional LSTM with a validation and a checkpoint every few steps; returns the history by step.
+
+    At its first checkpoint inside an epoch the run stops and resumes from what it has stored, which shows early on
+    that it could recover. Run again with the same ``out_dir``, it goes on from wherever the earlier run ended. That
+    folder is the path of the best model, and also gets its report on test, ``loss_curve`` and ``best_checkpoint``.
+    """
+    folder = output_folder(spark, out_dir, "train_network_by_steps")
+    recipe = replace(RECIPES["bi_lstm"], validate_every=validate_every, **tuning)
+    data = encoded_multiclass(spark, data_dir)
+    start = untrained_network(recipe, data.vocabulary, CLASSES, data.unknown_id, data.preparation)
+    trainer = StepTrainer(training_examples(data.rows), recipe)
+    inside = (end for end in leg_ends(recipe, trainer.schedule) if end % trainer.schedule.per_epoch)
+    StepRun(spark, folder).train(start, trainer, stop_after=next(inside, validate_every))
+    run = StepRun(spark, folder)
+    run.train(start, trainer)
+
+    def report() -> None:
+        scored = run.model().transform_ids(data.rows.where(IN_TEST).withColumnRenamed("token_ids", "term_ids"))
+        publish(scored.select("id", "label", "predicted", "probabilities"), folder, range(len(CLASSES)))
+
+    return together(spark, lambda: write_step_history(run, recipe, folder), report)[0]

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.sequences import pad_sequences
-from claimsift.functions.text import basic_terms, clean_text, lowercase_tokens, spaced_terms, tagged_terms
+from claimsift.functions.text import basic_terms
+from claimsift.models.preparation import TextPreparation
 from claimsift.operators.batching import batch_by_length, batch_in_order
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.ranking import RowOrder
 from claimsift.operators.splits import split_holdout
 from claimsift.operators.vocabulary import PADDING, UNKNOWN, encode_tokens, ranked_vocabulary, term_index
-from claimsift.plans.datasets import cause_dataset, with_tags
+from claimsift.plans.datasets import cause_dataset
 from claimsift.plans.ingest import uploaded_records
-from claimsift.plans.inputs import IN_TRAIN, coded_sentences, load_normalizer, with_network_tokens
+from claimsift.plans.inputs import IN_TRAIN, coded_sentences, load_normalizer
 from claimsift.runtime import materialize, output_folder, spread, together
 from claimsift.sources.records import parse_splits
 from claimsift.sources.tables import write_table
@@ -26,18 +28,19 @@ __all__ = ["prepare_fixed_sequences", "prepare_pooled_sequences", "prepare_seque
 RECURRENT_RESERVED = (UNKNOWN, PADDING)
 ZERO_PADDED_RESERVED = (PADDING, UNKNOWN)
 POOLED_LENGTH = 50
+AS_WRITTEN = TextPreparation()
 
 
 class Encoded(NamedTuple):
     """Rows with ``token_ids`` in place of their sentence, the vocabulary, and its id for unknown tokens.
 
-    ``preparation`` names, for :func:`with_prepared_tokens`, how raw sentences become such tokens.
+    ``preparation`` is how raw sentences become such tokens.
     """
 
     rows: DataFrame
     vocabulary: Lookup
     unknown_id: int
-    preparation: str
+    preparation: TextPreparation
     is_materialized: bool = False
 
     def materialized(self) -> Encoded:
@@ -45,48 +48,24 @@ class Encoded(NamedTuple):
         return self if self.is_materialized else self._replace(rows=materialize(self.rows), is_materialized=True)
 
 
-def _tokens(preparation: str) -> Column:
-    if preparation.startswith("pooled_"):
-        return spaced_terms("sentence")
-    return tagged_terms("sentence") if preparation == "tagged" else lowercase_tokens("sentence")
-
-
-def with_prepared_tokens(sentences: DataFrame, data_dir: str, preparation: str | None) -> DataFrame:
-    """Replace a raw ``sentence`` by ``tokens``, made like those of a network's training sentences."""
-    spark = sentences.sparkSession
-    if preparation is None:
-        return with_network_tokens(sentences, load_normalizer(spark, data_dir))
-    if preparation not in ("normalized", "cleaned", "tagged", "pooled_plain", "pooled_tagged"):
-        raise ValueError(f"Unknown text preparation {preparation!r}")
-    if preparation != "pooled_plain":
-        sentences = load_normalizer(spark, data_dir).normalize(sentences)
-    if preparation == "cleaned":
-        sentences = sentences.withColumn("sentence", clean_text("sentence"))
-    if preparation.endswith("tagged"):
-        sentences = with_tags(spark, data_dir, sentences)
-    docs = sentences.withColumn("tokens", _tokens(preparation)).drop("sentence")
-    if preparation.startswith("pooled_"):
-        return docs.withColumn("tokens", pad_sequences("tokens", POOLED_LENGTH, PADDING, pad="left"))
-    return docs
-
-
-def _encode(dataset: DataFrame, preparation: str, reserved: tuple[str, ...], **limits: int) -> Encoded:
-    tokens, unknown_id = _tokens(preparation), reserved.index(UNKNOWN)
+def _encode(dataset: DataFrame, preparation: TextPreparation, reserved: tuple[str, ...], **limits: int) -> Encoded:
+    tokens, unknown_id = preparation.split(), reserved.index(UNKNOWN)
     vocabulary = term_index(ranked_vocabulary(dataset.where(IN_TRAIN), tokens, reserved=reserved, **limits))
     rows = encode_tokens(dataset, tokens, vocabulary, unknown_id=unknown_id).drop("sentence")
     return Encoded(rows, vocabulary, unknown_id, preparation)
 
 
-def encode_recurrent(dataset: DataFrame, min_count: int = 3, preparation: str = "normalized") -> Encoded:
-    """Encode all lowercased tokens of normalized, cleaned or tagged sentences, with the train split's frequent ones."""
+def encode_recurrent(dataset: DataFrame, min_count: int = 3, preparation: TextPreparation = AS_WRITTEN) -> Encoded:
+    """Encode all tokens of sentences that ``preparation`` has rendered, with the train split's frequent ones."""
     return _encode(dataset, preparation, RECURRENT_RESERVED, min_count=min_count)
 
 
 def encode_pooled(
-    dataset: DataFrame, length: int = POOLED_LENGTH, max_ids: int = 40_000, variant: str = "plain"
+    dataset: DataFrame, length: int = POOLED_LENGTH, max_ids: int = 40_000, preparation: TextPreparation = AS_WRITTEN
 ) -> Encoded:
-    """Encode plain or tagged sentences as exactly ``length`` ids, padded on the left, with a limited vocabulary."""
-    encoded = _encode(dataset, f"pooled_{variant}", ZERO_PADDED_RESERVED, max_ids=max_ids)
+    """Encode rendered sentences as exactly ``length`` ids, padded on the left, with a limited vocabulary."""
+    preparation = replace(preparation, tokenizer="spaced", length=length)
+    encoded = _encode(dataset, preparation, ZERO_PADDED_RESERVED, max_ids=max_ids)
     return encoded._replace(rows=encoded.rows.withColumn("token_ids", pad_sequences("token_ids", length, pad="left")))
 
 

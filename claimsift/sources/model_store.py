@@ -1,26 +1,46 @@
-"""Stored models: a folder with Parquet tables of weights, and a journal that describes the current one."""
+"""Stored models: a folder with Parquet tables, and a journal that names and describes those of the current model."""
 
 from __future__ import annotations
 
 import uuid
-from typing import Any
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimsift.runtime import require_path
+from claimsift.runtime import concurrently, require_path
 from claimsift.sources.files import Journal
 
 
+class StoredModel(NamedTuple):
+    """A model's weights, its description, and the further ``tables`` that applying it takes, by name."""
+
+    weights: DataFrame
+    description: dict[str, Any]
+    tables: dict[str, DataFrame]
+
+
 def _journal(spark: SparkSession, path: str) -> Journal:
     return Journal(spark, f"{require_path(path)}/journal")
 
 
-def save_model(weights: DataFrame, description: dict[str, Any], path: str) -> None:
-    """Store a model. It replaces an earlier one only once it is complete, and that one's readers are not disturbed."""
-    journal, table = _journal(weights.sparkSession, path), f"weights-{uuid.uuid4().hex}"
-    weights.write.parquet(f"{path}/{table}")
-    journal.append({"table": table, "schema": weights.schema.jsonValue(), "description": description})
+def save_model(
+    weights: DataFrame, description: dict[str, Any], path: str, tables: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Store a model. It replaces an earlier one only once it is complete, and that one's readers are not disturbed.
+
+    The folder refers to nothing outside itself, so it can be copied anywhere.
+    """
+    journal, version = _journal(weights.sparkSession, path), uuid.uuid4().hex
+    contents = {**(tables or {}), "weights": weights}
+
+    def write(name: str) -> tuple[str, dict]:
+        contents[name].write.parquet(f"{path}/{name}-{version}")
+        return name, {"table": f"{name}-{version}", "schema": contents[name].schema.jsonValue()}
+
+    written = dict(concurrently(weights.sparkSession, write, contents))
+    journal.append({**written.pop("weights"), "description": description, "tables": written})
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -28,10 +48,14 @@ def has_model(spark: SparkSession, path: str) -> bool:
     return _journal(spark, path).latest is not None
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Any]]:
-    """The weights and description that :func:`save_model` stored last."""
+def load_model(spark: SparkSession, path: str) -> StoredModel:
+    """What :func:`save_model` stored last."""
     entry = _journal(spark, path).latest
     if entry is None:
         raise FileNotFoundError(f"{path} holds no complete model")
-    weights = spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{path}/{entry['table']}")
-    return weights, entry["description"]
+
+    def read(stored: dict) -> DataFrame:
+        return spark.read.schema(StructType.fromJson(stored["schema"])).parquet(f"{path}/{stored['table']}")
+
+    tables = {name: read(stored) for name, stored in entry.get("tables", {}).items()}
+    return StoredModel(read(entry), entry["description"], tables)

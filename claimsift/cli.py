@@ -20,6 +20,7 @@ from claimsift.plans import (
     networks,
     sampling,
     saved_models,
+    selection,
     sentiment,
     sequences,
     stored_networks,
@@ -29,9 +30,10 @@ from claimsift.plans import (
 )
 from claimsift.session import build_session
 from claimsift.streaming import jobs as streams
+from claimsift.streaming import uploads
 
-_PREPARATION = (ingest, stores, text, sampling, features, datasets, sequences)
-_MODELING = (sentiment, bayes, svm, saved_models, networks, stored_networks, experiments)
+_PREPARATION = (ingest, uploads, stores, text, sampling, features, datasets, sequences)
+_MODELING = (sentiment, bayes, svm, saved_models, selection, networks, stored_networks, experiments)
 _MONITORING = (evaluation, error_analysis, streams)
 JOBS = {name: getattr(module, name) for module in (*_PREPARATION, *_MODELING, *_MONITORING) for name in module.__all__}
 

@@ -47,6 +47,10 @@ class Folder:
         """The sorted names of the entries that match a glob."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._hadoop_path(self.path))
+
     def is_file(self) -> bool:
         """Whether the path names a file instead of a folder."""
         return self._fs.isFile(self._hadoop_path(self.path))
@@ -166,7 +170,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 def committed(spark: SparkSession, path: str) -> str:
     """Where the last complete version of an output is: at ``path``, unless its writer died in mid-switch."""
     target = Folder(spark, path)
-    if target.is_file() or target.has("."):
+    if target.exists():
         return target.path
     parent, ready = target.parent, _ready(target.name)
     return f"{parent.path}/{ready}" if parent.has(ready) else target.path

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from claimsift import cli
-from claimsift.runtime import collect_bounded, concurrently, output_folder, scratch_root, spread
+from claimsift.runtime import collect_bounded, concurrently, materialize, output_folder, scratch_root, spread
 
 
 def unconfigured_session(master: str, file_system: str) -> SimpleNamespace:
@@ -37,6 +37,13 @@ def test_only_small_inputs_are_repartitioned(spark):
     assert spread(large, "id") is large
 
 
+def test_size_estimates_do_not_grow_through_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**63 and rows.count() == 10
+
+
 def test_an_oversized_summary_fails_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 5 things"):

@@ -17,6 +17,8 @@ _PATIENCE = 6
 _MAX_GAP_EDITS = 24
 # In words gained: an edit at the end of a passage pays off once three matching words follow it.
 _EDIT_COST = 3
+# A growing alignment forgets the diagonals that are this many words behind its best, or long ones would be quadratic.
+_MAX_LAG = 2 * _PATIENCE
 
 
 class Match(NamedTuple):
@@ -105,6 +107,8 @@ def _extension(words: Sequence[int], source: Sequence[int], match: Match, error_
             best, best_score = (reach, reach + diagonal, edits), score
         if edits - best[2] >= _PATIENCE:
             break
+        for behind in [other for other, reach in front.items() if reach + min(other, 0) < aligned - _MAX_LAG]:
+            del front[behind]
     return best
 
 

@@ -2,7 +2,7 @@
 
 Anchors that follow each other in both documents merge into runs. A chain needs as many seeds as the most edited
 passage would have, which chance matches lack, and it is not needed where longer runs account for all the old words
-around it.
+around it. Nor is one short line enough if several earlier documents have it, as they do with headers and footers.
 """
 
 from __future__ import annotations
@@ -90,6 +90,15 @@ def _matters(repeats: Repeats, runs: _Runs, old: np.ndarray) -> np.ndarray:
     return matters
 
 
+def _with_boilerplate_discounted(repeats: Repeats, runs: _Runs, common: np.ndarray, suspects: np.ndarray) -> _Runs:
+    """Leave a lone short run of mostly ``common`` seeds one short of a chain, unless it may be in an exact repeat."""
+    own = runs.last - runs.first + 1
+    is_line = (runs.seeds == own) & (2 * own < repeats.min_words)
+    is_line &= 2 * _count_between(common, runs.first, runs.last + 1) > own
+    is_line &= _count_between(suspects, runs.first - repeats.min_words, runs.last + 1) == 0
+    return runs._replace(seeds=np.where(is_line, np.minimum(own, repeats.fewest_seeds - 1), runs.seeds))
+
+
 def _clusters(repeats: Repeats, runs: _Runs, old: np.ndarray) -> Iterator[_Runs]:
     """The runs of one source that are near each other in a document, if together they could make a chain."""
     runs = runs.take(np.lexsort((runs.first, runs.source)))
@@ -134,11 +143,14 @@ def chain_group(repeats: Repeats, anchors: np.ndarray) -> pa.RecordBatch:
     origins = np.append(0, np.cumsum(extents))
     spots, old = origins[owners] + positions, np.zeros(origins[-1], bool)
     old[spots] = True
+    span, before = repeats.min_words - repeats.short_words + 1, np.cumsum(np.append(False, old), dtype=np.int32)
+    suspects = span - (before[span:] - before[:-span]) < repeats.fewest_seeds
 
     foreign, found = anchors["source_id"] != anchors["doc_id"], defaultdict(list)
     shifts = origins[owners] + anchors["diagonal"]
     merged = _merged(repeats, anchors["source_id"][foreign], shifts[foreign], spots[foreign])
-    for runs in _clusters(repeats, merged, old):
+    common = np.bincount(spots[foreign & (anchors["place"] & 1 == 0)], minlength=len(old)) > 1
+    for runs in _clusters(repeats, _with_boilerplate_discounted(repeats, merged, common, suspects), old):
         owner = np.searchsorted(origins, runs.first[0], "right") - 1
         for chain in _chained(repeats, runs, int(origins[owner])):
             found[doc_ids[owner], runs.source[0]].append(chain)
@@ -146,10 +158,8 @@ def chain_group(repeats: Repeats, anchors: np.ndarray) -> pa.RecordBatch:
     for pair, chains in found.items():
         needed = sorted({block for chain in chains for block in blocks_around(chain, repeats)})
         rows.append((*pair, [chain.tobytes() for chain in chains], needed, None))
-
-    span, before = repeats.min_words - repeats.short_words + 1, np.cumsum(np.append(False, old), dtype=np.int32)
-    suspects = span - (before[span:] - before[:-span]) < repeats.fewest_seeds
-    for owner in np.flatnonzero(_count_between(suspects, origins[:-1], origins[1:])):
-        marks = np.packbits(suspects[origins[owner] : origins[owner + 1]]).tobytes()
+    ends = origins[1:] - repeats.min_words
+    for owner in np.flatnonzero(_count_between(suspects, origins[:-1], ends)):
+        marks = np.packbits(suspects[origins[owner] : ends[owner]]).tobytes()
         rows.append((doc_ids[owner], doc_ids[owner], [], [], marks))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(CHAINS)))

@@ -44,14 +44,6 @@ _ALIGNED = pa.schema(
 _TRIMMED = pa.struct({"text": pa.string(), "n_removed_words": pa.int64()})
 
 
-def _later_occurrences(seeds: DataFrame) -> DataFrame:
-    """All but the first occurrence of each seed of several documents, with the place of that first one."""
-    first, last = F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")
-    firsts = seeds.groupBy("seed").agg(first, last).where("first.doc_id < last_id")
-    firsts = materialize(firsts.selectExpr("seed", "first.doc_id AS source_id", "first.position AS source_position"))
-    return seeds.join(firsts, "seed").where("source_id != doc_id OR source_position != position")
-
-
 def _word_hashes(words: Words) -> np.ndarray:
     return hash_strings(words.terms).astype(np.uint32)[words.codes]
 
@@ -146,7 +138,12 @@ def _alignment_batches(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> I
 def _hidden_passages(aligned: DataFrame, repeats: Repeats) -> DataFrame:
     """The exact repeats among the suspects, those that follow each other in both documents joined into one."""
     seeds = aligned.select("doc_id", "text_hash", F.inline(F.arrays_zip(*_SUSPECT)))
-    found = _later_occurrences(seeds).where("source_id != doc_id AND NOT cut")
+    # Hardly any suspect is an uncut repeat, and two ids per seed are the cheapest way to be rid of the others.
+    repeated = seeds.groupBy("seed").agg(F.expr("min(doc_id) < max(if(cut, NULL, doc_id)) AS is_repeat"))
+    seeds = materialize(seeds.join(join_side(repeated.where("is_repeat").select("seed")), "seed", "left_semi"))
+    first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position")))
+    firsts = materialize(seeds.groupBy("seed").agg(first.alias("first")).select("seed", "first.*"))
+    found = seeds.join(firsts, "seed").where("source_id != doc_id AND NOT cut")
     found = found.withColumn("diagonal", F.col("position") - F.col("source_position"))
     line = ["doc_id", "text_hash", "source_id", "diagonal"]
     run = F.col("position") - F.dense_rank().over(Window.partitionBy(*line).orderBy("position"))

@@ -118,12 +118,13 @@ def test_recall_against_the_full_edit_table_for_each_length_and_edit_rate(spark,
             source = [*copy[:2], *edited(rng, copy[2:-2], length * percent // 100), *copy[-2:]]
             assert plain_edit_distance(copy, source) <= 0.2 * length
             cases.append(((length, percent), source, copy))
-    rows = trimmed(spark, [[*words(rng, 80), *case[side], *words(rng, 80)] for side in (1, 2) for case in cases])
+    # Each source comes twice, which makes all its seeds common ones.
+    rows = trimmed(spark, [[*words(rng, 80), *case[side], *words(rng, 80)] for side in (1, 1, 2) for case in cases])
     found = Counter()
-    for (cell, _, copy), row in zip(cases, rows[len(cases) :], strict=True):
-        found[cell] += (row.n_removed_words >= max(50, 0.8 * len(copy))) / 60
+    for (cell, _, copy), row in zip(cases, rows[-len(cases) :], strict=True):
+        found[cell] += row.n_removed_words >= max(50, 0.8 * len(copy))
     record_property("recall", dict(found))
-    assert min(found.values()) >= 0.9, found
+    assert min(found.values()) >= 0.9 * 60, found
 
 
 def test_the_best_chain_scores_what_the_quadratic_recurrence_gives():

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from claimsift.functions import ColumnOrName
 from claimsift.functions.sequences import bind
 from claimsift.llm.columns import whole_text
-from claimsift.llm.components import label_components
+from claimsift.llm.components import connected_components, label_components
 from claimsift.llm.function_words import ANCHORS, STOP_WORDS
-from claimsift.runtime import materialize
+from claimsift.runtime import materialize, measure, stack
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # Bounds are widened by this much, so that floating-point error cannot prune a pair that is right at the threshold.
 _LEEWAY = 1e-6
+# A bucket in which more pairs than this would meet is first split by how its members differ from its leader.
+CROWDED_PAIRS = 256
+_POSTING = ("bucket", "node", "offer", "need", "eager")
 
 
 @dataclass(frozen=True)
@@ -80,72 +83,151 @@ def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def _contenders(members: DataFrame, threshold: float) -> DataFrame:
-    """The distinct sets that share enough signatures to have a partner: ``size``, and the ``shared``, rarest first."""
+    """The distinct sets that share enough signatures to have a partner: ``size``, and the ``shared``, rarest first.
+
+    The original of a group of near copies has the lowest ``rank``: the fewest rare signatures, and the most others.
+    """
     place = F.row_number().over(Window.partitionBy("node").orderBy("doc_id"))
     sets = members.withColumn("place", place).where("place = 1")
     postings = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     frequencies = materialize(postings.groupBy("signature").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    shared = postings.join(frequencies, "signature").groupBy("node", "size").agg(rarest_first.alias("shared"))
+    rank = F.expr("(1 + size - count(*) + sum(1 / count)) / size AS rank")
+    shared = postings.join(frequencies, "signature").groupBy("node", "size").agg(rarest_first.alias("shared"), rank)
     return materialize(shared.where(F.size("shared") + _LEEWAY >= threshold * F.col("size")))
 
 
+def _postings(sets: DataFrame, bucket: Column, reach: Column, loss: Column, threshold: float) -> DataFrame:
+    """Index entries, where two sets in a bucket share at most the ``reach`` of one less the ``loss`` of the other.
+
+    Two sets can then be similar only if the ``offer`` of each meets the ``need`` of the other. So at least one of them
+    is ``eager``: it offers as much as it needs.
+    """
+    offer = (1 + threshold) * reach - threshold * F.col("size") + _LEEWAY
+    need = (1 + threshold) * loss + threshold * F.col("size")
+    return sets.withColumns({"bucket": bucket, "offer": offer, "need": need, "eager": offer >= need})
+
+
 def _index(contenders: DataFrame, threshold: float) -> DataFrame:
     """Post every set under its rarest signatures, in its own partition of set lengths and in the one below.
 
     Partitions grow by the factor ``1 / threshold``, so partners are in the same or in adjacent ones. ``reach`` is
     the most that a set can share with a partner whose first common signature is this one.
     """
-    posted = contenders.select("node", "size", F.size("shared").alias("n_shared"), F.posexplode("shared"))
-    posted = posted.withColumn("reach", F.col("n_shared") - F.col("pos"))
-    partition = F.floor(F.log("size") / (_LEEWAY - math.log(threshold)))
-    posted = posted.where(F.col("reach") + _LEEWAY >= threshold * F.col("size"))
+    posted = contenders.select("node", "size", "rank", F.size("shared").alias("n_shared"), F.posexplode("shared"))
+    reach, partition = F.col("n_shared") - F.col("pos"), F.floor(F.log("size") / (_LEEWAY - math.log(threshold)))
+    posted = posted.where(reach + _LEEWAY >= threshold * F.col("size"))
     posted = posted.withColumn("partition", F.explode(F.array(partition, partition - 1)))
-    # The set with the least of its own is the likeliest original of a group of near copies.
-    rank = F.struct((1 - F.col("n_shared") / F.col("size")).alias("own"), "node")
-    return posted.select(F.xxhash64("col", "partition").alias("bucket"), "node", "size", "reach", rank.alias("rank"))
+    return _postings(posted, F.xxhash64("col", "partition"), reach, F.lit(0), threshold).select(*_POSTING, "rank")
 
 
-def _may_match(reach: Column, size: str, other_size: str, threshold: float) -> Column:
-    return reach + _LEEWAY >= threshold / (1 + threshold) * (F.col(size) + F.col(other_size))
-
-
-def _verified(pairs: DataFrame, contenders: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs whose sets ``left`` and ``right`` are similar enough."""
-    both = pairs.distinct()
+def _with_sets(pairs: DataFrame, contenders: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct pair of nodes as ``left`` and ``right``, with their sets and whether they are ``similar``."""
+    both = pairs.toDF("left", "right").where("left != right").distinct()
     for side in ("left", "right"):
-        both = both.join(contenders.toDF(side, f"{side}_size", f"{side}_shared"), side)
+        both = both.join(contenders.drop("rank").toDF(side, f"{side}_size", f"{side}_shared"), side)
     common = F.size(F.array_intersect("left_shared", "right_shared"))
     similarity = bind(common, lambda count: count / (F.col("left_size") + F.col("right_size") - count))
-    return both.where(similarity >= threshold).select(*pairs.columns)
+    return both.withColumn("similar", similarity >= threshold)
+
+
+def _verified(pairs: DataFrame, contenders: DataFrame, threshold: float) -> DataFrame:
+    return _with_sets(pairs, contenders, threshold).where("similar").select("left", "right")
+
+
+def _elected(crowd: DataFrame) -> DataFrame:
+    """Each ``node`` with a new ``leader`` for each of its buckets, whose members vote for the most popular they know.
+
+    Near copies thus get their original even in a partition of lengths that it is not in.
+    """
+
+    def winners(tallies: DataFrame, of: str) -> DataFrame:
+        return materialize(tallies.groupBy(of).agg(F.max(F.struct("count", "leader"))["leader"].alias("leader")))
+
+    members = crowd.select("bucket", "node")
+    favorites = winners(crowd.join(materialize(crowd.groupBy("leader").count()), "leader"), "node")
+    leaders = winners(members.join(favorites, "node").groupBy("bucket", "leader").count(), "bucket")
+    return materialize(members.join(leaders, "bucket").select("node", "leader").distinct())
+
+
+def _by_difference(led: DataFrame, contenders: DataFrame, threshold: float) -> DataFrame:
+    """Post the members of crowded buckets anew, under the signatures that they add to their leader or drop from it.
+
+    Two followers of the leader are connected already. Any other set can be more similar to a member than to the leader
+    only if the two differ from the leader in the same way, and by enough: the member must offer more than the leader
+    itself. Differences are ordered alike for all, so ``reach`` is again bounded by the first that two have in common.
+    A last, nameless one stands for the signatures that only the leader has.
+    """
+    sets = _with_sets(led, contenders, threshold)
+    sides = ("left_shared", "right_shared")
+    added, dropped = (F.sort_array(F.array_except(*order)) for order in (sides, sides[::-1]))
+    sets = sets.withColumns({"added": added, "dropped": dropped}).selectExpr(
+        *("left AS node", "left_size AS size", "right AS leader", "right_size AS leader_size", "similar"),
+        *("size(added) AS n_added", "right_size - size(right_shared) + size(dropped) AS loss"),
+        "posexplode(concat(added, dropped, array(0L)))",
+    )
+    reach = F.expr("leader_size + n_added - pos")
+    posted = _postings(sets, F.xxhash64("leader", "col"), reach, F.col("loss"), threshold)
+    # Whatever the threshold, these offer just what the leader does, which the leeway must not make look like more.
+    ties = (reach == F.col("leader_size")) & (reach == F.col("size"))
+    posted = posted.where(~F.col("similar") | ((F.col("offer") >= F.col("leader_size")) & ~ties))
+    return posted.select(*_POSTING, F.expr("need - offer AS rank"))
+
+
+def _with_leaders(index: DataFrame) -> DataFrame:
+    """The entries that any in their bucket could match, each with the ``leader`` of that bucket."""
+    leader = F.min(F.struct("rank", "node"))["node"].alias("leader")
+    buckets = index.groupBy("bucket").agg(leader, F.max("offer").alias("most"), F.min("need").alias("least"))
+    led = index.join(materialize(buckets), "bucket").where("offer >= least AND need <= most")
+    return materialize(led.select(*_POSTING, "leader"))
+
+
+def _contested(index: DataFrame, camps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The entries of buckets with several camps, how many pairs would meet there, and how many in crowded ones."""
+    index = index.join(camps, "node", "left").withColumn("camp", F.coalesce("root", "node")).drop("root")
+    per_camp = index.groupBy("bucket", "camp").agg(F.count("*").alias("all"), F.count_if("eager").alias("eager"))
+    totals = (F.sum(name).cast("double").alias(name) for name in ("all", "eager"))
+    buckets = per_camp.groupBy("bucket").agg(F.max(F.struct("all", "camp", "eager")).alias("main"), *totals)
+    pairs = F.expr("(all - main.all) * eager + (eager - main.eager) * (all - eager)")
+    buckets = buckets.withColumns({"pairs": pairs, "crowded": pairs > CROWDED_PAIRS}).where("pairs > 0")
+    buckets = buckets.selectExpr("bucket", "main.camp AS main_camp", "pairs", "crowded")
+    buckets, sums = measure(buckets, pairs=F.sum("pairs"), crowded=F.expr("sum(if(crowded, pairs, 0))"))
+    return materialize(index.join(buckets.drop("pairs"), "bucket")), sums["pairs"] or 0, sums["crowded"] or 0
+
+
+def _meetings(contested: DataFrame) -> DataFrame:
+    """The pairs that may link two camps. Sets outside a bucket's main camp seek; if not eager, just the eager."""
+    seekers = contested.where("camp != main_camp").withColumn("eager_seeker", F.col("eager"))
+    others = contested.select("bucket", F.struct("node", "camp", "offer", "need").alias("other"), "eager")
+    others = others.select("bucket", "other", F.expr("explode(array_distinct(array(true, NOT eager))) AS eager_seeker"))
+    met = seekers.join(others, ["bucket", "eager_seeker"]).where("offer >= other.need AND need <= other.offer")
+    met = met.where("camp != other.camp AND (other.camp = main_camp OR node < other.node)")
+    return met.selectExpr("node AS left", "other.node AS right")
 
 
 def _links(contenders: DataFrame, threshold: float) -> DataFrame:
     """Links that connect the sets just as all similar pairs would.
 
     Each set is first compared with the leaders of its buckets, which settles a group of near copies in linear time.
-    Sets that follow the same leader are connected already, so only the strays of a bucket meet its other members.
+    The sets that these links connect form a camp, and only sets of different camps have to meet. Where those are many,
+    the bucket is split and the step repeated, for as long as that halves the pairs.
     """
-    index = _index(contenders, threshold)
-    buckets = index.groupBy("bucket").agg(F.min("rank").alias("leader"), F.min("size").alias("shortest"))
-    index = index.join(materialize(buckets), "bucket").where(_may_match(F.col("reach"), "size", "shortest", threshold))
-    led = index.select(F.col("node").alias("left"), F.col("leader.node").alias("right"), "leader")
-    followers = materialize(_verified(led, contenders, threshold))
-
-    camps = followers.groupBy(F.col("left").alias("node")).agg(F.min("leader")["node"].alias("camp"))
-    index = index.join(camps, "node", "left")
-    index = index.select("bucket", "node", "size", "reach", F.coalesce("camp", "node").alias("camp"))
-    index = materialize(index)
-    camp_sizes = index.groupBy("bucket", "camp").count()
-    largest = F.max(F.struct("count", "camp"))["camp"].alias("main_camp")
-    split = camp_sizes.groupBy("bucket").agg(largest, F.count("*").alias("camps")).where("camps > 1")
-    strays = materialize(index.join(materialize(split), "bucket").where("camp != main_camp"))
-
-    met = strays.join(index.toDF("bucket", "right", "other_size", "other_reach", "other_camp"), "bucket")
-    met = met.where("camp != other_camp AND (other_camp = main_camp OR node < right)")
-    met = met.where(_may_match(F.least("reach", "other_reach"), "size", "other_size", threshold))
-    others = _verified(met.select(F.col("node").alias("left"), "right"), contenders, threshold)
-    return followers.select("left", "right").union(others)
+    index, links, meetings, crowd, crowded_pairs = _index(contenders, threshold), [], [], None, math.inf
+    while crowded_pairs:
+        if crowd is not None:
+            led = _elected(crowd)
+            index = materialize(_by_difference(led, contenders, threshold))
+            links.append(_verified(led, contenders, threshold))
+        index = _with_leaders(index)
+        camps = connected_components(stack([*links, _verified(index.select("node", "leader"), contenders, threshold)]))
+        links = [camps.toDF("left", "right")]
+        contested, pairs, still_crowded = _contested(index, camps)
+        if 2 * pairs > crowded_pairs:
+            meetings.append(crowd)
+            break
+        meetings.append(contested.where("NOT crowded"))
+        crowd, crowded_pairs = contested.where("crowded"), still_crowded
+    return stack([*links, _verified(stack(map(_meetings, meetings)), contenders, threshold)])
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
@@ -153,7 +235,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spot
 
     Documents link if the Jaccard similarity of their signatures is at least ``threshold``, and a component is named
     by the smallest ``doc_id`` that links reach. Pruning loses no link. Repeated rows stay repeated. A row with a
-    null id takes part, but names no component: one that has only such rows has a null ``component_id``.
+    null id takes part, but names no component: one that has only such rows has a null ``component_id``. An empty table
+    gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -9,7 +9,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.llm import jobs
+from claimsift.llm import jobs, spot_signatures
 from claimsift.llm.spot_signatures import Spots, fingerprint, jaccard, near_duplicates
 from tests.llm.corpus import documents, edited, odd_rows, smallest_reachable, words
 from tests.support import evaluate, random_texts
@@ -66,6 +66,41 @@ def test_groups_equal_those_of_all_pairs(spark, threshold):
     assert all(row.n_signatures == len(sets[row.doc_id]) for row in found)
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch, threshold):
+    monkeypatch.setattr(spot_signatures, "CROWDED_PAIRS", 4)
+    rng, sets = random.Random(4), []
+    for family, size in enumerate([12, 20, 30, 45]):
+        core, extras = ([f"{kind}{family}x{number}" for number in range(size)] for kind in "ce")
+        for _ in range(120):
+            changes = [rng.randrange(2 + int(size * (1 - threshold))) for _ in range(3)]
+            own = (f"own{rng.randrange(10**9)}" for _ in range(changes[2] // 2 + family % 2))
+            sets.append(frozenset([*rng.sample(core, size - changes[0]), *rng.sample(extras, changes[1] // 2), *own]))
+    expected = smallest_reachable(dict(enumerate(sets)), lambda *pair: plain_jaccard(*pair) >= threshold)
+    docs = documents(spark, enumerate(" ".join(f"the {word} b c" for word in sorted(own)) for own in sets))
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs, threshold).collect()} == expected
+    assert 20 < len(set(expected.values())) < 400
+
+
+@pytest.mark.parametrize("copies", [500, 1000, 2000])
+def test_near_copies_that_just_miss_their_leader_have_few_candidates(spark, monkeypatch, record_property, copies):
+    rng, with_sets, compared = random.Random(5), spot_signatures._with_sets, []
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return with_sets(pairs, *arguments)
+
+    monkeypatch.setattr(spot_signatures, "_with_sets", counting)
+    original = words(rng, 300)
+    texts = dict(enumerate(" ".join(edited(rng, original, 8 * bool(key))) for key in range(copies)))
+    found = {row.doc_id: row.component_id for row in near_duplicates(documents(spark, texts.items())).collect()}
+    sets = {key: plain_signatures(text) for key, text in texts.items()}
+    assert sum(plain_jaccard(sets[0], own) < 0.8 for own in sets.values()) > copies / 10
+    assert found == smallest_reachable(sets, lambda *pair: plain_jaccard(*pair) >= 0.8)
+    record_property("compared", compared)
+    assert sum(compared) <= 25 * copies
+
+
 def test_a_pair_right_at_the_threshold_links_across_length_partitions(spark):
     def text(name: str, size: int) -> str:
         return " ".join(f"the {name}{number} b c" for number in range(size))

@@ -55,35 +55,37 @@ def multiclass_dataset(spark: SparkSession, data_dir: str, seed: int = STRATIFIE
     return prepared(spark, data_dir, lambda: split_stratified(coded_sentences(spark, data_dir), seed=seed))[0]
 
 
-def flagged_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation) -> DataFrame:
-    """``relation``, ``id``, prepared ``sentence`` and ``label`` for each annotation flag that is 0 or 1."""
+def _cleaned(rows: DataFrame, data_dir: str, preparation: TextPreparation | None) -> DataFrame:
+    return (preparation or load_preparation(rows.sparkSession, data_dir, cleaned=True)).render(rows)
+
+
+def flagged_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation | None = None) -> DataFrame:
+    """``relation``, ``id``, cleaned ``sentence`` and ``label`` for each annotation flag that is 0 or 1."""
     annotated = spread(load_table(spark, data_dir, "relation_sentences"), "id")
-    cleaned = preparation.render(annotated).select("id", "sentence", *RELATION_FLAGS.values())
+    cleaned = _cleaned(annotated, data_dir, preparation).select("id", "sentence", *RELATION_FLAGS.values())
     rows = label_per_relation(materialize(cleaned)).where("label IS NOT NULL")
     return rows.select("relation", "id", "sentence", "label")
 
 
-def crowd_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation) -> DataFrame:
-    """The judged ``relation``, ``sid``, prepared ``sentence`` and the crowd's ``label``; copies count once."""
+def crowd_sentences(spark: SparkSession, data_dir: str, preparation: TextPreparation | None = None) -> DataFrame:
+    """The judged ``relation``, ``sid``, cleaned ``sentence`` and the crowd's ``label``; copies count once."""
     crowd = load_table(spark, data_dir, "crowd_sentences")
     rows = crowd.select(F.col("judged").alias("relation"), "sid", "sentence", label_by_score().alias("label"))
-    return materialize(preparation.render(spread(rows.distinct(), "sid")))
+    return materialize(_cleaned(spread(rows.distinct(), "sid"), data_dir, preparation))
 
 
 def per_relation_dataset(
     spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED, preparation: TextPreparation | None = None
 ) -> DataFrame:
-    """The cleaned :func:`flagged_sentences` with a stratified ``split`` per relation."""
-    rows = flagged_sentences(spark, data_dir, preparation or load_preparation(spark, data_dir, cleaned=True))
-    return split_stratified(rows, seed=seed, within=["relation"])
+    """:func:`flagged_sentences` with a stratified ``split`` per relation."""
+    return split_stratified(flagged_sentences(spark, data_dir, preparation), seed=seed, within=["relation"])
 
 
 def crowd_dataset(
     spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED, preparation: TextPreparation | None = None
 ) -> DataFrame:
-    """The cleaned :func:`crowd_sentences` with a stratified ``split`` per relation."""
-    rows = crowd_sentences(spark, data_dir, preparation or load_preparation(spark, data_dir, cleaned=True))
-    return split_stratified(rows, "sid", seed=seed, within=["relation"])
+    """:func:`crowd_sentences` with a stratified ``split`` per relation."""
+    return split_stratified(crowd_sentences(spark, data_dir, preparation), "sid", seed=seed, within=["relation"])
 
 
 def cause_treat_sentences(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:

@@ -1,7 +1,9 @@
 """Turning a corpus of documents into training data for language models.
 
-Each operator takes a DataFrame with ``doc_id`` and ``text``; ``jobs`` applies them to the tables of a data folder.
+Most operators take a DataFrame with ``doc_id`` and ``text``; ``jobs`` applies them to the tables of a data folder.
 
+    archive       ``warc``
+    explore       ``clustering``, ``collocations``
     filter        ``line_quality``, ``rule_ledger``
     deduplicate   ``simhash``, ``spot_signatures``, ``passages``
     protect       ``sanitizing``

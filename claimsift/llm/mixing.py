@@ -125,7 +125,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     depends on the seed and the rows, not on how they are partitioned.
 
     A null in a level is a node like any other. Rows without tokens, null and empty texts among them, are never
-    drawn. Rows equal in ``doc_id`` and text all count, and are drawn together; a null id is an ordinary one.
+    drawn. Rows equal in ``doc_id`` and text all count, and are drawn together; a null id is an ordinary one. An
+    empty table gives an empty mixture, and an input column named like an output is replaced by it.
     """
     rows = _described(docs, mixture, tokens)
     sizes = materialize(rows.drop("row"))

@@ -67,7 +67,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
 
     Only a document longer than ``capacity`` is cut; its first piece takes the remainder and the others are full.
     Every row is a document of its own, even if it repeats or has a null id, and a null or empty text is just the end
-    id. Other columns are left out.
+    id. Other columns are left out, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -130,7 +130,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, evolution: Evolution = Evoluti
     A sequence is filled without gaps from offset 0, longest piece first, and its id is the rank of that piece among
     all. No pool needs more sequences than best-fit decreasing would. Pieces of equal length are ordered by a hash of
     ``doc_id`` and ``piece``, so the result does not depend on partitioning. Every row is placed, even if it repeats
-    or has a null id. Any other length, or none, is an error.
+    or has a null id. Any other length, or none, is an error. An empty table stays empty, and an input column named
+    like an output is replaced by it.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"Lengths must be 1 to {capacity}"))

@@ -128,7 +128,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measurements, ``failed_bits`` and ``evaluated_bits`` for every row, without a shuffle.
 
     Each row is measured whole and by itself, so repeated rows and null ids stay as they are; other columns are left
-    out. Lines without a word do not count. A null or empty text measures 0 throughout and is too short.
+    out. Lines without a word do not count. A null or empty text measures 0 throughout and is too short. An empty table
+    gives an empty ledger.
     """
     measured = docs.select("doc_id", F.inline(F.transform(F.array(whole_text()), _measure)))
     failures = (F.expr(f"CAST({test} AS BIGINT)") * BITS[name] for name, test in RULES.items())

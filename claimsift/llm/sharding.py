@@ -19,7 +19,8 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     one task.
 
     Every row is placed, copies too: a null id comes first, and rows with one id are ordered by a hash of their
-    text. A null text has size 1 and stays null.
+    text. A null text has size 1 and stays null. An empty table stays empty, and an input column named like an output
+    is replaced by it.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

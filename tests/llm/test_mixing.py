@@ -1,4 +1,4 @@
-"""Budgets worked out by hand, and the drawn documents against a plain prefix of each epoch."""
+"""Budgets worked out by hand and by plain recursion, and the drawn documents against a plain prefix of each epoch."""
 
 from __future__ import annotations
 
@@ -17,6 +17,38 @@ WEIGHTS = {"lang": {"en": 3, "de": 1, "xx": 0}, "source": {"a": 2}}
 AVAILABLE = {("en", "a"): 100, ("en", "b"): 500, ("de", "a"): 1000, ("de", None): 1000, ("xx", "a"): 400}
 
 
+def plain_budgets(available: dict[tuple, int], mixture: Mixture, offer: float, level: int = 0) -> dict[tuple, int]:
+    """Offer each child its share, retire those that cannot supply it, and share the rest anew among the others."""
+    if level == len(mixture.weights):
+        return dict.fromkeys(available, round(offer))
+    listed, children, shares = list(mixture.weights.values())[level], defaultdict(dict), {}
+    for path, tokens in available.items():
+        if listed.get(path[level], 1):
+            children[path[level]][path] = tokens
+    supplies = {name: mixture.max_epochs * sum(leaves.values()) for name, leaves in children.items()}
+    while weights := {name: listed.get(name, 1) for name in children if name not in shares}:
+        rate = (offer - sum(shares.values())) / sum(weights.values())
+        short = {name: supplies[name] for name, weight in weights.items() if supplies[name] < rate * weight}
+        shares |= short or {name: rate * weight for name, weight in weights.items()}
+    below = (plain_budgets(children[name], mixture, share, level + 1) for name, share in shares.items())
+    return {path: budget for part in below for path, budget in part.items()}
+
+
+def plain_mixture(docs, mixture: Mixture) -> list[tuple]:
+    """The id and the epoch of every use of a document."""
+    epochs = docs.withColumn("epoch", F.explode(F.expr("sequence(0L, 3L)")))
+    ordered = epochs.orderBy("epoch", F.xxhash64(F.lit(mixture.seed), "epoch", F.xxhash64("doc_id", "text"))).collect()
+    uses = [(row, tuple(row[level] for level in mixture.weights), len(split_words(row.text))) for row in ordered]
+    available, drawn = Counter(), []
+    for row, path, size in uses:
+        available[path] += size * (row.epoch == 0)
+    left = Counter(plain_budgets(available, mixture, mixture.corpus_share * available.total()))
+    for row, path, size in uses:
+        drawn += [(row.doc_id, row.epoch)] * (left[path] >= size / 2 > 0)
+        left[path] -= size
+    return sorted(drawn)
+
+
 @pytest.mark.parametrize(
     ("total", "max_epochs", "expected"),
     [
@@ -39,15 +71,7 @@ def test_each_leaf_takes_the_closest_prefix_of_its_seeded_epochs(spark, configur
     leaves = rng.choices(list(AVAILABLE), [1, 3, 10, 2, 1], k=900)
     rows = [(key, "w " * rng.randint(1, 40), *leaf) for key, leaf in enumerate(leaves)]
     docs, mixture = documents(spark, rows), Mixture(WEIGHTS, max_epochs=3.5, seed=5)
-
-    epochs = docs.withColumn("epoch", F.explode(F.expr("sequence(0L, 3L)")))
-    ordered = epochs.orderBy("epoch", F.xxhash64(F.lit(5), "epoch", F.xxhash64("doc_id", "text")))
-    left, expected = {tuple(row.path): row.budget for row in budgets(docs, mixture).collect()}, set()
-    for row in ordered.collect():
-        size = len(row.text.split())
-        if left[row.lang, row.source] >= size / 2:
-            expected.add((row.doc_id, row.epoch))
-        left[row.lang, row.source] -= size
+    expected = plain_mixture(docs, mixture)
     assert {epoch for _, epoch in expected} == {0, 1, 2, 3}
 
     for partitions in (1, 11):
@@ -71,6 +95,12 @@ def test_sizes_can_come_from_a_column(spark):
     assert mix(docs, Mixture({"source": {}}, total_tokens=204), tokens=F.col("n_chars")).count() == 20
 
 
+def test_the_job_draws_what_plain_recursion_over_its_three_levels_does(spark, medium_dir):
+    docs = jobs.with_domain(jobs.load_documents(spark, medium_dir))
+    drawn = jobs.mix_sources(spark, medium_dir).select("doc_id", "epoch").collect()
+    assert sorted(map(tuple, drawn)) == plain_mixture(docs, Mixture(jobs.WEIGHTS, max_epochs=2))
+
+
 def test_the_job_meets_its_weights(spark, medium_dir):
     by_domain = defaultdict(int)
     for row in jobs.mix_sources(spark, medium_dir, total_tokens=200_000).collect():

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from claimsift.llm import jobs
-from claimsift.llm.evolution import Island
-from claimsift.llm.packing import Evolution, assemble, cut_pieces, pack
+from claimsift.llm.evolution import BIN_TYPE, Island
+from claimsift.llm.packing import Evolution, _live_one_epoch, assemble, cut_pieces, pack
 from claimsift.llm.tokenizing import ID_TYPE
 from tests.llm.corpus import odd_rows
 
@@ -27,6 +27,18 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
     return sorted(fills)
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """Fill one bin after the other, in every order of the lengths."""
+
+    def bins_of(order: tuple) -> int:
+        bins, room = 0, 0
+        for length in order:
+            bins, room = (bins, room - length) if length <= room else (bins + 1, capacity - length)
+        return bins
+
+    return min(map(bins_of, permutations(lengths)))
+
+
 def triplets(bins: int) -> np.ndarray:
     """Lengths that fill ``bins`` bins of 1000 exactly, three each, and that best fit packs badly."""
     rng = np.random.default_rng(0)
@@ -77,6 +89,27 @@ def test_evolution_saves_sequences_whatever_the_partitioning(spark, configure):
     assert len(sequences_of(layouts[0], 1000)) <= 63 < 68 <= len(best_fit_decreasing(lengths, 1000))
 
 
+def test_small_pools_reach_the_optimum_of_an_exhaustive_search():
+    rng, beaten = np.random.default_rng(2), 0
+    for _ in range(150):
+        lengths = np.sort(rng.integers(18, 48, 7))[::-1]
+        island, optimum = Island(lengths, 100, rng), fewest_bins(lengths.tolist(), 100)
+        assert island.cost(island.evolve(island.settle(4), 4, 240)[0])[0] == optimum
+        beaten += optimum < len(best_fit_decreasing(lengths.tolist(), 100))
+    assert beaten > 0
+
+
+def test_an_elite_reaches_the_next_island_and_leads_it_there():
+    lengths, still = [40, 40, 30, 30, 30, 30], Evolution(islands=3, generations=0)
+    perfect, wasteful = (np.array(bins, BIN_TYPE).tobytes() for bins in ([0, 1, 0, 0, 1, 1], [0, 0, 1, 1, 1, 2]))
+    settlers = enumerate([wasteful, wasteful, perfect])
+    rows = [{"pool": 0, "island": number, "lengths": lengths, "packings": [own]} for number, own in settlers]
+    for epoch, reached in enumerate([{2}, {2, 0}, {2, 0, 1}]):
+        islands = [pa.Table.from_pylist([row for row in rows if row["island"] == number]) for number in range(3)]
+        rows = [row for island in islands for row in _live_one_epoch(100, still, epoch, island).to_pylist()]
+        assert {row["island"] for row in rows if row["lengths"] and row["packings"][0] == perfect} == reached
+
+
 def test_odd_rows_are_cut_and_packed_whole(odd_docs, encoder, plain_ids):
     rows = pack(cut_pieces(odd_docs, encoder, 128), 128, Evolution(pool_size=5)).collect()
     sequences_of(rows, 128)

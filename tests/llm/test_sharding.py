@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
@@ -75,6 +76,19 @@ def test_the_job_matches_sql_and_its_files_are_in_order(spark, medium_dir, tmp_p
     assert {row.doc_id: row.text_crc32 for row in result.collect()} == texts
 
 
+def test_the_job_cuts_where_a_walk_along_the_documents_passes_each_target(spark, medium_dir):
+    sizes = sorted((doc.doc_id, len(doc.text.encode()) + 1) for doc in jobs.load_documents(spark, medium_dir).collect())
+    target, walked, shards = Fraction(sum(size for _, size in sizes), 16), 0, [[]]
+    for doc_id, size in sizes:
+        while walked + Fraction(size, 2) >= len(shards) * target:
+            shards.append([])
+        shards[-1].append(doc_id)
+        walked += size
+    expected = [(doc_id, shard, slot) for shard, ids in enumerate(shards) for slot, doc_id in enumerate(ids)]
+    placed = jobs.shard_documents(spark, medium_dir).select("doc_id", "shard", "slot").collect()
+    assert sorted(map(tuple, placed)) == expected
+
+
 def test_odd_rows_all_get_a_slot(odd_docs, tmp_path):
     stored = write_shards(odd_docs, str(tmp_path), shards=40)
     assert_passed_through(stored, "size", "shard")

@@ -7,7 +7,6 @@ expected share of its characters that lie in good lines.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +28,11 @@ _MODEL_FILE = "line_quality.json"
 _UNTRAINED_LOG_ODDS = 5.0
 
 
-def _excerpts(most_lines: int, texts: pa.Array, draws: pa.Array) -> pa.Array:
-    """The features of up to ``most_lines`` consecutive lines of each text, from a place that its draw chooses."""
+def _line_features(texts: pa.Array) -> pa.Array:
+    """The features of all lines of each text, end to end."""
     lines = Lines.of(texts)
-    firsts = np.searchsorted(lines.owners, np.arange(len(texts) + 1))
-    taken = np.minimum(np.diff(firsts), most_lines)
-    starts = firsts[:-1] + draws.to_numpy() % (np.diff(firsts) - taken + 1)
-    chosen = [lines.features[start : start + count].ravel() for start, count in zip(starts, taken, strict=True)]
-    return pa.array(chosen, pa.list_(pa.float64()))
+    firsts = np.searchsorted(lines.owners, np.arange(len(texts) + 1)) * len(FEATURES)
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), lines.features.ravel())
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,7 +62,8 @@ class LineQualityModel:
         """Add ``score`` from 0 to 1, and ``predicted``, which is 1 from ``keep_score`` on. Nothing is shuffled.
 
         A score depends on nothing but the row's whole text, so repeated rows and null ids stay as they are. A text
-        without words, null included, scores 0.
+        without words, null included, scores 0. An empty table stays empty, and input columns of the two names are
+        replaced.
         """
         scored = docs.withColumn("score", blockwise_udf(self._score_block, "double")(whole_text()))
         return scored.withColumn("predicted", (F.col("score") >= keep_score).cast("int"))
@@ -92,18 +89,12 @@ class LineQualityModel:
 
 
 def fit_line_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_documents: int = 4000,
-    sample_lines: int = 32,
-    penalty: float = 1e-4,
-    seed: int = 42,
+    docs: DataFrame, labels: DataFrame, sample_documents: int = 4000, penalty: float = 1e-4, seed: int = 42
 ) -> LineQualityModel:
     """Fit the field to ``labels``, rows of ``doc_id`` and a ``quality`` of 0 or 1 for whole documents.
 
     The model has fewer than a hundred parameters, so it is fitted on a seeded sample: at most ``sample_documents``
-    labeled documents, and of each at most ``sample_lines`` consecutive lines from a seeded place. The sample does not
-    depend on partitioning.
+    labeled documents, each with all its lines. The sample does not depend on partitioning.
 
     Labels with a null or unknown id, or with another quality, are ignored; of several labels for one id the lowest
     counts. Without any labeled line, the model accepts every text that has a word.
@@ -112,8 +103,8 @@ def fit_line_quality(
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(sample_documents)
     chosen = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(materialize(drawn)), "doc_id")
-    excerpt = blockwise_udf(partial(_excerpts, sample_lines), "array<double>")("text", "draw")
-    described = chosen.select("draw", "quality", excerpt.alias("features"))
+    described = chosen.select("draw", "quality", blockwise_udf(_line_features, "array<double>")("text"))
+    described = described.toDF("draw", "quality", "features")
     sample = described.orderBy("draw", "features").limit(sample_documents).toArrow()
 
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimsift.llm import jobs
-from tests.llm.corpus import documents, smallest_reachable, split_words
+from tests.llm.corpus import documents, odd_rows, smallest_reachable, split_words
+from tests.llm.test_line_quality import plain_score
+from tests.llm.test_mixing import plain_budgets
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_sanitizing import plain_spans
 from tests.llm.test_simhash import distance, plain_fingerprint
@@ -58,3 +61,49 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs,
     assert from_odd.collect() and not from_none.collect()
     assert from_odd.dtypes == from_none.dtypes
     assert name == corpus_pipeline.STAGES[-1][0] or from_odd.columns == list(jobs.DOCUMENTS)
+
+
+def as_given(rows) -> Counter:
+    return Counter(tuple(row)[:4] for row in rows.collect())
+
+
+def test_the_quality_stage_keeps_the_odd_rows_that_score_well(spark, small_dir, odd_docs):
+    model = jobs.fit_quality_model(jobs.load_documents(spark, small_dir), small_dir)
+    expected = Counter(row for row in odd_rows() if split_words(row[1]) and plain_score(model, row[1]) >= 0.7)
+    assert as_given(corpus_pipeline.keep_good_documents(spark, odd_docs, small_dir)) == expected
+
+
+def test_the_duplicate_stage_keeps_the_first_odd_row_of_each_fingerprint(spark, small_dir, odd_docs):
+    last_first = sorted(odd_rows(), key=lambda row: (row[0] is None, row[0]), reverse=True)
+    expected = Counter({plain_fingerprint(row[1]): row for row in last_first}.values())
+    assert as_given(corpus_pipeline.drop_near_duplicates(spark, odd_docs, small_dir)) == expected
+
+
+def test_the_masking_stage_masks_odd_rows_and_keeps_them_all(spark, small_dir, odd_docs):
+    # The address is made up. Every text is also there without it, so no word gives it away.
+    signed = odd_docs.withColumn("text", F.concat("text", F.lit(" a@example.org")))
+    unsigned = odd_docs.withColumn("text", F.concat("text", F.lit(" a at example.org")))
+    masked = corpus_pipeline.mask_personal_data(spark, signed.union(unsigned), small_dir)
+    expected = as_given(odd_docs.withColumn("text", F.concat("text", F.lit(" [EMAIL]")))) + as_given(unsigned)
+    assert as_given(masked) == expected
+
+
+def test_the_mixing_stage_spends_each_budget_on_odd_rows(spark, small_dir, odd_docs):
+    def words_by_leaf(docs) -> Counter:
+        rows = jobs.with_domain(docs).select("text", "domain", "lang", "source").collect()
+        return Counter(tuple(leaf) for text, *leaf in rows for _ in split_words(text))
+
+    mixed, available = corpus_pipeline.mix_to_weights(spark, odd_docs, small_dir), words_by_leaf(odd_docs)
+    budgets, drawn = plain_budgets(available, corpus_pipeline.MIXTURE, 0.8 * available.total()), words_by_leaf(mixed)
+    assert as_given(mixed) <= Counter(row for row in odd_rows() if split_words(row[1]))
+    # Only the leaf with the very long text has words to spare, and it can miss its budget by half of that text.
+    assert abs(drawn.pop(("books", "en", "src1")) - budgets.pop(("books", "en", "src1"))) <= 90_000
+    assert drawn == budgets
+
+
+def test_the_packing_stage_places_every_token_of_odd_rows(spark, small_dir, odd_docs, plain_ids):
+    packed = corpus_pipeline.pack_into_sequences(spark, odd_docs, small_dir).collect()
+    sequences_of(packed, corpus_pipeline.SEQUENCE_TOKENS)
+    pieces = [(row.doc_id, enumerate(memoryview(row.ids).cast("I"), row.start)) for row in packed]
+    found = Counter((key, *item) for key, items in pieces for item in items)
+    assert found == Counter((key, *item) for key, text, *_ in odd_rows() for item in enumerate(plain_ids(text)))

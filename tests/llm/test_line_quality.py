@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -19,6 +22,45 @@ from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose,
 OPENS = np.array([1, 0, 0, 0, 1, 1, 0, 0], bool)
 
 
+def plain_lines(text: str) -> list[tuple[int, list[float]]]:
+    """The length and the features of each line that has a word."""
+    symbols = "#$%&*+/<=>@[\\]^_`{|}~"
+    classes = string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", symbols
+    lowered, lines, done = split_words(text.lower()), [], 0
+    phrases = Counter(tuple(lowered[at : at + 3]) for at in range(len(lowered) - 2))
+    for line in filter(None, map(split_words, text.split("\n"))):
+        letters, places, done = "".join(line), range(done, done + len(line)), done + len(line)
+        word_counts = (
+            sum(len(word.encode()) <= 3 for word in line),
+            sum(word[-1] in symbols for word in line),
+            sum(at > 0 and lowered[at] == lowered[at - 1] for at in places),
+            sum(phrases[tuple(lowered[at : at + 3])] > 1 for at in places),
+        )
+        features = [math.sqrt(sum(letter in kind for letter in letters) / len(letters)) for kind in classes]
+        features += [math.log(min(len(letters) / len(line), 40) / 5), *(count / len(line) for count in word_counts)]
+        features += [letters[0] in classes[0], letters[-1] in '.!?"', math.log(min(len(line), 150)) / 5]
+        lines.append((len(letters), features + [value * features[-1] for value in features]))
+    return lines
+
+
+def plain_score(model: LineQualityModel, text: str) -> float:
+    """Forward and backward by two-by-two matrices, from the text to the length-weighted mean of the marginals."""
+    lengths, rows = zip(*plain_lines(text), strict=True)
+    padded, moves = [[0] * len(rows[0]), *rows, [0] * len(rows[0])], np.exp(model.coupling * np.eye(2))
+    inputs = [[*row, *padded[at], *padded[at + 2], at == 0, at == len(rows) - 1, 1] for at, row in enumerate(rows)]
+    potentials = np.exp(np.outer(np.clip(np.array(inputs) @ model.weights, -60, 60), [0, 1]))
+
+    def messages(chain: np.ndarray) -> np.ndarray:
+        received = [np.ones(2)]
+        for potential in chain[:-1]:
+            sent = (received[-1] * potential) @ moves
+            received.append(sent / sent.sum())
+        return np.array(received)
+
+    beliefs = messages(potentials) * potentials * messages(potentials[::-1])[::-1]
+    return np.average(beliefs[:, 1] / beliefs.sum(axis=1), weights=lengths)
+
+
 @pytest.fixture(scope="module")
 def model(spark, medium_dir):
     return jobs.fit_quality_model(jobs.load_documents(spark, medium_dir), medium_dir)
@@ -63,6 +105,19 @@ def test_the_job_is_accurate_on_held_out_labels(spark, medium_dir):
     assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() >= 0.95
 
 
+def test_a_plain_scorer_reproduces_the_scores_of_the_job(spark, medium_dir, model):
+    expected = {doc.doc_id: plain_score(model, doc.text) for doc in jobs.load_documents(spark, medium_dir).collect()}
+    assert dict(jobs.score_quality(spark, medium_dir).select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
+def test_the_first_and_the_last_line_of_a_long_labeled_text_both_teach(spark):
+    rng, labels = random.Random(3), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    lines = [prose(rng, 10) for _ in range(500)]
+    versions = lines, ["#1 #2", *lines[1:]], [*lines[:-1], "#1 #2"]
+    corpora = (documents(spark, enumerate(["\n".join(version), "### ###"])) for version in versions)
+    assert len({fit_line_quality(docs, labels).weights.tobytes() for docs in corpora}) == 3
+
+
 def test_held_out_labels_and_partitioning_do_not_change_the_model(spark, medium_dir, model, tmp_path):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     spoiled = labels.withColumn("quality", F.when(jobs.held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))

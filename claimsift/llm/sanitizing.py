@@ -4,7 +4,8 @@ Masking an address helps little if the surname beside it occurs with no other ad
 discloses of a protected entity ``c`` is their pointwise mutual information as a share of the entity's information
 content, ``ln(p(c, t) / (p(c) p(t))) / -ln p(c)``: 1 if the term settles the entity, 0 if it says nothing about it
 (Sánchez and Batet, 2016, "C-Sanitized: A Privacy Model for Document Redaction and Sanitization"). The
-probabilities are shares of the documents of the whole corpus.
+probabilities are shares of the documents of the whole corpus. That of the term is smoothed, by a fraction of a further
+document that has the term without the entity, so that thin evidence counts for less but no entity goes unprotected.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from claimsift.runtime import materialize
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITIZED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 _MENTION = pa.schema({"text_hash": pa.int64(), "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.int64())})
+# How many entities make a text a list. That steers the plan, never the result.
+LIST_ENTITIES = 6
 
 
 def word_opening(terms: pa.Array) -> pa.Array:
@@ -44,19 +47,19 @@ class Privacy:
     """What is protected, and how strictly.
 
     The entities are all direct identifiers, and any of the words or phrases ``protected``, such as diagnoses. A term
-    occurs with an entity if one text holds both, however far apart. It is revealing if it does so in ``min_texts``
-    different texts and discloses at least ``threshold`` of the entity. ``generalize`` maps an Arrow array of
-    lower-case terms to broader ones, which are measured just like terms.
+    occurs with an entity if one text holds both, however far apart. It is revealing if it discloses at least
+    ``threshold`` of any entity, however rare, with ``smoothing`` added to the number of its documents. ``generalize``
+    maps an Arrow array of lower-case terms to broader ones, which are measured just like terms.
     """
 
     protected: Sequence[str] = ()
     threshold: float = 0.95
-    min_texts: int = 3
+    smoothing: float = 0.25
     generalize: Callable[[pa.Array], pa.Array] = word_opening
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not all(self.protected):
-            raise ValueError("The threshold must be in (0, 1], and no protected phrase empty")
+        if not 0 < self.threshold <= 1 or self.smoothing < 0 or not all(self.protected):
+            raise ValueError("The threshold must be in (0, 1], the smoothing not negative and no phrase empty")
 
     def entities(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The spans of the entities, for each text of a block that has any."""
@@ -125,32 +128,61 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
 
 
+def _circles(mentions: DataFrame, documents: int, privacy: Privacy) -> DataFrame:
+    """For each ``text_hash``, its circles: the sets of entities that are in just the same texts, and so rate alike.
+
+    A circle has its ``information``, the ``most_docs`` that a term can be in and still reveal it, and a hash of
+    the ``lists`` that it is in. A text ``is_list`` if it has many entities.
+    """
+    is_list = (F.size("entities") > LIST_ENTITIES).alias("is_list")
+    named = mentions.select("text_hash", "copies", is_list, F.explode("entities"))
+    entities = named.groupBy("col").agg(
+        F.bit_xor("text_hash").alias("circle"),
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("copies"),
+        F.expr("bit_xor(if(is_list, text_hash, 0)) AS lists"),
+    )
+    information = F.log(documents / F.col("texts"))
+    most_docs = F.ceil(F.col("texts") * F.expm1((1 - privacy.threshold) * information)) + F.col("copies")
+    entities = entities.withColumns({"information": information, "most_docs": most_docs}).drop("texts", "copies")
+    return materialize(named.drop("copies").join(materialize(entities), "col").drop("col").distinct())
+
+
 def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     """The XXH64 of each revealing ``term``, with the largest ``disclosure`` of an entity that it makes.
 
     Exact copies of a text that mentions an entity count once for that entity, since a copy is no new evidence.
     Terms and entities are shuffled and stored only as hashes.
+
+    A list of addresses would pair each of its entities with each of its terms. Three steps avoid that and change no
+    result. Entities in the same texts are rated as one circle. Terms too frequent to reach the threshold are dropped.
+    And the terms of lists are counted once for all circles that are in the same lists, and rated for the rarest of
+    these, of which they disclose most. The other circles only look up the terms that they meet in their other texts.
     """
     texts = _hashed_texts(docs)
     mentions = texts.mapInArrow(partial(_mention_batches, privacy), from_arrow_schema(_MENTION))
     mentions = materialize(mentions.groupBy(*_MENTION.names).agg(F.count("*").alias("copies")))
     counts = texts.select("text").mapInArrow(partial(_frequency_batches, privacy), "term long, docs long")
-    frequent = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
-    frequent = materialize(frequent.where(F.col("docs") >= privacy.min_texts))
-
-    # A pair is in no more texts than its entity or its term, so the rare ones of both can go before pairing.
-    named = mentions.select("text_hash", F.explode("entities").alias("entity"))
-    entities = named.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    named = materialize(named.join(materialize(entities.where(F.col("with_entity") >= privacy.min_texts)), "entity"))
-    held = mentions.join(named, "text_hash", "left_semi").selectExpr("text_hash", "copies", "explode(terms) AS term")
-    together = held.join(frequent, "term").join(named, "text_hash").groupBy("entity", "with_entity", "term", "docs")
-    pairs = together.agg(F.count("*").alias("with_both"), F.sum("copies").alias("copies"))
-    pairs = pairs.where(F.col("with_both") >= privacy.min_texts)
-
-    certainty = F.col("with_both") / (F.col("docs") - F.col("copies") + F.col("with_both"))
-    information = F.log(docs.count() / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(certainty), information)
-    rated = pairs.select("term", disclosure.alias("disclosure"))
+    repeated = materialize(counts.groupBy("term").agg(F.sum("docs").alias("docs")).where("docs > 1"))
+
+    circles = _circles(mentions, docs.count(), privacy)
+    loosest = materialize(circles.groupBy("text_hash").agg(F.max("most_docs").alias("loosest")))
+    held = mentions.join(loosest, "text_hash").selectExpr("text_hash", "copies", "loosest", "explode(terms) AS term")
+    held = materialize(held.join(repeated, "term", "left").fillna({"docs": 1}).where("docs <= loosest").drop("loosest"))
+
+    def met(owners: DataFrame, *key: str) -> DataFrame:
+        found = owners.join(held, "text_hash").where("docs <= most_docs").groupBy(*key, "information", "term", "docs")
+        return found.agg(F.count("*").alias("texts"), F.sum("copies").alias("copies"))
+
+    largest = (F.max(name).alias(name) for name in ("information", "most_docs"))
+    in_lists = materialize(met(circles.where("is_list").groupBy("text_hash", "lists").agg(*largest), "lists"))
+    looked_up = in_lists.select("lists", "term", F.struct("texts", "copies").alias("listed"))
+    elsewhere = met(circles.where("NOT is_list"), "circle", "lists").join(looked_up, ["lists", "term"], "left")
+    totals = {name: F.expr(f"{name} + ifnull(listed.{name}, 0)") for name in ("texts", "copies")}
+    pairs = in_lists.union(elsewhere.withColumns(totals).select(*in_lists.columns))
+
+    certainty = F.col("texts") / (F.expr("docs - copies + texts") + privacy.smoothing)
+    rated = pairs.select("term", (1 + F.try_divide(F.log(certainty), "information")).alias("disclosure"))
     revealing = materialize(rated.where(F.col("disclosure") >= privacy.threshold))
     return revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
@@ -208,7 +240,8 @@ def sanitize(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     are otherwise joined to the texts that hold them, with the same result.
 
     Every row stays, and equal texts are treated alike. Ids are not used, so they may be null or repeat. A text
-    without spans is unchanged, so a null text stays null.
+    without spans is unchanged, so a null text stays null. An empty table stays empty, and an input column named
+    ``spans`` is replaced.
     """
     revealing = Lookup.of(revealing_terms(docs, privacy).select("term"), "term")
     rows, result_type = enclose(docs, text_hash=F.xxhash64("text")), from_arrow_type(_SANITIZED)

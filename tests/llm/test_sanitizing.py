@@ -1,4 +1,4 @@
-"""Identifiers against their plain patterns, and disclosure against counts worked out by hand.
+"""Identifiers against their plain patterns, and disclosure against counting every entity with every term.
 
 All names, addresses and numbers are made up for the tests.
 """
@@ -17,7 +17,7 @@ import pytest
 import xxhash
 
 from claimsift.llm import jobs
-from claimsift.llm.identifiers import KINDS, find_identifiers, replace_spans
+from claimsift.llm.identifiers import KINDS, entity_of, find_identifiers, replace_spans
 from claimsift.llm.sanitizing import Privacy, revealing_terms, sanitize
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose
 from tests.support import random_texts
@@ -28,6 +28,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+UNSMOOTHED = Privacy(smoothing=0)
 
 
 def plausible(kind: str, found: str) -> bool:
@@ -46,13 +47,30 @@ def plain_spans(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def plain_disclosures(texts: list[str], privacy: Privacy) -> dict[int, float]:
+    """The hash of each revealing term with its largest disclosure."""
+    lowered = {text: re.findall(r"[^\W_]+|😀", text.lower()) for text in texts}
+    terms = {text: {*found, *(f"{word[:3]}*" for word in found)} for text, found in lowered.items()}
+    entities = {text: {entity_of(text, span) for span in find_identifiers(text)} for text in texts}
+    best = Counter()
+    for entity in set().union(*entities.values()):
+        own = [text for text in terms if entity in entities[text]]
+        elsewhere = Counter(term for text in texts if entity not in entities[text] for term in terms[text])
+        for term, both in Counter(term for text in own for term in terms[text]).items():
+            counts = both, len(own), both + elsewhere[term] + privacy.smoothing
+            p_both, p_entity, p_term = (count / len(texts) for count in counts)
+            best[term] = max(best[term], math.log(p_both / (p_entity * p_term)) / -math.log(p_entity))
+    return {xxhash.xxh64_intdigest(term.encode()): value for term, value in best.items() if value >= privacy.threshold}
+
+
 @pytest.fixture(scope="module")
 def letters(spark):
-    """Nine signed letters, one of them sent thrice, a note that only names the signer, and 188 other texts."""
+    """Nine signed letters in common words, one sent thrice, a note that only names the signer, and 188 other texts."""
     rng = random.Random(0)
     filler = "regards to all of you and see you soon"
-    signed = [f"{prose(rng, 30)} {filler} Wanda “Kowalczyk” zk77@example.org {filler}" for _ in range(9)]
-    others = [f"{prose(rng, 30)} {filler} Kowtow at example.org" for _ in range(188)]
+    bodies = [prose(rng, 30) for _ in range(9)]
+    signed = [f"{body} {filler} Wanda “Kowalczyk” zk77@example.org {filler}" for body in bodies]
+    others = [f"{prose(rng, 30)} {bodies[key % 9]} {filler} Kowtow at example.org" for key in range(188)]
     return documents(spark, enumerate([*signed, signed[0], signed[0], "😀 Ask KOWALCZYK.", *others]))
 
 
@@ -79,11 +97,42 @@ def test_overlapping_identifiers_are_masked_together():
 
 
 def test_disclosure_is_mutual_information_over_information_content(letters):
-    found = {row.term % 2**64: row.disclosure for row in revealing_terms(letters).collect()}
+    found = {row.term % 2**64: row.disclosure for row in revealing_terms(letters, UNSMOOTHED).collect()}
     surname = math.log((9 / 200) / ((9 / 200) * (10 / 200))) / -math.log(9 / 200)
     expected = {"kowalczyk": surname, "wanda": 1, "wan*": 1, "zk77": 1, "zk7*": 1}
-    assert found == pytest.approx({xxhash.xxh64_intdigest(term.encode()): value for term, value in expected.items()})
-    assert revealing_terms(letters, Privacy(min_texts=10)).count() == 0
+    assert {term: found[xxhash.xxh64_intdigest(term.encode())] for term in expected} == pytest.approx(expected)
+    assert found == pytest.approx(plain_disclosures([row.text for row in letters.collect()], UNSMOOTHED))
+
+
+@pytest.mark.parametrize("privacy", [Privacy(), Privacy(threshold=0.7, smoothing=1), Privacy(threshold=0.3)])
+def test_disclosures_equal_those_of_all_pairs_on_a_random_corpus(spark, privacy):
+    rng, texts = random.Random(privacy.threshold), []
+    for _ in range(250):
+        people = [int(rng.paretovariate(0.5)) % 90 for _ in range(rng.choice([0, 0, 1, 1, 2, 12]))]
+        names = [f"{person}name" for person in [*people, rng.randrange(300)] if rng.random() < 0.7]
+        others = (f"{int(rng.paretovariate(0.4))}word" for _ in range(rng.randrange(20)))
+        texts.append(", ".join([*names, *others, *(f"u{person}@example.org" for person in people)]))
+    texts += rng.choices(texts[:30], k=60)
+    rows = revealing_terms(documents(spark, enumerate(texts)), privacy).collect()
+    found = {row.term % 2**64: row.disclosure for row in rows}
+    assert found == pytest.approx(plain_disclosures(texts, privacy)) and found
+
+
+def test_names_in_one_or_two_letters_are_masked(spark):
+    rng = random.Random(3)
+    letters = [f"Dear Quill{person}, {prose(rng, 20)} q{person}@example.org" for person in [*range(20), *range(10)]]
+    clean = [f"Dear all, {prose(rng, 20)}" for _ in range(170)]
+    after = [row.text for row in sanitize(documents(spark, enumerate(letters + clean))).orderBy("doc_id").collect()]
+    assert all(text.startswith("Dear qui*,") for text in after[:30]) and after[30:] == clean
+
+
+def test_long_address_lists_are_not_paired_entry_by_entry(spark):
+    entries = [f"Name{number} user{number}@example.org" for number in range(20_000)]
+    editions = ["\n".join(entries[skipped:]) for skipped in (0, 10, 20)]
+    started = time.monotonic()
+    found = revealing_terms(documents(spark, enumerate([*editions, *entries[::2]]))).toArrow()["term"].to_pylist()
+    assert {xxhash.xxh64_intdigest(b"name%d" % number) for number in range(20_000)} <= {term % 2**64 for term in found}
+    assert time.monotonic() - started < 90
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
@@ -103,7 +152,7 @@ def test_a_name_reveals_an_address_from_anywhere_in_the_text(spark, beside):
     near = [f"{prose(rng, 40)} Quillfeather zk77@example.org" for _ in range(beside)]
     far = [f"Quillfeather {prose(rng, 40)} zk77@example.org" for _ in range(10 - beside)]
     docs = documents(spark, enumerate([*near, *far, *(prose(rng, 40) for _ in range(190))]))
-    found = {row.term % 2**64: row.disclosure for row in revealing_terms(docs).collect()}
+    found = {row.term % 2**64: row.disclosure for row in revealing_terms(docs, UNSMOOTHED).collect()}
     assert found.get(xxhash.xxh64_intdigest(b"quillfeather")) == pytest.approx(1)
     assert not any("Quillfeather" in row.text for row in sanitize(docs).collect())
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,8 @@ from claimsift.llm.packets import run_starts
 from claimsift.llm.seeds import Repeats
 
 BLOCK_WORDS = 64
+# A chain with no more than this share of seeds beyond those of a larger one only echoes it.
+_ECHO = 0.05
 # Per document and source, the chains as arrays of anchors and the source's blocks of words around them. A further row
 # has the document as its own source, and marks as ``suspects`` the positions from which a shortest passage has so few
 # seeds of its own that no copy of it need lead to this document.
@@ -44,11 +49,21 @@ class _Runs(NamedTuple):
     first: np.ndarray
     last: np.ndarray
     seeds: np.ndarray  # Its own, or all that are nearby on its diagonal if those are enough for a passage.
+    is_oldest: np.ndarray  # Whether the source is the first document with one of its seeds.
 
     def take(self, rows: np.ndarray | slice) -> _Runs:
         return _Runs(*(column[rows] for column in self))
 
 
+class _Chain(NamedTuple):
+    """A chain's ``anchors``, and as the bits of ``covered`` the positions of its seeds in the document."""
+
+    source: int
+    anchors: np.ndarray
+    covered: int
+    is_oldest: bool
+
+
 def blocks_around(chain: np.ndarray, repeats: Repeats) -> range:
     """The blocks of a source's words that aligning a chain may reach."""
     margin = repeats.min_words + int(repeats.error_rate * repeats.min_words)
@@ -68,6 +83,8 @@ def _count_between(marks: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 
 
 def _merged(repeats: Repeats, source: np.ndarray, shift: np.ndarray, spots: np.ndarray) -> _Runs:
+    oldest = np.full(spots.max(initial=0) + 1, source.max(initial=0))
+    np.minimum.at(oldest, spots, source)
     order = np.lexsort((spots, shift, source))
     source, shift, spots = source[order], shift[order], spots[order]
     new_diagonal, gaps = run_starts(source, shift), np.diff(spots, prepend=0)
@@ -75,7 +92,7 @@ def _merged(repeats: Repeats, source: np.ndarray, shift: np.ndarray, spots: np.n
     first, last = spots[opens], spots[np.roll(opens, -1)]
     nearby = _totals(last - first + 1, (new_diagonal | (gaps > repeats.min_words))[opens])
     seeds = np.where(nearby >= repeats.fewest_seeds, nearby, last - first + 1)
-    return _Runs(source[opens], shift[opens], first, last, seeds)
+    return _Runs(source[opens], shift[opens], first, last, seeds, _totals(source == oldest[spots], opens)[opens] > 0)
 
 
 def _matters(repeats: Repeats, runs: _Runs, old: np.ndarray) -> np.ndarray:
@@ -117,15 +134,29 @@ def _clusters(repeats: Repeats, runs: _Runs, old: np.ndarray) -> Iterator[_Runs]
     return (runs.take(slice(start, stop)) for start, stop in zip(*edges, strict=True))
 
 
-def _chained(repeats: Repeats, runs: _Runs, origin: int) -> list[np.ndarray]:
+def _chained(repeats: Repeats, runs: _Runs, origin: int) -> Iterator[_Chain]:
     """The chains with enough seeds, for a document whose first word has the spot ``origin``."""
-    evidence, stride = {}, max(repeats.min_words - 1, 1)
-    for _, shift, first, last, seeds in zip(*(column.tolist() for column in runs), strict=True):
-        spots = [*range(first, last, stride), last] if seeds >= repeats.fewest_seeds else [first]
-        evidence |= {(spot - origin, spot - shift): seeds for spot in spots}
+    run_at, stride = {}, max(repeats.min_words - 1, 1)
+    for run in map(_Runs._make, zip(*(column.tolist() for column in runs), strict=True)):
+        spots = [*range(run.first, run.last, stride), run.last] if run.seeds >= repeats.fewest_seeds else [run.first]
+        run_at |= {(spot - origin, spot - run.shift): run for spot in spots}
     # An anchor pays for a gap of one shortest passage in both documents.
-    chains = chain_anchors(list(evidence), reward=2 * repeats.min_words)
-    return [np.array(chain, np.int32) for chain in chains if sum(map(evidence.get, chain)) >= repeats.fewest_seeds]
+    for anchors in chain_anchors(list(run_at), reward=2 * repeats.min_words):
+        own = set(map(run_at.get, anchors))
+        if sum(run.seeds for run in own) >= repeats.fewest_seeds:
+            covered = reduce(or_, ((2 << run.last - origin) - (1 << run.first - origin) for run in own))
+            is_oldest = any(run.is_oldest and run.seeds >= repeats.fewest_seeds for run in own)
+            yield _Chain(int(runs.source[0]), np.array(anchors, np.int32), covered, is_oldest)
+
+
+def _without_echoes(chains: list[_Chain]) -> list[_Chain]:
+    """A document's chains by source, but for those that lead to a later holder of what the one before them has."""
+    kept = []
+    for chain in sorted(chains, key=lambda chain: (chain.anchors[0, 0] // BLOCK_WORDS, -chain.covered.bit_count())):
+        surplus = (chain.covered & ~kept[-1].covered if kept else chain.covered).bit_count()
+        if chain.is_oldest or surplus > _ECHO * chain.covered.bit_count():
+            kept.append(chain)
+    return sorted(kept, key=lambda chain: chain.source)
 
 
 def chain_group(repeats: Repeats, anchors: np.ndarray) -> pa.RecordBatch:
@@ -152,12 +183,13 @@ def chain_group(repeats: Repeats, anchors: np.ndarray) -> pa.RecordBatch:
     common = np.bincount(spots[foreign & (anchors["place"] & 1 == 0)], minlength=len(old)) > 1
     for runs in _clusters(repeats, _with_boilerplate_discounted(repeats, merged, common, suspects), old):
         owner = np.searchsorted(origins, runs.first[0], "right") - 1
-        for chain in _chained(repeats, runs, int(origins[owner])):
-            found[doc_ids[owner], runs.source[0]].append(chain)
+        found[owner] += _chained(repeats, runs, int(origins[owner]))
     rows = []
-    for pair, chains in found.items():
-        needed = sorted({block for chain in chains for block in blocks_around(chain, repeats)})
-        rows.append((*pair, [chain.tobytes() for chain in chains], needed, None))
+    for owner, candidates in found.items():
+        for source_id, own in groupby(_without_echoes(candidates), lambda chain: chain.source):
+            chains = [chain.anchors for chain in own]
+            needed = sorted({block for chain in chains for block in blocks_around(chain, repeats)})
+            rows.append((doc_ids[owner], source_id, [chain.tobytes() for chain in chains], needed, None))
     ends = origins[1:] - repeats.min_words
     for owner in np.flatnonzero(_count_between(suspects, origins[:-1], ends)):
         marks = np.packbits(suspects[origins[owner] : ends[owner]]).tobytes()

@@ -151,7 +151,12 @@ def _hidden_passages(aligned: DataFrame, repeats: Repeats) -> DataFrame:
     fields = (F.min("start"), F.max("end"), F.min("position"), n_words, F.min("source_id"), F.min("source_position"))
     named = zip(_PASSAGE_FIELDS, (*fields, n_words, F.lit(0)), strict=True)
     passage = F.struct(*(field.cast("long").alias(name) for name, field in named)).alias("passage")
-    return found.withColumn("run", run).groupBy(*line, "run").agg(passage).select("doc_id", "text_hash", "passage")
+    passages = found.withColumn("run", run).groupBy(*line, "run").agg(passage)
+
+    # In a text that loops, nearly every word starts one. Of those that start close together, two cover all.
+    close = passages.groupBy("doc_id", "text_hash", F.expr(f"passage.first_word DIV {repeats.min_words}"))
+    outermost = F.array(F.min("passage"), F.max(F.struct("passage.end", "passage"))["passage"])
+    return close.agg(F.explode(F.array_distinct(outermost)).alias("passage")).select("doc_id", "text_hash", "passage")
 
 
 def _aligned(texts: DataFrame, chains: DataFrame, repeats: Repeats) -> DataFrame:

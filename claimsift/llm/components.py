@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from claimsift.runtime import materialize, measure
 
+_LINKS_PER_TASK = 1 << 18
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Each link once, from its ``high`` to its ``low`` end, and whether any of them has just moved."""
+
+def _distinct_links(links: DataFrame, parts: int | None = None) -> tuple[DataFrame, bool, int]:
+    """Each link once, from its ``high`` to its ``low`` end; whether any has just moved; how many tasks they need."""
     ends = [F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")]
     distinct = links.where("left != right").groupBy(*ends).agg(F.bool_and("moved").alias("moved"))
-    stored, found = measure(distinct, moved=F.count_if("moved"))
-    return stored.drop("moved"), found["moved"] > 0
+    stored, found = measure(distinct.coalesce(parts) if parts else distinct, moved=F.count_if("moved"), n=F.count("*"))
+    parts = found["n"] // _LINKS_PER_TASK + 1
+    return stored.drop("moved").coalesce(parts), found["moved"] > 0, parts
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Simple Concurrent Labeling Algorithms for Connected Components"). The table never grows, a path halves with
     every step, and the neighbors of a hub are only ever reduced to their minimum.
     """
-    links, moved = _distinct_links(links.withColumn("moved", F.lit(True)))
+    links, moved, parts = _distinct_links(links.withColumn("moved", F.lit(True)))
     while moved:
-        parents = materialize(links.groupBy("high").agg(F.min("low")))
+        parents = materialize(links.groupBy("high").agg(F.min("low")).coalesce(parts))
         known = links.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "above"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
         shortened = known.select(
@@ -34,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "low").alias("right"),
             (~to_parent | F.col("above").isNotNull()).alias("moved"),
         )
-        links, moved = _distinct_links(shortened)
+        links, moved, parts = _distinct_links(shortened, parts)
     return links.toDF("node", "root")
 
 

@@ -230,6 +230,20 @@ def _links(contenders: DataFrame, threshold: float) -> DataFrame:
     return stack([*links, _verified(stack(map(_meetings, meetings)), contenders, threshold)])
 
 
+def _links_through_twins(contenders: DataFrame, threshold: float) -> DataFrame:
+    """:func:`_links`, searching with one stand-in for all sets that differ only in signatures that no other set has.
+
+    Such twins are equally similar to any other set. They are linked to their stand-in if that has a link, or if they
+    are similar to each other.
+    """
+    twins = contenders.withColumn("stand_in", F.xxhash64("size", "shared"))
+    stand_ins = twins.groupBy(F.col("stand_in").alias("node"), "size", "shared").agg(F.min("rank").alias("rank"))
+    links = materialize(_links(materialize(stand_ins), threshold))
+    linked = links.select(F.explode(F.array("left", "right")).alias("stand_in"), F.lit(True).alias("linked")).distinct()
+    alike = F.size("shared") / (2 * F.col("size") - F.size("shared")) >= threshold
+    return links.union(twins.join(linked, "stand_in", "left").where(alike | F.col("linked")).select("node", "stand_in"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
     """``doc_id``, ``n_signatures`` and ``component_id`` for every row; other columns are left out.
 
@@ -242,6 +256,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spot
         raise ValueError("The threshold must be above 0 and at most 1")
     members = docs.select("doc_id", spots.signatures().alias("signatures"))
     members = materialize(members).withColumn("node", F.xxhash64("signatures"))
-    links = _links(_contenders(members, threshold), threshold)
+    links = _links_through_twins(_contenders(members, threshold), threshold)
     sized = members.select("doc_id", "node", F.size("signatures").alias("n_signatures"))
     return label_components(sized, links).select("doc_id", "n_signatures", "component_id")

@@ -41,7 +41,7 @@ def plain_collocations(counts: Counter, min_count: int, top: int) -> list[tuple]
             a, around = f[words], (held for text, held in candidates.items() if f" {phrase} " in f" {text} ")
             if not any(len(longer) > len(words) and 100 * f[longer] >= 80 * a for longer in around):
                 cuts = ((k, f[words[:k]], f[words[k:]]) for k in range(1, len(words)))
-                score, _, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts)
+                score, _, left, right = min((2_000_000 * a // sum(parts), k, *parts) for k, *parts in cuts)
                 scored.append((phrase, a, left, right, n, score))
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         rows += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]

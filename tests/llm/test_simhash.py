@@ -111,10 +111,11 @@ def test_odd_rows_are_grouped(odd_docs):
     assert sorted(map(tuple, near_duplicates(odd_docs).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(odd_docs, configure):
+def test_exactly_one_row_of_each_group_stays_and_only_repeated_rows_are_shuffled(odd_docs, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     kept = drop_near_duplicates(odd_docs)
-    assert physical_plan(kept).partition("FileScan")[0].count("Exchange") == 1
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in physical_plan(drop_near_duplicates(odd_docs.where("doc_id < 5")))
     assert_passed_through(kept)
     ids = [row.doc_id for row in kept.select("doc_id").orderBy(F.asc_nulls_first("doc_id")).collect()]
     assert ids == [None, -(2**63), 1, 4, 5, 7, 7, 8, 9, 10, 2**63 - 1]

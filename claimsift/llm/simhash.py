@@ -22,6 +22,7 @@ from claimsift.llm.components import label_components
 from claimsift.llm.golay import fuzzy_keys, halfway_flips
 from claimsift.llm.prefix_sums import number_array
 from claimsift.llm.text_blocks import blockwise_udf
+from claimsift.operators.lookup import Lookup
 from claimsift.runtime import materialize
 
 SEED = 42
@@ -88,6 +89,8 @@ def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
 
 def fingerprint_links(nodes: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``(left, right)`` that connect the distinct fingerprints ``node`` just as all close pairs would."""
+    # Each fingerprint makes dozens of keys, so its few bytes must not decide how many tasks there are.
+    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     keys = nodes.mapInArrow(partial(_key_batches, max_distance), "node long, key long")
     # Spark applies this limit before the shuffle too. One member beyond it is enough to show that a bucket is crowded.
     place = F.row_number().over(Window.partitionBy("key").orderBy("node"))
@@ -112,7 +115,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by the smallest
     ``doc_id`` that links reach. Null and empty texts link like any other. Repeated rows stay repeated. A row with a
-    null id takes part, but names no component: one that has only such rows has a null ``component_id``.
+    null id takes part, but names no component: one that has only such rows has a null ``component_id``. An empty table
+    gives no rows.
     """
     fingerprint = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")
     return _grouped(docs, shingle_words, max_distance).select("doc_id", fingerprint, "component_id")
@@ -121,13 +125,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each component of :func:`near_duplicates`: the one whose id names it.
 
-    Among rows that share this id, or that all lack one, hashes of their content choose.
+    Among rows that share this id, or that all lack one, hashes of their content choose. An empty table stays empty.
+    The texts are not shuffled unless the list of rows to drop is too large to broadcast.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "doc_id")
-    kept = firsts.agg(F.concat_ws(":", "doc_id", F.min("text_hash")).alias("identity")).select("identity")
-    rows = enclose(docs, identity=F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    members = _grouped(docs, shingle_words, max_distance).withColumn("names_it", F.expr("doc_id <=> component_id"))
+    members = materialize(members.groupBy("root", "doc_id", "text_hash", "names_it").count())
+    firsts = materialize(members.where("names_it").groupBy("root").agg(F.min("text_hash").alias("first_hash")))
+    members = members.join(firsts, "root").withColumn("stays", F.expr("names_it AND text_hash = first_hash"))
+    # All other rows are the only one of their identity, and stay.
+    listed = members.where("NOT stays OR count > 1").select(F.concat_ws(":", "doc_id", "text_hash"), "stays")
+    listed = Lookup.of(listed.toDF("identity", "stays"), "identity", repeated=F.count_if("stays"))
+
+    rows = listed.join(enclose(docs, identity=F.concat_ws(":", "doc_id", F.xxhash64("text"))))
+    kept = release(rows.where("stays IS NULL"))
+    if not listed.totals["repeated"]:
+        return kept
     rest = F.to_json(F.col("row").withField("text", F.lit(0)))
     place = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(rest)))
-    # An inner join reuses the window's shuffle. A semi join would be moved below it and shuffle the texts again.
-    return release(rows.withColumn("place", place).where("place = 1").join(kept, "identity"))
+    return kept.union(release(rows.where("stays").withColumn("place", place).where("place = 1")))

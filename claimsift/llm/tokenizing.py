@@ -68,13 +68,14 @@ def _binaries(data: bytes | pa.Buffer, cuts: np.ndarray) -> pa.Array:
 class Encoder:
     """A tokenizer that is sent to the executors, so that only the machine that starts the job needs its file.
 
-    Where it gives the same ids, each worker process encodes a word once and remembers a bounded number of words.
+    Where it gives the same ids, each worker process encodes a word once and remembers up to ``cached_words``.
     """
 
     shared: Broadcast  # The tokenizer, its bytes per token and the remembered words; a worker keeps them between tasks.
     word_by_word: bool
     vocabulary_size: int
     end_id: int
+    cached_words: int = _MAX_CACHED_WORDS
 
     @classmethod
     def load(cls, spark: SparkSession, tokenizer_file: str | None = None, end_id: int = 0) -> Encoder:
@@ -121,6 +122,6 @@ class Encoder:
             cuts = np.searchsorted(np.cumsum(widths[ids]), np.cumsum([0, *map(len, words)]), "right") * ID_TYPE.itemsize
             stored = ids.tobytes()
             fresh.update(zip(words, [stored[low:high] for low, high in pairwise(cuts.tolist())], strict=True))
-        if len(remembered) + len(new) <= _MAX_CACHED_WORDS:
+        if len(remembered) + len(new) <= self.cached_words:
             remembered.update((word, fresh[word]) for word in new if len(word) <= _MAX_CACHED_LENGTH)
         return [ids or fresh[piece] for piece, ids in zip(pieces, known, strict=True)]

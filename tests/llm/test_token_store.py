@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +14,7 @@ import xxhash
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from claimsift.llm import jobs, tokenizing
+from claimsift.llm import jobs
 from claimsift.llm.token_store import TokenStore, pack_bits, unpack_bits
 from claimsift.llm.tokenizing import ID_TYPE, Encoder
 from tests.llm.corpus import documents, odd_rows
@@ -35,9 +36,9 @@ def in_stored_order(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("cached_words", [0, 50, 10**6])
-def test_encoding_word_by_word_equals_encoding_whole_texts(spark, plain_ids, monkeypatch, cached_words):
-    monkeypatch.setattr(tokenizing, "_MAX_CACHED_WORDS", cached_words)
-    encoder, texts = Encoder.load(spark), random_texts([*PIECES, "<|endoftext|>"], count=3000)
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark, plain_ids, cached_words):
+    encoder = replace(Encoder.load(spark), cached_words=cached_words)
+    texts = random_texts([*PIECES, "<|endoftext|>"], count=3000)
     assert encoder.word_by_word
     for start in range(0, len(texts), 10):
         some = texts[start : start + 10]

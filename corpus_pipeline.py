@@ -7,6 +7,8 @@ repeated rows, and treats them as its operator describes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from claimsift.sources.files import Folder
 from claimsift.sources.tables import write_table
 
 SEQUENCE_TOKENS = 2048
+# Tokenizing shares its executors with four other stages, so it trades some speed for a smaller memory of words.
+CACHED_WORDS = 100_000
 # Duplicates have just been removed, so the mixture repeats nothing and approaches its weights by leaving a fifth out.
 MIXTURE = mixing.Mixture(WEIGHTS, corpus_share=0.8, max_epochs=1)
 
@@ -47,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ``ids``, their checksum, its ``sequence_id`` and its ``offset``."""
-    pieces = packing.cut_pieces(docs, Encoder.load(spark), SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(docs, replace(Encoder.load(spark), cached_words=CACHED_WORDS), SEQUENCE_TOKENS)
     packed = packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

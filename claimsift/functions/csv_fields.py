@@ -30,6 +30,17 @@ def csv_fields(record: ColumnOrName, keep_quoted_empty: bool = False) -> Column:
     return bind(raw, if_complete)
 
 
+def shape_problem(record: Column, fields: Column, width: int | Column) -> Column:
+    """Why a record's :func:`csv_fields` are not ``width`` fields, or null if they are."""
+    return (
+        F.when(F.size(fields) == width, None)
+        .when(F.trim(record) == "", "blank_line")
+        .when(fields.isNull(), "broken_quoting")
+        .when(F.size(fields) < width, "too_few_fields")
+        .otherwise("too_many_fields")
+    )
+
+
 def digits(max_digits: int) -> str:
     """The pattern of 1 to ``max_digits`` ASCII digits."""
     return f"[0-9]{{1,{max_digits}}}"

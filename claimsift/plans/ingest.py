@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from claimsift.functions.labels import label_by_score
 from claimsift.operators import corpora
 from claimsift.runtime import materialize, output_folder, spread, together
-from claimsift.sources.csv_lines import read_records
+from claimsift.sources.csv_lines import read_records, record_of
 from claimsift.sources.records import (
     ANNOTATION_RECORD,
     CROWD_FILE,
+    audit,
     parse_annotations,
     parse_crowd,
     parse_labeled_text,
@@ -31,13 +32,22 @@ from claimsift.sources.records import (
 from claimsift.sources.tables import SCHEMAS, load_table, write_table
 from claimsift.sources.weights_file import parse_lines, read_lines, weights_of
 
-__all__ = ["read_annotations", "read_labeled_text", "read_splits", "read_weights_tsv", "union_corpora"]
+__all__ = ["audit_uploads", "read_annotations", "read_labeled_text", "read_splits", "read_weights_tsv", "union_corpora"]
+
+_PARSERS = {"labeled": parse_labeled_text, "annotations": parse_annotations, "split": parse_splits}
+# Into which records the lines of each kind of file may be joined. Crowd files differ in their number of columns.
+_JOINING = {
+    "labeled": {"acceptable": record_of(2)},
+    "annotations": {"acceptable": ANNOTATION_RECORD, "header_line": True},
+    "split": {"acceptable": record_of(2)},
+    "crowd": {},
+}
 
 
 def uploaded_records(spark: SparkSession, data_dir: str, kind: str, csv_dir: str | None = None) -> DataFrame:
     """The raw records of one kind of upload, or of the files below ``csv_dir``."""
     if csv_dir is not None:
-        return read_records(spark, csv_dir, acceptable=ANNOTATION_RECORD if kind == "annotations" else None)
+        return read_records(spark, csv_dir, **_JOINING[kind])
     return spread(load_table(spark, data_dir, "csv_records").where(F.col("kind") == kind).drop("kind"), "record_id")
 
 
@@ -112,6 +122,19 @@ def read_splits(
     return _ingest(parsed, ["split", *fields], folder, strict).select("record_id", "split", "accepted", *fields)
 
 
+def audit_uploads(spark: SparkSession, data_dir: str, kind: str | None = None, csv_dir: str | None = None) -> DataFrame:
+    """Show for every uploaded file how many records would load and why the others would not, loading nothing.
+
+    All kinds of upload are audited unless one is named: labeled, annotations or split. The files below ``csv_dir``
+    must be of that one. A file with nothing but a header has no row.
+    """
+    if kind not in (*_PARSERS, None) or (csv_dir is not None and kind is None):
+        raise ValueError(f"Name the kind of the files, one of {', '.join(_PARSERS)}")
+    kinds = _PARSERS if kind is None else [kind]
+    audits = {name: audit(_PARSERS[name](uploaded_records(spark, data_dir, name, csv_dir))) for name in kinds}
+    return corpora.union_corpora(audits, "kind")
+
+
 def read_weights_tsv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,33 @@ SPLIT_RECORDS = rf"""
         if(accepted, text, NULL) AS sentence, if(accepted, code, NULL)::INT AS label
     FROM bound"""
 
+UPLOAD_AUDIT = rf"""
+    WITH records AS ({_RECORDS}),
+    headers AS (
+        SELECT kind, file_name, fields AS names FROM records
+        WHERE kind = 'split' AND record_no = 1 AND list_sort(fields) = ['label', 'sentence']),
+    judged AS (
+        SELECT kind, file_name, record_no, if(kind = 'annotations', 7, 2) AS width, CASE
+            WHEN kind = 'split' AND NOT regexp_matches(file_name, '(^|/)(train|valid|test)(\.csv)?$')
+                THEN 'unknown_split'
+            WHEN kind = 'split' AND names IS NULL THEN 'bad_header'
+            WHEN trim(record, ' ') = '' THEN 'blank_line'
+            WHEN fields IS NULL THEN 'broken_quoting'
+            WHEN len(fields) < width THEN 'too_few_fields'
+            WHEN len(fields) > width THEN 'too_many_fields'
+            WHEN kind = 'labeled' THEN 'accepted'
+            WHEN kind = 'split' THEN
+                if(regexp_full_match(fields[list_position(names, 'label')], '[0-9]{{1,9}}'), 'accepted', 'bad_label')
+            WHEN NOT regexp_full_match(coalesce(fields[1], ''), '[0-9]{{1,18}}') THEN 'bad_id'
+            WHEN NOT regexp_full_match(coalesce(fields[6], ''), {_FLAG}) THEN 'bad_is_cause'
+            WHEN NOT regexp_full_match(coalesce(fields[7], ''), {_FLAG}) THEN 'bad_is_treat'
+            ELSE 'accepted' END AS outcome
+        FROM records LEFT JOIN headers USING (kind, file_name)
+        WHERE kind = 'labeled' OR (kind IN ('annotations', 'split') AND record_no != 1))
+    SELECT *, records / sum(records) OVER (PARTITION BY kind, file_name) AS share
+    FROM (SELECT kind, file_name, outcome, count(*) AS records, min(record_no)::BIGINT AS first_record_no
+          FROM judged GROUP BY ALL)"""
+
 STORED_WEIGHTS = rf"""
     WITH lines AS (
         SELECT line_no, string_split(regexp_replace(line, '^[{SPACE}]+|[{SPACE}]+$', '', 'g'), chr(9)) AS fields

@@ -24,6 +24,7 @@ from claimsift.sources.text_pages import TextFiles
 
 _QUOTED = '(?:[^"]++|"")*+'
 FIELD = rf'(?:"{_QUOTED}"|(?!")[^,\r\n]*+)'
+ANY_RECORD = f"{FIELD}(?:,{FIELD})*+"
 _LINE_END = r"\r\n|\r|\n"
 _END = rf"(?:{_LINE_END}|\z)"
 # For a page that begins inside quotes: the rest of that record; and that the whole page leaves it inside quotes.
@@ -88,15 +89,14 @@ def _own_text(enters_open: Column) -> Column:
 
 
 def _surroundings(pages: DataFrame, record: Column) -> DataFrame:
-    """Per page: whether it ``enters_open`` or ``leaves_open`` a record, what precedes it, and its file's header."""
+    """Per page: whether it ``enters_open`` or ``leaves_open`` a record, and what precedes it."""
 
     def outcome(text: Column) -> Column:
         def of_records(records: Column) -> Column:
             overhang = F.octet_length("overhang")
             leaves_open = (overhang > 0) & (F.octet_length(F.try_element_at(records, F.lit(-1))) > overhang)
             starts = F.when(leaves_open | (overhang == 0), F.size(records)).otherwise(F.regexp_count(text, record))
-            header = F.when(F.col("opens_file"), _without_end(F.get(records, 0)))
-            return F.struct(leaves_open.cast("int").alias("open"), starts.alias("starts"), header.alias("header"))
+            return F.struct(leaves_open.cast("int").alias("open"), starts.alias("starts"))
 
         return bind(F.regexp_extract_all(F.concat(text, "overhang"), record, 0), of_records)
 
@@ -105,7 +105,7 @@ def _surroundings(pages: DataFrame, record: Column) -> DataFrame:
         *("file_name", "offset", "page_id", "size", "file_size"),
         F.regexp_count("text", F.lit(_LINE_END)).alias("lines"),
         outcome(F.col("text")).alias("if_closed"),
-        if_open.otherwise(F.expr("struct(int(passes) AS open, 0 AS starts, string(NULL) AS header)")).alias("if_open"),
+        if_open.otherwise(F.expr("struct(int(passes) AS open, 0 AS starts)")).alias("if_open"),
     )
 
     # A page sets the state, passes it on or flips it. So the state is that last set, flipped once per flip since.
@@ -118,8 +118,7 @@ def _surroundings(pages: DataFrame, record: Column) -> DataFrame:
     # The pages are one byte longer than a file without a last line end, but lack a byte order mark of three.
     end_is_added = (F.sum("size").over(so_far) - F.col("file_size")).isin(1, 1 - 3)
     return rows.select(
-        *("page_id", "enters_open", "leaves_open", "if_closed.header"),
-        F.when(F.col("if_closed.header").isNotNull(), F.col("file_name")).alias("header_of"),
+        *("page_id", "enters_open", "leaves_open"),
         (end_is_added & F.lead("page_id").over(so_far).isNull()).alias("end_is_added"),
         (F.sum(starts).over(so_far) - starts).alias("records_before"),
         (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
@@ -138,26 +137,41 @@ def _numbered(records: Column) -> Column:
     return F.arrays_zip(records, firsts).cast("array<struct<text: string, lines_before: int>>")
 
 
+def record_of(fields: int) -> str:
+    """The pattern of a soundly quoted record with this many fields."""
+    return f"{FIELD}(?:,{FIELD}){{{fields - 1}}}+"
+
+
+def _next_record(acceptable: str) -> str:
+    return rf"(?!\z)(?:(?:{acceptable}){_END}|[^\r\n]*+{_END})"
+
+
 @dataclass(frozen=True, eq=False)
 class CsvScan:
-    """The raw ``records`` of some files, and at no further cost the first of each ``file_name`` as ``headers``.
-
-    A record has a unique ``record_id``, the ``file_name`` as a URI, its ``record_no`` and first ``line``, both from 1,
-    and its text without the line end as ``record``. Every line is in exactly one record, a blank one too, and line
-    ends inside quotes stay as they are.
-    """
+    """Some files, read once into ``pages``, so that their headers can decide which of their records are acceptable."""
 
-    records: DataFrame
-    headers: DataFrame
+    pages: DataFrame
 
     @classmethod
-    def of(cls, files: TextFiles, acceptable: str | None = None) -> CsvScan:
-        """Any soundly quoted record is acceptable, unless that is a pattern for the records below a header line."""
-        rule = rf"(?!\z)(?:(?:%s){_END}|[^\r\n]*+{_END})"
-        record = F.lit(rule % (acceptable or f"{FIELD}(?:,{FIELD})*+"))
-        if acceptable:
-            record = F.when(F.col("opens_file"), rule % rf"(?!\A)(?:{acceptable})").otherwise(record)
-        pages = _with_overhangs(materialize(_with_quoting(files.pages(PAGE_LINES))))
+    def of(cls, files: TextFiles) -> CsvScan:
+        """Read the files. It is an error if there is none."""
+        return cls(_with_overhangs(materialize(_with_quoting(files.pages(PAGE_LINES)))))
+
+    def headers(self) -> DataFrame:
+        """The first ``record`` of each ``file_name``."""
+        first = F.regexp_extract(F.concat("text", "overhang"), _next_record(ANY_RECORD), 0)
+        return self.pages.where("opens_file").select("file_name", bind(first, _without_end).alias("record"))
+
+    def records(self, acceptable: str = ANY_RECORD, header_line: bool = False) -> DataFrame:
+        """The raw records. Lines are joined only into one that matches ``acceptable``, and a ``header_line`` never.
+
+        A record has a unique ``record_id``, the ``file_name`` as a URI, its ``record_no`` and first ``line``, both from
+        1, and its text without the line end as ``record``. Every line is in exactly one record, a blank one too, and
+        line ends inside quotes stay as they are.
+        """
+        pages, record = self.pages, F.lit(_next_record(acceptable))
+        if header_line:
+            record = F.when(F.col("opens_file"), _next_record(rf"(?!\A)(?:{acceptable})")).otherwise(record)
         surroundings = Lookup.of(_surroundings(pages, record), "page_id")
 
         pages = surroundings.join(pages).withColumn("text", F.expr("if(end_is_added, left(text, len(text) - 1), text)"))
@@ -166,16 +180,17 @@ class CsvScan:
         found = F.posexplode(bind(F.regexp_extract_all(text, record, 0), _numbered)).alias("place", "found")
         skipped = F.regexp_count(F.expr("left(text, if(enters_open, closed_after, 0))"), F.lit(_LINE_END))
         pages = pages.withColumn("lines_before", F.col("lines_before") + skipped)
-        records = pages.select("file_name", "records_before", "lines_before", found).select(
+        return pages.select("file_name", "records_before", "lines_before", found).select(
             F.monotonically_increasing_id().alias("record_id"),
             "file_name",
             F.expr("records_before + place + 1 AS record_no"),
             F.expr("lines_before + found.lines_before + 1 AS line"),
             _without_end(F.col("found.text")).alias("record"),
         )
-        return cls(records, surroundings.table.selectExpr("header_of AS file_name", "header AS record").dropna())
 
 
-def read_records(spark: SparkSession, path: str, pattern: str = "*.csv", acceptable: str | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, pattern: str = "*.csv", acceptable: str = ANY_RECORD, header_line: bool = False
+) -> DataFrame:
     """The records of :class:`CsvScan` for all matching files at or below a path. It is an error if there is none."""
-    return CsvScan.of(TextFiles(spark, path, pattern), acceptable).records
+    return CsvScan.of(TextFiles(spark, path, pattern)).records(acceptable, header_line)

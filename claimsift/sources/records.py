@@ -2,16 +2,19 @@
 
 The parsers take raw records with the columns ``file_name``, ``record_no`` (from 1) and ``record``, from a table or
 from files. They keep every row and add ``accepted`` and the typed fields, which are null in a rejected record.
+
+A rejected record names its first ``problem``: one of its file (``unknown_split``, ``bad_header``), then one of its
+shape (``blank_line``, ``broken_quoting``, ``too_few_fields``, ``too_many_fields``), then ``bad_`` and a column's name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.csv_fields import DECIMAL, csv_fields, digits, is_decimal, is_digits
+from claimsift.functions.csv_fields import DECIMAL, csv_fields, digits, is_decimal, is_digits, shape_problem
 from claimsift.functions.labels import RELATION_FLAGS
 from claimsift.operators.lookup import Lookup
 from claimsift.sources.csv_lines import FIELD
@@ -32,24 +35,30 @@ def _field(position: int | Column) -> Column:
     return F.get("_fields", position)
 
 
-def _bind(records: DataFrame, width: int | Column, valid: Column, values: Mapping[str, Column]) -> DataFrame:
-    accepted = F.coalesce((F.size("_fields") == width) & valid, F.lit(False))
-    checked = records.withColumn("_fields", csv_fields("record")).withColumn("accepted", accepted)
-    typed = {name: F.when(F.col("accepted"), value) for name, value in values.items()}
-    return checked.withColumns(typed).drop("_fields")
+def _bad_values(valid: Mapping[str, Column]) -> list[Column]:
+    return [F.when(is_valid, None).otherwise(f"bad_{name}") for name, is_valid in valid.items()]
+
+
+def _bind(
+    records: DataFrame, width: int | Column, valid: Mapping[str, Column], values: Mapping[str, Column], *of_file: Column
+) -> DataFrame:
+    problem = F.coalesce(*of_file, shape_problem(F.col("record"), F.col("_fields"), width), *_bad_values(valid))
+    checked = records.withColumn("_fields", csv_fields("record")).withColumn("problem", problem)
+    typed = {name: F.when(F.isnull("problem"), value) for name, value in values.items()}
+    return checked.withColumns({"accepted": F.isnull("problem"), **typed}).drop("_fields")
 
 
 def parse_labeled_text(records: DataFrame) -> DataFrame:
     """Records of exactly two fields, ``text`` and ``label``, without a header."""
-    return _bind(records, 2, F.lit(True), {"text": _field(0), "label": _field(1)})
+    return _bind(records, 2, {}, {"text": _field(0), "label": _field(1)})
 
 
 def parse_annotations(records: DataFrame) -> DataFrame:
     """Records below a header that hold the columns of ``relation_sentences`` by position."""
     schema = SCHEMAS["relation_sentences"]
     fields = {name: _field(position) for position, name in enumerate(schema)}
-    cause_ok, treat_ok = (fields[flag].isNull() | is_decimal(fields[flag]) for flag in ("is_cause", "is_treat"))
-    valid = is_digits(fields["id"], _ID_DIGITS) & cause_ok & treat_ok
+    flags = {flag: fields[flag].isNull() | is_decimal(fields[flag]) for flag in ("is_cause", "is_treat")}
+    valid = {"id": is_digits(fields["id"], _ID_DIGITS), **flags}
     values = {name: fields[name].try_cast(kind) for name, kind in schema.items()}
     return _bind(records.where("record_no != 1"), len(schema), valid, values)
 
@@ -65,15 +74,17 @@ def parse_crowd(records: DataFrame) -> DataFrame:
     body = Lookup.of(layouts, "file_name").join(records.where("record_no != 1"))
     fields = {name: _field(F.col(f"_{name}_at")) for name in CROWD_FILE}
     values = {name: fields[name].try_cast(kind) for name, kind in CROWD_FILE.items()}
-    valid = is_digits(fields["sid"], _ID_DIGITS) & (fields["crowd"].isNull() | values["crowd"].isNotNull())
-    return _bind(body, F.col("_width"), valid, values).drop(*places, "_width")
+    is_score = fields["crowd"].isNull() | values["crowd"].isNotNull()
+    valid = {"sid": is_digits(fields["sid"], _ID_DIGITS), "crowd": is_score}
+    return _bind(body, F.col("_width"), valid, values, F.when(F.isnull("_width"), "bad_header")).drop(*places, "_width")
 
 
 def with_judged(parsed: DataFrame, relation: str | None = None) -> DataFrame:
     """Add the ``judged`` relation to crowd rows: the one given, or that in the file's name, or else reject them."""
     named = F.regexp_substr(F.lower(F.substring_index("file_name", "/", -1)), F.lit("|".join(RELATION_FLAGS)))
     judged = named if relation is None else F.lit(relation)
-    checked = parsed.withColumns({"judged": judged, "accepted": F.col("accepted") & judged.isNotNull()})
+    problem = F.when(judged.isNull(), "unknown_relation").otherwise(F.col("problem"))
+    checked = parsed.withColumns({"judged": judged, "problem": problem, "accepted": problem.isNull()})
     return checked.withColumns({name: F.when(F.col("accepted"), F.col(name)) for name in SCHEMAS["crowd_sentences"]})
 
 
@@ -87,13 +98,16 @@ def read_parquet_records(spark: SparkSession, path: str, schema: Schema) -> Data
     rows = spark.read.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     conform(rows, schema, path)
     values = {name: F.col(name).try_cast(kind) for name, kind in schema.items()}
-    converted = (F.col(name).isNull() | value.isNotNull() for name, value in values.items())
-    accepted = F.least(F.col(next(iter(schema))).isNotNull(), *converted)
+    converted = {name: F.col(name).isNull() | value.isNotNull() for name, value in values.items()}
+    id_column = next(iter(schema))
+    problem = F.coalesce(*_bad_values(converted | {id_column: values[id_column].isNotNull()}))
+    accepted = problem.isNull()
     return rows.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.row_index") + 1).alias("record_no"),
         F.to_json(F.struct(*schema)).alias("record"),
+        problem.alias("problem"),
         accepted.alias("accepted"),
         *(F.when(accepted, value).alias(name) for name, value in values.items()),
     )
@@ -111,17 +125,28 @@ def parse_splits(records: DataFrame) -> DataFrame:
     split = F.regexp_replace(F.substring_index("file_name", "/", -1), r"\.csv\z", "")
     body = layouts.join(records.where("record_no != 1")).withColumn("split", split)
     label, sentence = _field(F.col("_label_at")), _field(1 - F.col("_label_at"))
-    valid = F.col("split").isin(*SPLITS) & is_digits(label, 9)
-    return _bind(body, 2, valid, {"sentence": sentence, "label": label.try_cast("int")}).drop("_label_at")
+    of_file = F.when(~F.col("split").isin(*SPLITS), "unknown_split").when(F.isnull("_label_at"), "bad_header")
+    values = {"sentence": sentence, "label": label.try_cast("int")}
+    return _bind(body, 2, {"label": is_digits(label, 9)}, values, of_file).drop("_label_at")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected records as they arrived, with their file and position."""
-    return parsed.where("NOT accepted").select("file_name", "record_no", "record")
+    """The rejected records as they arrived, with their file, position and problem."""
+    return parsed.where("NOT accepted").select("file_name", "record_no", "record", "problem")
+
+
+def audit(parsed: DataFrame) -> DataFrame:
+    """Count the ``records`` of each ``file_name`` by ``outcome``, which is "accepted" or a problem.
+
+    A row also has their ``share`` of the file, and the ``first_record_no`` to look at.
+    """
+    outcomes = parsed.groupBy("file_name", F.coalesce("problem", F.lit("accepted")).alias("outcome"))
+    counts = outcomes.agg(F.count("*").alias("records"), F.min("record_no").cast("long").alias("first_record_no"))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("file_name")))
 
 
 def require_accepted(parsed: DataFrame) -> DataFrame:
     """Strict mode: fail on the first rejected record, else return ``parsed``."""
     for bad in rejected(parsed).drop("record").orderBy("file_name", "record_no").take(1):
-        raise ValueError(f"Record {bad.record_no} of {bad.file_name} is malformed")
+        raise ValueError(f"Record {bad.record_no} of {bad.file_name} is malformed: {bad.problem}")
     return parsed

@@ -10,9 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.csv_fields import csv_fields
+from claimsift.functions.csv_fields import csv_fields, shape_problem
 from claimsift.runtime import measure, require_path
-from claimsift.sources.csv_lines import CsvScan
+from claimsift.sources.csv_lines import CsvScan, record_of
 from claimsift.sources.files import Folder, committed, replacing
 from claimsift.sources.text_pages import TextFiles, unescaped
 
@@ -123,7 +123,7 @@ def partition_value(name: str, file: str, table: str) -> Column:
 def _header(scan: CsvScan, files: TextFiles) -> tuple[list[str | None], str]:
     """The lower-case names in the header that all files share, and the path of one of the files below the root."""
     names, example = csv_fields(F.lower("record")).alias("names"), F.lower(files.name_below_root("file_name"))
-    headers = scan.headers.groupBy(names).agg(F.min(example)).take(2)
+    headers = scan.headers().groupBy(names).agg(F.min(example)).take(2)
     if len(headers) != 1 or headers[0].names is None:
         raise ValueError(f"A CSV header does not conform to the quoting rules, or to the others below {files.root}")
     return tuple(headers[0])
@@ -136,7 +136,9 @@ def read_csv(files: TextFiles, schema: Schema) -> DataFrame:
     first column. An empty field is null, unless it is quoted text, and blank lines are skipped.
 
     A record with broken quoting, another number of fields or a value of the wrong type fails the job. If the setting
-    :data:`QUARANTINE_SETTING` names a folder, such records are instead written to a new table in it and left out.
+    :data:`QUARANTINE_SETTING` names a folder, such records are instead written to a new table in it, each with its
+    ``problem``, and left out. Lines are only joined into a record with as many fields as the header, so a record that
+    is cut off inside quotes does not take the lines up to some later quote with it.
     """
     scan, id_column = CsvScan.of(files), next(iter(schema)).lower()
     header, example = _header(scan, files)
@@ -148,28 +150,31 @@ def read_csv(files: TextFiles, schema: Schema) -> DataFrame:
     quarantine, root = files.spark.conf.get(QUARANTINE_SETTING, None), Folder(files.spark, files.root)
 
     def typed(fields: Column) -> Column:
-        accepted, values = F.size(fields).eqNullSafe(len(header)), []
+        problems, values = [shape_problem(F.col("record"), fields, len(header))], []
         for name, kind in schema.items():
             text = F.col("folders")[name] if name in in_folders else F.get(fields, header.index(name.lower()))
             values.append(text.try_cast(kind).alias(name))
             if kind != "string":
-                accepted &= text.isNull() | (text == "") | text.try_cast(kind).isNotNull()
-        refusal = F.raise_error(F.format_string("Line %d of %s is a malformed record", "line", "file_name"))
-        return F.when(accepted, F.struct(*values)).otherwise(None if quarantine else refusal)
-
-    body = scan.records.where(f"record_no > 1 AND {'trim(record)' if len(header) > 1 else 'record'} != ''")
+                problems.append(F.when((text != "") & text.try_cast(kind).isNull(), f"bad_{name}"))
+        problem = F.coalesce(*problems)
+        checked = F.struct(problem.alias("problem"), F.struct(*values).alias("row"))
+        refusal = F.format_string("Line %d of %s is a malformed record: %s", "line", "file_name", problem)
+        return checked if quarantine else F.when(problem.isNull(), checked).otherwise(F.raise_error(refusal))
+
+    is_blank = (F.trim("record") if len(header) > 1 else F.col("record")) == ""
+    body = scan.records(record_of(len(header))).where((F.col("record_no") > 1) & ~is_blank)
     stated = (partition_value(name, "file_name", root.uri).alias(name) for name in in_folders)
     # As a generator, the check runs once per record even if the job goes on to use no column.
-    row = F.explode(F.transform(F.array(csv_fields("record", keep_quoted_empty=True)), typed))
-    rows = body.withColumn("folders", F.struct(*stated)).select("file_name", "line", "record", row.alias("row"))
+    outcome = F.inline(F.transform(F.array(csv_fields("record", keep_quoted_empty=True)), typed))
+    rows = body.withColumn("folders", F.struct(*stated)).select("file_name", "line", "record", outcome)
     if not quarantine:
         return rows.select("row.*")
-    rows, found = measure(rows, rejected=F.count_if(F.isnull("row")))
+    rows, found = measure(rows, rejected=F.count("problem"))
     if found["rejected"]:
         path = f"{quarantine}/{root.name}-{uuid.uuid4().hex[:12]}"
-        write_table(rows.where("row IS NULL").drop("row"), path)
+        write_table(rows.where("problem IS NOT NULL").drop("row"), path)
         log.warning("%d malformed records of %s are in %s", found["rejected"], files.root, path)
-    return rows.where("row IS NOT NULL").select("row.*")
+    return rows.where("problem IS NULL").select("row.*")
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, file_format: Format | None = None) -> DataFrame:

@@ -32,9 +32,9 @@ _TABLES = {
 
 def _sorted_out(files: TextFiles) -> dict[str, DataFrame]:
     """The rows that some files add to each table."""
-    parsed = parse_annotations(CsvScan.of(files, ANNOTATION_RECORD).records)
+    parsed = parse_annotations(CsvScan.of(files).records(ANNOTATION_RECORD, header_line=True))
     columns = {"file_name": files.name_below_root("file_name"), "text": F.expr("if(accepted, NULL, record)")}
-    parsed = materialize(parsed.withColumns(columns).drop("record_id", "record_no", "record"))
+    parsed = materialize(parsed.withColumns(columns).drop("record_id", "record_no", "record", "problem"))
     return {name: parsed.where(F.col("accepted") == kind).select(*schema) for name, (schema, kind) in _TABLES.items()}
 
 

@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimsift.plans.ingest import audit_uploads
 from claimsift.sources import csv_lines
-from claimsift.sources.csv_lines import read_records
+from claimsift.sources.csv_lines import read_records, record_of
 from claimsift.sources.tables import QUARANTINE_SETTING, load_table
 from claimsift.streaming import uploads
 from claimsift.streaming.feeds import add_batch, catch_up, table_stream
@@ -126,7 +127,48 @@ def test_bad_records_of_a_table_can_be_quarantined_instead(spark, tmp_path, conf
     folder = write_files(tmp_path, {"reviews.csv": CUT_OFF + "four,text,label\n5,short\n"})
     assert rows_of(load_table(spark, folder, "reviews")) == [(2, "fine", "negative"), (3, "good", "positive")]
     quarantined = spark.read.parquet(f"{tmp_path}/bad/reviews.csv-*").drop("file_name")
-    assert rows_of(quarantined) == [(2, '1,"cut off,positive'), (5, "four,text,label"), (6, "5,short")]
+    assert rows_of(quarantined) == [
+        (2, '1,"cut off,positive', "broken_quoting"),
+        (5, "four,text,label", "bad_review_id"),
+        (6, "5,short", "too_few_fields"),
+    ]
+
+
+def test_a_later_quote_does_not_let_a_cut_off_record_swallow_good_ones(spark, tmp_path, configure, any_split_size):
+    configure(QUARANTINE_SETTING, str(tmp_path / "bad"))
+    folder = write_files(tmp_path, {"reviews.csv": CUT_OFF + '4,a screen,of 5"\n'})
+    expected = [(2, "fine", "negative"), (3, "good", "positive"), (4, "a screen", 'of 5"')]
+    assert rows_of(load_table(spark, folder, "reviews")) == expected
+    quarantined = spark.read.parquet(f"{tmp_path}/bad/reviews.csv-*").select("line", "problem")
+    assert rows_of(quarantined) == [(2, "broken_quoting")]
+
+
+def test_lines_are_joined_only_into_records_of_the_expected_width(spark, tmp_path, tiny_pages):
+    content = "".join(random_texts(['"', '"', ',"', '",', ",", "a", "a", "\n", "\n", "\r\n"], 600)) + "x"
+    found = read_records(spark, write_files(tmp_path, {"a.csv": content}), acceptable=record_of(2))
+    expected = [record[:2] for record in plain_records(content, lambda fields: len(fields) == 2)]
+    assert [row[1:] for row in in_order(found.select("file_name", "line", "record"))] == expected
+    assert len(plain_records(content)) < len(expected) < content.count("\n")
+
+
+def test_an_audit_counts_each_file_by_outcome(spark, tmp_path):
+    files = {
+        "train.csv": 'label,sentence\n1,"a\nb"\nx,c\n\n2,d,e\n0,f\n1,g\n,h\n2,"cut',
+        "valid.csv": "text,label\na,1\n",
+        "dev.csv": "sentence,label\na,1\n",
+    }
+    audited = audit_uploads(spark, "", "split", write_files(tmp_path, files)).drop("kind")
+    assert [(Path(uri).name, *rest) for uri, *rest in rows_of(audited)] == [
+        ("dev.csv", "unknown_split", 1, 2, 1.0),
+        ("train.csv", "accepted", 3, 2, 3 / 8),
+        ("train.csv", "bad_label", 2, 3, 2 / 8),
+        ("train.csv", "blank_line", 1, 4, 1 / 8),
+        ("train.csv", "broken_quoting", 1, 9, 1 / 8),
+        ("train.csv", "too_many_fields", 1, 5, 1 / 8),
+        ("valid.csv", "bad_header", 1, 2, 1.0),
+    ]
+    with pytest.raises(ValueError, match="Name the kind"):
+        audit_uploads(spark, "", csv_dir=str(tmp_path))
 
 
 def test_only_the_first_line_of_a_rejected_record_is_set_aside(spark, tmp_path):

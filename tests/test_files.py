@@ -56,8 +56,8 @@ def test_labeled_files_with_bad_records(spark, tmp_path):
     assert rows_of(accepted) == [(1, "good", "positive"), (2, 'x, "y"\nz', "negative"), (5, "last", None)]
     quarantined = rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")))
     assert [(Path(name).name, *rest) for name, *rest in quarantined] == [
-        ("a.csv", 3, '"lone,field"'),
-        ("a.csv", 4, '"a"b,c'),
+        ("a.csv", 3, '"lone,field"', "too_few_fields"),
+        ("a.csv", 4, '"a"b,c', "broken_quoting"),
     ]
     assert parsed.count() == 5
 
@@ -121,8 +121,9 @@ def test_a_blank_line_and_a_cut_off_record_harm_no_other(spark, tmp_path):
     parsed = ingest.read_labeled_text(spark, folder, str(tmp_path / "out"), csv_dir=folder)
     assert rows_of(parsed.where("accepted").select("text")) == [("a",), ("b",), ("c, d",)]
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("file_name")
-    assert rows_of(quarantined) == [(2, ""), (3, "lone"), (4, '"cut off,x')]
-    with pytest.raises(ValueError, match="Record 2 of"):
+    expected = [(2, "", "blank_line"), (3, "lone", "too_few_fields"), (4, '"cut off,x', "broken_quoting")]
+    assert rows_of(quarantined) == expected
+    with pytest.raises(ValueError, match=r"Record 2 of \S+ is malformed: blank_line"):
         ingest.read_labeled_text(spark, folder, csv_dir=folder, strict=True)
 
 
@@ -145,7 +146,8 @@ def test_crowd_files_are_stacked_by_relation(spark, tmp_path):
     crowd = ingest.read_annotations(spark, folder, out, csv_dir=folder, kind="crowd").where("accepted")
     assert rows_of(crowd.drop("record_id", "accepted")) == [(1, "cause", -0.5, "a"), (1, "treat", None, "b")]
     quarantined = spark.read.parquet(f"{out}/quarantine").drop("file_name")
-    assert rows_of(quarantined) == [(2, "c,3"), (2, "d,1,4"), (3, "2,x,much,b")]
+    expected = [(2, "c,3", "bad_header"), (2, "d,1,4", "unknown_relation"), (3, "2,x,much,b", "bad_crowd")]
+    assert rows_of(quarantined) == expected
 
 
 def test_parquet_files_are_typed_and_quarantined(spark, awkward_dir, tmp_path):
@@ -157,7 +159,8 @@ def test_parquet_files_are_typed_and_quarantined(spark, awkward_dir, tmp_path):
     pq.write_table(pa.table({"SID": [1, None, 3], "crowd": ["0.5", "1", "much"], "sentence": list("abc")}), path)
     crowd = ingest.read_annotations(spark, awkward_dir, out, parquet_dir=path, kind="crowd", relation="treat")
     assert rows_of(crowd.where("accepted").drop("record_id", "accepted")) == [(1, "treat", 0.5, "a")]
-    assert rows_of(spark.read.parquet(f"{out}/quarantine").select("record_no")) == [(2,), (3,)]
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("record_no", "problem")
+    assert rows_of(quarantined) == [(2, "bad_sid"), (3, "bad_crowd")]
 
 
 def test_a_folder_of_another_format_is_an_error(spark, awkward_dir):

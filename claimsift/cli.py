@@ -11,6 +11,7 @@ from typing import Any
 
 from claimsift.plans import (
     bayes,
+    challengers,
     datasets,
     error_analysis,
     evaluation,
@@ -34,7 +35,7 @@ from claimsift.streaming import uploads
 
 _PREPARATION = (ingest, uploads, stores, text, sampling, features, datasets, sequences)
 _MODELING = (sentiment, bayes, svm, saved_models, selection, networks, stored_networks, experiments)
-_MONITORING = (evaluation, error_analysis, streams)
+_MONITORING = (evaluation, challengers, error_analysis, streams)
 JOBS = {name: getattr(module, name) for module in (*_PREPARATION, *_MODELING, *_MONITORING) for name in module.__all__}
 
 

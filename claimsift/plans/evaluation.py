@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.labels import CLASSES
 from claimsift.operators import history, metrics
+from claimsift.operators.comparison import compare_with_baseline
 from claimsift.operators.outcomes import SCORE_COLUMNS, attach_annotations, predict_from_scores
 from claimsift.plans.inputs import named_sentences
 from claimsift.sources.tables import load_table
 
-__all__ = ["accuracy_and_loss", "best_checkpoint", "classification_report", "confusion_matrix", "loss_curve"]
+__all__ = [
+    "accuracy_and_loss",
+    "best_checkpoint",
+    "classification_report",
+    "compare_models",
+    "confusion_matrix",
+    "loss_curve",
+]
 
 
 def _judged(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
@@ -43,6 +51,13 @@ def accuracy_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.agg(F.count("*").alias("sentences"), metrics.accuracy().alias("accuracy"), loss.alias("log_loss"))
 
 
+def compare_models(
+    spark: SparkSession, data_dir: str, baseline: str = "baseline", confidence: float = 0.95
+) -> DataFrame:
+    """Test on the sentences that both have scored whether each model beats the baseline, overall and per class."""
+    return compare_with_baseline(_judged(spark, data_dir), baseline, confidence)
+
+
 def loss_curve(spark: SparkSession, data_dir: str, block: int = 5) -> DataFrame:
     """Give each run's mean training loss per block of steps beside its validation loss."""
     return history.loss_curve(_steps(spark, data_dir), block)

@@ -41,6 +41,21 @@ ACCURACY_AND_LOSS = f"""
             - CASE label WHEN 'cause' THEN score_cause WHEN 'treat' THEN score_treat ELSE score_neutral END) AS log_loss
     FROM (SELECT *, greatest(score_cause, score_treat, score_neutral) AS top FROM ({JUDGED_OUTPUTS})) GROUP BY model"""
 
+MODEL_COMPARISON = f"""
+    WITH judged AS (SELECT model, id, label, label = predicted AS hit FROM ({JUDGED_OUTPUTS})),
+    pairs AS (
+        SELECT own.model, unnest([own.label, 'all']) AS scope, own.hit AS hit, base.hit AS base_hit
+        FROM judged AS own JOIN judged AS base USING (id) WHERE own.model != 'baseline' AND base.model = 'baseline'),
+    counts AS (
+        SELECT model, scope, count(*) FILTER (hit AND base_hit) AS both_right, count(*) FILTER (hit > base_hit) AS wins,
+            count(*) FILTER (hit < base_hit) AS losses, count(*) FILTER (NOT hit AND NOT base_hit) AS both_wrong,
+            count(*) AS sentences, avg(base_hit::INT) AS baseline_accuracy, avg(hit::INT) AS accuracy
+        FROM pairs GROUP BY ALL)
+    SELECT *, accuracy - baseline_accuracy AS gain,
+        sign(wins - losses) * sqrt((abs(wins - losses) - 1) ** 2 / greatest(wins + losses, 1)) AS z,
+        CASE WHEN z * z <= 3.841458820694124 THEN 'undecided' WHEN z > 0 THEN 'better' ELSE 'worse' END AS verdict
+    FROM counts"""
+
 LOSS_CURVE = f"""
     SELECT run_id, end_step, count(*)::INT AS steps_logged, avg(train_loss) FILTER (isfinite(train_loss)) AS train_loss,
         any_value(valid_loss) FILTER (step = end_step AND isfinite(valid_loss)) AS valid_loss

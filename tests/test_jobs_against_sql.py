@@ -41,6 +41,7 @@ SQL_BY_JOB = {
     ingest.read_labeled_text: ingest_sql.LABELED_RECORDS,
     ingest.read_annotations: ingest_sql.ANNOTATION_RECORDS,
     ingest.read_splits: ingest_sql.SPLIT_RECORDS,
+    ingest.audit_uploads: ingest_sql.UPLOAD_AUDIT,
     ingest.read_weights_tsv: ingest_sql.STORED_WEIGHTS,
     ingest.union_corpora: ingest_sql.STACKED_CORPORA,
     stores.write_splits: stores_sql.EXPORTED_SPLITS,
@@ -98,6 +99,7 @@ SQL_BY_JOB = {
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.accuracy_and_loss: evaluation_sql.ACCURACY_AND_LOSS,
+    evaluation.compare_models: evaluation_sql.MODEL_COMPARISON,
     evaluation.loss_curve: evaluation_sql.LOSS_CURVE,
     evaluation.best_checkpoint: evaluation_sql.BEST_CHECKPOINTS,
     error_analysis.tag_outcome: error_analysis_sql.OUTCOMES,

@@ -47,6 +47,8 @@ _STATE = pa.schema(
         "changes": pa.list_(pa.struct({"cluster": pa.int32(), "values": pa.list_(pa.int64())})),
     }
 )
+# Vectors and distances hardly ever repeat, and nothing filters by them.
+_STATE_FORMAT = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
 
 
 def _to_rows(matrix: np.ndarray) -> pa.Array:
@@ -55,7 +57,8 @@ def _to_rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _to_matrix(rows: pa.Array, dtype: type) -> np.ndarray:
-    return np.frombuffer(bytearray().join(rows.to_pylist()), dtype).reshape(len(rows), -1)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows.cast(pa.binary())), b"")[0]
+    return np.frombuffer(bytearray(joined.as_buffer()), dtype).reshape(len(rows), -1)
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -234,7 +237,8 @@ def cluster_vectors(
     rows, step, is_last = usable, partial(_first_round, scale), rounds == 0
     while True:
         number = len(evaluations)
-        rows.mapInArrow(partial(step, history[-1], is_last), schema).write.parquet(f"{folder.path}/{number}")
+        writer = rows.mapInArrow(partial(step, history[-1], is_last), schema).write
+        writer.options(**_STATE_FORMAT).parquet(f"{folder.path}/{number}")
         if number:
             folder.remove(str(number - 1))
         state = spark.read.schema(schema).parquet(f"{folder.path}/{number}")

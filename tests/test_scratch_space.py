@@ -11,7 +11,7 @@ from claimsift.models import changes
 from claimsift.models.parameters import Parameters
 from claimsift.models.svm import PENALTY, HingeLearner, fits_at_once
 from claimsift.models.trainer import Trainer
-from claimsift.plans import saved_models
+from claimsift.plans import saved_models, selection
 from claimsift.runtime import distill, materialize, scratch_root, together
 
 
@@ -82,3 +82,11 @@ def test_fits_on_a_large_corpus_take_turns(spark, pretend_cores):
 def test_saved_classifiers_leave_only_their_predictions(spark, awkward_dir, new_checkpoints):
     assert saved_models.classify_with_saved_models(spark, awkward_dir).count() > 0
     assert new_checkpoints() <= len(saved_models.COMPARED) + 4
+
+
+def test_cross_validation_leaves_one_table_per_trial(spark, new_checkpoints):
+    docs = spark.range(40).selectExpr(
+        "id", "int(1 + id % 2) AS fold", "if(id % 4 < 2, 'cause', 'treat') AS label", "array(string(id % 4)) AS terms"
+    )
+    predictions = selection.out_of_fold_predictions(docs, ["multinomial_nb"], folds=2)
+    assert new_checkpoints() == 2 and predictions.count() == 40

@@ -11,7 +11,7 @@ from claimsift.models import changes
 from claimsift.models.parameters import Parameters
 from claimsift.models.svm import PENALTY, HingeLearner, fits_at_once
 from claimsift.models.trainer import Trainer
-from claimsift.plans import saved_models, selection
+from claimsift.plans import saved_models, selection, svm
 from claimsift.runtime import distill, materialize, scratch_root, together
 
 
@@ -90,3 +90,15 @@ def test_cross_validation_leaves_one_table_per_trial(spark, new_checkpoints):
     )
     predictions = selection.out_of_fold_predictions(docs, ["multinomial_nb"], folds=2)
     assert new_checkpoints() == 2 and predictions.count() == 40
+
+
+def test_a_variant_leaves_only_its_predictions(spark, new_checkpoints, monkeypatch):
+    docs = spark.range(40).selectExpr(
+        "id",
+        "if(id % 2 = 0, 'cause', 'treat') AS label",
+        "if(id < 30, 'train', 'test') AS split",
+        "array(string(id % 2), 'a', 'b') AS terms",
+    )
+    monkeypatch.setattr(svm, "corpus_variants", lambda *_: {"all": docs})
+    assert svm.svm_variant_comparison(spark, "unused").count() == 30
+    assert new_checkpoints() <= 2

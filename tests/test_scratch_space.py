@@ -102,3 +102,13 @@ def test_a_variant_leaves_only_its_predictions(spark, new_checkpoints, monkeypat
     monkeypatch.setattr(svm, "corpus_variants", lambda *_: {"all": docs})
     assert svm.svm_variant_comparison(spark, "unused").count() == 30
     assert new_checkpoints() <= 2
+
+
+@pytest.mark.parametrize(("budget", "collecting_legs"), [(4000, 0), (17 * 800, 17)])
+def test_a_whole_fit_collects_no_more_term_vectors_than_the_budget(
+    spark, set_broadcast_budget, budget, collecting_legs
+):
+    # The 50 vectors of 16 bytes fit either budget as one broadcast.
+    set_broadcast_budget(budget)
+    collected = [epoch.parameters.head.nbytes for epoch in hinge_epochs(spark, collecting_legs + 1, shards=1)]
+    assert collected == [800] * collecting_legs + [0]

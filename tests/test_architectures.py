@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from claimsift.models.architectures import Pooled, Recurrent
-from claimsift.models.examples import Examples
+from claimsift.models.examples import Examples, sum_by_group
 from claimsift.models.tensors import check_shapes, infer_architecture
 from tests.plain_network import plain_logits
 
@@ -64,3 +64,23 @@ def test_the_architecture_follows_from_the_shapes(architecture):
     check_shapes(shapes, 3)
     with pytest.raises(ValueError, match="do not fit"):
         check_shapes({**shapes, "embedding": (9, 4)}, 3)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 300])
+@pytest.mark.parametrize("width", [3, 256])
+def test_rows_of_any_width_are_added_in_their_order(rows, width):
+    rng = np.random.default_rng(0)
+    values, groups = rng.normal(size=(rows, width)).astype(np.float32), rng.zipf(1.5, rows) % 40
+    expected = np.zeros((50, width), np.float32)
+    for group, row in zip(groups, values, strict=True):
+        expected[group] += row
+    np.testing.assert_array_equal(sum_by_group(values, groups, 50), expected)
+
+
+@pytest.mark.parametrize("architecture", RECURRENT)
+def test_single_precision_weights_do_not_round_double_precision_states(architecture):
+    layers, inputs = random_weights(architecture, 3)
+    single = {name: matrix.astype(np.float32) for name, matrix in layers.items()}
+    widened = {name: matrix.astype(np.float64) for name, matrix in single.items()}
+    logits, expected = (architecture.token_logits(own, inputs, np.array([2, 3])) for own in (single, widened))
+    np.testing.assert_allclose(logits, expected, rtol=0, atol=1e-13)

@@ -1,8 +1,11 @@
 """The batched network arithmetic against one-token-at-a-time formulas and finite differences."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from claimsift.models import architectures
 from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.examples import Examples, sum_by_group
 from claimsift.models.tensors import check_shapes, infer_architecture
@@ -84,3 +87,26 @@ def test_single_precision_weights_do_not_round_double_precision_states(architect
     widened = {name: matrix.astype(np.float64) for name, matrix in single.items()}
     logits, expected = (architecture.token_logits(own, inputs, np.array([2, 3])) for own in (single, widened))
     np.testing.assert_allclose(logits, expected, rtol=0, atol=1e-13)
+
+
+@pytest.mark.parametrize("architecture", RECURRENT[-2:])
+def test_lstm_gradients_do_not_depend_on_how_many_steps_are_prepared_at_once(architecture, monkeypatch):
+    layers, vectors = random_weights(architecture, 3)
+
+    def gradients(positions: int) -> tuple:
+        monkeypatch.setattr(architectures, "_CACHED_POSITIONS", positions)
+        logits, backward = architecture.forward(layers, vectors, batch_of(SENTENCES))
+        return backward(np.ones_like(logits))
+
+    for positions in (1, 5):
+        np.testing.assert_equal(gradients(positions), gradients(1000))
+
+
+def test_the_backward_pass_of_an_lstm_makes_no_copies_of_all_gates():
+    architecture, tokens = Recurrent("lstm", 3, (32,), bidirectional=True), 20 * 200
+    logits, backward = architecture.forward(*random_weights(architecture, 3), batch_of([[0, 1, 2, 3] * 50] * 20))
+    tracemalloc.start()
+    backward(np.ones_like(logits))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * (tokens * 2 * 4 * 32 * logits.itemsize)

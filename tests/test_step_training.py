@@ -14,6 +14,7 @@ from claimsift.models.step_training import Schedule, StepRun, StepTrainer
 from claimsift.operators.vocabulary import term_index
 from claimsift.plans import networks
 from claimsift.sources.files import Journal
+from claimsift.sources.model_store import load_model
 from tests.support import assert_same_rows, lead_over_majority, rows_of
 from tests.test_network_training import TINY, cross_entropy
 
@@ -140,3 +141,19 @@ def test_the_job_reports_from_its_own_history_and_keeps_its_best_step(spark, med
 def test_any_experiment_can_train_by_steps(spark, awkward_dir, tmp_path):
     assert networks.lstm_experiment(spark, awkward_dir, str(tmp_path), epochs=2, validate_every=3).count() == 96
     assert pd.read_parquet(tmp_path / "models/lstm/best_checkpoint").best_step.tolist() == [3]
+
+
+def test_vectors_in_blocks_are_stored_as_they_are_and_resumed(
+    spark, examples, unbroken, tmp_path, set_broadcast_budget
+):
+    set_broadcast_budget(500)
+    trained(examples, tmp_path, stop_after=15)
+    (state,) = tmp_path.glob("state-*")
+    stored = load_model(spark, str(state))
+    assert stored.weights.where("tensor = 'embedding'").isEmpty() and stored.tables["blocks"].count() == 1
+
+    start = untrained(spark)
+    renamed = replace(start, vocabulary=start.vocabulary.selectExpr("term_id", "reverse(term) AS term"))
+    with pytest.raises(ValueError, match="another architecture or vocabulary"):
+        StepRun(spark, str(tmp_path)).train(renamed, StepTrainer(examples, BY_STEPS))
+    assert_same_run(trained(examples, tmp_path), unbroken)

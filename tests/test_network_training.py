@@ -17,7 +17,7 @@ from claimsift.models.changes import FAN_IN, add_changes, apply_changes, encode_
 from claimsift.models.examples import Examples
 from claimsift.models.network_training import Recipe, TrainingRun, untrained_network
 from claimsift.models.parameters import EMBEDDING, Parameters
-from claimsift.models.trainer import leg_cuts
+from claimsift.models.trainer import leg_cuts, task_count
 from claimsift.operators.vocabulary import term_index
 from claimsift.plans import networks
 from claimsift.plans.datasets import multiclass_dataset
@@ -237,3 +237,9 @@ def test_an_experiment_by_name(spark, awkward_dir):
 def test_an_unknown_model_is_rejected_before_any_data_is_read(spark):
     with pytest.raises(ValueError, match="presence_nb, multinomial_nb, svm, rnn, bi_rnn"):
         run_experiment(spark, "no such folder", model="cnn")
+
+
+def test_shards_that_share_tasks_leave_no_last_wave_of_a_few(spark, pretend_cores, configure):
+    pretend_cores(12)
+    configure("spark.sql.shuffle.partitions", 26)
+    assert [task_count(spark, shards) for shards in (5, 26, 80)] == [5, 26, 24]

@@ -314,6 +314,11 @@ class TrainingRun:
         """Reload the model from its checkpoint."""
         return Network.load(self._spark, self.model_path)
 
+    def save_as(self, path: str) -> None:
+        """Copy the model to ``path``, in place of an earlier one there. Its weights stay on the executors."""
+        weights, description, tables = load_model(self._spark, self.model_path)
+        save_model(weights, description, path, tables)
+
     @staticmethod
     def _entry(epoch: Epoch, earlier: list[dict], recipe: Recipe, resumable: bool, is_last: bool) -> dict:
         if recipe.keep == "last" or epoch.valid.loss is None:

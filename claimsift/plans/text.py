@@ -121,7 +121,7 @@ def train_context_tagger(
     numbered = "transform(tokens, (entry, i) -> struct(i + 1 AS position, entry.token AS token, entry.tag AS tag))"
     sentences = sentences.withColumn("tokens", F.expr(f"filter({numbered}, entry -> entry.token IS NOT NULL)"))
     seen = sentences.where(f"NOT {IN_TEST}").selectExpr("tagged_id", "tokens", f"{IN_TRAIN} AS learn")
-    train_tagger(seen, f"{folder}/training").model().save(save_path)
+    train_tagger(seen, f"{folder}/training").save_as(save_path)
 
     tagged = tag_in_context(sentences.where(IN_TEST).drop("split"), Network.load(spark, save_path))
     predictions = write_table(tagged.drop("probability"), f"{folder}/predictions")

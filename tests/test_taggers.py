@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from claimsift.models.parameters import Parameters
 from claimsift.plans import text
 from claimsift.plans.inputs_sql import NAMED_SENTENCES, normalized, three_way
 from tests.plain_network import plain_states
@@ -63,3 +64,10 @@ def test_odd_lists_get_tags_of_the_train_split(spark, awkward_dir):
     given = run_sql(awkward_dir, HAND_TAGGED).to_pandas().dropna(subset="token")
     assert len(predictions) == (given.split == "test").sum()
     assert set(predictions.predicted) <= set(given.query("split == 'train'").tag)
+
+
+def test_the_trained_tagger_is_collected_only_to_be_applied(spark, awkward_dir, monkeypatch):
+    loads, from_rows = [], Parameters.from_rows
+    monkeypatch.setattr(Parameters, "from_rows", lambda *stored: loads.append(stored) or from_rows(*stored))
+    assert text.train_context_tagger(spark, awkward_dir).count() > 0
+    assert len(loads) == 1

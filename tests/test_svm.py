@@ -3,12 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift.functions.sequences import ngrams
 from claimsift.models import trainer
 from claimsift.models.parameters import Parameters
 from claimsift.models.svm import PENALTY, CountedCorpus, Descent, HingeLearner, fit_linear_svm
 from claimsift.models.tensors import load_tensors
+from claimsift.operators.features import fit_idf
 from claimsift.plans import features_sql, sentiment, svm
 from claimsift.plans.inputs import IN_TRAIN, holdout_corpus
 from claimsift.plans.inputs_sql import NAMED_SENTENCES, holdout, normalized
@@ -160,3 +162,12 @@ def test_bag_of_words_model_learns_and_can_be_evaluated_from_its_path(spark, med
 
 def test_bag_of_words_model_on_odd_rows(spark, awkward_dir):
     assert sentiment.train_bow_model(spark, awkward_dir).toPandas().p_positive.between(0, 1).all()
+
+
+def test_the_idf_of_a_larger_corpus_is_joined_without_a_broadcast(spark, monkeypatch):
+    docs = spark.range(40).selectExpr("id", "string(id % 2) AS label", "array('a', string(id DIV 4)) AS terms")
+    idf, broadcasts, broadcast = fit_idf(docs), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcasts.append(rows.columns) or broadcast(rows))
+    vocabulary = CountedCorpus.of(docs.where("id < 20"), idf).vocabulary
+    assert_same_rows(vocabulary.select("term", "idf"), idf.table.where("term = 'a' OR term < '5'"), tolerance=0)
+    assert not any("idf" in columns for columns in broadcasts)

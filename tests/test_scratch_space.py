@@ -1,13 +1,15 @@
 """Long fits leave little behind: intermediate results are deleted as soon as they have served."""
 
 import time
+import uuid
+from contextlib import closing
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from claimsift.models import changes
+from claimsift.models import changes, trainer
 from claimsift.models.parameters import Parameters
 from claimsift.models.svm import PENALTY, HingeLearner, fits_at_once
 from claimsift.models.trainer import Trainer
@@ -112,3 +114,44 @@ def test_a_whole_fit_collects_no_more_term_vectors_than_the_budget(
     set_broadcast_budget(budget)
     collected = [epoch.parameters.head.nbytes for epoch in hinge_epochs(spark, collecting_legs + 1, shards=1)]
     assert collected == [800] * collecting_legs + [0]
+
+
+def tasks_of(spark, action) -> int:
+    """How many tasks an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage)))
+
+
+def test_the_tasks_of_a_long_fit_do_not_grow_with_its_shards(spark, pretend_cores, configure, set_broadcast_budget):
+    pretend_cores(3)
+    configure("spark.sql.shuffle.partitions", 200)
+    set_broadcast_budget(4000)
+
+    def second_epoch(shards: int) -> int:
+        with closing(hinge_epochs(spark, 100, shards)) as epochs:
+            next(epochs)
+            return tasks_of(spark, lambda: next(epochs))
+
+    assert 0 < second_epoch(30) == second_epoch(3) <= 11
+
+
+@pytest.mark.parametrize("copied_bytes", [0, 800], ids=["asked for", "copied"])
+def test_small_stored_vectors_give_the_weights_of_a_broadcast_although_some_shards_are_empty(
+    spark, set_broadcast_budget, monkeypatch, copied_bytes
+):
+    def weights() -> list:
+        *_, last = hinge_epochs(spark, 2, shards=100)
+        return sorted(last.parameters.vector_rows().collect())
+
+    broadcast = weights()
+    monkeypatch.setattr(trainer, "_COPIED_VECTOR_BYTES", copied_bytes)
+    set_broadcast_budget(4000)
+    assert weights() == broadcast and len(broadcast) == 50

@@ -155,3 +155,16 @@ def test_small_stored_vectors_give_the_weights_of_a_broadcast_although_some_shar
     monkeypatch.setattr(trainer, "_COPIED_VECTOR_BYTES", copied_bytes)
     set_broadcast_budget(4000)
     assert weights() == broadcast and len(broadcast) == 50
+
+
+def test_a_fit_with_several_legs_per_epoch_never_collects_its_term_vectors(spark, set_broadcast_budget, monkeypatch):
+    monkeypatch.setattr(HingeLearner, "leg_rows", (100, 100))
+
+    def first_epoch(budget: int) -> tuple[int, list]:
+        set_broadcast_budget(budget)
+        (epoch,) = hinge_epochs(spark, 1, shards=1)
+        return epoch.parameters.head.nbytes, sorted(epoch.parameters.vector_rows().collect())
+
+    # The smaller budget would last for 17 legs, but an epoch has three.
+    collected, weights = first_epoch(48 * 800)
+    assert collected == 800 and first_epoch(17 * 800) == (0, weights)

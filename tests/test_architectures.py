@@ -110,3 +110,24 @@ def test_the_backward_pass_of_an_lstm_makes_no_copies_of_all_gates():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2 * (tokens * 2 * 4 * 32 * logits.itemsize)
+
+
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    action()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_the_gradients_of_an_lstm_take_the_place_of_its_gates():
+    architecture, tokens = Recurrent("lstm", 3, (32,), bidirectional=True), 20 * 200
+    logits, backward = architecture.forward(*random_weights(architecture, 3), batch_of([[0, 1, 2, 3] * 50] * 20))
+    assert peak_bytes(lambda: backward(np.ones_like(logits))) < tokens * 2 * 4 * 32 * logits.itemsize
+
+
+@pytest.mark.parametrize(("given", "carried"), [(300.0, 900.0), (400.0, 1000.0), (-1e30, -1000.0)])
+def test_a_carried_gradient_is_clipped_only_beyond_its_bound(given, carried):
+    layers = {"forward1": np.array([[1, 3, 0]], np.float32), "output": np.array([[1, 0]], np.float32)}
+    _, backward = Recurrent("tanh", 1, (1,)).forward(layers, np.zeros((2, 1), np.float32), batch_of([[0, 1]]))
+    assert backward(np.array([[given]], np.float32))[1][0, 0] == carried

@@ -1,5 +1,8 @@
 """Adding up the rows of a batch by their terms."""
 
+import sys
+from functools import partial
+
 import numpy as np
 
 from claimsift.models.examples import sum_by_group
@@ -20,3 +23,29 @@ def test_a_few_very_frequent_terms_do_not_cost_a_pass_per_occurrence():
     np.add.at(expected, groups, values)
     np.testing.assert_array_equal(sum_by_group(values.view(Watched), groups, 453), expected)
     assert len(passes) <= 5
+
+
+def lines_run(action) -> int:
+    """How many lines of Python an action runs."""
+    events, earlier = [], sys.gettrace()
+
+    def trace(frame, event, argument):
+        events.append(event)
+        return trace
+
+    sys.settrace(trace)
+    try:
+        action()
+    finally:
+        sys.settrace(earlier)
+    return events.count("line")
+
+
+def test_terms_of_many_different_frequencies_do_not_cost_a_pass_each():
+    values = np.random.default_rng(0).normal(size=(820, 128)).astype(np.float32)
+    ladder, distinct = np.repeat(np.arange(40), np.arange(1, 41)), np.arange(820)
+    expected = np.zeros((820, 128), np.float32)
+    np.add.at(expected, ladder, values)
+    np.testing.assert_array_equal(sum_by_group(values, ladder, 820), expected)
+    many, few = (lines_run(partial(sum_by_group, values, groups, 820)) for groups in (ladder, distinct))
+    assert many < few + 40

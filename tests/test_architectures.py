@@ -8,6 +8,7 @@ import pytest
 from claimsift.models import architectures
 from claimsift.models.architectures import Pooled, Recurrent
 from claimsift.models.examples import Examples, sum_by_group
+from claimsift.models.network import log_probabilities
 from claimsift.models.tensors import check_shapes, infer_architecture
 from tests.plain_network import plain_logits
 
@@ -131,3 +132,16 @@ def test_a_carried_gradient_is_clipped_only_beyond_its_bound(given, carried):
     layers = {"forward1": np.array([[1, 3, 0]], np.float32), "output": np.array([[1, 0]], np.float32)}
     _, backward = Recurrent("tanh", 1, (1,)).forward(layers, np.zeros((2, 1), np.float32), batch_of([[0, 1]]))
     assert backward(np.array([[given]], np.float32))[1][0, 0] == carried
+
+
+@pytest.mark.parametrize("sentences", [SENTENCES * 30, SENTENCES, [[], []]], ids=["many", "few", "all empty"])
+@pytest.mark.parametrize("architecture", [*RECURRENT, Pooled(3, 4)])
+def test_scoring_gives_the_logits_of_the_forward_pass(architecture, sentences):
+    arguments = *random_weights(architecture, 3), batch_of(sentences)
+    np.testing.assert_array_equal(architecture.logits(*arguments), architecture.forward(*arguments)[0])
+
+
+def test_scoring_does_not_keep_the_gates_of_an_lstm():
+    architecture, tokens = Recurrent("lstm", 3, (32,), bidirectional=True), 20 * 200
+    arguments = *random_weights(architecture, 3), batch_of([[0, 1, 2, 3] * 50] * 20)
+    assert peak_bytes(lambda: log_probabilities(architecture, *arguments)) < tokens * 2 * 4 * 32 * 8 / 2

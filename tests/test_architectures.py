@@ -145,3 +145,15 @@ def test_scoring_does_not_keep_the_gates_of_an_lstm():
     architecture, tokens = Recurrent("lstm", 3, (32,), bidirectional=True), 20 * 200
     arguments = *random_weights(architecture, 3), batch_of([[0, 1, 2, 3] * 50] * 20)
     assert peak_bytes(lambda: log_probabilities(architecture, *arguments)) < tokens * 2 * 4 * 32 * 8 / 2
+
+
+@pytest.mark.parametrize("architecture", RECURRENT)
+def test_batches_of_equal_lengths_are_laid_out_once_and_keep_their_own_terms(architecture, monkeypatch):
+    (layers, vectors), laid_out, timeline = random_weights(architecture, 3), [], architectures._Timeline
+    monkeypatch.setattr(architectures, "_Timeline", lambda batch: laid_out.append(batch) or timeline(batch))
+    for shift in range(4):
+        sentences = [[(term + shift) % 5 for term in sentence] for sentence in SENTENCES]
+        logits, backward = architecture.forward(layers, vectors, batch_of(sentences))
+        backward(np.ones_like(logits))
+        np.testing.assert_allclose(logits, [plain_logits(layers, vectors[own]) for own in sentences], atol=1e-12)
+    assert len(laid_out) <= 1

@@ -4,8 +4,9 @@ import sys
 from functools import partial
 
 import numpy as np
+import pytest
 
-from claimsift.models.examples import sum_by_group
+from claimsift.models.examples import Examples, sum_by_group
 
 
 def test_a_few_very_frequent_terms_do_not_cost_a_pass_per_occurrence():
@@ -49,3 +50,14 @@ def test_terms_of_many_different_frequencies_do_not_cost_a_pass_each():
     np.testing.assert_array_equal(sum_by_group(values, ladder, 820), expected)
     many, few = (lines_run(partial(sum_by_group, values, groups, 820)) for groups in (ladder, distinct))
     assert many < few + 40
+
+
+@pytest.mark.parametrize("selections", [[[4, 0], [], [1], [2, 3, 5], [0]], [[1], []], [[]], []])
+def test_all_batches_are_renumbered_by_one_sort_as_they_would_be_one_by_one(selections, monkeypatch):
+    terms = np.array([7, 3, 7, 2**31 - 1, 0, 3, 3, 9, 7, 0], np.int32)
+    examples = Examples(np.array([3, 0, 1, 4, 2, 0]), terms, np.arange(6), {"weights": np.arange(10.0)})
+    selections, sorts, unique = [np.array(rows, int) for rows in selections], [], np.unique
+    expected = [(rows, vars(local)) for rows, local in map(Examples.compact, examples.batches(selections))]
+    monkeypatch.setattr(np, "unique", lambda keys, **options: sorts.append(keys) or unique(keys, **options))
+    np.testing.assert_equal([(rows, vars(local)) for rows, local in examples.compact_batches(selections)], expected)
+    assert len(sorts) <= 1
